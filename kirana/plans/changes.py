@@ -390,25 +390,31 @@ def layout_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
     return layouts.read_partitioned(spark, path, SCHEMAS["shoppers"])
 
 
-def layout_bucketed(spark: SparkSession, data_dir: str, buckets: int = 8) -> DataFrame:
+def layout_bucketed(spark: SparkSession, data_dir: str, buckets: int = 8,
+                    names: tuple[str, str] | None = None) -> DataFrame:
     """Orders saved as a table bucketed and sorted by customer, read back.
 
     Customers are saved the same way, so a join of the two tables on
     ``customer_id`` needs no shuffle of either side.
     """
     tag = uuid.uuid4().hex[:10]
+    orders_t, customers_t = names or (f"purchases_b{tag}", f"shoppers_b{tag}")
     base = fresh_dir(spark, "bucketed")
-    layouts.write_bucketed(_t(spark, data_dir, "purchases"), f"purchases_b{tag}", "customer_id",
+    layouts.write_bucketed(_t(spark, data_dir, "purchases"), orders_t, "customer_id",
                            buckets, f"{base}/purchases")
-    layouts.write_bucketed(_t(spark, data_dir, "shoppers"), f"shoppers_b{tag}", "customer_id",
+    layouts.write_bucketed(_t(spark, data_dir, "shoppers"), customers_t, "customer_id",
                            buckets, f"{base}/shoppers")
-    return spark.table(f"purchases_b{tag}")
+    return spark.table(orders_t)
 
 
-def layout_date_sorted(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Orders written as date-range files sorted by order date, read back."""
+def layout_date_sorted(spark: SparkSession, data_dir: str, files: int | None = None) -> DataFrame:
+    """Orders written as date-range files sorted by order date, read back.
+
+    Without ``files`` the number of files follows the shuffle partitions,
+    merged by adaptive execution when the data is small.
+    """
     path = fresh_dir(spark, "purchases_by_date")
-    layouts.write_date_sorted(_t(spark, data_dir, "purchases"), path, "order_date")
+    layouts.write_date_sorted(_t(spark, data_dir, "purchases"), path, "order_date", files)
     return spark.read.schema(SCHEMAS["purchases"]).parquet(path)
 
 

@@ -38,7 +38,10 @@ def csv_scan(spark: SparkSession, path: str, schema: T.StructType | None = None,
     Without it every column is text unless ``infer`` asks for an
     inference pass.
     """
-    reader = spark.read.options(**CSV_OPTIONS).option("mode", "PERMISSIVE")
+    # An unquoted empty field is NULL and a quoted one ("") the empty string: no
+    # text value is treated as the NULL marker, and quoted empties stay text.
+    reader = (spark.read.options(**CSV_OPTIONS).option("mode", "PERMISSIVE")
+              .option("nullValue", "\u0000").option("emptyValue", ""))
     if schema is not None:
         reader = reader.schema(schema)
     elif infer:

@@ -97,12 +97,14 @@ class VersionedTable:
         NULL key values match each other (a NULL group is one row).
         """
         prev = self.current(before=version)
-        changes = changes.select(*self.schema.fieldNames()).persist()
-        cond = [prev[k].eqNullSafe(changes[k]) for k in self.keys]
-        kept = prev.join(changes.select(*self.keys), cond, "left_anti")
+        # Materialize the changed rows once (a reliable checkpoint in the shared
+        # folder), so the micro-batch's stateful plan is not executed twice.
+        changes = changes.select(*self.schema.fieldNames()).checkpoint(eager=True)
+        keys = changes.select(*[F.col(k).alias(f"_key{i}") for i, k in enumerate(self.keys)])
+        cond = [prev[k].eqNullSafe(keys[f"_key{i}"]) for i, k in enumerate(self.keys)]
+        kept = prev.join(keys, cond, "left_anti")
         target = f"{self.path}/v={version:012d}"
         kept.unionByName(changes).write.mode("overwrite").parquet(target)
-        changes.unpersist()
         (self.spark.createDataFrame([(version, target)], _LOG_SCHEMA).coalesce(1)
          .write.mode("overwrite").json(f"{self.path}/_log/v={version:012d}"))
 

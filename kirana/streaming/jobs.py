@@ -87,29 +87,33 @@ def ingest_order_lines(spark: SparkSession, lines: DataFrame, purchases: DataFra
                        products: DataFrame, out: str, checkpoint: str) -> DataFrame:
     """Append accepted order lines to a table, quarantining lines with unknown parents.
 
-    Redeliveries are dropped by ``item_id`` in the state store, so each
-    item is stored once across restarts.  Each micro-batch is split
-    against the static key sets: a non-null order or product id that is
-    not known sends the line to quarantine with its reason.  A NULL
-    discount is stored as the column default, 0.
+    Each line is checked against the static key sets (a stream-static
+    join): a non-null order or product id that is not known sends it to
+    quarantine with its reason.  Redeliveries are then dropped by
+    ``item_id`` in the state store, separately for accepted and
+    quarantined lines, so each accepted item is stored once across
+    restarts.  A NULL discount is stored as the column default, 0.
     """
     accepted_t, quarantine_t = EpochAppendTable(f"{out}/lines"), EpochAppendTable(f"{out}/quarantine")
     order_keys = purchases.select(F.col("order_id").alias("_o")).where(F.col("_o").isNotNull()).distinct()
     product_keys = products.select(F.col("product_id").alias("_p")).where(F.col("_p").isNotNull()).distinct()
-    firsts = lines.dropDuplicates(["item_id"])
+    reason = (F.when(F.col("order_id").isNotNull() & F.col("_o").isNull(), F.lit("unknown_order"))
+              .when(F.col("product_id").isNotNull() & F.col("_p").isNull(), F.lit("unknown_product")))
+    checked = (lines.join(order_keys, F.col("order_id") == F.col("_o"), "left")
+               .join(product_keys, F.col("product_id") == F.col("_p"), "left")
+               .withColumn("reason", reason).drop("_o", "_p")
+               .withColumn("_accepted", F.col("reason").isNull()))
+    # One stored row per item id on each side, across micro-batches and restarts.
+    firsts = checked.dropDuplicates(["item_id", "_accepted"])
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        checked = (batch.join(order_keys, F.col("order_id") == F.col("_o"), "left")
-                   .join(product_keys, F.col("product_id") == F.col("_p"), "left"))
-        reason = (F.when(F.col("order_id").isNotNull() & F.col("_o").isNull(), F.lit("unknown_order"))
-                  .when(F.col("product_id").isNotNull() & F.col("_p").isNull(), F.lit("unknown_product")))
-        checked = checked.withColumn("reason", reason).drop("_o", "_p").persist()
-        accepted = checked.where(F.col("reason").isNull()).select(
+        batch = batch.persist()
+        accepted = batch.where(F.col("_accepted")).select(
             "item_id", "order_id", "product_id", "quantity",
             F.coalesce(F.col("discount_pct"), F.lit(0.0)).alias("discount_pct"))
         accepted_t.write(accepted, batch_id)
-        quarantine_t.write(checked.where(F.col("reason").isNotNull()), batch_id)
-        checked.unpersist()
+        quarantine_t.write(batch.where(~F.col("_accepted")).drop("_accepted"), batch_id)
+        batch.unpersist()
 
     run_to_completion(firsts.writeStream.foreachBatch(publish), checkpoint)
     return accepted_t.read(spark, PURCHASE_LINES)
