@@ -37,7 +37,7 @@ def check_unique(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     present = df.dropna(subset=list(cols))
     shared = (present.groupBy(*[qcol(c) for c in cols]).agg(F.count(F.lit(1)).alias("_n"))
               .where(F.col("_n") > 1).drop("_n"))
-    return present.join(shared, list(cols), "left_semi")
+    return present.join(shared, list(cols), "left_semi").select(*[qcol(c) for c in df.columns])
 
 
 def check_expression(df: DataFrame, predicate: Column) -> DataFrame:
