@@ -15,9 +15,10 @@ makes a later batch that carries the same key invalid.  So:
    round decides at least the smallest undecided batch of every chain,
    and a round is a few shuffles over the key-membership table -- never
    a pass per batch and never a pairing of batches;
-3. the final tables are the inputs plus the committed rows, built from
-   the untouched inputs, so re-running after a stop cannot apply a batch
-   twice.
+3. the next orders and lines tables are the stored rows plus the rows
+   the committed batches append, and the next products table is the
+   stored one with lowered stock -- all built from the untouched inputs,
+   so re-running after a stop cannot apply a batch twice.
 """
 
 from __future__ import annotations
@@ -32,10 +33,23 @@ from kirana.operators.changes import decrement_stock
 COMMITTED, REJECTED, OPEN = "C", "R", "U"
 
 
-def _keys_present(rows: DataFrame, col: str, keys: DataFrame, kcol: str) -> DataFrame:
-    ref = keys.select(F.col(kcol).alias("_ref")).where(F.col("_ref").isNotNull()).distinct()
-    return rows.join(ref, F.col(col) == F.col("_ref"), "left").withColumn(
-        f"_has_{col}", F.col("_ref").isNotNull()).drop("_ref")
+def known_keys(rows: DataFrame, col: str, reference: DataFrame, ref_col: str) -> DataFrame:
+    """The distinct non-null ``rows.col`` values that exist in ``reference.ref_col``.
+
+    The candidate keys (from the incoming rows) are the small side: the
+    reference table is probed with an inner join, which Spark can run as
+    a broadcast of the candidates or with a runtime Bloom filter, so the
+    large stored table is scanned but never shuffled whole.
+    """
+    wanted = rows.select(F.col(col).alias("_key")).where(F.col("_key").isNotNull()).distinct()
+    stored = reference.select(F.col(ref_col).alias("_key")).where(F.col("_key").isNotNull())
+    return stored.join(wanted, "_key", "inner").distinct()
+
+
+def _flag_known(rows: DataFrame, col: str, reference: DataFrame, ref_col: str, flag: str) -> DataFrame:
+    found = known_keys(rows, col, reference, ref_col).withColumn(flag, F.lit(True))
+    joined = rows.join(found, rows[col] == found["_key"], "left").drop("_key")
+    return joined.withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
 
 
 def intrinsic_violations(batches: DataFrame, lines: DataFrame, purchases: DataFrame,
@@ -47,31 +61,29 @@ def intrinsic_violations(batches: DataFrame, lines: DataFrame, purchases: DataFr
     the row is fine with respect to the stored tables and its own batch).
     """
     o = batches
-    dup_o = (o.groupBy("batch_id", "order_id").agg(F.count(F.lit(1)).alias("_n_same")))
+    dup_o = o.groupBy("batch_id", "order_id").agg(F.count(F.lit(1)).alias("_n_same"))
     o = o.join(dup_o, ["batch_id", "order_id"], "left")
-    o = _keys_present(o, "order_id", purchases, "order_id").withColumnRenamed("_has_order_id", "_stored")
-    cust = shoppers.select(F.col("customer_id").alias("_c")).where(F.col("_c").isNotNull())
-    o = o.join(cust, F.col("customer_id") == F.col("_c"), "left")
+    o = _flag_known(o, "order_id", purchases, "order_id", "_stored")
+    o = _flag_known(o, "customer_id", shoppers, "customer_id", "_cust")
     o_reasons = F.array_compact(F.array(
         F.when(F.col("_stored"), F.lit("order_id_already_stored")),
         F.when(F.col("_n_same") > 1, F.lit("order_id_repeated_in_batch")),
-        F.when(F.col("customer_id").isNotNull() & F.col("_c").isNull(), F.lit("unknown_customer"))))
-    orders = o.withColumn("reasons", o_reasons).drop("_n_same", "_stored", "_c")
+        F.when(F.col("customer_id").isNotNull() & ~F.col("_cust"), F.lit("unknown_customer"))))
+    orders = o.withColumn("reasons", o_reasons).drop("_n_same", "_stored", "_cust")
 
     li = lines
     dup_i = li.groupBy("batch_id", "item_id").agg(F.count(F.lit(1)).alias("_n_same"))
     li = li.join(dup_i, ["batch_id", "item_id"], "left")
-    li = _keys_present(li, "item_id", purchase_lines, "item_id").withColumnRenamed("_has_item_id", "_stored")
+    li = _flag_known(li, "item_id", purchase_lines, "item_id", "_stored")
+    li = _flag_known(li, "product_id", products, "product_id", "_prod")
     own = batches.select(F.col("batch_id").alias("_b"), F.col("order_id").alias("_o")).distinct()
     li = li.join(own, (F.col("batch_id") == F.col("_b")) & (F.col("order_id") == F.col("_o")), "left")
-    prod = products.select(F.col("product_id").alias("_p")).where(F.col("_p").isNotNull())
-    li = li.join(prod, F.col("product_id") == F.col("_p"), "left")
     l_reasons = F.array_compact(F.array(
         F.when(F.col("_stored"), F.lit("item_id_already_stored")),
         F.when(F.col("_n_same") > 1, F.lit("item_id_repeated_in_batch")),
         F.when(F.col("_o").isNull(), F.lit("order_not_in_batch")),
-        F.when(F.col("product_id").isNotNull() & F.col("_p").isNull(), F.lit("unknown_product"))))
-    lines_out = li.withColumn("reasons", l_reasons).drop("_n_same", "_stored", "_b", "_o", "_p")
+        F.when(F.col("product_id").isNotNull() & ~F.col("_prod"), F.lit("unknown_product"))))
+    lines_out = li.withColumn("reasons", l_reasons).drop("_n_same", "_stored", "_b", "_o", "_prod")
     return orders, lines_out
 
 
@@ -119,10 +131,13 @@ def apply_order_batches(batches: DataFrame, lines: DataFrame, purchases: DataFra
                         run_date, checkpoint=lambda df: df):
     """Resolve all batches and build the next state of the three tables.
 
-    Returns ``(outcome, new_purchases, new_lines, new_products, rejections)``.
+    Returns ``(outcome, added_orders, added_lines, next_products, rejections)``.
     ``outcome`` has ``batch_id, committed, violations, orders_added,
-    lines_added``; ``rejections`` lists each offending row of a rejected
-    batch with its reasons.
+    lines_added``; ``added_orders`` and ``added_lines`` are the rows the
+    committed batches append (the next purchases and purchase_lines are
+    the stored rows plus these); ``next_products`` has the lowered stock;
+    ``rejections`` lists each offending row of a rejected batch with its
+    reasons.
     """
     orders_r, lines_r = intrinsic_violations(batches, lines, purchases, purchase_lines, shoppers,
                                              products)
@@ -164,8 +179,6 @@ def apply_order_batches(batches: DataFrame, lines: DataFrame, purchases: DataFra
                           "status", "total_amount"))
     new_lines = (lines.join(committed, "batch_id", "left_semi")
                  .select("item_id", "order_id", "product_id", "quantity", "discount_pct"))
-    next_purchases = purchases.unionByName(new_orders)
-    next_lines = purchase_lines.unionByName(new_lines)
     next_products = decrement_stock(products, new_lines)
     rejected = decided.where(~F.col("committed")).select("batch_id")
     rejections = (o_all.where(F.size("reasons") > 0).select(
@@ -174,4 +187,4 @@ def apply_order_batches(batches: DataFrame, lines: DataFrame, purchases: DataFra
         .unionByName(l_all.where(F.size("reasons") > 0).select(
             "batch_id", F.lit("line").alias("row_kind"), "order_id", "item_id", "reasons"))
         .join(rejected, "batch_id", "left_semi"))
-    return outcome, next_purchases, next_lines, next_products, rejections
+    return outcome, new_orders, new_lines, next_products, rejections

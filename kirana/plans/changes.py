@@ -9,10 +9,10 @@ DataFrame is the written result read back from storage.
 from __future__ import annotations
 
 import datetime as _dt
-import json
 import os
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +22,7 @@ from kirana.operators.batches import apply_order_batches
 from kirana.session import checkpoint_root, fresh_dir
 from kirana.sources import layouts
 from kirana.sources.sql import sql_query as _sql_query
-from kirana.sources.tables import KEYS, SCHEMAS, SHOP_TABLES, read_table
+from kirana.sources.tables import KEYS, SCHEMAS, SHOP_TABLES, read_table, table_path
 
 
 def _t(spark, data_dir, name):
@@ -343,42 +343,64 @@ def commit_order_batches(spark: SparkSession, data_dir: str, run_date: str = "20
     """Apply incoming order batches in batch order, each all or nothing.
 
     Decisions are computed for all batches at once (see
-    ``kirana.operators.batches``), written first, then new versions of
-    purchases, purchase_lines and products are written to fresh folders,
-    and finally a commit marker naming them.  Re-running with the same
-    ``run_dir`` after a stop reuses the saved decisions and rebuilds the
-    table versions from the untouched inputs, so no batch is applied
-    twice and none is skipped.  Returns the per-batch outcome.
+    ``kirana.operators.batches``) and written first, with the rejected
+    rows and their reasons.  Then the new table versions are written to
+    fresh folders: purchases and purchase_lines only grow, so their new
+    version is the stored files plus a folder of the appended rows (no
+    rewrite of the large tables); products, whose stock changes, is
+    written whole.  A commit manifest naming every folder of each new
+    version is written last; ``read_committed_table`` reads a version
+    from it.  Re-running with the same ``run_dir`` returns the committed
+    outcome, or after a stop rebuilds the versions from the untouched
+    inputs, so no batch is applied twice and none is skipped.  Returns
+    the per-batch outcome.
     """
     run_dir = run_dir or fresh_dir(spark, "order_batches")
-    marker = f"{run_dir}/_COMMITTED.json"
-    local_marker = _local_path(marker)
-    if local_marker and os.path.exists(local_marker):
+    manifest = f"{run_dir}/_manifest"
+    if _exists(spark, manifest):
         return spark.read.parquet(f"{run_dir}/outcome")
 
     def cp(df: DataFrame) -> DataFrame:
         return df.checkpoint(eager=True)
 
-    outcome, purchases, lines, products, rejections = apply_order_batches(
+    outcome, added_orders, added_lines, products, rejections = apply_order_batches(
         _t(spark, data_dir, "order_batches"), _t(spark, data_dir, "batch_lines"),
         _t(spark, data_dir, "purchases"), _t(spark, data_dir, "purchase_lines"),
         _t(spark, data_dir, "shoppers"), _t(spark, data_dir, "products"), run_date, cp)
-    outcome_path = f"{run_dir}/outcome"
-    if not (local_marker and os.path.exists(_local_path(outcome_path) + "/_SUCCESS")):
-        outcome.write.mode("overwrite").parquet(outcome_path)
-        rejections.write.mode("overwrite").parquet(f"{run_dir}/rejections")
+    outcome.write.mode("overwrite").parquet(f"{run_dir}/outcome")
+    rejections.write.mode("overwrite").parquet(f"{run_dir}/rejections")
     version = uuid.uuid4().hex[:8]
-    written = {}
-    for name, df in (("purchases", purchases), ("purchase_lines", lines), ("products", products)):
-        path = f"{run_dir}/{name}-{version}"
-        df.write.parquet(path)
-        written[name] = path
-    if local_marker:
-        with open(local_marker, "w", encoding="utf-8") as fh:
-            json.dump({"tables": written, "outcome": outcome_path}, fh)
-    else:
-        spark.createDataFrame([(json.dumps(written),)], "tables string").write.json(f"{run_dir}/_COMMITTED")
-    return spark.read.parquet(outcome_path)
+    tables = {
+        "purchases": [table_path(data_dir, "purchases"), f"{run_dir}/purchases-added-{version}"],
+        "purchase_lines": [table_path(data_dir, "purchase_lines"),
+                           f"{run_dir}/purchase_lines-added-{version}"],
+        "products": [f"{run_dir}/products-{version}"],
+    }
+    added_orders.write.parquet(tables["purchases"][1])
+    added_lines.write.parquet(tables["purchase_lines"][1])
+    products.write.parquet(tables["products"][0])
+    (spark.createDataFrame([(name, paths) for name, paths in tables.items()],
+                           "table_name string, paths array<string>")
+     .coalesce(1).write.json(manifest))
+    return spark.read.parquet(f"{run_dir}/outcome")
+
+
+def read_committed_table(spark: SparkSession, run_dir: str, name: str) -> DataFrame:
+    """Read table ``name`` as left by a committed batch run in ``run_dir``."""
+    row = (spark.read.json(f"{run_dir}/_manifest").where(F.col("table_name") == name)
+           .select("paths").first())
+    return spark.read.schema(SCHEMAS[name]).parquet(*row["paths"])
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    local = _local_path(path)
+    if local is not None:
+        return os.path.exists(local)
+    try:
+        spark.read.json(path).limit(1).count()
+        return True
+    except AnalysisException:
+        return False
 
 
 # ---------------------------------------------------------------- layouts and SQL

@@ -16,6 +16,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from kirana.session import checkpoint_root
 from kirana.sources.tables import read_table
 
 
@@ -50,11 +51,13 @@ def customer_segments(spark: SparkSession, data_dir: str, k: int = 4, seed: int
     members, 0 for the lowest, so the numbering is stable across runs.
     Returns ``customer_id, segment, recency_days, frequency, monetary``.
     """
+    checkpoint_root(spark)
     rfm = rfm_features(_t(spark, data_dir, "purchases"), _t(spark, data_dir, "shoppers"))
     feats = rfm.select("customer_id", "recency_days", "frequency", "monetary",
                        F.col("recency_days").cast("double").alias("_r"),
                        F.log1p("frequency").alias("_f"),
-                       F.log1p(F.greatest(F.col("monetary"), F.lit(0.0))).alias("_m"))
+                       F.log1p(F.greatest(F.col("monetary"), F.lit(0.0))).alias("_m")
+                       ).checkpoint(eager=True)
     pipe = Pipeline(stages=[
         VectorAssembler(inputCols=["_r", "_f", "_m"], outputCol="_raw"),
         StandardScaler(inputCol="_raw", outputCol="_x", withMean=True, withStd=True),
@@ -112,21 +115,25 @@ def cancellation_model(spark: SparkSession, data_dir: str, seed: int = 42,
 
     Trained on delivered (0) and cancelled (1) orders whose id is not a
     multiple of ``holdout_mod``; scores the pending orders and the held-out
-    labelled ones.  Returns ``order_id, p_cancel``.
+    labelled ones.  Returns ``order_id, p_cancel``.  The fit (L-BFGS on
+    the full training set) is deterministic, so a fixed ``seed`` -- kept
+    for callers that pass one -- always gives the same scores.
     """
     feats = order_features(_t(spark, data_dir, "purchases"), _t(spark, data_dir, "purchase_lines"),
                            _t(spark, data_dir, "products"), _t(spark, data_dir, "shoppers"))
     label = (F.when(F.col("status") == "Cancelled", 1.0)
              .when(F.col("status") == "Delivered", 0.0))
-    feats = feats.withColumn("label", label)
+    # Materialize the feature table once: the fit makes several passes and
+    # the scoring reads it again.
+    checkpoint_root(spark)
+    feats = feats.withColumn("label", label).checkpoint(eager=True)
     train = feats.where(F.col("label").isNotNull() & (F.col("order_id") % holdout_mod != 0))
     score = feats.where((F.col("status") == "Pending")
                         | (F.col("label").isNotNull() & (F.col("order_id") % holdout_mod == 0)))
     pipe = Pipeline(stages=[
-        VectorAssembler(inputCols=FEATURES, outputCol="_raw"),
-        StandardScaler(inputCol="_raw", outputCol="_x", withMean=True, withStd=True),
-        LogisticRegression(featuresCol="_x", labelCol="label", maxIter=100, regParam=0.001,
-                           probabilityCol="_prob")])
-    model = pipe.fit(train.orderBy("order_id"))
+        VectorAssembler(inputCols=FEATURES, outputCol="_x"),
+        LogisticRegression(featuresCol="_x", labelCol="label", maxIter=50, regParam=0.001,
+                           standardization=True, probabilityCol="_prob")])
+    model = pipe.fit(train)
     out = model.transform(score)
     return out.select("order_id", vector_to_array("_prob")[1].alias("p_cancel"))

@@ -45,3 +45,16 @@ def test_rerun_in_same_folder_applies_nothing_twice(spark, small_dir, scratch):
     first = sorted(tuple(r) for r in changes.commit_order_batches(spark, small_dir, run_dir=run).collect())
     again = sorted(tuple(r) for r in changes.commit_order_batches(spark, small_dir, run_dir=run).collect())
     assert first == again
+
+
+def test_committed_tables_grow_by_the_committed_rows(spark, small_dir, scratch):
+    run = f"{scratch}/versions"
+    outcome = changes.commit_order_batches(spark, small_dir, run_dir=run)
+    added = outcome.agg({"orders_added": "sum", "lines_added": "sum"}).first()
+    purchases = changes.read_committed_table(spark, run, "purchases")
+    lines = changes.read_committed_table(spark, run, "purchase_lines")
+    before_o = pd.read_parquet(f"{small_dir}/purchases.parquet")
+    before_l = pd.read_parquet(f"{small_dir}/purchase_lines.parquet")
+    assert purchases.count() == len(before_o) + added["sum(orders_added)"]
+    assert lines.count() == len(before_l) + added["sum(lines_added)"]
+    assert purchases.where("order_date IS NULL").count() == before_o.order_date.isna().sum()

@@ -101,8 +101,8 @@ def test_order_batch_commit_and_rejection(spark, shop):
         batches, lines, orders, items, customers, products, "2027-01-09")
     got = {r["batch_id"]: tuple(r)[1:] for r in outcome.collect()}
     assert got == {1: (True, 0, 1, 2), 2: (False, 1, 0, 0), 3: (False, 1, 0, 0)}
-    assert new_o.count() == 4 and new_l.count() == 6
+    assert orders.unionByName(new_o).count() == 4 and items.unionByName(new_l).count() == 6
     stock = {r["product_id"]: r["stock_qty"] for r in new_p.collect()}
     assert stock == {1: 9, 2: 9, 3: 10, 4: 10}
-    assert new_o.where("order_id = 1011").first()["order_date"] == D(2027, 1, 9)
+    assert [tuple(r)[:3] for r in new_o.collect()] == [(1011, 1, D(2027, 1, 9))]
     assert {r["batch_id"] for r in rej.collect()} == {2, 3}
