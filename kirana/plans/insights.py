@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kirana.functions import normalized_key
+from kirana.operators.pairs import top_pairs
+from kirana.session import checkpoint_root
 from kirana.sources.tables import read_table
 
 
@@ -199,3 +201,29 @@ r AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY customer_id ORDER BY order_date
 SELECT customer_id, order_id, order_date, status, total_amount, orders FROM r WHERE rn = 1
 """
 
+
+
+def co_purchase_pairs(spark: SparkSession, data_dir: str, n: int = 1000,
+                      heavy_size: int = 200) -> DataFrame:
+    """The ``n`` product pairs bought together in the most orders.
+
+    Each order counts a pair once however many lines or units it has;
+    unknown product ids count like any other.  Large orders are never
+    paired item by item unless needed (see ``kirana.operators.pairs``).
+    """
+    checkpoint_root(spark)
+    lines = _t(spark, data_dir, "purchase_lines")
+    top = top_pairs(lines, "order_id", "product_id", n, heavy_size)
+    return top.select("rank", F.col("item_a").alias("product_a"), F.col("item_b").alias("product_b"),
+                      F.col("together").alias("pair_orders"))
+
+
+CO_PURCHASE_PAIRS_SQL = """
+WITH b AS (SELECT DISTINCT order_id, product_id FROM purchase_lines
+           WHERE order_id IS NOT NULL AND product_id IS NOT NULL),
+p AS (SELECT x.product_id AS product_a, y.product_id AS product_b, COUNT(*) AS pair_orders
+      FROM b x JOIN b y ON x.order_id = y.order_id AND x.product_id < y.product_id GROUP BY 1, 2)
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY pair_orders DESC, product_a, product_b) AS INTEGER) AS rank,
+       product_a, product_b, pair_orders
+FROM p ORDER BY rank LIMIT 1000
+"""

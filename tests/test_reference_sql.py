@@ -53,6 +53,7 @@ CASES = {
     "cohort_repeat_rate": (insights.cohort_repeat_rate, insights.COHORT_REPEAT_RATE_SQL),
     "category_name_variants": (insights.category_name_variants, insights.CATEGORY_NAME_VARIANTS_SQL),
     "customer_latest_order": (insights.customer_latest_order, insights.CUSTOMER_LATEST_ORDER_SQL),
+    "co_purchase_pairs": (insights.co_purchase_pairs, insights.CO_PURCHASE_PAIRS_SQL),
     "clean_catalog_export": (catalog.clean_catalog_export, catalog.CLEAN_CATALOG_EXPORT_SQL),
     "rounded_means": (catalog.rounded_means, catalog.ROUNDED_MEANS_SQL),
     "filter_greater": (catalog.filter_greater, catalog.FILTER_GREATER_SQL),
