@@ -47,18 +47,23 @@ def add_column(spark: SparkSession, data_dir: str, name: str = "delivered_on",
                dtype: str = "DATE") -> DataFrame:
     """Add a nullable column to the orders table; stored rows read NULL.
 
-    The stored files are not rewritten: the table is registered over its
-    files and widened with ``ALTER TABLE ... ADD COLUMNS``, so files
-    written before the change read NULL for the new column.  A name that
-    already exists is rejected before anything is written.
+    The table is registered over its files and widened with
+    ``ALTER TABLE ... ADD COLUMNS``, a metadata change: files written
+    before it read NULL for the new column and nothing is rewritten.  A
+    table kept as a single file (not a folder) is first copied once into
+    a table folder.  A name that already exists is rejected before
+    anything is written.
     """
     purchases = _t(spark, data_dir, "purchases")
     chg.add_column(purchases.limit(0), name, dtype.lower())
-    path = fresh_dir(spark, "purchases_widened")
-    purchases.write.parquet(path)
+    location = table_path(data_dir, "purchases")
+    local = _local_path(location)
+    if local is None or not os.path.isdir(local):
+        location = fresh_dir(spark, "purchases_widened")
+        purchases.write.parquet(location)
     table = f"purchases_{uuid.uuid4().hex[:10]}"
     cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in purchases.schema.fields)
-    spark.sql(f"CREATE TABLE {table} ({cols}) USING parquet LOCATION '{path}'")
+    spark.sql(f"CREATE TABLE {table} ({cols}) USING parquet LOCATION '{location}'")
     spark.sql(f"ALTER TABLE {table} ADD COLUMNS (`{name}` {dtype})")
     return spark.table(table)
 
