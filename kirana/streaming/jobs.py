@@ -53,11 +53,15 @@ def daily_status_counts(spark: SparkSession, orders: DataFrame, out: str, checkp
 def catalog_dedupe(spark: SparkSession, listings: DataFrame, out: str, checkpoint: str) -> DataFrame:
     """Emit each distinct listing content (all columns but ``line_no``) once.
 
-    Streaming de-duplication keeps one state entry per content seen; the
-    file sink's own commit log makes the appends exactly-once.
+    The state store is keyed by a SHA-256 digest of the content (its JSON
+    form, where NULL and NaN have fixed spellings) rather than by the
+    content itself, so state stays 32 bytes per listing however long the
+    titles are.  The file sink's own commit log makes the appends
+    exactly-once.
     """
     content = [c for c in listings.columns if c != "line_no"]
-    firsts = listings.dropDuplicates(content)
+    digest = F.sha2(F.to_json(F.struct(*content), {"ignoreNullFields": "false"}), 256)
+    firsts = listings.withColumn("_content", digest).dropDuplicates(["_content"]).drop("_content")
     run_to_completion(firsts.writeStream.format("parquet").option("path", out).outputMode("append"),
                       checkpoint)
     return spark.read.schema(CATALOG_LISTINGS).parquet(out)
