@@ -13,7 +13,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kirana.operators import quality as q
 from kirana.operators.common import first_per_key, qcol
+from kirana.session import checkpoint_root
 
 
 def add_column(df: DataFrame, name: str, dtype: str) -> DataFrame:
@@ -110,3 +112,42 @@ def decrement_stock(products: DataFrame, items: DataFrame, product_key: str = "p
     return joined.select(*[
         ((qcol(c) - F.coalesce(F.col("_sold"), F.lit(0))).cast("bigint") if c == stock
          else qcol(c)).alias(c) for c in products.columns])
+
+
+def insert_checked(target: DataFrame, batch: DataFrame, key: str,
+                   required: Sequence[str] = (), checks: Sequence[Column] = (),
+                   parents: Sequence[tuple[str, DataFrame, str]] = ()):
+    """One ``INSERT`` statement under the target's rules: all rows or none.
+
+    The batch is checked as a whole: a NULL or repeated key (within the
+    batch or against ``target``), a NULL required value, a CHECK that is
+    false (NULL passes) or a non-null foreign key without a parent
+    (``parents`` holds ``(column, parent_table, parent_key)``) rejects the
+    statement.  Returns ``(next_table, violations)``: the target with the
+    batch appended when ``violations`` is empty, else the target
+    unchanged.  ``violations`` has the offending rows with a ``rule``
+    column.  Only the verdict (one count) reaches the Spark driver.
+    """
+    rows = batch.select(*target.columns)
+    found = [
+        rows.where(qcol(key).isNull()).withColumn("rule", F.lit("missing_key")),
+        rows.join(target.select(qcol(key)).where(qcol(key).isNotNull()), key, "left_semi")
+        .withColumn("rule", F.lit("duplicate_key")),
+        rows.join(q.check_primary_key(rows.where(qcol(key).isNotNull()), key).select(key), key,
+                  "left_semi").withColumn("rule", F.lit("repeated_in_statement")),
+    ]
+    if required:
+        found.append(q.check_not_null(rows, required).withColumn("rule", F.lit("missing_value")))
+    for i, check in enumerate(checks):
+        found.append(q.check_expression(rows, check).withColumn("rule", F.lit(f"check_{i}")))
+    for col, parent, pk in parents:
+        found.append(q.check_foreign_key(rows, col, parent, pk).select(*target.columns)
+                     .withColumn("rule", F.lit(f"foreign_key_{col}")))
+    violations = found[0]
+    for part in found[1:]:
+        violations = violations.unionByName(part)
+    checkpoint_root(rows.sparkSession)
+    violations = violations.checkpoint(eager=True)
+    if violations.limit(1).count() == 0:
+        return target.unionByName(rows), violations
+    return target, violations

@@ -106,3 +106,18 @@ def test_order_batch_commit_and_rejection(spark, shop):
     assert stock == {1: 9, 2: 9, 3: 10, 4: 10}
     assert [tuple(r)[:3] for r in new_o.collect()] == [(1011, 1, D(2027, 1, 9))]
     assert {r["batch_id"] for r in rej.collect()} == {2, 3}
+
+
+def test_insert_checked_is_all_or_nothing(spark, shop):
+    customers, products, orders, _ = shop
+    good = spark.createDataFrame([(4, 2, D(2026, 3, 1), "Pending", 10.0)], PURCHASES)
+    table, bad = chg.insert_checked(orders, good, "order_id", parents=[("customer_id", customers, "customer_id")])
+    assert table.count() == 4 and bad.count() == 0
+    wrong = spark.createDataFrame([(10, 999, D(2026, 3, 1), "Pending", 10.0),
+                                   (11, 1, D(2026, 3, 1), "Pending", 10.0)], PURCHASES)
+    table, bad = chg.insert_checked(orders, wrong, "order_id", parents=[("customer_id", customers, "customer_id")])
+    assert table.count() == 3
+    assert [(r["order_id"], r["rule"]) for r in bad.collect()] == [(10, "foreign_key_customer_id")]
+    neg = spark.createDataFrame([(10, "P10", "Toys", -50.0, 1)], PRODUCTS)
+    table, bad = chg.insert_checked(products, neg, "product_id", ["product_name"], [F.col("price") >= 0])
+    assert table.count() == 4 and [r["rule"] for r in bad.collect()] == ["check_0"]
