@@ -60,12 +60,10 @@ def catalog_profile_report(spark: SparkSession, data_dir: str) -> DataFrame:
     df = _catalog(spark, data_dir)
     cols = profile_columns(df)
     desc = profile_describe(df, ["rating", "ratings_count", "discount"]).drop("count")
-    dups = duplicate_count(df, [c for c in df.columns if c != "line_no"])
-    # The duplicate count is a single row; it is attached to every column row
-    # through a one-row broadcast keyed on a constant.
-    one = F.broadcast(dups.withColumn("_k", F.lit(1)))
-    out = (cols.join(desc, "column_name", "left").withColumn("_k", F.lit(1))
-           .join(one, "_k").drop("_k"))
+    # The duplicate count is one number; it is repeated on every column row.
+    dups = duplicate_count(df, [c for c in df.columns if c != "line_no"]).first()[0]
+    out = (cols.join(desc, "column_name", "left")
+           .withColumn("duplicate_rows", F.lit(dups).cast("bigint")))
     return out.select("position", "column_name", "data_type", "non_null", "null_count",
                       "null_percent", "distinct_count", "mean", "std", "min", "q25", "q50", "q75",
                       "max", "row_count", "column_count", "duplicate_rows").orderBy("position")

@@ -348,22 +348,22 @@ def commit_order_batches(spark: SparkSession, data_dir: str, run_date: str = "20
     """Apply incoming order batches in batch order, each all or nothing.
 
     Decisions are computed for all batches at once (see
-    ``kirana.operators.batches``) and written first, with the rejected
-    rows and their reasons.  Then the new table versions are written to
-    fresh folders: purchases and purchase_lines only grow, so their new
-    version is the stored files plus a folder of the appended rows (no
-    rewrite of the large tables); products, whose stock changes, is
-    written whole.  A commit manifest naming every folder of each new
-    version is written last; ``read_committed_table`` reads a version
-    from it.  Re-running with the same ``run_dir`` returns the committed
-    outcome, or after a stop rebuilds the versions from the untouched
-    inputs, so no batch is applied twice and none is skipped.  Returns
-    the per-batch outcome.
+    ``kirana.operators.batches``).  The outcome, the rejected rows with
+    their reasons and the new table versions are written to new folders:
+    purchases and purchase_lines only grow, so their new version is the
+    stored files plus a folder of the appended rows (no rewrite of the
+    large tables); products, whose stock changes, is written whole.  A
+    commit manifest naming every folder is written last;
+    ``read_committed_table`` reads a version from it.  Re-running with the
+    same ``run_dir`` returns the committed outcome, or after a stop
+    rebuilds everything from the untouched inputs into new folders, so no
+    batch is applied twice, none is skipped and nothing is deleted.
+    Returns the per-batch outcome.
     """
     run_dir = run_dir or fresh_dir(spark, "order_batches")
     manifest = f"{run_dir}/_manifest"
     if _exists(spark, manifest):
-        return spark.read.parquet(f"{run_dir}/outcome")
+        return _committed_outcome(spark, run_dir)
 
     def cp(df: DataFrame) -> DataFrame:
         return df.checkpoint(eager=True)
@@ -372,29 +372,41 @@ def commit_order_batches(spark: SparkSession, data_dir: str, run_date: str = "20
         _t(spark, data_dir, "order_batches"), _t(spark, data_dir, "batch_lines"),
         _t(spark, data_dir, "purchases"), _t(spark, data_dir, "purchase_lines"),
         _t(spark, data_dir, "shoppers"), _t(spark, data_dir, "products"), run_date, cp)
-    outcome.write.mode("overwrite").parquet(f"{run_dir}/outcome")
-    rejections.write.mode("overwrite").parquet(f"{run_dir}/rejections")
-    version = uuid.uuid4().hex[:8]
+    # Every attempt writes into new folders; the manifest, written last,
+    # names the folders of the attempt that completed.
+    attempt = uuid.uuid4().hex[:8]
     tables = {
-        "purchases": [table_path(data_dir, "purchases"), f"{run_dir}/purchases-added-{version}"],
+        "outcome": [f"{run_dir}/outcome-{attempt}"],
+        "rejections": [f"{run_dir}/rejections-{attempt}"],
+        "purchases": [table_path(data_dir, "purchases"), f"{run_dir}/purchases-added-{attempt}"],
         "purchase_lines": [table_path(data_dir, "purchase_lines"),
-                           f"{run_dir}/purchase_lines-added-{version}"],
-        "products": [f"{run_dir}/products-{version}"],
+                           f"{run_dir}/purchase_lines-added-{attempt}"],
+        "products": [f"{run_dir}/products-{attempt}"],
     }
+    outcome.write.parquet(tables["outcome"][0])
+    rejections.write.parquet(tables["rejections"][0])
     added_orders.write.parquet(tables["purchases"][1])
     added_lines.write.parquet(tables["purchase_lines"][1])
     products.write.parquet(tables["products"][0])
     (spark.createDataFrame([(name, paths) for name, paths in tables.items()],
                            "table_name string, paths array<string>")
      .coalesce(1).write.json(manifest))
-    return spark.read.parquet(f"{run_dir}/outcome")
+    return _committed_outcome(spark, run_dir)
 
 
-def read_committed_table(spark: SparkSession, run_dir: str, name: str) -> DataFrame:
-    """Read table ``name`` as left by a committed batch run in ``run_dir``."""
+def _manifest_paths(spark: SparkSession, run_dir: str, name: str) -> list[str]:
     row = (spark.read.json(f"{run_dir}/_manifest").where(F.col("table_name") == name)
            .select("paths").first())
-    return spark.read.schema(SCHEMAS[name]).parquet(*row["paths"])
+    return list(row["paths"])
+
+
+def _committed_outcome(spark: SparkSession, run_dir: str) -> DataFrame:
+    return spark.read.parquet(*_manifest_paths(spark, run_dir, "outcome"))
+
+
+def read_committed_table(spark: SparkSession, run_dir: str, name: str) -> DataFrame:
+    """Read table ``name`` as left by a committed batch run in ``run_dir``."""
+    return spark.read.schema(SCHEMAS[name]).parquet(*_manifest_paths(spark, run_dir, name))
 
 
 def _exists(spark: SparkSession, path: str) -> bool:

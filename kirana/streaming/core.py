@@ -4,13 +4,14 @@
   the table's declared schema.
 * ``VersionedTable`` is a Parquet table kept current by upserts from
   ``foreachBatch``: each micro-batch writes a complete new version into
-  its own folder named after the batch id, then records it in a small
-  commit log.  Re-running a batch after a failure rewrites the same
-  folder, so a batch is applied exactly once, and readers only ever see
-  committed versions.
-* ``EpochAppendTable`` appends each micro-batch into a folder named after
-  the batch id (overwritten on a re-run), which makes ``foreachBatch``
-  appends exactly-once too.
+  a new folder, then records it in a small commit log.  A replayed batch
+  that is already recorded is skipped, so a batch is applied exactly
+  once, and readers only ever see committed versions.
+* ``EpochAppendTable`` appends each micro-batch into a new folder listed
+  in the same kind of commit log, which makes ``foreachBatch`` appends
+  exactly-once too.
+* Nothing is ever overwritten or deleted: an attempt that dies before
+  its log entry leaves an unlisted folder that readers ignore.
 * ``run_to_completion`` drives a query over everything currently
   available (``availableNow``) and waits for it, so restarts resume from
   the checkpoint's saved offsets.
@@ -19,6 +20,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
@@ -68,34 +70,67 @@ def run_to_completion(writer: DataStreamWriter, checkpoint: str, timeout_s: int
 _LOG_SCHEMA = "version LONG, path STRING"
 
 
+class _CommitLog:
+    """Which folder holds each committed batch: one small JSON entry per batch id.
+
+    Every attempt at a batch writes into a new folder; the entry naming it
+    is written last and never replaced, so a crashed attempt leaves an
+    unlisted folder behind (ignored by readers) and nothing is deleted.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark, self.path = spark, f"{path.rstrip('/')}/_log"
+
+    def entries(self) -> DataFrame | None:
+        try:
+            return self.spark.read.schema(_LOG_SCHEMA).json(self.path)
+        except AnalysisException:
+            return None
+
+    def has(self, version: int) -> bool:
+        log = self.entries()
+        return log is not None and log.where(F.col("version") == version).limit(1).count() > 0
+
+    def record(self, version: int, target: str) -> None:
+        (self.spark.createDataFrame([(version, target)], _LOG_SCHEMA).coalesce(1)
+         .write.json(f"{self.path}/v={version:012d}-{uuid.uuid4().hex[:8]}"))
+
+
 class VersionedTable:
-    """A keyed Parquet table that ``foreachBatch`` keeps current with upserts."""
+    """A keyed Parquet table that ``foreachBatch`` keeps current with upserts.
+
+    Each micro-batch writes a complete new version into a new folder and
+    then records it in the commit log; the current table is the newest
+    recorded version.  A batch already recorded is skipped when replayed.
+    """
 
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType, keys: Sequence[str]):
         self.spark, self.path, self.schema, self.keys = spark, path.rstrip("/"), schema, list(keys)
+        self.log = _CommitLog(spark, self.path)
 
-    def _latest(self, before: int | None = None) -> tuple[int, str] | None:
-        try:
-            log = self.spark.read.schema(_LOG_SCHEMA).json(f"{self.path}/_log")
-        except AnalysisException:
+    def _latest(self, before: int | None = None) -> str | None:
+        log = self.log.entries()
+        if log is None:
             return None
         if before is not None:
             log = log.where(F.col("version") < before)
         row = log.orderBy(F.desc("version")).limit(1).collect()
-        return (row[0]["version"], row[0]["path"]) if row else None
+        return row[0]["path"] if row else None
 
     def current(self, before: int | None = None) -> DataFrame:
         """The latest committed version (older than ``before`` when given)."""
         latest = self._latest(before)
         if latest is None:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(latest[1])
+        return self.spark.read.schema(self.schema).parquet(latest)
 
     def upsert(self, changes: DataFrame, version: int) -> None:
         """Replace rows whose key is in ``changes`` and add new keys, as version ``version``.
 
         NULL key values match each other (a NULL group is one row).
         """
+        if self.log.has(version):
+            return
         prev = self.current(before=version)
         # Materialize the changed rows once (a reliable checkpoint in the shared
         # folder), so the micro-batch's stateful plan is not executed twice.
@@ -103,26 +138,31 @@ class VersionedTable:
         keys = changes.select(*[F.col(k).alias(f"_key{i}") for i, k in enumerate(self.keys)])
         cond = [prev[k].eqNullSafe(keys[f"_key{i}"]) for i, k in enumerate(self.keys)]
         kept = prev.join(keys, cond, "left_anti")
-        target = f"{self.path}/v={version:012d}"
-        kept.unionByName(changes).write.mode("overwrite").parquet(target)
-        (self.spark.createDataFrame([(version, target)], _LOG_SCHEMA).coalesce(1)
-         .write.mode("overwrite").json(f"{self.path}/_log/v={version:012d}"))
+        target = f"{self.path}/v={version:012d}-{uuid.uuid4().hex[:8]}"
+        kept.unionByName(changes).write.parquet(target)
+        self.log.record(version, target)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         self.upsert(batch, batch_id)
 
 
 class EpochAppendTable:
-    """Append-only Parquet table written one folder per micro-batch, idempotently."""
+    """Append-only Parquet table: one new folder per micro-batch, listed in a commit log."""
 
-    def __init__(self, path: str):
-        self.path = path.rstrip("/")
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark, self.path = spark, path.rstrip("/")
+        self.log = _CommitLog(spark, self.path)
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{self.path}/batch={batch_id:012d}")
-
-    def read(self, spark: SparkSession, schema: T.StructType) -> DataFrame:
-        try:
-            return spark.read.schema(schema).parquet(self.path).select(*schema.fieldNames())
-        except AnalysisException:
-            return spark.createDataFrame([], schema)
+        if self.log.has(batch_id):
+            return
+        target = f"{self.path}/batch={batch_id:012d}-{uuid.uuid4().hex[:8]}"
+        batch.write.parquet(target)
+        self.log.record(batch_id, target)
+
+    def read(self, schema: T.StructType) -> DataFrame:
+        log = self.log.entries()
+        paths = [r["path"] for r in log.select("path").collect()] if log is not None else []
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths).select(*schema.fieldNames())

@@ -98,7 +98,8 @@ def ingest_order_lines(spark: SparkSession, lines: DataFrame, purchases: DataFra
     quarantined lines, so each accepted item is stored once across
     restarts.  A NULL discount is stored as the column default, 0.
     """
-    accepted_t, quarantine_t = EpochAppendTable(f"{out}/lines"), EpochAppendTable(f"{out}/quarantine")
+    accepted_t = EpochAppendTable(spark, f"{out}/lines")
+    quarantine_t = EpochAppendTable(spark, f"{out}/quarantine")
     order_keys = purchases.select(F.col("order_id").alias("_o")).where(F.col("_o").isNotNull()).distinct()
     product_keys = products.select(F.col("product_id").alias("_p")).where(F.col("_p").isNotNull()).distinct()
     reason = (F.when(F.col("order_id").isNotNull() & F.col("_o").isNull(), F.lit("unknown_order"))
@@ -120,7 +121,7 @@ def ingest_order_lines(spark: SparkSession, lines: DataFrame, purchases: DataFra
         batch.unpersist()
 
     run_to_completion(firsts.writeStream.foreachBatch(publish), checkpoint)
-    return accepted_t.read(spark, PURCHASE_LINES)
+    return accepted_t.read(PURCHASE_LINES)
 
 
 def ingest_order_updates(spark: SparkSession, updates: DataFrame, purchases: DataFrame, out: str,
@@ -134,7 +135,7 @@ def ingest_order_updates(spark: SparkSession, updates: DataFrame, purchases: Dat
     because the choice is by timestamp, not arrival.
     """
     keys = purchases.select(F.col("order_id").alias("_o")).where(F.col("_o").isNotNull()).distinct()
-    quarantine = EpochAppendTable(f"{out}/quarantine")
+    quarantine = EpochAppendTable(spark, f"{out}/quarantine")
     rank = F.struct("updated_at", "update_id")
     checked = updates.join(keys, F.col("order_id") == F.col("_o"), "left")
     known = checked.where(F.col("_o").isNotNull()).drop("_o")
