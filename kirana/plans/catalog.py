@@ -240,7 +240,7 @@ def catalog_discount_check(spark: SparkSession, data_dir: str, tolerance: float
     df = _catalog(spark, data_dir).select(
         "line_no", parse_price(F.col("initial_price")).alias("initial_value"),
         parse_price(F.col("final_price")).alias("final_value"), "discount")
-    implied = 100.0 * (1.0 - F.col("final_value") / F.col("initial_value"))
+    implied = 100.0 * (1.0 - F.try_divide(F.col("final_value"), F.col("initial_value")))
     df = df.withColumn("implied_discount", implied)
     return df.where(F.col("initial_value").isNotNull() & F.col("final_value").isNotNull()
                     & (F.col("initial_value") > 0) & nan_to_null(F.col("discount")).isNotNull()

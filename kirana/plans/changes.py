@@ -429,13 +429,16 @@ def layout_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
     return layouts.read_partitioned(spark, path, SCHEMAS["shoppers"])
 
 
-def layout_bucketed(spark: SparkSession, data_dir: str, buckets: int = 8,
+def layout_bucketed(spark: SparkSession, data_dir: str, buckets: int | None = None,
                     names: tuple[str, str] | None = None) -> DataFrame:
     """Orders saved as a table bucketed and sorted by customer, read back.
 
     Customers are saved the same way, so a join of the two tables on
-    ``customer_id`` needs no shuffle of either side.
+    ``customer_id`` needs no shuffle of either side.  The bucket count
+    defaults to the session's shuffle partitions, the parallelism joins
+    of these tables will use.
     """
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     tag = uuid.uuid4().hex[:10]
     orders_t, customers_t = names or (f"purchases_b{tag}", f"shoppers_b{tag}")
     base = fresh_dir(spark, "bucketed")
