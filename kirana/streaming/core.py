@@ -2,11 +2,12 @@
 
 * ``read_stream`` reads a Parquet table folder (or file) as a stream with
   the table's declared schema.
-* ``VersionedTable`` is a Parquet table kept current by upserts from
-  ``foreachBatch``: each micro-batch writes a complete new version into
-  a new folder, then records it in a small commit log.  A replayed batch
-  that is already recorded is skipped, so a batch is applied exactly
-  once, and readers only ever see committed versions.
+* ``MergeOnReadTable`` is a keyed Parquet table kept current by upserts
+  from ``foreachBatch``: each micro-batch appends only its changed rows
+  to a new folder and records it in a small commit log; readers take the
+  newest row per key, and the table periodically writes a compacted
+  base.  A replayed batch that is already recorded is skipped, so a
+  batch is applied exactly once, and readers only see committed data.
 * ``EpochAppendTable`` appends each micro-batch into a new folder listed
   in the same kind of commit log, which makes ``foreachBatch`` appends
   exactly-once too.
@@ -67,7 +68,7 @@ def run_to_completion(writer: DataStreamWriter, checkpoint: str, timeout_s: int
         raise RuntimeError(str(query.exception()))
 
 
-_LOG_SCHEMA = "version LONG, path STRING"
+_LOG_SCHEMA = "version LONG, path STRING, kind STRING"
 
 
 class _CommitLog:
@@ -81,66 +82,85 @@ class _CommitLog:
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, f"{path.rstrip('/')}/_log"
 
-    def entries(self) -> DataFrame | None:
+    def entries(self) -> list[tuple[int, str, str]]:
+        """All entries, oldest first (the log holds one small row per batch)."""
         try:
-            return self.spark.read.schema(_LOG_SCHEMA).json(self.path)
+            log = (self.spark.read.schema(_LOG_SCHEMA).option("recursiveFileLookup", "true")
+                   .json(self.path))
         except AnalysisException:
-            return None
+            return []
+        return sorted((r["version"], r["path"], r["kind"]) for r in log.collect())
 
-    def has(self, version: int) -> bool:
-        log = self.entries()
-        return log is not None and log.where(F.col("version") == version).limit(1).count() > 0
+    def record(self, version: int, target: str, kind: str) -> None:
+        (self.spark.createDataFrame([(version, target, kind)], _LOG_SCHEMA).coalesce(1)
+         .write.json(f"{self.path}/{kind}-{version:012d}-{uuid.uuid4().hex[:8]}"))
 
-    def record(self, version: int, target: str) -> None:
-        (self.spark.createDataFrame([(version, target)], _LOG_SCHEMA).coalesce(1)
-         .write.json(f"{self.path}/v={version:012d}-{uuid.uuid4().hex[:8]}"))
 
+class MergeOnReadTable:
+    """A keyed Parquet table kept current from ``foreachBatch`` in O(batch) per batch.
 
-class VersionedTable:
-    """A keyed Parquet table that ``foreachBatch`` keeps current with upserts.
-
-    Each micro-batch writes a complete new version into a new folder and
-    then records it in the commit log; the current table is the newest
-    recorded version.  A batch already recorded is skipped when replayed.
+    Each micro-batch appends its changed rows (at most one per key, as
+    update-mode output is) into a new folder tagged with the batch id.
+    Reading takes, per key, the row of the newest batch -- a grouped
+    ``max_by``, combined partially on every executor.  Every
+    ``compact_every`` batches the current rows are written once as a new
+    base, so reads only merge the base and the batches after it.  A batch
+    already recorded is skipped when replayed, so each is applied once.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, keys: Sequence[str]):
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, keys: Sequence[str],
+                 compact_every: int = 16):
         self.spark, self.path, self.schema, self.keys = spark, path.rstrip("/"), schema, list(keys)
+        self.compact_every = compact_every
         self.log = _CommitLog(spark, self.path)
 
-    def _latest(self, before: int | None = None) -> str | None:
-        log = self.log.entries()
-        if log is None:
-            return None
-        if before is not None:
-            log = log.where(F.col("version") < before)
-        row = log.orderBy(F.desc("version")).limit(1).collect()
-        return row[0]["path"] if row else None
-
-    def current(self, before: int | None = None) -> DataFrame:
-        """The latest committed version (older than ``before`` when given)."""
-        latest = self._latest(before)
-        if latest is None:
+    def _pending(self, entries):
+        bases = [e for e in entries if e[2] == "base"]
+        base = bases[-1] if bases else None
+        since = base[0] if base else -1
+        deltas = [e for e in entries if e[2] == "delta" and e[0] > since]
+        return base, deltas
+
+    def current(self) -> DataFrame:
+        """The table as of the newest recorded batch."""
+        base, deltas = self._pending(self.log.entries())
+        parts = []
+        if base:
+            parts.append(self.spark.read.schema(self.schema).parquet(base[1])
+                         .withColumn("_version", F.lit(base[0]).cast("long")))
+        for version, path, _ in deltas:
+            parts.append(self.spark.read.schema(self.schema).parquet(path)
+                         .withColumn("_version", F.lit(version).cast("long")))
+        if not parts:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(latest)
+        rows = parts[0]
+        for p in parts[1:]:
+            rows = rows.unionByName(p)
+        if not deltas:
+            return rows.drop("_version")
+        values = [c for c in self.schema.fieldNames() if c not in self.keys]
+        newest = rows.groupBy(*self.keys).agg(
+            F.max_by(F.struct(*values), F.col("_version")).alias("_row"))
+        return newest.select(*self.keys, *[F.col(f"_row.{c}").alias(c) for c in values]
+                             ).select(*self.schema.fieldNames())
 
     def upsert(self, changes: DataFrame, version: int) -> None:
-        """Replace rows whose key is in ``changes`` and add new keys, as version ``version``.
-
-        NULL key values match each other (a NULL group is one row).
-        """
-        if self.log.has(version):
+        """Record ``changes`` (one row per changed key) as batch ``version``."""
+        entries = self.log.entries()
+        if any(v == version and kind == "delta" for v, _, kind in entries):
             return
-        prev = self.current(before=version)
-        # Materialize the changed rows once (a reliable checkpoint in the shared
-        # folder), so the micro-batch's stateful plan is not executed twice.
-        changes = changes.select(*self.schema.fieldNames()).checkpoint(eager=True)
-        keys = changes.select(*[F.col(k).alias(f"_key{i}") for i, k in enumerate(self.keys)])
-        cond = [prev[k].eqNullSafe(keys[f"_key{i}"]) for i, k in enumerate(self.keys)]
-        kept = prev.join(keys, cond, "left_anti")
-        target = f"{self.path}/v={version:012d}-{uuid.uuid4().hex[:8]}"
-        kept.unionByName(changes).write.parquet(target)
-        self.log.record(version, target)
+        target = f"{self.path}/delta-{version:012d}-{uuid.uuid4().hex[:8]}"
+        changes.select(*self.schema.fieldNames()).write.parquet(target)
+        self.log.record(version, target, "delta")
+        _, deltas = self._pending(entries + [(version, target, "delta")])
+        if len(deltas) >= self.compact_every:
+            self.compact(version)
+
+    def compact(self, version: int) -> None:
+        """Write the current rows once as a new base as of batch ``version``."""
+        target = f"{self.path}/base-{version:012d}-{uuid.uuid4().hex[:8]}"
+        self.current().write.parquet(target)
+        self.log.record(version, target, "base")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         self.upsert(batch, batch_id)
@@ -154,15 +174,14 @@ class EpochAppendTable:
         self.log = _CommitLog(spark, self.path)
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        if self.log.has(batch_id):
+        if any(v == batch_id for v, _, _ in self.log.entries()):
             return
-        target = f"{self.path}/batch={batch_id:012d}-{uuid.uuid4().hex[:8]}"
+        target = f"{self.path}/batch-{batch_id:012d}-{uuid.uuid4().hex[:8]}"
         batch.write.parquet(target)
-        self.log.record(batch_id, target)
+        self.log.record(batch_id, target, "batch")
 
     def read(self, schema: T.StructType) -> DataFrame:
-        log = self.log.entries()
-        paths = [r["path"] for r in log.select("path").collect()] if log is not None else []
+        paths = [path for _, path, _ in self.log.entries()]
         if not paths:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths).select(*schema.fieldNames())

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kirana.sources.tables import CATALOG_LISTINGS, PURCHASE_LINES
-from kirana.streaming.core import EpochAppendTable, VersionedTable, run_to_completion
+from kirana.streaming.core import EpochAppendTable, MergeOnReadTable, run_to_completion
 
 DAILY_STATUS_SCHEMA = T.StructType([
     T.StructField("order_date", T.DateType()), T.StructField("status", T.StringType()),
@@ -40,7 +40,7 @@ def daily_status_counts(spark: SparkSession, orders: DataFrame, out: str, checkp
     agg = orders.groupBy("order_date", "status").agg(
         F.count(F.lit(1)).alias("orders"),
         F.sum(F.col("total_amount").cast("decimal(18,2)")).alias("_rev"))
-    table = VersionedTable(spark, out, DAILY_STATUS_SCHEMA, ["order_date", "status"])
+    table = MergeOnReadTable(spark, out, DAILY_STATUS_SCHEMA, ["order_date", "status"])
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         table.upsert(batch.select("order_date", "status", "orders",
@@ -76,7 +76,7 @@ def product_units(spark: SparkSession, lines: DataFrame, out: str, checkpoint: s
     distinct_lines = lines.dropDuplicates()
     agg = (distinct_lines.where(F.col("product_id").isNotNull()).groupBy("product_id")
            .agg(F.count(F.lit(1)).alias("lines"), F.sum("quantity").alias("_units")))
-    table = VersionedTable(spark, out, PRODUCT_UNITS_SCHEMA, ["product_id"])
+    table = MergeOnReadTable(spark, out, PRODUCT_UNITS_SCHEMA, ["product_id"])
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         table.upsert(batch.select("product_id", "lines",
@@ -143,7 +143,7 @@ def ingest_order_updates(spark: SparkSession, updates: DataFrame, purchases: Dat
         F.max_by("status", F.when(F.col("status").isNotNull(), rank)).alias("status"),
         F.max_by("total_amount", F.when(F.col("total_amount").isNotNull(), rank)).alias("total_amount"),
         F.max("updated_at").alias("last_updated_at"))
-    table = VersionedTable(spark, f"{out}/state", ORDER_STATE_SCHEMA, ["order_id"])
+    table = MergeOnReadTable(spark, f"{out}/state", ORDER_STATE_SCHEMA, ["order_id"])
     run_to_completion(state.writeStream.outputMode("update").foreachBatch(table), f"{checkpoint}/state")
     unknown = checked.where(F.col("_o").isNull()).drop("_o")
     run_to_completion(unknown.writeStream.foreachBatch(quarantine.write), f"{checkpoint}/quarantine")
