@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from kirana.operators import changes as chg
 from kirana.operators import cleaning, profiling
+from kirana.operators import filters as flt
 from kirana.operators import quality as q
 from kirana.session import fresh_dir
 from kirana.sources.csv import csv_scan, csv_sink
@@ -249,3 +250,25 @@ SELECT o.order_id, o.customer_id, o.order_date, o.status,
                 o.total_amount) AS total_amount
 FROM purchases o
 """
+
+
+def filter_in_list(spark: SparkSession, data_dir: str,
+                   statuses: tuple[str, ...] = ("Pending", "Cancelled")) -> DataFrame:
+    """Orders whose status is one of ``statuses`` (exact match), as used to target updates."""
+    return flt.filter_in_list(_t(spark, data_dir, "purchases"), "status", statuses)
+
+
+FILTER_IN_LIST_SQL = "SELECT * FROM purchases WHERE status IN ('Pending', 'Cancelled')"
+
+
+def insert_checked(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product submissions tried as one all-or-nothing insert: the rows and rules that block it.
+
+    Returns the violations (empty when the whole statement would be
+    accepted); the products table is unchanged unless it is empty.
+    """
+    products = _t(spark, data_dir, "products")
+    subs = _t(spark, data_dir, "product_submissions")
+    _, violations = chg.insert_checked(products, subs, "product_id", ["product_name"],
+                                       [F.col("price") >= 0])
+    return violations
