@@ -16,7 +16,8 @@ from kirana.functions import nan_to_null, parse_price, price_tier
 from kirana.operators.aggregates import rounded_means as _rounded_means
 from kirana.operators.cleaning import clean_catalog, column_medians, fill_median
 from kirana.operators.common import ranked
-from kirana.operators.profiling import duplicate_count, profile_columns, profile_describe
+from kirana.operators.profiling import (duplicate_count, missing_as_null, profile_columns,
+                                        profile_describe)
 from kirana.operators.quantiles import exact_medians_of_columns
 from kirana.session import fresh_dir
 from kirana.sources.csv import csv_scan, csv_sink
@@ -60,8 +61,9 @@ def catalog_profile_report(spark: SparkSession, data_dir: str) -> DataFrame:
     df = _catalog(spark, data_dir)
     cols = profile_columns(df)
     desc = profile_describe(df, ["rating", "ratings_count", "discount"]).drop("count")
-    # The duplicate count is one number; it is repeated on every column row.
-    dups = duplicate_count(df, [c for c in df.columns if c != "line_no"]).first()[0]
+    # The duplicate count is one number, repeated on every column row; NaN
+    # counts as NULL here too, so a NaN and a NULL in one column are equal.
+    dups = duplicate_count(missing_as_null(df), [c for c in df.columns if c != "line_no"]).first()[0]
     out = (cols.join(desc, "column_name", "left")
            .withColumn("duplicate_rows", F.lit(dups).cast("bigint")))
     return out.select("position", "column_name", "data_type", "non_null", "null_count",
