@@ -43,7 +43,7 @@ def _median_sql(col: str) -> str:
     return f"(SELECT MEDIAN({col}) FROM catalog_listings WHERE NOT isnan({col}))"
 
 
-def _filled_sql(col: str) -> str:
+def filled_sql(col: str) -> str:
     return f"COALESCE(CASE WHEN isnan({col}) THEN NULL ELSE {col} END, {_median_sql(col)})"
 
 
@@ -110,8 +110,8 @@ def rounded_means(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 ROUNDED_MEANS_SQL = f"""
-SELECT round_even(AVG({_filled_sql('rating')}) * 100, 0) / 100 AS avg_rating,
-       round_even(AVG({_filled_sql('discount')}) * 100, 0) / 100 AS avg_discount
+SELECT round_even(AVG({filled_sql('rating')}) * 100, 0) / 100 AS avg_rating,
+       round_even(AVG({filled_sql('discount')}) * 100, 0) / 100 AS avg_discount
 FROM catalog_listings
 """
 
@@ -124,7 +124,7 @@ def filter_greater(spark: SparkSession, data_dir: str, threshold: float = 4) ->
 
 
 FILTER_GREATER_SQL = f"""
-SELECT * FROM (SELECT line_no, title, category, {_filled_sql('rating')} AS rating FROM catalog_listings)
+SELECT * FROM (SELECT line_no, title, category, {filled_sql('rating')} AS rating FROM catalog_listings)
 WHERE rating > 4
 """
 
@@ -138,8 +138,8 @@ def top_popular_products(spark: SparkSession, data_dir: str, n: int = 10) -> Dat
 
 
 TOP_POPULAR_PRODUCTS_SQL = f"""
-WITH f AS (SELECT line_no, title, {_filled_sql('rating')} AS rating,
-                  CAST({_filled_sql('ratings_count')} AS DOUBLE) AS ratings_count FROM catalog_listings)
+WITH f AS (SELECT line_no, title, {filled_sql('rating')} AS rating,
+                  CAST({filled_sql('ratings_count')} AS DOUBLE) AS ratings_count FROM catalog_listings)
 SELECT CAST(ROW_NUMBER() OVER (ORDER BY rating * ratings_count DESC NULLS LAST, line_no) AS INTEGER) AS rank,
        line_no, title, rating, ratings_count, rating * ratings_count AS popularity_score
 FROM f ORDER BY rank LIMIT 10
@@ -293,13 +293,46 @@ CLEAN_CATALOG_EXPORT_SQL = f"""
 WITH f AS (
   SELECT line_no, {_text_sql('product_code')} AS product_code, {_text_sql('source')} AS source,
          {_text_sql('title')} AS title, {_text_sql('brand')} AS brand,
-         {_text_sql('category')} AS category, {_filled_sql('rating')} AS rating,
-         CAST({_filled_sql('ratings_count')} AS DOUBLE) AS ratings_count,
+         {_text_sql('category')} AS category, {filled_sql('rating')} AS rating,
+         CAST({filled_sql('ratings_count')} AS DOUBLE) AS ratings_count,
          {_text_sql('initial_price')} AS initial_price,
          {_parsed_sql(_text_sql('final_price'))} AS final_price,
-         {_filled_sql('discount')} AS discount, scraped_at
+         {filled_sql('discount')} AS discount, scraped_at
   FROM catalog_listings)
 SELECT *, CAST(1 AS BIGINT) AS quantity, final_price * 1 AS total_amount,
        rating * ratings_count AS popularity_score
 FROM f
 """
+
+
+def _profile_sql() -> str:
+    """The profile report in plain SQL, one SELECT per catalog column."""
+    numeric = {"rating", "ratings_count", "discount"}
+    fields = CATALOG_LISTINGS.fields
+
+    def clean(f):
+        return (f"CASE WHEN isnan({f.name}) THEN NULL ELSE {f.name} END"
+                if isinstance(f.dataType, T.DoubleType) else f.name)
+
+    content = ", ".join(clean(f) for f in fields if f.name != "line_no")
+    dups = (f"(SELECT COUNT(*) FROM catalog_listings) - "
+            f"(SELECT COUNT(*) FROM (SELECT DISTINCT {content} FROM catalog_listings))")
+    parts = []
+    for i, f in enumerate(fields, start=1):
+        c = clean(f)
+        if f.name in numeric:
+            stats = (f"AVG({c}), STDDEV_SAMP({c}), CAST(MIN({c}) AS DOUBLE), "
+                     f"quantile_cont({c}, 0.25), quantile_cont({c}, 0.5), quantile_cont({c}, 0.75), "
+                     f"CAST(MAX({c}) AS DOUBLE)")
+        else:
+            stats = ", ".join(["CAST(NULL AS DOUBLE)"] * 7)
+        parts.append(
+            f"SELECT CAST({i} AS INTEGER), '{f.name}', '{f.dataType.simpleString()}', COUNT({c}), "
+            f"COUNT(*) - COUNT({c}), 100.0 * (COUNT(*) - COUNT({c})) / COUNT(*), COUNT(DISTINCT {c}), "
+            f"{stats}, COUNT(*), CAST({len(fields)} AS INTEGER), {dups} FROM catalog_listings")
+    names = ("position, column_name, data_type, non_null, null_count, null_percent, distinct_count, "
+             "mean, std, min, q25, q50, q75, max, row_count, column_count, duplicate_rows")
+    return f"SELECT * FROM ({' UNION ALL '.join(parts)}) AS t({names})"
+
+
+CATALOG_PROFILE_REPORT_SQL = _profile_sql()

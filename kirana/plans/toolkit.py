@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kirana.operators import changes as chg
+from kirana.plans import catalog
 from kirana.operators import cleaning, profiling
 from kirana.operators import filters as flt
 from kirana.operators import quality as q
@@ -272,3 +273,28 @@ def insert_checked(spark: SparkSession, data_dir: str) -> DataFrame:
     _, violations = chg.insert_checked(products, subs, "product_id", ["product_name"],
                                        [F.col("price") >= 0])
     return violations
+
+
+PROFILE_COLUMNS_SQL = ("SELECT position, column_name, data_type, non_null, distinct_count, row_count, "
+                       "null_count, null_percent, column_count FROM ("
+                       + catalog.CATALOG_PROFILE_REPORT_SQL + ")")
+NULL_COUNTS_SQL = "SELECT column_name, null_count FROM (" + catalog.CATALOG_PROFILE_REPORT_SQL + ")"
+NULL_PERCENT_SQL = "SELECT column_name, null_percent FROM (" + catalog.CATALOG_PROFILE_REPORT_SQL + ")"
+PROFILE_DESCRIBE_SQL = ("SELECT column_name, non_null AS count, mean, std, min, q25, q50, q75, max FROM ("
+                        + catalog.CATALOG_PROFILE_REPORT_SQL
+                        + ") WHERE column_name IN ('rating', 'ratings_count', 'discount')")
+FILL_MEDIAN_SQL = f"""
+SELECT line_no, product_code, source, title, brand, category, {catalog.filled_sql('rating')} AS rating,
+       CAST({catalog.filled_sql('ratings_count')} AS DOUBLE) AS ratings_count, initial_price, final_price,
+       {catalog.filled_sql('discount')} AS discount, scraped_at
+FROM catalog_listings
+"""
+FILL_UNKNOWN_SQL = """
+SELECT line_no, COALESCE(product_code, 'Unknown') AS product_code, COALESCE(source, 'Unknown') AS source,
+       COALESCE(title, 'Unknown') AS title, COALESCE(brand, 'Unknown') AS brand,
+       COALESCE(category, 'Unknown') AS category, rating, ratings_count,
+       COALESCE(initial_price, 'Unknown') AS initial_price, COALESCE(final_price, 'Unknown') AS final_price,
+       discount, scraped_at
+FROM catalog_listings
+"""
+CLEAN_CATALOG_SQL = catalog.CLEAN_CATALOG_EXPORT_SQL
