@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import datetime as _dt
 import math
-from collections import Counter
 
 from pyspark.sql import DataFrame
 

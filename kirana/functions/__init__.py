@@ -3,7 +3,6 @@
 from kirana.functions.columns import (
     PRICE_STRIP_TOKENS,
     exact_money_sum,
-    keep_first_flag,
     nan_to_null,
     normalized_key,
     parse_price,
@@ -12,6 +11,6 @@ from kirana.functions.columns import (
 )
 
 __all__ = [
-    "PRICE_STRIP_TOKENS", "exact_money_sum", "keep_first_flag", "nan_to_null",
+    "PRICE_STRIP_TOKENS", "exact_money_sum", "nan_to_null",
     "normalized_key", "parse_price", "price_tier", "round_half_even",
 ]

@@ -72,8 +72,3 @@ def round_half_even(c, digits: int = 2) -> Column:
 def normalized_key(c) -> Column:
     """Matching key for free text: surrounding white space removed, lower case."""
     return F.lower(F.regexp_replace(_col(c), _EDGE_SPACE, ""))
-
-
-def keep_first_flag(order_cols) -> list[Column]:
-    """Sort expressions that make a keep-first choice total: ascending, nulls first."""
-    return [_col(c).asc_nulls_first() for c in order_cols]

@@ -12,7 +12,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from kirana.functions import PRICE_STRIP_TOKENS, nan_to_null, parse_price, price_tier
 from kirana.operators.common import first_per_key, qcol
@@ -72,6 +71,7 @@ def to_numeric(df: DataFrame, col: str) -> DataFrame:
 
 
 def add_constant(df: DataFrame, name: str, value, dtype: str | None = None) -> DataFrame:
+    """A literal column, e.g. a quantity of 1 on every catalog row."""
     lit = F.lit(value)
     return df.withColumn(name, lit.cast(dtype) if dtype else lit)
 
@@ -90,6 +90,7 @@ def derive_popularity(df: DataFrame, rating: str = "rating", count: str = "ratin
 
 def with_price_tier(df: DataFrame, col: str = "price", low: float = 1000, high: float = 3000,
                     name: str = "price_tier") -> DataFrame:
+    """Label rows Budget, Mid-Range or Premium by ``col`` (NULL for a NULL price)."""
     return df.withColumn(name, price_tier(qcol(col), low, high))
 
 
@@ -136,7 +137,3 @@ def clean_catalog(df: DataFrame, numeric: Sequence[str] = CATALOG_NUMERIC,
         subset = [c for c in out.columns if c not in dedupe_order]
         out = drop_duplicates(out, subset, dedupe_order)
     return out
-
-
-def is_text(dtype: T.DataType) -> bool:
-    return isinstance(dtype, T.StringType)

@@ -18,7 +18,6 @@ from kirana.operators.cleaning import clean_catalog, column_medians, fill_median
 from kirana.operators.common import ranked
 from kirana.operators.profiling import (duplicate_count, missing_as_null, profile_columns,
                                         profile_describe)
-from kirana.operators.quantiles import exact_medians_of_columns
 from kirana.session import fresh_dir
 from kirana.sources.csv import csv_scan, csv_sink
 from kirana.sources.tables import CATALOG_LISTINGS, read_table
@@ -276,15 +275,6 @@ FROM catalog_listings WHERE product_code IS NOT NULL GROUP BY product_code
 """
 
 
-def median_fill_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The exact medians the cleaning fills with: ``column_name, n, median``."""
-    df = _catalog(spark, data_dir)
-    cols = ["rating", "ratings_count", "discount"]
-    clean = df.select(*[nan_to_null(F.col(c).cast("double")).alias(c) for c in cols])
-    return exact_medians_of_columns(clean, cols)
-
-
-
 def _text_sql(col: str) -> str:
     return f"COALESCE({col}, 'Unknown')"
 

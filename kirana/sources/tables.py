@@ -72,10 +72,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
-    return [read_table(spark, data_dir, n) for n in names]
-
-
 def register_views(spark: SparkSession, data_dir: str, names=SHOP_TABLES) -> None:
     """Register each table as a temporary view under its own name."""
     for name in names:
