@@ -1,9 +1,9 @@
 """Cleaning: median and text filling, price parsing, derived columns, de-duplication.
 
-The catalog flow keeps the order of a notebook-style clean-up: numbers are
-filled first, then every text column (the raw price included) gets
-``Unknown``, then the price is parsed -- so a missing price ends up as
-NULL again after parsing, and duplicate checks see filled values.
+The catalog flow fills numbers first, then gives every text column (the
+raw price included) ``Unknown``, then parses the price -- so a missing
+price ends up as NULL again after parsing, and duplicate checks see
+filled values.
 """
 
 from __future__ import annotations
