@@ -6,6 +6,13 @@ is broadcast at run time, everything else is a sort-merge join whose
 skewed partitions (the reseller's orders, the best seller's lines) are
 split by the adaptive skew-join rule.  No side is broadcast on a guess.
 NULL keys never match.
+
+That rule can split only an inner join's sides or the preserved side of
+an outer join.  "Every customer with their orders" has the skewed orders
+on the non-preserved side, so it is written as an inner join (which can
+be split) plus the customers without orders, found by an anti join
+against the *distinct* ordering customer ids (a partial aggregate
+collapses the hot id first).  The full outer join is built the same way.
 """
 
 from __future__ import annotations
@@ -21,11 +28,20 @@ def join_inner(orders: DataFrame, customers: DataFrame) -> DataFrame:
         "o.order_id", "o.order_date", "c.customer_name", "o.total_amount")
 
 
+def _customers_without_orders(customers: DataFrame, orders: DataFrame) -> DataFrame:
+    buyers = orders.select("customer_id").where(F.col("customer_id").isNotNull()).distinct()
+    return customers.join(buyers, "customer_id", "left_anti")
+
+
 def join_left(customers: DataFrame, orders: DataFrame) -> DataFrame:
     """Every customer with each order; customers without orders padded with NULL."""
     c, o = customers.alias("c"), orders.alias("o")
-    return c.join(o, F.col("c.customer_id") == F.col("o.customer_id"), "left").select(
+    matched = c.join(o, F.col("c.customer_id") == F.col("o.customer_id"), "inner").select(
         "c.customer_id", "c.customer_name", "o.order_id", "o.order_date", "o.total_amount")
+    alone = _customers_without_orders(customers, orders).select(
+        "customer_id", "customer_name", F.lit(None).cast("bigint").alias("order_id"),
+        F.lit(None).cast("date").alias("order_date"), F.lit(None).cast("double").alias("total_amount"))
+    return matched.unionByName(alone)
 
 
 def join_order_details(orders: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
@@ -43,10 +59,19 @@ def join_order_details(orders: DataFrame, items: DataFrame, products: DataFrame)
 
 def join_left_all_columns(left: DataFrame, right: DataFrame, key: str,
                           suffix_name: str) -> DataFrame:
-    """Left join keeping every column of both sides; the right key is renamed."""
+    """Left join keeping every column of both sides; the right key is renamed.
+
+    Built as matched pairs plus the unmatched left rows (see the module
+    note), so a hot key on the right side can be split.
+    """
     r = right.withColumnRenamed(key, suffix_name)
-    return left.join(r, left[key] == r[suffix_name], "left").select(
+    matched = left.join(r, left[key] == r[suffix_name], "inner").select(
         *[left[c] for c in left.columns], *[r[c] for c in r.columns])
+    keys = right.select(F.col(key).alias("_k")).where(F.col("_k").isNotNull()).distinct()
+    alone = left.join(keys, left[key] == keys["_k"], "left_anti").select(
+        *[left[c] for c in left.columns],
+        *[F.lit(None).cast(f.dataType).alias(f.name) for f in r.schema.fields])
+    return matched.unionByName(alone)
 
 
 def join_right(customers: DataFrame, orders: DataFrame) -> DataFrame:
@@ -57,8 +82,24 @@ def join_right(customers: DataFrame, orders: DataFrame) -> DataFrame:
 
 
 def join_full_outer(customers: DataFrame, orders: DataFrame) -> DataFrame:
-    """Matched pairs plus unmatched customers and unmatched orders, both padded."""
+    """Matched pairs plus unmatched customers and unmatched orders, both padded.
+
+    The unmatched orders come from an anti join with orders on the
+    preserved side, which the skew rule can split.
+    """
     c, o = customers.alias("c"), orders.alias("o")
-    return c.join(o, F.col("c.customer_id") == F.col("o.customer_id"), "full").select(
+    cols = ["shopper_customer_id", "customer_name", "order_id", "order_customer_id", "order_date",
+            "total_amount"]
+    matched = c.join(o, F.col("c.customer_id") == F.col("o.customer_id"), "inner").select(
         F.col("c.customer_id").alias("shopper_customer_id"), "c.customer_name", "o.order_id",
         F.col("o.customer_id").alias("order_customer_id"), "o.order_date", "o.total_amount")
+    lonely_customers = _customers_without_orders(customers, orders).select(
+        F.col("customer_id").alias("shopper_customer_id"), "customer_name",
+        F.lit(None).cast("bigint").alias("order_id"), F.lit(None).cast("bigint").alias("order_customer_id"),
+        F.lit(None).cast("date").alias("order_date"), F.lit(None).cast("double").alias("total_amount"))
+    known = customers.select(F.col("customer_id").alias("_k")).where(F.col("_k").isNotNull())
+    lonely_orders = orders.join(known, orders["customer_id"] == known["_k"], "left_anti").select(
+        F.lit(None).cast("bigint").alias("shopper_customer_id"),
+        F.lit(None).cast("string").alias("customer_name"), "order_id",
+        F.col("customer_id").alias("order_customer_id"), "order_date", "total_amount")
+    return matched.unionByName(lonely_customers).unionByName(lonely_orders).select(*cols)

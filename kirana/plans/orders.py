@@ -324,10 +324,14 @@ FROM shoppers c FULL OUTER JOIN purchases o ON c.customer_id = o.customer_id
 
 
 def customers_without_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Customers whose id appears on no order (an anti join; NULL ids match nobody)."""
+    """Customers whose id appears on no order (an anti join; NULL ids match nobody).
+
+    The anti join runs against the distinct ordering customer ids, so the
+    reseller's many orders collapse to one key before the shuffle.
+    """
     c = _t(spark, data_dir, "shoppers")
-    o = _t(spark, data_dir, "purchases").select("customer_id")
-    return c.join(o, "customer_id", "left_anti").select("customer_id", "customer_name")
+    o = _t(spark, data_dir, "purchases").select("customer_id").where(F.col("customer_id").isNotNull())
+    return c.join(o.distinct(), "customer_id", "left_anti").select("customer_id", "customer_name")
 
 
 CUSTOMERS_WITHOUT_ORDERS_SQL = """

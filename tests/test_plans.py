@@ -64,3 +64,11 @@ def test_no_python_in_the_plan(spark, small_dir, job):
 
 def test_declared_schemas_are_used(spark, small_dir):
     assert orders.table_scan(spark, small_dir).schema == SCHEMAS["shoppers"]
+
+
+def test_outer_joins_keep_the_hot_side_splittable(spark, small_dir):
+    # The orders side carries the hot customer; it must never sit on the
+    # non-preserved side of an outer join, where skew splitting cannot apply.
+    assert "LeftOuter" not in _plan(orders.join_left(spark, small_dir))
+    assert "LeftOuter" not in _plan(orders.join_left_all_columns(spark, small_dir))
+    assert "FullOuter" not in _plan(orders.join_full_outer(spark, small_dir))
