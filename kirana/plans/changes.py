@@ -456,7 +456,8 @@ def layout_date_sorted(spark: SparkSession, data_dir: str, files: int | None = N
     merged by adaptive execution when the data is small.
     """
     path = fresh_dir(spark, "purchases_by_date")
-    layouts.write_date_sorted(_t(spark, data_dir, "purchases"), path, "order_date", files)
+    layouts.write_date_sorted(_t(spark, data_dir, "purchases"), path, "order_date", files,
+                              tiebreak="order_id")
     return spark.read.schema(SCHEMAS["purchases"]).parquet(path)
 
 

@@ -41,7 +41,15 @@ def write_bucketed(df: DataFrame, table: str, key: str, buckets: int, path: str
     writer.saveAsTable(table)
 
 
-def write_date_sorted(df: DataFrame, path: str, col: str, files: int | None = None) -> None:
-    """Write files that each hold a narrow, non-overlapping ``col`` range, sorted within."""
-    ranged = df.repartitionByRange(files, qcol(col)) if files else df.repartitionByRange(qcol(col))
-    ranged.sortWithinPartitions(qcol(col)).write.parquet(path)
+def write_date_sorted(df: DataFrame, path: str, col: str, files: int | None = None,
+                      tiebreak: str | None = None) -> None:
+    """Write files that each hold a narrow, non-overlapping ``col`` range, sorted within.
+
+    ``tiebreak`` (a unique column) is a secondary range key: a single very
+    busy date is then spread over several files instead of one writer
+    task, and files still follow one another in date order (neighbours
+    share at most a boundary date).
+    """
+    keys = [qcol(col)] + ([qcol(tiebreak)] if tiebreak else [])
+    ranged = df.repartitionByRange(files, *keys) if files else df.repartitionByRange(*keys)
+    ranged.sortWithinPartitions(*keys).write.parquet(path)
