@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kirana.operators.common import ranked
+from kirana.session import checkpoint_root
 
 
 def _pairs_within(baskets: DataFrame) -> DataFrame:
@@ -54,10 +55,14 @@ def top_pairs(df: DataFrame, basket_col: str, item_col: str, n: int = 1000,
     Returns ``rank, item_a, item_b, together`` with ``item_a < item_b``;
     NULL baskets and items are ignored and repeated rows count once.
     """
+    checkpoint_root(df.sparkSession)
     baskets = (df.select(F.col(basket_col).alias("basket"), F.col(item_col).alias("item"))
                .where(F.col("basket").isNotNull() & F.col("item").isNotNull()).distinct())
+    # Basket sizes come from a grouped count joined back by key (not a window,
+    # which would gather a giant basket into one task); the sized rows are
+    # materialized once because the large-basket count and the pairing both read them.
     sizes = baskets.groupBy("basket").agg(F.count(F.lit(1)).alias("_m"))
-    sized = baskets.join(sizes, "basket")
+    sized = baskets.join(sizes, "basket").checkpoint(eager=True)
     small = sized.where(F.col("_m") <= heavy_size).select("basket", "item")
     large = sized.where(F.col("_m") > heavy_size).select("basket", "item")
     order = [F.desc("together"), F.asc("item_a"), F.asc("item_b")]
@@ -67,7 +72,6 @@ def top_pairs(df: DataFrame, basket_col: str, item_col: str, n: int = 1000,
     if n_large == 0:
         return ranked(candidates, order, n).select("rank", "item_a", "item_b", "together")
 
-    large = large.checkpoint(eager=True)
     extra = _large_basket_counts(candidates, large)
     scored = (candidates.join(extra, ["item_a", "item_b"], "left")
               .select("item_a", "item_b",
