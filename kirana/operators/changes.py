@@ -87,6 +87,41 @@ def merge_latest(target: DataFrame, log: DataFrame, key: str, cols: Sequence[str
         for c in target.columns])
 
 
+def change_log_audit(target: DataFrame, log: DataFrame, key: str, cols: Sequence[str],
+                     change_id: str = "update_id",
+                     order: Sequence[str] = ("updated_at", "update_id")) -> DataFrame:
+    """What merging a change log does with each key's changes.
+
+    One row per key named in the log: ``deliveries`` (log rows),
+    ``changes`` (distinct change ids), ``repeated`` (redelivered copies),
+    and how :func:`merge_latest` treats the distinct changes: ``applied``
+    (the newest change for at least one column it sets), ``superseded``
+    (every value it carries is beaten by a newer change, so it changes
+    nothing -- late arrivals end up here) and ``set_aside`` (the key is not
+    in ``target``).  applied + superseded + set_aside = changes.
+
+    Everything is one partial aggregate per key (``max_by`` per column for
+    the winning change id) plus a join with the distinct target keys, so a
+    key with a huge log is combined on every executor.
+    """
+    rank = F.struct(*[qcol(c) for c in order])
+    winners = [F.max_by(qcol(change_id), F.when(qcol(c).isNotNull(), rank)) for c in cols]
+    per_key = log.groupBy(qcol(key)).agg(
+        F.count(F.lit(1)).alias("deliveries"),
+        F.count_distinct(qcol(change_id)).alias("changes"),
+        F.size(F.array_compact(F.array_distinct(F.array(*winners)))).alias("_won"))
+    known = target.select(qcol(key)).distinct().withColumn("_known", F.lit(True))
+    joined = per_key.join(known, key, "left")
+    is_known = F.coalesce(F.col("_known"), F.lit(False))
+    zero = F.lit(0).cast("bigint")
+    return joined.select(
+        qcol(key), is_known.alias("known"), "deliveries", "changes",
+        (F.col("deliveries") - F.col("changes")).alias("repeated"),
+        F.when(is_known, F.col("_won").cast("bigint")).otherwise(zero).alias("applied"),
+        F.when(is_known, F.col("changes") - F.col("_won")).otherwise(zero).alias("superseded"),
+        F.when(is_known, zero).otherwise(F.col("changes")).alias("set_aside"))
+
+
 def insert_or_ignore(target: DataFrame, batch: DataFrame, key: str,
                      order_by: Sequence[str] = (), required: Sequence[str] = ()) -> DataFrame:
     """Rows of ``batch`` that an idempotent insert would add to ``target``.

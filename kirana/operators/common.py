@@ -90,3 +90,31 @@ def global_position(df: DataFrame, order: Sequence[Column], name: str = "positio
     out = placed.join(F.broadcast(counts), "_pid")
     pos = (F.col("_off") + F.col("_mid") - F.col("_m0") + 1).cast("bigint").alias(name)
     return out.select(pos, *cols)
+
+
+def previous_in_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
+                    cols: Sequence[str], prefix: str = "previous_") -> DataFrame:
+    """Attach to each row the ``cols`` of the row just before it in its key.
+
+    ``order`` must be total within a key (end it with a unique column).
+    A window partitioned by the key would hand a key that holds a large
+    share of the rows to a single task.  Instead every row gets its
+    position under ``(keys, order)`` from :func:`global_position` (a range
+    sort, which splits a large key over many partitions) and is joined to
+    the row one position earlier.  The join key is unique, so that shuffle
+    is even whatever the key distribution.  The earlier row counts only
+    when it has the same key; NULL keys match each other, as in a window.
+    The first row of a key gets NULLs.
+    """
+    sort = [F.col(k).asc_nulls_first() for k in keys] + list(order)
+    placed = global_position(df, sort, "_pos")
+    earlier = placed.select((F.col("_pos") + 1).alias("_pos"),
+                            *[qcol(k).alias(f"_pk{i}") for i, k in enumerate(keys)],
+                            *[qcol(c).alias(f"_pv{i}") for i, c in enumerate(cols)])
+    joined = placed.join(earlier, "_pos", "left")
+    same = F.lit(True)
+    for i, k in enumerate(keys):
+        same = same & qcol(k).eqNullSafe(F.col(f"_pk{i}"))
+    return joined.select(*[qcol(c) for c in df.columns],
+                         *[F.when(same, F.col(f"_pv{i}")).alias(prefix + c)
+                           for i, c in enumerate(cols)])

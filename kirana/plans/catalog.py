@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from kirana.functions import nan_to_null, parse_price, price_tier
 from kirana.operators.aggregates import rounded_means as _rounded_means
 from kirana.operators.cleaning import clean_catalog, column_medians, fill_median
-from kirana.operators.common import ranked
+from kirana.operators.common import previous_in_key, ranked
 from kirana.operators.profiling import (duplicate_count, missing_as_null, profile_columns,
                                         profile_describe)
 from kirana.session import fresh_dir
@@ -326,3 +326,46 @@ def _profile_sql() -> str:
 
 
 CATALOG_PROFILE_REPORT_SQL = _profile_sql()
+
+
+def price_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each change of parsed final price between consecutive scrapes of a listing.
+
+    A listing is a product code on one site.  Its priced scrapes (rows with
+    a code, a scrape time and a final price that parses) are ordered by
+    scrape time, then file position; every scrape whose price differs from
+    the scrape before it gives one row with both prices, the change and the
+    change as a percentage of the old price (NULL when the old price is 0).
+    Repeated rows and unchanged prices give nothing.  A listing may hold a
+    large share of the catalog, so the previous scrape is found with the
+    range-sorted, position-joined lookup instead of a window per listing.
+    """
+    df = (_catalog(spark, data_dir)
+          .select("product_code", "source", "scraped_at", "line_no",
+                  parse_price(F.col("final_price")).alias("price"))
+          .where(F.col("product_code").isNotNull() & F.col("scraped_at").isNotNull()
+                 & F.col("price").isNotNull()))
+    paired = previous_in_key(df, ["product_code", "source"],
+                             [F.asc("scraped_at"), F.asc("line_no")], ["price", "scraped_at"])
+    change = F.col("price") - F.col("previous_price")
+    return (paired.where(F.col("previous_price").isNotNull()
+                         & (F.col("price") != F.col("previous_price")))
+            .select("product_code", "source", "previous_scraped_at", "scraped_at", "line_no",
+                    "previous_price", "price", change.alias("change"),
+                    F.when(F.col("previous_price") != 0,
+                           change / F.col("previous_price") * 100).alias("change_pct")))
+
+
+PRICE_CHANGE_HISTORY_SQL = f"""
+WITH s AS (
+  SELECT product_code, source, scraped_at, line_no, {_parsed_sql('final_price')} AS price
+  FROM catalog_listings),
+p AS (
+  SELECT *, LAG(price) OVER w AS previous_price, LAG(scraped_at) OVER w AS previous_scraped_at
+  FROM s WHERE product_code IS NOT NULL AND scraped_at IS NOT NULL AND price IS NOT NULL
+  WINDOW w AS (PARTITION BY product_code, source ORDER BY scraped_at, line_no))
+SELECT product_code, source, previous_scraped_at, scraped_at, line_no, previous_price, price,
+       price - previous_price AS change,
+       CASE WHEN previous_price <> 0 THEN (price - previous_price) / previous_price * 100 END AS change_pct
+FROM p WHERE previous_price IS NOT NULL AND price <> previous_price
+"""

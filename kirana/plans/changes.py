@@ -126,6 +126,43 @@ def merge_shopper_updates(spark: SparkSession, data_dir: str) -> DataFrame:
                       ["join_date", "state", "city"], "shoppers_merged")
 
 
+def shopper_change_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per customer in the change log: how merging treats their logged changes.
+
+    Counts deliveries, distinct changes and redelivered copies, and splits
+    the distinct changes into applied (newest for some column), superseded
+    (late or overtaken: every value beaten by a newer change) and set aside
+    (unknown customer), exactly as ``merge_shopper_updates`` merges them.
+    """
+    return chg.change_log_audit(_t(spark, data_dir, "shoppers"),
+                                _t(spark, data_dir, "shopper_updates"), "customer_id",
+                                ["join_date", "state", "city"])
+
+
+def _winner_sql(log: str, key: str, col: str) -> str:
+    return f"""SELECT {key}, update_id FROM (
+      SELECT {key}, update_id, ROW_NUMBER() OVER (PARTITION BY {key}
+             ORDER BY updated_at DESC, update_id DESC) AS rn FROM {log} WHERE {col} IS NOT NULL)
+    WHERE rn = 1"""
+
+
+SHOPPER_CHANGE_AUDIT_SQL = f"""
+WITH d AS (SELECT customer_id, COUNT(*) AS deliveries, COUNT(DISTINCT update_id) AS changes
+           FROM shopper_updates GROUP BY customer_id),
+win AS ({_winner_sql('shopper_updates', 'customer_id', 'join_date')}
+        UNION {_winner_sql('shopper_updates', 'customer_id', 'state')}
+        UNION {_winner_sql('shopper_updates', 'customer_id', 'city')}),
+a AS (SELECT customer_id, COUNT(DISTINCT update_id) AS won FROM win GROUP BY customer_id),
+k AS (SELECT DISTINCT customer_id FROM shoppers)
+SELECT d.customer_id, k.customer_id IS NOT NULL AS known, d.deliveries, d.changes,
+       d.deliveries - d.changes AS repeated,
+       CASE WHEN k.customer_id IS NOT NULL THEN COALESCE(a.won, 0) ELSE 0 END AS applied,
+       CASE WHEN k.customer_id IS NOT NULL THEN d.changes - COALESCE(a.won, 0) ELSE 0 END AS superseded,
+       CASE WHEN k.customer_id IS NULL THEN d.changes ELSE 0 END AS set_aside
+FROM d LEFT JOIN k ON d.customer_id = k.customer_id LEFT JOIN a ON d.customer_id = a.customer_id
+"""
+
+
 def _latest_sql(table: str, log: str, key: str, col: str) -> str:
     return f"""(SELECT u.{col} FROM {log} u WHERE u.{key} = t.{key} AND u.{col} IS NOT NULL
                 ORDER BY u.updated_at DESC, u.update_id DESC LIMIT 1)"""

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from kirana.functions import normalized_key
 from kirana.operators.pairs import top_pairs
+from kirana.operators.quantiles import exact_quantiles
 from kirana.session import checkpoint_root
 from kirana.sources.tables import read_table
 
@@ -227,3 +228,94 @@ SELECT CAST(ROW_NUMBER() OVER (ORDER BY pair_orders DESC, product_a, product_b)
        product_a, product_b, pair_orders
 FROM p ORDER BY rank LIMIT 1000
 """
+
+
+def _line_value() -> F.Column:
+    """Line value at list price after the line discount (missing discount is 0)."""
+    return (F.col("quantity") * F.col("price")
+            * (F.lit(1.0) - F.coalesce(F.col("discount_pct"), F.lit(0.0)) / 100.0))
+
+
+def basket_size_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders, units and revenue per basket size (distinct products on an order).
+
+    Lines are de-duplicated and kept when their order is stored and their
+    product is known; revenue is at list price after line discount.  The
+    per-order step is a partial aggregate (distinct products through
+    Spark's two-level distinct), so an order with a huge number of lines
+    is combined on every executor; the second step groups a handful of
+    basket sizes.
+    """
+    lines = (_t(spark, data_dir, "purchase_lines").distinct()
+             .join(_t(spark, data_dir, "purchases").select("order_id"), "order_id", "left_semi"))
+    p = _t(spark, data_dir, "products").select("product_id", "price")
+    per_order = lines.join(p, "product_id", "inner").groupBy("order_id").agg(
+        F.count_distinct("product_id").alias("basket_size"),
+        F.sum("quantity").alias("_units"), F.sum(_line_value()).alias("_revenue"))
+    return per_order.groupBy("basket_size").agg(
+        F.count(F.lit(1)).alias("orders"), F.sum("_units").alias("units"),
+        F.sum("_revenue").alias("revenue"))
+
+
+BASKET_SIZE_DISTRIBUTION_SQL = """
+WITH li AS (SELECT DISTINCT * FROM purchase_lines),
+o AS (SELECT li.order_id, COUNT(DISTINCT li.product_id) AS basket_size, SUM(li.quantity) AS units,
+             SUM(li.quantity * p.price * (1 - COALESCE(li.discount_pct, 0) / 100.0)) AS revenue
+      FROM li JOIN products p ON li.product_id = p.product_id
+      WHERE li.order_id IN (SELECT order_id FROM purchases) GROUP BY li.order_id)
+SELECT basket_size, COUNT(*) AS orders, CAST(SUM(units) AS BIGINT) AS units, SUM(revenue) AS revenue
+FROM o GROUP BY basket_size
+"""
+
+
+def repeat_interval_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per category, the exact median days between a customer's consecutive purchase days.
+
+    Purchases are the lines of dated, not-cancelled orders of known
+    customers, priced to a product with a category.  Each customer's
+    purchase days in a category are made distinct first, so the gap window
+    per (category, customer) holds at most one row per calendar day however
+    many orders the customer places.  The gaps are checkpointed once to the
+    shared folder, since both the counts and the quantile operator read
+    them.  The median over all gaps of a category
+    goes through the range-partitioned exact quantile operator, so a
+    category holding most purchases is not merged in one task.
+    """
+    o = (_known_customer_dated_orders(spark, data_dir)
+         .where(F.col("status").isNull() | (F.col("status") != F.lit("Cancelled")))
+         .select("order_id", "customer_id", "order_date"))
+    p = (_t(spark, data_dir, "products").where(F.col("category").isNotNull())
+         .select("product_id", "category"))
+    days = (_t(spark, data_dir, "purchase_lines").select("order_id", "product_id")
+            .join(o, "order_id", "inner").join(p, "product_id", "inner")
+            .select("category", "customer_id", "order_date").distinct())
+    w = Window.partitionBy("category", "customer_id").orderBy("order_date")
+    checkpoint_root(spark)
+    gaps = (days.select("category", "customer_id",
+                        F.datediff("order_date", F.lag("order_date").over(w))
+                        .cast("double").alias("gap_days"))
+            .where(F.col("gap_days").isNotNull())
+            .checkpoint(eager=True))
+    counts = gaps.groupBy("category").agg(
+        F.count_distinct("customer_id").alias("repeat_customers"),
+        F.count(F.lit(1)).alias("gaps"), F.avg("gap_days").alias("mean_gap_days"))
+    medians = exact_quantiles(gaps, "gap_days", ["category"], [0.5],
+                              ["median_gap_days"]).drop("n")
+    return counts.join(medians, "category", "inner").select(
+        "category", "repeat_customers", "gaps", "median_gap_days", "mean_gap_days")
+
+
+REPEAT_INTERVAL_BY_CATEGORY_SQL = """
+WITH o AS (SELECT order_id, customer_id, order_date FROM purchases
+           WHERE order_date IS NOT NULL AND (status IS NULL OR status <> 'Cancelled')
+             AND customer_id IN (SELECT customer_id FROM shoppers)),
+d AS (SELECT DISTINCT p.category, o.customer_id, o.order_date
+      FROM purchase_lines li JOIN o ON li.order_id = o.order_id
+      JOIN products p ON li.product_id = p.product_id WHERE p.category IS NOT NULL),
+g AS (SELECT category, customer_id,
+             date_diff('day', LAG(order_date) OVER (PARTITION BY category, customer_id ORDER BY order_date),
+                       order_date) AS gap_days FROM d)
+SELECT category, COUNT(DISTINCT customer_id) AS repeat_customers, COUNT(*) AS gaps,
+       quantile_cont(gap_days, 0.5) AS median_gap_days, AVG(gap_days) AS mean_gap_days
+FROM g WHERE gap_days IS NOT NULL GROUP BY category
+"""

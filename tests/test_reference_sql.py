@@ -54,6 +54,10 @@ CASES = {
     "category_name_variants": (insights.category_name_variants, insights.CATEGORY_NAME_VARIANTS_SQL),
     "customer_latest_order": (insights.customer_latest_order, insights.CUSTOMER_LATEST_ORDER_SQL),
     "co_purchase_pairs": (insights.co_purchase_pairs, insights.CO_PURCHASE_PAIRS_SQL),
+    "basket_size_distribution": (insights.basket_size_distribution,
+                                 insights.BASKET_SIZE_DISTRIBUTION_SQL),
+    "repeat_interval_by_category": (insights.repeat_interval_by_category,
+                                    insights.REPEAT_INTERVAL_BY_CATEGORY_SQL),
     "clean_catalog_export": (catalog.clean_catalog_export, catalog.CLEAN_CATALOG_EXPORT_SQL),
     "rounded_means": (catalog.rounded_means, catalog.ROUNDED_MEANS_SQL),
     "filter_greater": (catalog.filter_greater, catalog.FILTER_GREATER_SQL),
@@ -67,11 +71,13 @@ CASES = {
                                         catalog.CATALOG_PRICE_TIERS_BY_CATEGORY_SQL),
     "catalog_discount_check": (catalog.catalog_discount_check, catalog.CATALOG_DISCOUNT_CHECK_SQL),
     "catalog_price_spread": (catalog.catalog_price_spread, catalog.CATALOG_PRICE_SPREAD_SQL),
+    "price_change_history": (catalog.price_change_history, catalog.PRICE_CHANGE_HISTORY_SQL),
     "add_column": (changes.add_column, changes.ADD_COLUMN_SQL),
     "add_column_default": (changes.add_column_default, changes.ADD_COLUMN_DEFAULT_SQL),
     "update_where": (changes.update_where, changes.UPDATE_WHERE_SQL),
     "merge_shopper_updates": (changes.merge_shopper_updates, changes.MERGE_SHOPPER_UPDATES_SQL),
     "merge_order_updates": (changes.merge_order_updates, changes.MERGE_ORDER_UPDATES_SQL),
+    "shopper_change_audit": (changes.shopper_change_audit, changes.SHOPPER_CHANGE_AUDIT_SQL),
     "load_shop_tables": (changes.load_shop_tables, changes.LOAD_SHOP_TABLES_SQL),
     "audit_shop_constraints": (changes.audit_shop_constraints, changes.AUDIT_SHOP_CONSTRAINTS_SQL),
     "load_product_submissions": (changes.load_product_submissions, changes.LOAD_PRODUCT_SUBMISSIONS_SQL),
