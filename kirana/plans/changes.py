@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from kirana.operators import changes as chg
 from kirana.operators import quality as q
 from kirana.operators.batches import apply_order_batches
+from kirana.operators.common import previous_in_key
+from kirana.operators.quantiles import exact_quantiles
 from kirana.session import checkpoint_root, fresh_dir
 from kirana.sources import layouts
 from kirana.sources.sql import sql_query as _sql_query
@@ -163,6 +165,59 @@ FROM d LEFT JOIN k ON d.customer_id = k.customer_id LEFT JOIN a ON d.customer_id
 """
 
 
+def order_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per move between two statuses in the order change log: how often and how fast.
+
+    The log of known orders is read in time order per order (``updated_at``,
+    then ``update_id``), redelivered copies removed and rows without a
+    status skipped (they leave the status unchanged).  Statuses are compared
+    trimmed and in lower case.  Each change from one status to a different
+    one is a move; per ``(from_status, to_status)`` the job reports moves,
+    orders that made the move, and the exact median and mean hours between
+    the two updates.  The previous update of an order is found with the
+    range-sorted, position-joined lookup, so an order with a huge log is
+    spread over many tasks, and the median goes through the range-partitioned
+    quantile operator.
+    """
+    log = (_t(spark, data_dir, "order_updates").distinct()
+           .join(_t(spark, data_dir, "purchases").select("order_id"), "order_id", "left_semi")
+           .select("order_id", "update_id", "updated_at",
+                   F.lower(F.trim(F.col("status"))).alias("status"))
+           .where(F.col("status").isNotNull()))
+    paired = previous_in_key(log, ["order_id"], [F.asc("updated_at"), F.asc("update_id")],
+                             ["status", "updated_at"])
+    hours = ((F.unix_micros("updated_at") - F.unix_micros("previous_updated_at")) / 3.6e9)
+    moves = (paired.where(F.col("previous_status").isNotNull()
+                          & (F.col("previous_status") != F.col("status")))
+             .select(F.col("previous_status").alias("from_status"),
+                     F.col("status").alias("to_status"), "order_id", hours.alias("hours")))
+    checkpoint_root(spark)
+    moves = moves.checkpoint(eager=True)
+    counts = moves.groupBy("from_status", "to_status").agg(
+        F.count(F.lit(1)).alias("moves"), F.count_distinct("order_id").alias("orders"),
+        F.avg("hours").alias("mean_hours"))
+    medians = exact_quantiles(moves, "hours", ["from_status", "to_status"], [0.5],
+                              ["median_hours"]).drop("n")
+    return counts.join(medians, ["from_status", "to_status"], "left").select(
+        "from_status", "to_status", "moves", "orders", "median_hours", "mean_hours")
+
+
+ORDER_STATUS_TRANSITIONS_SQL = """
+WITH l AS (SELECT DISTINCT u.* FROM order_updates u
+           WHERE u.order_id IN (SELECT order_id FROM purchases)),
+s AS (SELECT order_id, update_id, updated_at, lower(trim(status)) AS status FROM l
+      WHERE status IS NOT NULL),
+p AS (SELECT *, LAG(status) OVER w AS previous_status, LAG(updated_at) OVER w AS previous_updated_at
+      FROM s WINDOW w AS (PARTITION BY order_id ORDER BY updated_at, update_id)),
+m AS (SELECT previous_status AS from_status, status AS to_status, order_id,
+             (epoch_us(updated_at) - epoch_us(previous_updated_at)) / 3.6e9 AS hours
+      FROM p WHERE previous_status IS NOT NULL AND previous_status <> status)
+SELECT from_status, to_status, COUNT(*) AS moves, COUNT(DISTINCT order_id) AS orders,
+       quantile_cont(hours, 0.5) AS median_hours, AVG(hours) AS mean_hours
+FROM m GROUP BY from_status, to_status
+"""
+
+
 def _latest_sql(table: str, log: str, key: str, col: str) -> str:
     return f"""(SELECT u.{col} FROM {log} u WHERE u.{key} = t.{key} AND u.{col} IS NOT NULL
                 ORDER BY u.updated_at DESC, u.update_id DESC LIMIT 1)"""

@@ -319,3 +319,50 @@ SELECT category, COUNT(DISTINCT customer_id) AS repeat_customers, COUNT(*) AS ga
        quantile_cont(gap_days, 0.5) AS median_gap_days, AVG(gap_days) AS mean_gap_days
 FROM g WHERE gap_days IS NOT NULL GROUP BY category
 """
+
+
+def category_revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered revenue per category and calendar month, against the month before.
+
+    Lines are de-duplicated and priced at list price after line discount;
+    only lines of dated, delivered orders with a known product count.  Per
+    (category, month) the job reports orders, units and revenue, and the
+    revenue of the calendar month before (NULL when that month sold
+    nothing in the category) with the change.  The month-over-month window
+    sees one row per category and month after a partial aggregate, so it is
+    bounded by the number of months whatever a category's volume.
+    """
+    o = (_t(spark, data_dir, "purchases")
+         .where((F.col("status") == F.lit("Delivered")) & F.col("order_date").isNotNull())
+         .select("order_id", F.trunc("order_date", "month").alias("month")))
+    p = _t(spark, data_dir, "products").select("product_id", "category", "price")
+    lines = (_t(spark, data_dir, "purchase_lines").distinct()
+             .join(o, "order_id", "inner").join(p, "product_id", "inner"))
+    monthly = lines.groupBy("category", "month").agg(
+        F.count_distinct("order_id").alias("orders"), F.sum("quantity").alias("units"),
+        F.sum(_line_value()).alias("revenue"))
+    w = Window.partitionBy("category").orderBy("month")
+    adjacent = F.lag("month").over(w) == F.add_months(F.col("month"), -1)
+    previous = F.when(adjacent, F.lag("revenue").over(w))
+    return (monthly.withColumn("previous_revenue", previous)
+            .withColumn("revenue_change", F.col("revenue") - F.col("previous_revenue"))
+            .select("category", "month", "orders", "units", "revenue", "previous_revenue",
+                    "revenue_change"))
+
+
+CATEGORY_REVENUE_TREND_SQL = """
+WITH li AS (SELECT DISTINCT * FROM purchase_lines),
+m AS (SELECT p.category, CAST(date_trunc('month', o.order_date) AS DATE) AS month,
+             COUNT(DISTINCT li.order_id) AS orders, CAST(SUM(li.quantity) AS BIGINT) AS units,
+             SUM(li.quantity * p.price * (1 - COALESCE(li.discount_pct, 0) / 100.0)) AS revenue
+      FROM li JOIN purchases o ON li.order_id = o.order_id
+      JOIN products p ON li.product_id = p.product_id
+      WHERE o.status = 'Delivered' AND o.order_date IS NOT NULL
+      GROUP BY p.category, CAST(date_trunc('month', o.order_date) AS DATE)),
+w AS (SELECT *, LAG(month) OVER (PARTITION BY category ORDER BY month) AS pm,
+             LAG(revenue) OVER (PARTITION BY category ORDER BY month) AS pr FROM m)
+SELECT category, month, orders, units, revenue,
+       CASE WHEN pm = CAST(month - INTERVAL 1 MONTH AS DATE) THEN pr END AS previous_revenue,
+       revenue - CASE WHEN pm = CAST(month - INTERVAL 1 MONTH AS DATE) THEN pr END AS revenue_change
+FROM w
+"""

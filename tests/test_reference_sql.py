@@ -58,6 +58,8 @@ CASES = {
                                  insights.BASKET_SIZE_DISTRIBUTION_SQL),
     "repeat_interval_by_category": (insights.repeat_interval_by_category,
                                     insights.REPEAT_INTERVAL_BY_CATEGORY_SQL),
+    "category_revenue_trend": (insights.category_revenue_trend,
+                               insights.CATEGORY_REVENUE_TREND_SQL),
     "clean_catalog_export": (catalog.clean_catalog_export, catalog.CLEAN_CATALOG_EXPORT_SQL),
     "rounded_means": (catalog.rounded_means, catalog.ROUNDED_MEANS_SQL),
     "filter_greater": (catalog.filter_greater, catalog.FILTER_GREATER_SQL),
@@ -78,6 +80,8 @@ CASES = {
     "merge_shopper_updates": (changes.merge_shopper_updates, changes.MERGE_SHOPPER_UPDATES_SQL),
     "merge_order_updates": (changes.merge_order_updates, changes.MERGE_ORDER_UPDATES_SQL),
     "shopper_change_audit": (changes.shopper_change_audit, changes.SHOPPER_CHANGE_AUDIT_SQL),
+    "order_status_transitions": (changes.order_status_transitions,
+                                 changes.ORDER_STATUS_TRANSITIONS_SQL),
     "load_shop_tables": (changes.load_shop_tables, changes.LOAD_SHOP_TABLES_SQL),
     "audit_shop_constraints": (changes.audit_shop_constraints, changes.AUDIT_SHOP_CONSTRAINTS_SQL),
     "load_product_submissions": (changes.load_product_submissions, changes.LOAD_PRODUCT_SUBMISSIONS_SQL),
