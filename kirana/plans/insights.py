@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kirana.functions import normalized_key
+from kirana.operators.common import first_per_key
 from kirana.operators.pairs import top_pairs
 from kirana.operators.quantiles import exact_quantiles
 from kirana.session import checkpoint_root
@@ -366,3 +367,45 @@ SELECT category, month, orders, units, revenue,
        revenue - CASE WHEN pm = CAST(month - INTERVAL 1 MONTH AS DATE) THEN pr END AS revenue_change
 FROM w
 """
+
+
+def city_state_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers whose state is missing or differs from their city's usual state.
+
+    Cities are matched on their trimmed, lower-case spelling.  A city's
+    usual state is the state most of its customers give (ties go to the
+    first state name in sort order); each customer in a city with a usual
+    state is reported when their state is missing (``reason`` 'missing') or
+    different ('differs'), with the usual state as the suggested fix and
+    the share of the city's stated customers that give it.  States are
+    counted per (city, state) with a partial aggregate first, so the
+    ranking window sees one row per state of a city.
+    """
+    c = (_t(spark, data_dir, "shoppers").where(F.col("city").isNotNull())
+         .select("customer_id", "city", "state", normalized_key(F.col("city")).alias("city_key")))
+    per_state = (c.where(F.col("state").isNotNull()).groupBy("city_key", "state")
+                 .agg(F.count(F.lit(1)).alias("_n")))
+    totals = per_state.groupBy("city_key").agg(F.sum("_n").alias("_stated"))
+    usual = first_per_key(per_state, ["city_key"], [F.desc("_n"), F.asc("state")]).join(
+        totals, "city_key")
+    usual = usual.select("city_key", F.col("state").alias("usual_state"),
+                         (F.col("_n") / F.col("_stated")).alias("usual_share"))
+    reason = (F.when(F.col("state").isNull(), F.lit("missing"))
+              .when(F.col("state") != F.col("usual_state"), F.lit("differs")))
+    return (c.join(usual, "city_key", "inner").withColumn("reason", reason)
+            .where(F.col("reason").isNotNull())
+            .select("customer_id", "city", "state", "usual_state", "usual_share", "reason"))
+
+
+CITY_STATE_CONFLICTS_SQL = r"""
+WITH c AS (SELECT customer_id, city, state, lower(regexp_replace(city, '^\s+|\s+$', '', 'g')) AS city_key
+           FROM shoppers WHERE city IS NOT NULL),
+n AS (SELECT city_key, state, COUNT(*) AS n FROM c WHERE state IS NOT NULL GROUP BY city_key, state),
+r AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY city_key ORDER BY n DESC, state) AS rn,
+             SUM(n) OVER (PARTITION BY city_key) AS stated FROM n),
+u AS (SELECT city_key, state AS usual_state, n / stated AS usual_share FROM r WHERE rn = 1)
+SELECT c.customer_id, c.city, c.state, u.usual_state, u.usual_share,
+       CASE WHEN c.state IS NULL THEN 'missing' ELSE 'differs' END AS reason
+FROM c JOIN u ON c.city_key = u.city_key
+WHERE c.state IS NULL OR c.state <> u.usual_state
+"""

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from kirana.plans import changes, insights, orders
+from kirana.plans import catalog, changes, insights, orders
 from kirana.sources.tables import SCHEMAS
 
 
@@ -56,7 +56,11 @@ def test_date_sorted_layout_files_do_not_overlap(spark, small_dir):
 
 
 @pytest.mark.parametrize("job", [orders.revenue_by_category_from_lines, insights.customer_order_gaps,
-                                 orders.order_total_reconciliation, orders.median_price_by_category])
+                                 orders.order_total_reconciliation, orders.median_price_by_category,
+                                 insights.basket_size_distribution, insights.category_revenue_trend,
+                                 insights.city_state_conflicts, insights.repeat_interval_by_category,
+                                 changes.shopper_change_audit, changes.order_status_transitions,
+                                 catalog.price_change_history])
 def test_no_python_in_the_plan(spark, small_dir, job):
     plan = _plan(job(spark, small_dir))
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
@@ -72,3 +76,19 @@ def test_outer_joins_keep_the_hot_side_splittable(spark, small_dir):
     assert "LeftOuter" not in _plan(orders.join_left(spark, small_dir))
     assert "LeftOuter" not in _plan(orders.join_left_all_columns(spark, small_dir))
     assert "FullOuter" not in _plan(orders.join_full_outer(spark, small_dir))
+
+
+def test_predecessor_lookups_use_no_window_per_key(spark, small_dir):
+    # A window partitioned by listing or order would put a key holding a
+    # large share of the rows into one task; the lookup joins on position.
+    assert "windowspecdefinition(product_code" not in _plan(catalog.price_change_history(spark, small_dir))
+    assert "windowspecdefinition(order_id" not in _plan(changes.order_status_transitions(spark, small_dir))
+
+
+def test_line_reports_read_only_the_columns_they_use(spark, small_dir):
+    plan = _plan(insights.basket_size_distribution(spark, small_dir))
+    assert "ReadSchema: struct<product_id:bigint,price:double>" in plan
+    assert "ReadSchema: struct<order_id:bigint>" in plan
+    plan = _plan(insights.category_revenue_trend(spark, small_dir))
+    assert "ReadSchema: struct<product_id:bigint,category:string,price:double>" in plan
+    assert "EqualTo(status,Delivered)" in plan
