@@ -118,3 +118,29 @@ def previous_in_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
     return joined.select(*[qcol(c) for c in df.columns],
                          *[F.when(same, F.col(f"_pv{i}")).alias(prefix + c)
                            for i, c in enumerate(cols)])
+
+
+def running_max_before(df: DataFrame, order: Sequence[Column], value: str,
+                       name: str = "max_before") -> DataFrame:
+    """Attach the largest ``value`` over all rows that come before each row.
+
+    ``order`` must be total.  A window ordered over the whole table would
+    run in a single task.  Instead the rows are range-sorted into many
+    partitions and checkpointed (fixing which row sits in which
+    partition); each partition takes its own running maximum, and a table
+    of partition maxima -- one row per partition, so safe to broadcast --
+    carries the maximum of every earlier partition in.  NULL values are
+    skipped; the first row gets NULL.
+    """
+    from kirana.session import checkpoint_root
+
+    checkpoint_root(df.sparkSession)
+    cols = df.columns
+    placed = df.orderBy(*order).withColumn("_pid", F.spark_partition_id()).checkpoint(eager=True)
+    inside = Window.partitionBy("_pid").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    local = placed.withColumn("_local", F.max(qcol(value)).over(inside))
+    earlier = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    carry = (placed.groupBy("_pid").agg(F.max(qcol(value)).alias("_pmax"))
+             .select("_pid", F.max("_pmax").over(earlier).alias("_carry")))
+    out = local.join(F.broadcast(carry), "_pid")
+    return out.select(*[qcol(c) for c in cols], F.greatest("_local", "_carry").alias(name))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kirana.functions import normalized_key
-from kirana.operators.common import first_per_key
+from kirana.operators.common import first_per_key, running_max_before
 from kirana.operators.pairs import top_pairs
 from kirana.operators.quantiles import exact_quantiles
 from kirana.session import checkpoint_root
@@ -409,3 +409,33 @@ SELECT c.customer_id, c.city, c.state, u.usual_state, u.usual_share,
 FROM c JOIN u ON c.city_key = u.city_key
 WHERE c.state IS NULL OR c.state <> u.usual_state
 """
+
+
+def late_order_arrivals(spark: SparkSession, data_dir: str, min_days: int = 30) -> DataFrame:
+    """Orders that arrived with a date well before orders already received.
+
+    Order keys follow arrival, so an order whose date is more than
+    ``min_days`` days older than the newest date among all lower keys
+    arrived late: a date-sorted layout or a daily report over that date has
+    to be redone.  Reports each such order with that newest earlier date and
+    the days between.  The newest earlier date is a running maximum over the
+    whole table in key order, computed per range partition with a carry of
+    the earlier partitions' maxima, never in one task.
+    """
+    o = _t(spark, data_dir, "purchases").where(F.col("order_date").isNotNull()).select(
+        "order_id", "order_date")
+    seen = running_max_before(o, [F.asc("order_id")], "order_date", "newest_earlier_date")
+    days = F.datediff("newest_earlier_date", "order_date")
+    return (seen.where(days > min_days)
+            .select("order_id", "order_date", "newest_earlier_date", days.alias("days_late")))
+
+
+LATE_ORDER_ARRIVALS_SQL = """
+WITH o AS (SELECT order_id, order_date,
+                  MAX(order_date) OVER (ORDER BY order_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+                    AS newest_earlier_date
+           FROM purchases WHERE order_date IS NOT NULL)
+SELECT order_id, order_date, newest_earlier_date,
+       CAST(date_diff('day', order_date, newest_earlier_date) AS INTEGER) AS days_late
+FROM o WHERE date_diff('day', order_date, newest_earlier_date) > 30
+"""

@@ -6,7 +6,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from kirana.operators.changes import change_log_audit, merge_latest
-from kirana.operators.common import previous_in_key
+from kirana.operators.common import previous_in_key, running_max_before
 
 
 def test_previous_in_key_matches_a_window(spark):
@@ -58,3 +58,21 @@ def test_change_log_audit_counts(spark):
                            .withColumn("state", F.lit(None).cast("string")),
                            log, "id", ["city", "state"]).collect()}
     assert merged[1] == ("X", "S1") and merged[2] == ("Q", None)
+
+
+def test_running_max_before_matches_a_scan(spark):
+    # Values rise and fall, some are NULL, and the first row has nothing before it.
+    rows = [(i, None if i % 11 == 0 else (i * 37) % 101) for i in range(300)]
+    df = spark.createDataFrame(rows, "id int, v int").repartition(7)
+    spark.conf.set("spark.sql.shuffle.partitions", "16")
+    try:
+        got = {r["id"]: r["max_before"] for r in
+               running_max_before(df, [F.asc("id")], "v").collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    best, want = None, {}
+    for i, v in rows:
+        want[i] = best
+        if v is not None:
+            best = v if best is None else max(best, v)
+    assert got == want

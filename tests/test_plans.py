@@ -83,6 +83,8 @@ def test_predecessor_lookups_use_no_window_per_key(spark, small_dir):
     # large share of the rows into one task; the lookup joins on position.
     assert "windowspecdefinition(product_code" not in _plan(catalog.price_change_history(spark, small_dir))
     assert "windowspecdefinition(order_id" not in _plan(changes.order_status_transitions(spark, small_dir))
+    # The running maximum in key order must not be one window over the whole table.
+    assert "windowspecdefinition(order_id" not in _plan(insights.late_order_arrivals(spark, small_dir))
 
 
 def test_line_reports_read_only_the_columns_they_use(spark, small_dir):
