@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from kirana.operators import changes as chg
 from kirana.operators import quality as q
 from kirana.operators.batches import apply_order_batches
-from kirana.operators.common import previous_in_key
+from kirana.operators.common import null_safe_join, previous_in_key
 from kirana.operators.quantiles import exact_quantiles
 from kirana.session import checkpoint_root, fresh_dir
 from kirana.sources import layouts
@@ -418,23 +418,53 @@ def load_product_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
     return _write_read(result, f"{base}/outcome")
 
 
-LOAD_PRODUCT_SUBMISSIONS_SQL = """
+#: Each submission with the reason it is rejected (NULL when accepted), as DuckDB CTEs ending in ``r``.
+_SUBMISSION_REASONS_SQL = """
 WITH s AS (SELECT s.*, p.product_id IS NOT NULL AS stored FROM product_submissions s
            LEFT JOIN (SELECT DISTINCT product_id FROM products) p ON s.product_id = p.product_id),
 f AS (SELECT product_id, MIN(submission_id) AS first_ok FROM s
       WHERE product_id IS NOT NULL AND NOT stored AND product_name IS NOT NULL
         AND COALESCE(price >= 0, TRUE) GROUP BY product_id),
-r AS (SELECT s.submission_id, s.product_id,
+r AS (SELECT s.submission_id, s.product_id, s.submitted_at,
              CASE WHEN s.product_id IS NULL THEN 'missing_key'
                   WHEN stored THEN 'duplicate_key'
                   WHEN f.first_ok < s.submission_id THEN 'duplicate_key'
                   WHEN s.product_name IS NULL THEN 'missing_name'
                   WHEN s.price < 0 THEN 'negative_price' END AS reason
       FROM s LEFT JOIN f ON s.product_id = f.product_id)
+"""
+
+LOAD_PRODUCT_SUBMISSIONS_SQL = _SUBMISSION_REASONS_SQL + """
 SELECT submission_id, product_id, reason IS NULL AS accepted, reason FROM r
 """
 
 
+def submission_outcome_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per submission day (UTC) and outcome: submissions and their share of the day.
+
+    The outcome is ``accepted`` or the rule that rejects the submission
+    (missing or already used key, missing name, negative price), decided
+    exactly as ``load_product_submissions`` decides it, without writing
+    anything.  Two small grouped counts; no window over the submissions.
+    """
+    out = submission_outcomes(_t(spark, data_dir, "products"),
+                              _t(spark, data_dir, "product_submissions"))
+    per = out.groupBy(F.to_date("submitted_at").alias("day"),
+                      F.coalesce(F.col("reason"), F.lit("accepted")).alias("outcome")).agg(
+        F.count(F.lit(1)).alias("submissions"))
+    days = per.groupBy("day").agg(F.sum("submissions").alias("_day_total"))
+    return (null_safe_join(per, days, ["day"])
+            .select("day", "outcome", "submissions",
+                    (F.col("submissions") / F.col("_day_total")).alias("share_of_day")))
+
+
+SUBMISSION_OUTCOME_SUMMARY_SQL = _SUBMISSION_REASONS_SQL + """
+SELECT CAST(submitted_at AS DATE) AS day, COALESCE(reason, 'accepted') AS outcome, COUNT(*) AS submissions,
+       COUNT(*) / SUM(COUNT(*)) OVER (PARTITION BY CAST(submitted_at AS DATE)) AS share_of_day
+FROM r GROUP BY CAST(submitted_at AS DATE), COALESCE(reason, 'accepted')
+"""
+
+
 def commit_order_batches(spark: SparkSession, data_dir: str, run_date: str = "2027-01-09",
                          run_dir: str | None = None) -> DataFrame:
     """Apply incoming order batches in batch order, each all or nothing.

@@ -439,3 +439,43 @@ SELECT order_id, order_date, newest_earlier_date,
        CAST(date_diff('day', order_date, newest_earlier_date) AS INTEGER) AS days_late
 FROM o WHERE date_diff('day', order_date, newest_earlier_date) > 30
 """
+
+
+def discount_effect_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per category and line discount band: lines, units per line, revenue and discount given.
+
+    Bands are by the line's discount percent, a missing one meaning 0:
+    ``0``, ``(0,10]``, ``(10,25]``, ``(25,50]``, ``>50`` and ``<0``.  Only
+    de-duplicated lines of delivered orders with a known product count.
+    Revenue is at list price after the discount; the discount given is the
+    list value minus that.  One partial aggregate per (category, band).
+    """
+    lines = (_t(spark, data_dir, "purchase_lines").distinct()
+             .join(_t(spark, data_dir, "purchases").where(F.col("status") == F.lit("Delivered"))
+                   .select("order_id"), "order_id", "left_semi"))
+    p = _t(spark, data_dir, "products").select("product_id", "category", "price")
+    pct = F.coalesce(F.col("discount_pct"), F.lit(0.0))
+    band = (F.when(pct < 0, F.lit("<0")).when(pct == 0, F.lit("0"))
+            .when(pct <= 10, F.lit("(0,10]")).when(pct <= 25, F.lit("(10,25]"))
+            .when(pct <= 50, F.lit("(25,50]")).otherwise(F.lit(">50")))
+    list_value = F.col("quantity") * F.col("price")
+    priced = lines.join(p, "product_id", "inner").withColumn("discount_band", band)
+    return priced.groupBy("category", "discount_band").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("quantity").alias("units"),
+        F.avg("quantity").alias("units_per_line"), F.sum(_line_value()).alias("revenue"),
+        F.sum(list_value - _line_value()).alias("discount_given"))
+
+
+DISCOUNT_EFFECT_BY_CATEGORY_SQL = """
+WITH li AS (SELECT DISTINCT * FROM purchase_lines),
+d AS (SELECT p.category, li.quantity, p.price, COALESCE(li.discount_pct, 0) AS pct
+      FROM li JOIN products p ON li.product_id = p.product_id
+      WHERE li.order_id IN (SELECT order_id FROM purchases WHERE status = 'Delivered'))
+SELECT category,
+       CASE WHEN pct < 0 THEN '<0' WHEN pct = 0 THEN '0' WHEN pct <= 10 THEN '(0,10]'
+            WHEN pct <= 25 THEN '(10,25]' WHEN pct <= 50 THEN '(25,50]' ELSE '>50' END AS discount_band,
+       COUNT(*) AS lines, CAST(SUM(quantity) AS BIGINT) AS units, AVG(quantity) AS units_per_line,
+       SUM(quantity * price * (1 - pct / 100.0)) AS revenue,
+       SUM(quantity * price - quantity * price * (1 - pct / 100.0)) AS discount_given
+FROM d GROUP BY 1, 2
+"""

@@ -62,6 +62,10 @@ CASES = {
                                insights.CATEGORY_REVENUE_TREND_SQL),
     "city_state_conflicts": (insights.city_state_conflicts, insights.CITY_STATE_CONFLICTS_SQL),
     "late_order_arrivals": (insights.late_order_arrivals, insights.LATE_ORDER_ARRIVALS_SQL),
+    "discount_effect_by_category": (insights.discount_effect_by_category,
+                                    insights.DISCOUNT_EFFECT_BY_CATEGORY_SQL),
+    "submission_outcome_summary": (changes.submission_outcome_summary,
+                                   changes.SUBMISSION_OUTCOME_SUMMARY_SQL),
     "clean_catalog_export": (catalog.clean_catalog_export, catalog.CLEAN_CATALOG_EXPORT_SQL),
     "rounded_means": (catalog.rounded_means, catalog.ROUNDED_MEANS_SQL),
     "filter_greater": (catalog.filter_greater, catalog.FILTER_GREATER_SQL),
