@@ -479,3 +479,46 @@ SELECT category,
        SUM(quantity * price - quantity * price * (1 - pct / 100.0)) AS discount_given
 FROM d GROUP BY 1, 2
 """
+
+
+def co_purchase_lift(spark: SparkSession, data_dir: str, n: int = 1000) -> DataFrame:
+    """Association measures for the ``n`` pairs bought together in the most orders.
+
+    For each top pair (from ``co_purchase_pairs``): the orders holding each
+    product, support (share of all orders holding both), confidence each
+    way (share of one product's orders that also hold the other) and lift
+    (how much more often the two meet than if they were bought
+    independently).  Orders are those with at least one line naming a
+    product.  Per-product order counts are a partial aggregate over the
+    distinct (order, product) rows; only the total order count reaches the
+    Spark driver.
+    """
+    top = co_purchase_pairs(spark, data_dir, n)
+    baskets = (_t(spark, data_dir, "purchase_lines")
+               .where(F.col("order_id").isNotNull() & F.col("product_id").isNotNull())
+               .select("order_id", "product_id").distinct())
+    per_product = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("_orders"))
+    total = baskets.select(F.count_distinct("order_id")).first()[0] or 0
+    a = per_product.select(F.col("product_id").alias("product_a"), F.col("_orders").alias("orders_a"))
+    b = per_product.select(F.col("product_id").alias("product_b"), F.col("_orders").alias("orders_b"))
+    both = F.col("pair_orders")
+    return (top.join(a, "product_a").join(b, "product_b")
+            .select("rank", "product_a", "product_b", "pair_orders", "orders_a", "orders_b",
+                    (both / F.lit(total)).alias("support"),
+                    (both / F.col("orders_a")).alias("confidence_a_to_b"),
+                    (both / F.col("orders_b")).alias("confidence_b_to_a"),
+                    (both * F.lit(total) / (F.col("orders_a") * F.col("orders_b"))).alias("lift")))
+
+
+CO_PURCHASE_LIFT_SQL = f"""
+WITH b AS (SELECT DISTINCT order_id, product_id FROM purchase_lines
+           WHERE order_id IS NOT NULL AND product_id IS NOT NULL),
+n AS (SELECT product_id, COUNT(*) AS orders FROM b GROUP BY product_id),
+t AS (SELECT COUNT(DISTINCT order_id) AS total FROM b),
+top AS ({CO_PURCHASE_PAIRS_SQL})
+SELECT top.rank, top.product_a, top.product_b, top.pair_orders, na.orders AS orders_a, nb.orders AS orders_b,
+       top.pair_orders / t.total AS support, top.pair_orders / na.orders AS confidence_a_to_b,
+       top.pair_orders / nb.orders AS confidence_b_to_a,
+       top.pair_orders * t.total / (na.orders * nb.orders) AS lift
+FROM top JOIN n na ON top.product_a = na.product_id JOIN n nb ON top.product_b = nb.product_id, t
+"""

@@ -54,6 +54,7 @@ CASES = {
     "category_name_variants": (insights.category_name_variants, insights.CATEGORY_NAME_VARIANTS_SQL),
     "customer_latest_order": (insights.customer_latest_order, insights.CUSTOMER_LATEST_ORDER_SQL),
     "co_purchase_pairs": (insights.co_purchase_pairs, insights.CO_PURCHASE_PAIRS_SQL),
+    "co_purchase_lift": (insights.co_purchase_lift, insights.CO_PURCHASE_LIFT_SQL),
     "basket_size_distribution": (insights.basket_size_distribution,
                                  insights.BASKET_SIZE_DISTRIBUTION_SQL),
     "repeat_interval_by_category": (insights.repeat_interval_by_category,
