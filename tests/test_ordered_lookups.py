@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -9,14 +10,15 @@ from kirana.operators.changes import change_log_audit, merge_latest
 from kirana.operators.common import previous_in_key, running_max_before
 
 
-def test_previous_in_key_matches_a_window(spark):
+@pytest.mark.parametrize("partitions", [1, 3, 16])
+def test_previous_in_key_matches_a_window(spark, partitions):
     # One key holds most rows so it spans many range partitions; NULL keys
     # form their own group; equal order values are split by the unique id.
     rows = [("hot", i // 3, i, float(i % 7)) for i in range(400)]
     rows += [("cold", 5, 1000, 1.0), ("cold", 5, 1001, 2.0), ("cold", 1, 1002, None)]
     rows += [(None, 2, 2000, 3.0), (None, 1, 2001, 4.0), ("solo", 0, 3000, 9.0)]
     df = spark.createDataFrame(rows, "k string, t int, id int, v double").repartition(13)
-    spark.conf.set("spark.sql.shuffle.partitions", "16")
+    spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
     try:
         got = previous_in_key(df, ["k"], [F.asc("t"), F.asc("id")], ["v", "id"]).collect()
     finally:
@@ -60,11 +62,12 @@ def test_change_log_audit_counts(spark):
     assert merged[1] == ("X", "S1") and merged[2] == ("Q", None)
 
 
-def test_running_max_before_matches_a_scan(spark):
+@pytest.mark.parametrize("partitions", [1, 3, 16])
+def test_running_max_before_matches_a_scan(spark, partitions):
     # Values rise and fall, some are NULL, and the first row has nothing before it.
     rows = [(i, None if i % 11 == 0 else (i * 37) % 101) for i in range(300)]
     df = spark.createDataFrame(rows, "id int, v int").repartition(7)
-    spark.conf.set("spark.sql.shuffle.partitions", "16")
+    spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
     try:
         got = {r["id"]: r["max_before"] for r in
                running_max_before(df, [F.asc("id")], "v").collect()}
