@@ -3,6 +3,7 @@
 from kirana.functions.columns import (
     PRICE_STRIP_TOKENS,
     exact_money_sum,
+    line_value,
     nan_to_null,
     normalized_key,
     parse_price,
@@ -11,6 +12,6 @@ from kirana.functions.columns import (
 )
 
 __all__ = [
-    "PRICE_STRIP_TOKENS", "exact_money_sum", "nan_to_null",
+    "PRICE_STRIP_TOKENS", "exact_money_sum", "line_value", "nan_to_null",
     "normalized_key", "parse_price", "price_tier", "round_half_even",
 ]

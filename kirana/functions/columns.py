@@ -72,3 +72,12 @@ def round_half_even(c, digits: int = 2) -> Column:
 def normalized_key(c) -> Column:
     """Matching key for free text: surrounding white space removed, lower case."""
     return F.lower(F.regexp_replace(_col(c), _EDGE_SPACE, ""))
+
+
+def line_value(quantity="quantity", price="price", discount="discount_pct") -> Column:
+    """Value of an order line at list price after its discount percent.
+
+    A missing discount means 0: the line predates the discount column.
+    """
+    return (_col(quantity) * _col(price)
+            * (F.lit(1.0) - F.coalesce(_col(discount), F.lit(0.0)) / 100.0))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kirana.functions import normalized_key
+from kirana.functions import line_value, normalized_key
 from kirana.operators.common import first_per_key, running_max_before
 from kirana.operators.pairs import top_pairs
 from kirana.operators.quantiles import exact_quantiles
@@ -231,12 +231,6 @@ FROM p ORDER BY rank LIMIT 1000
 """
 
 
-def _line_value() -> F.Column:
-    """Line value at list price after the line discount (missing discount is 0)."""
-    return (F.col("quantity") * F.col("price")
-            * (F.lit(1.0) - F.coalesce(F.col("discount_pct"), F.lit(0.0)) / 100.0))
-
-
 def basket_size_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders, units and revenue per basket size (distinct products on an order).
 
@@ -252,7 +246,7 @@ def basket_size_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     p = _t(spark, data_dir, "products").select("product_id", "price")
     per_order = lines.join(p, "product_id", "inner").groupBy("order_id").agg(
         F.count_distinct("product_id").alias("basket_size"),
-        F.sum("quantity").alias("_units"), F.sum(_line_value()).alias("_revenue"))
+        F.sum("quantity").alias("_units"), F.sum(line_value()).alias("_revenue"))
     return per_order.groupBy("basket_size").agg(
         F.count(F.lit(1)).alias("orders"), F.sum("_units").alias("units"),
         F.sum("_revenue").alias("revenue"))
@@ -341,7 +335,7 @@ def category_revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
              .join(o, "order_id", "inner").join(p, "product_id", "inner"))
     monthly = lines.groupBy("category", "month").agg(
         F.count_distinct("order_id").alias("orders"), F.sum("quantity").alias("units"),
-        F.sum(_line_value()).alias("revenue"))
+        F.sum(line_value()).alias("revenue"))
     w = Window.partitionBy("category").orderBy("month")
     adjacent = F.lag("month").over(w) == F.add_months(F.col("month"), -1)
     previous = F.when(adjacent, F.lag("revenue").over(w))
@@ -462,8 +456,8 @@ def discount_effect_by_category(spark: SparkSession, data_dir: str) -> DataFrame
     priced = lines.join(p, "product_id", "inner").withColumn("discount_band", band)
     return priced.groupBy("category", "discount_band").agg(
         F.count(F.lit(1)).alias("lines"), F.sum("quantity").alias("units"),
-        F.avg("quantity").alias("units_per_line"), F.sum(_line_value()).alias("revenue"),
-        F.sum(list_value - _line_value()).alias("discount_given"))
+        F.avg("quantity").alias("units_per_line"), F.sum(line_value()).alias("revenue"),
+        F.sum(list_value - line_value()).alias("discount_given"))
 
 
 DISCOUNT_EFFECT_BY_CATEGORY_SQL = """

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kirana.functions import exact_money_sum, price_tier
+from kirana.functions import exact_money_sum, line_value, price_tier
 from kirana.operators import aggregates as agg
 from kirana.operators import filters as flt
 from kirana.operators import joins
@@ -351,11 +351,6 @@ def _distinct_lines(spark, data_dir) -> DataFrame:
     return _t(spark, data_dir, "purchase_lines").distinct()
 
 
-def _line_value() -> F.Column:
-    return (F.col("quantity") * F.col("price")
-            * (F.lit(1.0) - F.coalesce(F.col("discount_pct"), F.lit(0.0)) / 100.0))
-
-
 def revenue_by_category_from_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue, units and orders per category from lines of delivered orders.
 
@@ -369,7 +364,7 @@ def revenue_by_category_from_lines(spark: SparkSession, data_dir: str) -> DataFr
     p = _t(spark, data_dir, "products").select("product_id", "category", "price")
     priced = lines.join(p, "product_id", "inner")
     return priced.groupBy("category").agg(
-        F.sum(_line_value()).alias("revenue"),
+        F.sum(line_value()).alias("revenue"),
         F.sum("quantity").alias("units"),
         F.count_distinct("order_id").alias("orders"))
 
@@ -448,7 +443,7 @@ def order_total_reconciliation(spark: SparkSession, data_dir: str,
     p = _t(spark, data_dir, "products").where(F.col("price").isNotNull()).select("product_id", "price")
     lines = _distinct_lines(spark, data_dir).where(F.col("quantity").isNotNull())
     derived = (lines.join(p, "product_id", "inner").groupBy("order_id")
-               .agg(F.sum(_line_value()).alias("derived_total")))
+               .agg(F.sum(line_value()).alias("derived_total")))
     o = _t(spark, data_dir, "purchases").select("order_id", F.col("total_amount").alias("stored_total"))
     out = (o.join(derived, "order_id", "left")
            .withColumn("derived_total", F.coalesce(F.col("derived_total"), F.lit(0.0)))
