@@ -516,3 +516,88 @@ SELECT top.rank, top.product_a, top.product_b, top.pair_orders, na.orders AS ord
        top.pair_orders * t.total / (na.orders * nb.orders) AS lift
 FROM top JOIN n na ON top.product_a = na.product_id JOIN n nb ON top.product_b = nb.product_id, t
 """
+
+
+def lapsed_customers(spark: SparkSession, data_dir: str, factor: float = 2.0) -> DataFrame:
+    """Repeat customers whose silence is much longer than their usual gap between orders.
+
+    Among known customers with at least two dated orders, reports those
+    whose days since their last order, counted to the newest order date in
+    the table, exceed ``factor`` times their mean gap (days from first to
+    last order over orders minus one).  Everything per customer is a
+    partial aggregate (count, first and last date), so the reseller account
+    is combined on every executor; only the newest order date reaches the
+    Spark driver.
+    """
+    o = _known_customer_dated_orders(spark, data_dir)
+    as_of = (_t(spark, data_dir, "purchases").agg(F.max("order_date")).first()[0])
+    per = (o.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("dated_orders"), F.min("order_date").alias("_first"),
+        F.max("order_date").alias("last_order_date"))
+        .where(F.col("dated_orders") >= 2))
+    mean_gap = F.datediff("last_order_date", "_first") / (F.col("dated_orders") - 1)
+    since = F.datediff(F.lit(as_of), F.col("last_order_date"))
+    return (per.select("customer_id", "dated_orders", "last_order_date",
+                       since.alias("days_since_last"), mean_gap.alias("mean_gap_days"))
+            .where(F.col("days_since_last") > F.lit(factor) * F.col("mean_gap_days")))
+
+
+LAPSED_CUSTOMERS_SQL = """
+WITH o AS (SELECT customer_id, order_date FROM purchases
+           WHERE order_date IS NOT NULL AND customer_id IN (SELECT customer_id FROM shoppers)),
+c AS (SELECT customer_id, COUNT(*) AS dated_orders, MIN(order_date) AS first_d, MAX(order_date) AS last_order_date
+      FROM o GROUP BY customer_id HAVING COUNT(*) >= 2),
+a AS (SELECT MAX(order_date) AS as_of FROM purchases),
+r AS (SELECT customer_id, dated_orders, last_order_date,
+             CAST(date_diff('day', last_order_date, as_of) AS INTEGER) AS days_since_last,
+             date_diff('day', first_d, last_order_date) / (dated_orders - 1) AS mean_gap_days
+      FROM c, a)
+SELECT * FROM r WHERE days_since_last > 2 * mean_gap_days
+"""
+
+
+def stock_cover_days(spark: SparkSession, data_dir: str, days: int = 90) -> DataFrame:
+    """Days of stock left per product at its recent rate of delivered sales, lowest first.
+
+    Stock is what remains after the units on pending orders.  The rate is
+    the units on delivered orders dated within the last ``days`` days up to
+    the newest delivered order date, divided by ``days``; cover is stock
+    over rate, NULL for a product with no recent sales.  Pending and recent
+    units come from one pass over the de-duplicated lines (two conditional
+    sums in one partial aggregate).  Products without a stock figure are
+    left out.
+    """
+    purchases = _t(spark, data_dir, "purchases")
+    delivered = F.col("status") == F.lit("Delivered")
+    as_of = purchases.where(delivered).agg(F.max("order_date")).first()[0]
+    o = purchases.select("order_id", "status", "order_date")
+    recent = delivered & (F.col("order_date") > F.date_sub(F.lit(as_of), days)) \
+        & (F.col("order_date") <= F.lit(as_of))
+    units = (_t(spark, data_dir, "purchase_lines").distinct().join(o, "order_id", "inner")
+             .groupBy("product_id").agg(
+                 F.sum(F.when(F.col("status") == F.lit("Pending"), F.col("quantity")))
+                 .alias("_pending"),
+                 F.sum(F.when(recent, F.col("quantity"))).alias("_recent")))
+    p = _t(spark, data_dir, "products").where(F.col("stock_qty").isNotNull())
+    out = p.join(units, "product_id", "left").select(
+        "product_id", "product_name",
+        (F.col("stock_qty") - F.coalesce(F.col("_pending"), F.lit(0))).alias("stock_after"),
+        (F.coalesce(F.col("_recent"), F.lit(0)) / F.lit(float(days))).alias("daily_units"))
+    cover = F.when(F.col("daily_units") > 0, F.col("stock_after") / F.col("daily_units"))
+    return (out.withColumn("cover_days", cover)
+            .orderBy(F.asc_nulls_last("cover_days"), F.asc("product_id")))
+
+
+STOCK_COVER_DAYS_SQL = """
+WITH li AS (SELECT DISTINCT * FROM purchase_lines),
+a AS (SELECT MAX(order_date) AS as_of FROM purchases WHERE status = 'Delivered'),
+u AS (SELECT li.product_id,
+             SUM(CASE WHEN o.status = 'Pending' THEN li.quantity END) AS pending,
+             SUM(CASE WHEN o.status = 'Delivered' AND o.order_date > a.as_of - INTERVAL 90 DAY
+                       AND o.order_date <= a.as_of THEN li.quantity END) AS recent
+      FROM li JOIN purchases o ON li.order_id = o.order_id, a GROUP BY li.product_id),
+r AS (SELECT p.product_id, p.product_name, p.stock_qty - COALESCE(u.pending, 0) AS stock_after,
+             COALESCE(u.recent, 0) / 90.0 AS daily_units
+      FROM products p LEFT JOIN u ON p.product_id = u.product_id WHERE p.stock_qty IS NOT NULL)
+SELECT *, CASE WHEN daily_units > 0 THEN stock_after / daily_units END AS cover_days FROM r
+"""

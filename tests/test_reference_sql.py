@@ -65,6 +65,8 @@ CASES = {
     "late_order_arrivals": (insights.late_order_arrivals, insights.LATE_ORDER_ARRIVALS_SQL),
     "discount_effect_by_category": (insights.discount_effect_by_category,
                                     insights.DISCOUNT_EFFECT_BY_CATEGORY_SQL),
+    "lapsed_customers": (insights.lapsed_customers, insights.LAPSED_CUSTOMERS_SQL),
+    "stock_cover_days": (insights.stock_cover_days, insights.STOCK_COVER_DAYS_SQL),
     "submission_outcome_summary": (changes.submission_outcome_summary,
                                    changes.SUBMISSION_OUTCOME_SUMMARY_SQL),
     "clean_catalog_export": (catalog.clean_catalog_export, catalog.CLEAN_CATALOG_EXPORT_SQL),
@@ -120,3 +122,6 @@ def test_ordered_results_keep_their_order(spark, small_dir):
     assert revenue == sorted(revenue, reverse=True)
     tail = [r["line_no"] for r in catalog.tail_rows(spark, small_dir).collect()]
     assert tail == sorted(tail)
+    cover = [r["cover_days"] for r in insights.stock_cover_days(spark, small_dir).collect()]
+    known = [c for c in cover if c is not None]
+    assert known == sorted(known) and cover == known + [None] * (len(cover) - len(known))
