@@ -141,6 +141,18 @@ def shopper_change_audit(spark: SparkSession, data_dir: str) -> DataFrame:
                                 ["join_date", "state", "city"])
 
 
+def order_change_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per order in the change log: how merging treats its logged status and amount changes.
+
+    The same split as ``shopper_change_audit`` -- deliveries, distinct
+    changes, redelivered copies, and changes applied, superseded or set
+    aside -- as ``merge_order_updates`` merges them.
+    """
+    return chg.change_log_audit(_t(spark, data_dir, "purchases"),
+                                _t(spark, data_dir, "order_updates"), "order_id",
+                                ["status", "total_amount"])
+
+
 def _winner_sql(log: str, key: str, col: str) -> str:
     return f"""SELECT {key}, update_id FROM (
       SELECT {key}, update_id, ROW_NUMBER() OVER (PARTITION BY {key}
@@ -148,23 +160,29 @@ def _winner_sql(log: str, key: str, col: str) -> str:
     WHERE rn = 1"""
 
 
-SHOPPER_CHANGE_AUDIT_SQL = f"""
-WITH d AS (SELECT customer_id, COUNT(*) AS deliveries, COUNT(DISTINCT update_id) AS changes
-           FROM shopper_updates GROUP BY customer_id),
-win AS ({_winner_sql('shopper_updates', 'customer_id', 'join_date')}
-        UNION {_winner_sql('shopper_updates', 'customer_id', 'state')}
-        UNION {_winner_sql('shopper_updates', 'customer_id', 'city')}),
-a AS (SELECT customer_id, COUNT(DISTINCT update_id) AS won FROM win GROUP BY customer_id),
-k AS (SELECT DISTINCT customer_id FROM shoppers)
-SELECT d.customer_id, k.customer_id IS NOT NULL AS known, d.deliveries, d.changes,
+def _change_audit_sql(target: str, log: str, key: str, cols: list[str]) -> str:
+    winners = "\n        UNION ".join(_winner_sql(log, key, c) for c in cols)
+    return f"""
+WITH d AS (SELECT {key}, COUNT(*) AS deliveries, COUNT(DISTINCT update_id) AS changes
+           FROM {log} GROUP BY {key}),
+win AS ({winners}),
+a AS (SELECT {key}, COUNT(DISTINCT update_id) AS won FROM win GROUP BY {key}),
+k AS (SELECT DISTINCT {key} FROM {target})
+SELECT d.{key}, k.{key} IS NOT NULL AS known, d.deliveries, d.changes,
        d.deliveries - d.changes AS repeated,
-       CASE WHEN k.customer_id IS NOT NULL THEN COALESCE(a.won, 0) ELSE 0 END AS applied,
-       CASE WHEN k.customer_id IS NOT NULL THEN d.changes - COALESCE(a.won, 0) ELSE 0 END AS superseded,
-       CASE WHEN k.customer_id IS NULL THEN d.changes ELSE 0 END AS set_aside
-FROM d LEFT JOIN k ON d.customer_id = k.customer_id LEFT JOIN a ON d.customer_id = a.customer_id
+       CASE WHEN k.{key} IS NOT NULL THEN COALESCE(a.won, 0) ELSE 0 END AS applied,
+       CASE WHEN k.{key} IS NOT NULL THEN d.changes - COALESCE(a.won, 0) ELSE 0 END AS superseded,
+       CASE WHEN k.{key} IS NULL THEN d.changes ELSE 0 END AS set_aside
+FROM d LEFT JOIN k ON d.{key} = k.{key} LEFT JOIN a ON d.{key} = a.{key}
 """
 
 
+SHOPPER_CHANGE_AUDIT_SQL = _change_audit_sql("shoppers", "shopper_updates", "customer_id",
+                                             ["join_date", "state", "city"])
+ORDER_CHANGE_AUDIT_SQL = _change_audit_sql("purchases", "order_updates", "order_id",
+                                           ["status", "total_amount"])
+
+
 def order_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per move between two statuses in the order change log: how often and how fast.
 

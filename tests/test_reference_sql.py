@@ -89,6 +89,7 @@ CASES = {
     "merge_shopper_updates": (changes.merge_shopper_updates, changes.MERGE_SHOPPER_UPDATES_SQL),
     "merge_order_updates": (changes.merge_order_updates, changes.MERGE_ORDER_UPDATES_SQL),
     "shopper_change_audit": (changes.shopper_change_audit, changes.SHOPPER_CHANGE_AUDIT_SQL),
+    "order_change_audit": (changes.order_change_audit, changes.ORDER_CHANGE_AUDIT_SQL),
     "order_status_transitions": (changes.order_status_transitions,
                                  changes.ORDER_STATUS_TRANSITIONS_SQL),
     "load_shop_tables": (changes.load_shop_tables, changes.LOAD_SHOP_TABLES_SQL),
