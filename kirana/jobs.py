@@ -9,7 +9,10 @@ from kirana.plans import catalog, changes, insights, models, orders, sketches, s
 
 _MODULES = (orders, insights, catalog, changes, streams, sketches, models, toolkit)
 #: Jobs whose function name differs from the job name.
-_RENAMED = {"price_tier_products": "price_tier"}
+_RENAMED = {"price_tier_products": "price_tier", "strip_price_marks": "strip_currency",
+            "parse_scraped_prices": "to_numeric", "add_quantity": "add_constant",
+            "listing_total_amount": "derive_total_amount",
+            "listing_popularity": "derive_popularity"}
 
 
 def _is_job(fn) -> bool:

@@ -141,6 +141,75 @@ FROM catalog_listings
 """
 
 
+def strip_price_marks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scraped final prices as text with every rupee sign, comma and double quote removed."""
+    return cleaning.strip_currency(_catalog(spark, data_dir).select("line_no", "final_price"),
+                                   "final_price")
+
+
+STRIP_PRICE_MARKS_SQL = """
+SELECT line_no, replace(replace(replace(final_price, '₹', ''), ',', ''), '"', '') AS final_price
+FROM catalog_listings
+"""
+
+
+def parse_scraped_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both scraped prices, initial and final, stripped of currency marks and read as numbers.
+
+    Text that is not a plain decimal number after stripping (``on request``,
+    ``12d``, ``1.2.3``, ``Rs. 2499``, empty) becomes NULL.
+    """
+    df = _catalog(spark, data_dir).select("line_no", "initial_price", "final_price")
+    for col in ("initial_price", "final_price"):
+        df = cleaning.to_numeric(cleaning.strip_currency(df, col), col)
+    return df
+
+
+PARSE_SCRAPED_PRICES_SQL = f"""
+SELECT line_no, {catalog._parsed_sql('initial_price')} AS initial_price,
+       {catalog._parsed_sql('final_price')} AS final_price
+FROM catalog_listings
+"""
+
+
+def add_quantity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every catalog listing with a quantity of 1, the unit the cleaned catalog prices."""
+    return cleaning.add_constant(_catalog(spark, data_dir).select("line_no", "product_code"),
+                                 "quantity", 1, "bigint")
+
+
+ADD_QUANTITY_SQL = "SELECT line_no, product_code, CAST(1 AS BIGINT) AS quantity FROM catalog_listings"
+
+
+def listing_total_amount(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parsed final price times quantity per listing; a missing price gives a missing total."""
+    df = cleaning.strip_currency(_catalog(spark, data_dir).select("line_no", "final_price"),
+                                 "final_price")
+    df = cleaning.add_constant(cleaning.to_numeric(df, "final_price"), "quantity", 1, "bigint")
+    return cleaning.derive_total_amount(df, "final_price", "quantity")
+
+
+LISTING_TOTAL_AMOUNT_SQL = f"""
+SELECT line_no, {catalog._parsed_sql('final_price')} AS final_price, CAST(1 AS BIGINT) AS quantity,
+       {catalog._parsed_sql('final_price')} * 1 AS total_amount
+FROM catalog_listings
+"""
+
+
+def listing_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rating times number of ratings per listing, as scraped (NaN rating counts as missing)."""
+    df = profiling.missing_as_null(
+        _catalog(spark, data_dir).select("line_no", "rating", "ratings_count"), ["rating"])
+    return cleaning.derive_popularity(df)
+
+
+LISTING_POPULARITY_SQL = """
+SELECT line_no, CASE WHEN isnan(rating) THEN NULL ELSE rating END AS rating, ratings_count,
+       CASE WHEN isnan(rating) THEN NULL ELSE rating END * ratings_count AS popularity_score
+FROM catalog_listings
+"""
+
+
 def clean_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole catalog clean-up without the CSV round trip."""
     return cleaning.clean_catalog(_catalog(spark, data_dir))

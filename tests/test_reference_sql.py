@@ -7,7 +7,7 @@ repeated rows, repeated keys).
 import pytest
 
 from kirana.checking import compare, duckdb_result, spark_rows
-from kirana.plans import catalog, changes, insights, orders, streams
+from kirana.plans import catalog, changes, insights, orders, streams, toolkit
 
 CASES = {
     "count_orders": (orders.count_orders, orders.COUNT_ORDERS_SQL),
@@ -90,6 +90,11 @@ CASES = {
     "merge_order_updates": (changes.merge_order_updates, changes.MERGE_ORDER_UPDATES_SQL),
     "shopper_change_audit": (changes.shopper_change_audit, changes.SHOPPER_CHANGE_AUDIT_SQL),
     "order_change_audit": (changes.order_change_audit, changes.ORDER_CHANGE_AUDIT_SQL),
+    "strip_currency": (toolkit.strip_price_marks, toolkit.STRIP_PRICE_MARKS_SQL),
+    "to_numeric": (toolkit.parse_scraped_prices, toolkit.PARSE_SCRAPED_PRICES_SQL),
+    "add_constant": (toolkit.add_quantity, toolkit.ADD_QUANTITY_SQL),
+    "derive_total_amount": (toolkit.listing_total_amount, toolkit.LISTING_TOTAL_AMOUNT_SQL),
+    "derive_popularity": (toolkit.listing_popularity, toolkit.LISTING_POPULARITY_SQL),
     "order_status_transitions": (changes.order_status_transitions,
                                  changes.ORDER_STATUS_TRANSITIONS_SQL),
     "load_shop_tables": (changes.load_shop_tables, changes.LOAD_SHOP_TABLES_SQL),
