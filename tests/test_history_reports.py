@@ -1,9 +1,9 @@
-"""Price history and late arrivals on small hand-made tables, answers worked out by hand."""
+"""Price history, late arrivals and status moves on small hand-made tables, answers worked out by hand."""
 
 import datetime as dt
 
-from kirana.plans import catalog, insights
-from kirana.sources.tables import CATALOG_LISTINGS, PURCHASES, table_path
+from kirana.plans import catalog, changes, insights
+from kirana.sources.tables import CATALOG_LISTINGS, ORDER_UPDATES, PURCHASES, table_path
 
 T = dt.datetime
 D = dt.date
@@ -54,3 +54,29 @@ def test_late_order_arrivals_by_hand(spark, scratch):
     spark.createDataFrame(rows, PURCHASES).write.parquet(table_path(scratch, "purchases"))
     got = sorted(tuple(r) for r in insights.late_order_arrivals(spark, scratch).collect())
     assert got == [(3, D(2026, 1, 15), D(2026, 3, 1), 45), (6, D(2025, 12, 1), D(2026, 3, 1), 90)]
+
+
+def test_order_status_transitions_by_hand(spark, scratch):
+    def h(hours):
+        return T(2026, 1, 1) + dt.timedelta(hours=hours)
+
+
+    orders = [(1, 1, D(2026, 1, 1), "Pending", 1.0), (2, 1, D(2026, 1, 1), "Pending", 1.0)]
+    log = [
+        (1, 1, "Pending", None, h(0)),
+        (2, 1, None, 5.0, h(1)),             # amount only: no status to compare
+        (3, 1, " delivered ", None, h(5)),   # padded, lower case
+        (3, 1, " delivered ", None, h(5)),   # redelivered copy
+        (4, 1, "Delivered", None, h(6)),     # same status again: no move
+        (9, 1, "Pending", None, h(3)),       # arrived late; sits between 0h and 5h
+        (5, 2, "Pending", None, h(0)),
+        (7, 2, "Cancelled", None, h(4)),     # same time as 6; the higher id comes second
+        (6, 2, "Delivered", None, h(4)),
+        (8, 99, "Pending", None, h(0)),      # unknown order
+        (10, 99, "Delivered", None, h(1)),
+    ]
+    spark.createDataFrame(orders, PURCHASES).write.parquet(table_path(scratch, "purchases"))
+    spark.createDataFrame(log, ORDER_UPDATES).write.parquet(table_path(scratch, "order_updates"))
+    got = sorted(tuple(r) for r in changes.order_status_transitions(spark, scratch).collect())
+    assert got == [("delivered", "cancelled", 1, 1, 0.0, 0.0),
+                   ("pending", "delivered", 2, 2, 3.0, 3.0)]
