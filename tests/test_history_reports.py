@@ -1,9 +1,10 @@
-"""Price history, late arrivals and status moves on small hand-made tables, answers worked out by hand."""
+"""Reports over order history and the catalog on small hand-made tables, answers worked out by hand."""
 
 import datetime as dt
 
 from kirana.plans import catalog, changes, insights
-from kirana.sources.tables import CATALOG_LISTINGS, ORDER_UPDATES, PURCHASES, table_path
+from kirana.sources.tables import (CATALOG_LISTINGS, ORDER_UPDATES, PRODUCTS, PURCHASE_LINES,
+                                   PURCHASES, SHOPPERS, table_path)
 
 T = dt.datetime
 D = dt.date
@@ -80,3 +81,36 @@ def test_order_status_transitions_by_hand(spark, scratch):
     got = sorted(tuple(r) for r in changes.order_status_transitions(spark, scratch).collect())
     assert got == [("delivered", "cancelled", 1, 1, 0.0, 0.0),
                    ("pending", "delivered", 2, 2, 3.0, 3.0)]
+
+
+def test_stock_cover_days_by_hand(spark, scratch):
+    products = [(1, "P1", "c", 10.0, 100), (2, "P2", "c", 10.0, 5), (3, "P3", "c", 10.0, None),
+                (4, "P4", "c", 10.0, 50)]
+    orders = [(1, 1, D(2026, 3, 31), "Delivered", 1.0),   # newest delivered date
+              (2, 1, D(2026, 1, 1), "Delivered", 1.0),    # 89 days back: inside 90 days
+              (3, 1, D(2025, 12, 31), "Delivered", 1.0),  # 90 days back: outside
+              (4, 1, D(2026, 3, 1), "Pending", 1.0)]
+    lines = [(1, 1, 1, 45, 0.0), (1, 1, 1, 45, 0.0),      # redelivered copy
+             (2, 1, 2, 9, None), (3, 2, 1, 45, 10.0), (4, 3, 1, 1000, 0.0),
+             (5, 4, 1, 10, 0.0), (6, 4, 2, 2, 0.0), (7, 4, 3, 1, 0.0)]
+    spark.createDataFrame(products, PRODUCTS).write.parquet(table_path(scratch, "products"))
+    spark.createDataFrame(orders, PURCHASES).write.parquet(table_path(scratch, "purchases"))
+    spark.createDataFrame(lines, PURCHASE_LINES).write.parquet(table_path(scratch, "purchase_lines"))
+    got = [(r["product_id"], r["stock_after"], r["daily_units"], r["cover_days"])
+           for r in insights.stock_cover_days(spark, scratch).collect()]
+    assert got == [(2, 3, 0.1, 30.0), (1, 90, 1.0, 90.0), (4, 50, 0.0, None)]
+
+
+def test_lapsed_customers_by_hand(spark, scratch):
+    shoppers = [(c, f"C{c}", None, None, None, None) for c in (1, 2, 3)]
+    orders = [(1, 1, D(2026, 1, 1), "Delivered", 1.0), (2, 1, D(2026, 1, 11), "Pending", 1.0),
+              (3, 1, None, "Delivered", 1.0),                      # undated: ignored
+              (4, 2, D(2026, 2, 1), "Delivered", 1.0), (5, 2, D(2026, 2, 21), None, None),
+              (6, 2, D(2026, 2, 26), "Cancelled", 1.0),
+              (7, 3, D(2026, 1, 5), "Delivered", 1.0),             # one order: no gap
+              (8, 9, D(2026, 3, 1), "Delivered", 1.0),             # unknown customer sets the date
+              (9, 9, D(2025, 1, 1), "Delivered", 1.0)]
+    spark.createDataFrame(shoppers, SHOPPERS).write.parquet(table_path(scratch, "shoppers"))
+    spark.createDataFrame(orders, PURCHASES).write.parquet(table_path(scratch, "purchases"))
+    got = [tuple(r) for r in insights.lapsed_customers(spark, scratch).collect()]
+    assert got == [(1, 2, D(2026, 1, 11), 49, 10.0)]
