@@ -8,7 +8,7 @@ is filled, averaged or profiled.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -369,3 +369,45 @@ SELECT product_code, source, previous_scraped_at, scraped_at, line_no, previous_
        CASE WHEN previous_price <> 0 THEN (price - previous_price) / previous_price * 100 END AS change_pct
 FROM p WHERE previous_price IS NOT NULL AND price <> previous_price
 """
+
+
+def cheapest_site_by_code(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per product code, the site whose latest scraped final price is lowest.
+
+    Each site's latest listing of a code (by scrape time, then file
+    position, as in ``catalog_latest_listing``) gives its current price;
+    sites whose latest price does not parse, and listings without a code or
+    site, are left out.  Reports the number of priced sites, the cheapest
+    site (ties to the first site name) with its price, and the next
+    cheapest price with the gap.  The latest listing is a partial
+    ``max_by`` aggregate, so the ranking window sees one row per site of a
+    code however many times it was scraped.
+    """
+    df = _catalog(spark, data_dir).where(F.col("product_code").isNotNull()
+                                         & F.col("source").isNotNull())
+    latest = df.groupBy("product_code", "source").agg(
+        F.max_by("final_price", F.struct("scraped_at", "line_no")).alias("_text"))
+    priced = (latest.select("product_code", "source", parse_price(F.col("_text")).alias("price"))
+              .where(F.col("price").isNotNull()))
+    w = Window.partitionBy("product_code").orderBy("price", "source")
+    ranked_sites = (priced.withColumn("_k", F.row_number().over(w))
+                    .withColumn("_next", F.lead("price").over(w))
+                    .withColumn("sites_priced", F.count(F.lit(1)).over(Window.partitionBy("product_code"))))
+    return (ranked_sites.where(F.col("_k") == 1)
+            .select("product_code", "sites_priced", F.col("source").alias("cheapest_site"),
+                    F.col("price").alias("cheapest_price"), F.col("_next").alias("next_price"),
+                    (F.col("_next") - F.col("price")).alias("gap")))
+
+
+CHEAPEST_SITE_BY_CODE_SQL = f"""
+WITH l AS (SELECT product_code, source, final_price,
+                  ROW_NUMBER() OVER (PARTITION BY product_code, source
+                                     ORDER BY scraped_at DESC NULLS LAST, line_no DESC) AS rn
+           FROM catalog_listings WHERE product_code IS NOT NULL AND source IS NOT NULL),
+p AS (SELECT product_code, source, {_parsed_sql('final_price')} AS price FROM l WHERE rn = 1),
+r AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY product_code ORDER BY price, source) AS k,
+             COUNT(*) OVER (PARTITION BY product_code) AS n FROM p WHERE price IS NOT NULL)
+SELECT a.product_code, a.n AS sites_priced, a.source AS cheapest_site, a.price AS cheapest_price,
+       b.price AS next_price, b.price - a.price AS gap
+FROM r a LEFT JOIN r b ON a.product_code = b.product_code AND b.k = 2 WHERE a.k = 1
+"""

@@ -83,6 +83,7 @@ CASES = {
     "catalog_discount_check": (catalog.catalog_discount_check, catalog.CATALOG_DISCOUNT_CHECK_SQL),
     "catalog_price_spread": (catalog.catalog_price_spread, catalog.CATALOG_PRICE_SPREAD_SQL),
     "price_change_history": (catalog.price_change_history, catalog.PRICE_CHANGE_HISTORY_SQL),
+    "cheapest_site_by_code": (catalog.cheapest_site_by_code, catalog.CHEAPEST_SITE_BY_CODE_SQL),
     "add_column": (changes.add_column, changes.ADD_COLUMN_SQL),
     "add_column_default": (changes.add_column_default, changes.ADD_COLUMN_DEFAULT_SQL),
     "update_where": (changes.update_where, changes.UPDATE_WHERE_SQL),
