@@ -601,3 +601,28 @@ r AS (SELECT p.product_id, p.product_name, p.stock_qty - COALESCE(u.pending, 0)
       FROM products p LEFT JOIN u ON p.product_id = u.product_id WHERE p.stock_qty IS NOT NULL)
 SELECT *, CASE WHEN daily_units > 0 THEN stock_after / daily_units END AS cover_days FROM r
 """
+
+
+def reorder_suggestions(spark: SparkSession, data_dir: str, lead_days: int = 14,
+                        target_days: int = 60, days: int = 90) -> DataFrame:
+    """Products to reorder: stock cover below ``lead_days``, with units to reach ``target_days``.
+
+    Builds on ``stock_cover_days``: a product with recent delivered sales
+    whose stock after pending orders lasts fewer than ``lead_days`` days at
+    its recent daily rate is listed with the whole units needed to bring
+    the stock up to ``target_days`` of that rate.  Products without recent
+    sales have no cover and are not listed.
+    """
+    cover = stock_cover_days(spark, data_dir, days)
+    need = F.ceil(F.col("daily_units") * F.lit(float(target_days)) - F.col("stock_after"))
+    return (cover.where(F.col("cover_days") < F.lit(float(lead_days)))
+            .select("product_id", "product_name", "stock_after", "daily_units", "cover_days",
+                    F.greatest(need, F.lit(0)).cast("bigint").alias("order_units"))
+            .orderBy("cover_days", "product_id"))
+
+
+REORDER_SUGGESTIONS_SQL = f"""
+SELECT product_id, product_name, stock_after, daily_units, cover_days,
+       CAST(GREATEST(CEIL(daily_units * 60.0 - stock_after), 0) AS BIGINT) AS order_units
+FROM ({STOCK_COVER_DAYS_SQL}) WHERE cover_days < 14
+"""

@@ -99,6 +99,10 @@ def test_stock_cover_days_by_hand(spark, scratch):
     got = [(r["product_id"], r["stock_after"], r["daily_units"], r["cover_days"])
            for r in insights.stock_cover_days(spark, scratch).collect()]
     assert got == [(2, 3, 0.1, 30.0), (1, 90, 1.0, 90.0), (4, 50, 0.0, None)]
+    # A 40-day lead time catches product 2 only; 60 days at 0.1 a day is 6 units, 3 in stock.
+    again = [(r["product_id"], r["order_units"])
+             for r in insights.reorder_suggestions(spark, scratch, lead_days=40).collect()]
+    assert again == [(2, 3)]
 
 
 def test_lapsed_customers_by_hand(spark, scratch):

@@ -67,6 +67,7 @@ CASES = {
                                     insights.DISCOUNT_EFFECT_BY_CATEGORY_SQL),
     "lapsed_customers": (insights.lapsed_customers, insights.LAPSED_CUSTOMERS_SQL),
     "stock_cover_days": (insights.stock_cover_days, insights.STOCK_COVER_DAYS_SQL),
+    "reorder_suggestions": (insights.reorder_suggestions, insights.REORDER_SUGGESTIONS_SQL),
     "submission_outcome_summary": (changes.submission_outcome_summary,
                                    changes.SUBMISSION_OUTCOME_SUMMARY_SQL),
     "clean_catalog_export": (catalog.clean_catalog_export, catalog.CLEAN_CATALOG_EXPORT_SQL),
