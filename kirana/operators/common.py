@@ -106,7 +106,7 @@ def previous_in_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
     when it has the same key; NULL keys match each other, as in a window.
     The first row of a key gets NULLs.
     """
-    sort = [F.col(k).asc_nulls_first() for k in keys] + list(order)
+    sort = [qcol(k).asc_nulls_first() for k in keys] + list(order)
     placed = global_position(df, sort, "_pos")
     earlier = placed.select((F.col("_pos") + 1).alias("_pos"),
                             *[qcol(k).alias(f"_pk{i}") for i, k in enumerate(keys)],
