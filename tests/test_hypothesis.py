@@ -1,4 +1,5 @@
-"""Generated inputs: price parsing against a plain-Python rule, quantiles against numpy."""
+"""Generated inputs: price parsing against a plain-Python rule, quantiles against numpy,
+ordered lookups against a plain scan."""
 
 import math
 import re
@@ -9,6 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from kirana.functions import parse_price
+from kirana.operators.common import previous_in_key, running_max_before
 from kirana.operators.quantiles import exact_quantiles
 
 NUMBER = re.compile(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?")
@@ -62,3 +64,39 @@ def test_quantiles_match_numpy(spark, rows, parts):
             want = float(np.quantile(np.array(values), p))
             have = got[g][f"q{int(round(p * 100))}"]
             assert math.isclose(have, want, rel_tol=1e-9, abs_tol=1e-9), (g, p, values)
+
+
+ordered_rows = st.lists(
+    st.tuples(st.one_of(st.none(), st.sampled_from(["a", "b", "c"])),  # key, often repeated
+              st.integers(0, 5),                                      # order value, with ties
+              st.one_of(st.none(), st.integers(-20, 20))),            # value, sometimes NULL
+    min_size=1, max_size=60)
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
+@given(ordered_rows)
+def test_previous_in_key_matches_a_plain_scan(spark, rows):
+    data = [(k, t, i, v) for i, (k, t, v) in enumerate(rows)]
+    df = spark.createDataFrame(data, "k string, t int, id int, v int")
+    got = {r["id"]: r["previous_v"] for r in
+           previous_in_key(df, ["k"], [F.asc("t"), F.asc("id")], ["v"]).collect()}
+    want, last = {}, {}
+    for k, t, i, v in sorted(data, key=lambda r: (r[0] is not None, r[0] or "", r[1], r[2])):
+        want[i] = last[k][0] if k in last else None
+        last[k] = (v,)
+    assert got == want
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
+@given(ordered_rows)
+def test_running_max_before_matches_a_plain_scan(spark, rows):
+    data = [(t, i, v) for i, (_, t, v) in enumerate(rows)]
+    df = spark.createDataFrame(data, "t int, id int, v int")
+    got = {r["id"]: r["max_before"] for r in
+           running_max_before(df, [F.asc("t"), F.asc("id")], "v").collect()}
+    want, best = {}, None
+    for t, i, v in sorted(data):
+        want[i] = best
+        if v is not None:
+            best = v if best is None else max(best, v)
+    assert got == want
