@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kirana.functions import line_value, normalized_key
+from kirana.functions import exact_money_sum, line_value, normalized_key
 from kirana.operators.common import first_per_key, running_max_before
 from kirana.operators.pairs import top_pairs
 from kirana.operators.quantiles import exact_quantiles
@@ -626,3 +626,28 @@ SELECT product_id, product_name, stock_after, daily_units, cover_days,
        CAST(GREATEST(CEIL(daily_units * 60.0 - stock_after), 0) AS BIGINT) AS order_units
 FROM ({STOCK_COVER_DAYS_SQL}) WHERE cover_days < 14
 """
+
+
+def weekday_order_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders and delivered revenue per calendar month and ISO weekday (Monday is 1).
+
+    Dated orders only.  ``orders`` counts every dated order, ``delivered``
+    the delivered ones, and ``delivered_revenue`` sums their stored amounts
+    exactly (as cents), NULL when none has an amount.  One partial
+    aggregate over at most seven rows per month.
+    """
+    o = _t(spark, data_dir, "purchases").where(F.col("order_date").isNotNull())
+    delivered = F.col("status") == F.lit("Delivered")
+    weekday = ((F.dayofweek("order_date") + 5) % 7 + 1).cast("int")
+    return o.groupBy(F.trunc("order_date", "month").alias("month"), weekday.alias("weekday")).agg(
+        F.count(F.lit(1)).alias("orders"), F.count_if(delivered).alias("delivered"),
+        exact_money_sum(F.when(delivered, F.col("total_amount"))).alias("delivered_revenue"))
+
+
+WEEKDAY_ORDER_PATTERN_SQL = """
+SELECT CAST(date_trunc('month', order_date) AS DATE) AS month, CAST(isodow(order_date) AS INTEGER) AS weekday,
+       COUNT(*) AS orders, COUNT(*) FILTER (WHERE status = 'Delivered') AS delivered,
+       CAST(SUM(CASE WHEN status = 'Delivered' THEN CAST(total_amount AS DECIMAL(18, 2)) END) AS DOUBLE)
+         AS delivered_revenue
+FROM purchases WHERE order_date IS NOT NULL GROUP BY 1, 2
+"""

@@ -118,3 +118,14 @@ def test_lapsed_customers_by_hand(spark, scratch):
     spark.createDataFrame(orders, PURCHASES).write.parquet(table_path(scratch, "purchases"))
     got = [tuple(r) for r in insights.lapsed_customers(spark, scratch).collect()]
     assert got == [(1, 2, D(2026, 1, 11), 49, 10.0)]
+
+
+def test_weekday_order_pattern_by_hand(spark, scratch):
+    orders = [(1, 1, D(2026, 1, 5), "Delivered", 10.10),   # a Monday
+              (2, 1, D(2026, 1, 5), "Delivered", 0.20),
+              (3, 1, D(2026, 1, 11), "Pending", 5.0),      # a Sunday
+              (4, 1, D(2026, 1, 11), "Delivered", None),
+              (5, 1, None, "Delivered", 7.0)]              # undated: left out
+    spark.createDataFrame(orders, PURCHASES).write.parquet(table_path(scratch, "purchases"))
+    got = sorted(tuple(r) for r in insights.weekday_order_pattern(spark, scratch).collect())
+    assert got == [(D(2026, 1, 1), 1, 2, 2, 10.3), (D(2026, 1, 1), 7, 2, 1, None)]
