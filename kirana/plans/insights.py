@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kirana.functions import exact_money_sum, line_value, normalized_key
-from kirana.operators.common import first_per_key, running_max_before
+from kirana.operators.common import first_per_key, null_safe_join, running_max_before
 from kirana.operators.pairs import top_pairs
 from kirana.operators.quantiles import exact_quantiles
 from kirana.session import checkpoint_root
@@ -651,3 +651,42 @@ SELECT CAST(date_trunc('month', order_date) AS DATE) AS month, CAST(isodow(order
          AS delivered_revenue
 FROM purchases WHERE order_date IS NOT NULL GROUP BY 1, 2
 """
+
+
+def category_share_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per customer state and product category: delivered line revenue and its share of the state.
+
+    De-duplicated lines of delivered orders, priced at list price after
+    discount, are attributed to the state of the ordering customer (known
+    customers only; a missing state or category is a group of its own).
+    ``share`` is the category's part of the state's revenue, NULL when the
+    state has none.  Two partial aggregates, the second over one row per
+    (state, category); the state totals join back on the state.
+    """
+    o = (_t(spark, data_dir, "purchases").where(F.col("status") == F.lit("Delivered"))
+         .select("order_id", "customer_id"))
+    c = _t(spark, data_dir, "shoppers").select("customer_id", "state")
+    p = _t(spark, data_dir, "products").select("product_id", "category", "price")
+    lines = (_t(spark, data_dir, "purchase_lines").distinct().join(o, "order_id", "inner")
+             .join(c, "customer_id", "inner").join(p, "product_id", "inner"))
+    per = lines.groupBy("state", "category").agg(
+        F.sum(line_value()).alias("revenue"), F.sum("quantity").alias("units"))
+    totals = per.groupBy("state").agg(F.sum("revenue").alias("_state_revenue"))
+    return (null_safe_join(per, totals, ["state"])
+            .select("state", "category", "revenue", "units",
+                    F.try_divide(F.col("revenue"), F.col("_state_revenue")).alias("share")))
+
+
+CATEGORY_SHARE_BY_STATE_SQL = """
+WITH li AS (SELECT DISTINCT * FROM purchase_lines),
+r AS (SELECT c.state, p.category,
+             SUM(li.quantity * p.price * (1 - COALESCE(li.discount_pct, 0) / 100.0)) AS revenue,
+             CAST(SUM(li.quantity) AS BIGINT) AS units
+      FROM li JOIN purchases o ON li.order_id = o.order_id
+      JOIN shoppers c ON o.customer_id = c.customer_id
+      JOIN products p ON li.product_id = p.product_id
+      WHERE o.status = 'Delivered' GROUP BY c.state, p.category)
+SELECT state, category, revenue, units,
+       revenue / NULLIF(SUM(revenue) OVER (PARTITION BY state), 0) AS share
+FROM r
+"""

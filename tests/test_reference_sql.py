@@ -69,6 +69,8 @@ CASES = {
     "stock_cover_days": (insights.stock_cover_days, insights.STOCK_COVER_DAYS_SQL),
     "reorder_suggestions": (insights.reorder_suggestions, insights.REORDER_SUGGESTIONS_SQL),
     "weekday_order_pattern": (insights.weekday_order_pattern, insights.WEEKDAY_ORDER_PATTERN_SQL),
+    "category_share_by_state": (insights.category_share_by_state,
+                                insights.CATEGORY_SHARE_BY_STATE_SQL),
     "submission_outcome_summary": (changes.submission_outcome_summary,
                                    changes.SUBMISSION_OUTCOME_SUMMARY_SQL),
     "clean_catalog_export": (catalog.clean_catalog_export, catalog.CLEAN_CATALOG_EXPORT_SQL),
