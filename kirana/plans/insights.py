@@ -690,3 +690,58 @@ SELECT state, category, revenue, units,
        revenue / NULLIF(SUM(revenue) OVER (PARTITION BY state), 0) AS share
 FROM r
 """
+
+
+def first_order_category_retention(spark: SparkSession, data_dir: str, days: int = 90) -> DataFrame:
+    """Per category of a customer's first delivered order: how many ordered again within ``days``.
+
+    A customer's first order is their earliest dated, delivered order (by
+    date, then order id; known customers only), and counts under every
+    category on its lines (a missing category is a group of its own).  The
+    customer returned if another delivered order follows it, in the same
+    order, within ``days`` days of the first.  The first order is a partial
+    ``min`` per customer; the next order comes from joining each
+    customer's orders to their one first-order row, an inner join that
+    adaptive execution can split for a very large account.
+    """
+    o = (_known_customer_dated_orders(spark, data_dir)
+         .where(F.col("status") == F.lit("Delivered"))
+         .select("order_id", "customer_id", "order_date"))
+    first = (o.groupBy("customer_id").agg(F.min(F.struct("order_date", "order_id")).alias("_f"))
+             .select("customer_id", F.col("_f.order_date").alias("first_date"),
+                     F.col("_f.order_id").alias("first_order")))
+    after = F.struct("order_date", "order_id") > F.struct("first_date", "first_order")
+    nxt = (o.join(first, "customer_id", "inner").where(after)
+           .groupBy("customer_id").agg(F.min("order_date").alias("next_date")))
+    p = _t(spark, data_dir, "products").select("product_id", "category")
+    cats = (_t(spark, data_dir, "purchase_lines").select("order_id", "product_id")
+            .join(p, "product_id", "inner")
+            .join(first.select(F.col("first_order").alias("order_id"), "customer_id", "first_date"),
+                  "order_id", "inner")
+            .select("customer_id", "category", "first_date").distinct())
+    back = F.coalesce(F.datediff("next_date", "first_date") <= days, F.lit(False))
+    per = cats.join(nxt, "customer_id", "left").withColumn("_back", back)
+    return per.groupBy("category").agg(
+        F.count(F.lit(1)).alias("customers"), F.count_if("_back").alias("returned"),
+        (F.count_if("_back") / F.count(F.lit(1))).alias("return_rate"))
+
+
+FIRST_ORDER_CATEGORY_RETENTION_SQL = """
+WITH o AS (SELECT order_id, customer_id, order_date FROM purchases
+           WHERE status = 'Delivered' AND order_date IS NOT NULL
+             AND customer_id IN (SELECT customer_id FROM shoppers)),
+f AS (SELECT customer_id, order_id, order_date FROM (
+        SELECT *, ROW_NUMBER() OVER (PARTITION BY customer_id ORDER BY order_date, order_id) AS rn FROM o)
+      WHERE rn = 1),
+a AS (SELECT f.customer_id, MIN(o.order_date) AS next_date FROM f JOIN o ON o.customer_id = f.customer_id
+        AND (o.order_date > f.order_date OR (o.order_date = f.order_date AND o.order_id > f.order_id))
+      GROUP BY f.customer_id),
+c AS (SELECT DISTINCT f.customer_id, p.category, f.order_date AS first_date
+      FROM f JOIN purchase_lines li ON li.order_id = f.order_id
+      JOIN products p ON li.product_id = p.product_id),
+r AS (SELECT c.category, COALESCE(date_diff('day', c.first_date, a.next_date) <= 90, FALSE) AS back
+      FROM c LEFT JOIN a ON a.customer_id = c.customer_id)
+SELECT category, COUNT(*) AS customers, COUNT(*) FILTER (WHERE back) AS returned,
+       COUNT(*) FILTER (WHERE back) / COUNT(*) AS return_rate
+FROM r GROUP BY category
+"""

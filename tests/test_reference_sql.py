@@ -71,6 +71,8 @@ CASES = {
     "weekday_order_pattern": (insights.weekday_order_pattern, insights.WEEKDAY_ORDER_PATTERN_SQL),
     "category_share_by_state": (insights.category_share_by_state,
                                 insights.CATEGORY_SHARE_BY_STATE_SQL),
+    "first_order_category_retention": (insights.first_order_category_retention,
+                                       insights.FIRST_ORDER_CATEGORY_RETENTION_SQL),
     "submission_outcome_summary": (changes.submission_outcome_summary,
                                    changes.SUBMISSION_OUTCOME_SUMMARY_SQL),
     "clean_catalog_export": (catalog.clean_catalog_export, catalog.CLEAN_CATALOG_EXPORT_SQL),
