@@ -129,3 +129,25 @@ def test_weekday_order_pattern_by_hand(spark, scratch):
     spark.createDataFrame(orders, PURCHASES).write.parquet(table_path(scratch, "purchases"))
     got = sorted(tuple(r) for r in insights.weekday_order_pattern(spark, scratch).collect())
     assert got == [(D(2026, 1, 1), 1, 2, 2, 10.3), (D(2026, 1, 1), 7, 2, 1, None)]
+
+
+def test_first_order_category_retention_by_hand(spark, scratch):
+    shoppers = [(c, f"C{c}", None, None, None, None) for c in (1, 2, 3)]
+    products = [(1, "P1", "A", 1.0, 1), (2, "P2", "B", 1.0, 1), (3, "P3", None, 1.0, 1)]
+    orders = [(1, 1, D(2026, 1, 1), "Delivered", 1.0),   # first of customer 1
+              (2, 1, D(2026, 3, 1), "Delivered", 1.0),   # 59 days later: returned
+              (3, 2, D(2026, 1, 1), "Delivered", 1.0),   # first of customer 2 (lower id)
+              (4, 2, D(2026, 1, 1), "Delivered", 1.0),   # same day, after it: returned
+              (5, 3, D(2026, 1, 1), "Delivered", 1.0),   # first of customer 3
+              (6, 3, D(2026, 5, 1), "Delivered", 1.0),   # 120 days later: too late
+              (7, 3, D(2026, 2, 1), "Cancelled", 1.0),   # not delivered: ignored
+              (8, 9, D(2026, 1, 1), "Delivered", 1.0)]   # unknown customer
+    lines = [(1, 1, 1, 1, 0.0), (2, 1, 2, 1, 0.0), (3, 2, 1, 1, 0.0), (4, 3, 1, 1, 0.0),
+             (5, 3, 3, 1, 0.0), (6, 5, 2, 1, 0.0), (7, 8, 1, 1, 0.0), (8, 7, 1, 1, 0.0)]
+    spark.createDataFrame(shoppers, SHOPPERS).write.parquet(table_path(scratch, "shoppers"))
+    spark.createDataFrame(products, PRODUCTS).write.parquet(table_path(scratch, "products"))
+    spark.createDataFrame(orders, PURCHASES).write.parquet(table_path(scratch, "purchases"))
+    spark.createDataFrame(lines, PURCHASE_LINES).write.parquet(table_path(scratch, "purchase_lines"))
+    got = sorted((tuple(r) for r in insights.first_order_category_retention(spark, scratch).collect()),
+                 key=lambda r: (r[0] is None, r[0] or ""))
+    assert got == [("A", 2, 2, 1.0), ("B", 2, 1, 0.5), (None, 1, 1, 1.0)]
