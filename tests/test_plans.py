@@ -60,7 +60,12 @@ def test_date_sorted_layout_files_do_not_overlap(spark, small_dir):
                                  insights.basket_size_distribution, insights.category_revenue_trend,
                                  insights.city_state_conflicts, insights.repeat_interval_by_category,
                                  changes.shopper_change_audit, changes.order_status_transitions,
-                                 catalog.price_change_history])
+                                 catalog.price_change_history, catalog.cheapest_site_by_code,
+                                 insights.late_order_arrivals, insights.co_purchase_lift,
+                                 insights.lapsed_customers, insights.stock_cover_days,
+                                 insights.weekday_order_pattern, insights.category_share_by_state,
+                                 insights.first_order_category_retention,
+                                 changes.order_change_audit, changes.submission_outcome_summary])
 def test_no_python_in_the_plan(spark, small_dir, job):
     plan = _plan(job(spark, small_dir))
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
