@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kirana.functions import exact_money_sum, line_value, normalized_key
-from kirana.operators.common import first_per_key, null_safe_join, running_max_before
+from kirana.operators.common import first_per_key, running_max_before
 from kirana.operators.pairs import top_pairs
 from kirana.operators.quantiles import exact_quantiles
 from kirana.session import checkpoint_root
@@ -660,8 +660,9 @@ def category_share_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     discount, are attributed to the state of the ordering customer (known
     customers only; a missing state or category is a group of its own).
     ``share`` is the category's part of the state's revenue, NULL when the
-    state has none.  Two partial aggregates, the second over one row per
-    (state, category); the state totals join back on the state.
+    state has none.  One partial aggregate per (state, category); the state
+    total is a window over those rows, one per category of a state, so the
+    lines are scanned and joined once.
     """
     o = (_t(spark, data_dir, "purchases").where(F.col("status") == F.lit("Delivered"))
          .select("order_id", "customer_id"))
@@ -671,10 +672,9 @@ def category_share_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
              .join(c, "customer_id", "inner").join(p, "product_id", "inner"))
     per = lines.groupBy("state", "category").agg(
         F.sum(line_value()).alias("revenue"), F.sum("quantity").alias("units"))
-    totals = per.groupBy("state").agg(F.sum("revenue").alias("_state_revenue"))
-    return (null_safe_join(per, totals, ["state"])
-            .select("state", "category", "revenue", "units",
-                    F.try_divide(F.col("revenue"), F.col("_state_revenue")).alias("share")))
+    state_total = F.sum("revenue").over(Window.partitionBy("state"))
+    return per.select("state", "category", "revenue", "units",
+                      F.try_divide(F.col("revenue"), state_total).alias("share"))
 
 
 CATEGORY_SHARE_BY_STATE_SQL = """
