@@ -13,13 +13,13 @@ import os
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kirana.operators import changes as chg
 from kirana.operators import quality as q
 from kirana.operators.batches import apply_order_batches
-from kirana.operators.common import null_safe_join, previous_in_key
+from kirana.operators.common import previous_in_key
 from kirana.operators.quantiles import exact_quantiles
 from kirana.session import checkpoint_root, fresh_dir
 from kirana.sources import layouts
@@ -463,17 +463,17 @@ def submission_outcome_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     The outcome is ``accepted`` or the rule that rejects the submission
     (missing or already used key, missing name, negative price), decided
     exactly as ``load_product_submissions`` decides it, without writing
-    anything.  Two small grouped counts; no window over the submissions.
+    anything.  One grouped count; the day totals are a window over its
+    rows (at most one per outcome of a day), so the submissions are read once.
     """
     out = submission_outcomes(_t(spark, data_dir, "products"),
                               _t(spark, data_dir, "product_submissions"))
     per = out.groupBy(F.to_date("submitted_at").alias("day"),
                       F.coalesce(F.col("reason"), F.lit("accepted")).alias("outcome")).agg(
         F.count(F.lit(1)).alias("submissions"))
-    days = per.groupBy("day").agg(F.sum("submissions").alias("_day_total"))
-    return (null_safe_join(per, days, ["day"])
-            .select("day", "outcome", "submissions",
-                    (F.col("submissions") / F.col("_day_total")).alias("share_of_day")))
+    day_total = F.sum("submissions").over(Window.partitionBy("day"))
+    return per.select("day", "outcome", "submissions",
+                      (F.col("submissions") / day_total).alias("share_of_day"))
 
 
 SUBMISSION_OUTCOME_SUMMARY_SQL = _SUBMISSION_REASONS_SQL + """

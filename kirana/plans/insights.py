@@ -373,15 +373,14 @@ def city_state_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     different ('differs'), with the usual state as the suggested fix and
     the share of the city's stated customers that give it.  States are
     counted per (city, state) with a partial aggregate first, so the
-    ranking window sees one row per state of a city.
+    total and ranking windows see one row per state of a city.
     """
     c = (_t(spark, data_dir, "shoppers").where(F.col("city").isNotNull())
          .select("customer_id", "city", "state", normalized_key(F.col("city")).alias("city_key")))
     per_state = (c.where(F.col("state").isNotNull()).groupBy("city_key", "state")
-                 .agg(F.count(F.lit(1)).alias("_n")))
-    totals = per_state.groupBy("city_key").agg(F.sum("_n").alias("_stated"))
-    usual = first_per_key(per_state, ["city_key"], [F.desc("_n"), F.asc("state")]).join(
-        totals, "city_key")
+                 .agg(F.count(F.lit(1)).alias("_n"))
+                 .withColumn("_stated", F.sum("_n").over(Window.partitionBy("city_key"))))
+    usual = first_per_key(per_state, ["city_key"], [F.desc("_n"), F.asc("state")])
     usual = usual.select("city_key", F.col("state").alias("usual_state"),
                          (F.col("_n") / F.col("_stated")).alias("usual_share"))
     reason = (F.when(F.col("state").isNull(), F.lit("missing"))
