@@ -28,7 +28,8 @@ from pyspark.sql import types as T
 MODEL_FILE = "piece_bpe_32k.model"
 SPACE = "▁"  # stands for a blank inside pieces
 #: Word tables that a Python worker remembers before it starts afresh; only a matter of speed.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 500_000
+TEXTS_AT_ONCE = 500
 
 
 class PrefixCounter:
@@ -44,8 +45,8 @@ class PrefixCounter:
         if proto.trainer_spec.model_type != proto.trainer_spec.BPE or proto.normalizer_spec.name != "identity":
             raise ValueError("needs a byte-pair model that does not normalise its text")
         self.prefix = SPACE if proto.normalizer_spec.add_dummy_prefix else ""
-        self.pieces = {p.piece for p in proto.pieces if p.type == p.NORMAL}
-        self.longest = max(map(len, self.pieces))
+        self.pieces = {p.piece: i for i, p in enumerate(proto.pieces) if p.type == p.NORMAL}
+        self.tails = {p[i:] for p in self.pieces for i in range(len(p))}
         if any(SPACE in p.lstrip(SPACE) or "\n" in p for p in self.pieces):
             raise ValueError("needs a model whose pieces never reach into the next word")
         # Pieces are compared as they stand, so the encoder must not put a blank before them.
@@ -65,49 +66,57 @@ class PrefixCounter:
 
     def may_follow(self, before: str, piece: str) -> bool:
         """Whether the encoder keeps ``piece`` whole and apart from the piece before it."""
-        known = self.follows.get((before, piece))
-        if known is None:
-            want = [before, piece] if before else [piece]
-            known = self.encoder.encode(before + piece, out_type=str) == want
-            self.follows[before, piece] = known
+        want = [self.pieces[p] for p in (before, piece) if p]
+        known = self.follows[before, piece] = self.encoder.encode(before + piece) == want
         return known
 
-    def word(self, word: str) -> bytes:
-        """Changes of the token count along one word, one signed byte per character."""
-        counts, last, changes = [0], [""], []
-        for end in range(1, len(word) + 1):
-            for start in range(max(0, end - self.longest), end):
-                piece = word[start:end]
-                if piece in self.pieces and self.may_follow(last[start], piece):
-                    counts.append(counts[start] + 1)
-                    last.append(piece)
-                    break
-            else:  # a character without a piece becomes one token per byte
-                counts.append(counts[-1] + len(word[end - 1].encode()))
-                last.append("")
-            changes.append((counts[end] - counts[end - 1]) & 255)
-        return bytes(changes)
+    def learn(self, words: set[str]) -> None:
+        """Store for each word the changes of the token count along it, a signed byte per character.
 
-    def table(self, text: str) -> bytes:
-        """Changes of the token count along a text, one signed byte per character.
+        Words are taken in order, so that each goes on from the prefix it shares with the last one.
+        """
+        pieces, tails, follows = self.pieces, self.tails, self.follows
+        counts, last, changes, previous = [0], [""], [], ""
+        for word in sorted(words):
+            shared = 0
+            for a, b in zip(word, previous):
+                if a != b:
+                    break
+                shared += 1
+            del counts[shared + 1:], last[shared + 1:], changes[shared:]
+            for end in range(shared + 1, len(word) + 1):
+                start = end - 1
+                while start >= 0 and (piece := word[start:end]) in tails:
+                    if piece in pieces:
+                        before = last[start]
+                        fits = follows.get((before, piece))
+                        if fits or (fits is None and self.may_follow(before, piece)):
+                            counts.append(counts[start] + 1)
+                            last.append(piece)
+                            break
+                    start -= 1
+                else:  # a character without a piece becomes one token per byte
+                    counts.append(counts[-1] + len(word[end - 1].encode()))
+                    last.append("")
+                changes.append((counts[end] - counts[end - 1]) & 255)
+            self.words[word] = bytes(changes)
+            previous = word
+
+    def tables(self, texts: list[str]) -> list[bytes]:
+        """Changes of the token count along each text, one signed byte per character.
 
         The blank that the model puts before a text is counted with the first character.
         """
-        if not text:
-            return b""
-        words = self.split(self.prefix + text.replace(" ", SPACE))
-        try:
-            out = b"".join(map(self.words.__getitem__, words))
-        except KeyError:
-            if len(self.words) > REMEMBERED_WORDS:
-                self.words.clear()
-                self.follows.clear()
-            for word in set(words) - self.words.keys():
-                self.words[word] = self.word(word)
-            out = b"".join(map(self.words.__getitem__, words))
+        split = [self.split(self.prefix + text.replace(" ", SPACE)) if text else [] for text in texts]
+        here = set().union(*split)
+        if len(self.words) > REMEMBERED_WORDS:
+            self.words = {word: self.words[word] for word in here if word in self.words}
+            self.follows.clear()
+        self.learn({word for word in here if word not in self.words})
+        tables = [b"".join(map(self.words.__getitem__, words)) for words in split]
         if self.prefix:
-            out = bytes([(out[0] + out[1]) & 255]) + out[2:]
-        return out
+            tables = [t and bytes([(t[0] + t[1]) & 255]) + t[2:] for t in tables]
+        return tables
 
 
 def count_prefixes(docs: DataFrame, model_path: str, id_column: str = "doc_id",
@@ -123,16 +132,16 @@ def count_prefixes(docs: DataFrame, model_path: str, id_column: str = "doc_id",
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counter = PrefixCounter.load(model)
         for batch in batches:
-            n_bytes, n_tokens, tables = [], [], []
-            for text in batch.column(1):
-                text = text.as_py() or ""
-                table = counter.table(text)
-                n_bytes.append(len(text.encode()))
-                n_tokens.append(int(np.frombuffer(table, np.int8).sum(dtype=np.int64)))
-                tables.append(table if keep_tables else None)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(n_bytes, pa.int64()), pa.array(n_tokens, pa.int64()),
-                 pa.array(tables, pa.binary())], ["id", "n_bytes", "n_tokens", "prefix_tokens"])
+            for low in range(0, len(batch), TEXTS_AT_ONCE):
+                part = batch.slice(low, TEXTS_AT_ONCE)
+                texts = [text or "" for text in part.column(1).to_pylist()]
+                tables = counter.tables(texts)
+                totals = [int(np.frombuffer(t, np.int8).sum(dtype=np.int64)) for t in tables]
+                yield pa.RecordBatch.from_arrays(
+                    [part.column(0), pa.array([len(t.encode()) for t in texts], pa.int64()),
+                     pa.array(totals, pa.int64()),
+                     pa.array(tables if keep_tables else [None] * len(tables), pa.binary())],
+                    ["id", "n_bytes", "n_tokens", "prefix_tokens"])
 
     schema = T.StructType([T.StructField(id_column, id_type), T.StructField("n_bytes", T.LongType()),
                            T.StructField("n_tokens", T.LongType()),

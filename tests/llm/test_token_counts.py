@@ -28,14 +28,14 @@ def counter():
 
 
 def check(library, counter, text):
-    got = np.cumsum(np.frombuffer(counter.table(text), np.int8), dtype=int).tolist()
+    got = np.cumsum(np.frombuffer(counter.tables([text])[0], np.int8), dtype=int).tolist()
     assert got == [len(library.encode(text[:n])) for n in range(1, len(text) + 1)]
 
 
 @pytest.mark.parametrize("text", ODD)
 def test_every_prefix_of_odd_texts(library, counter, text):
     check(library, counter, text[:400])
-    assert np.frombuffer(counter.table(text), np.int8).sum(dtype=int) == len(library.encode(text))
+    assert np.frombuffer(counter.tables([text])[0], np.int8).sum(dtype=int) == len(library.encode(text))
 
 
 @settings(max_examples=300, deadline=None)
