@@ -41,13 +41,16 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 class Words(NamedTuple):
-    """Words of a run of texts: text ``i`` has words ``first[i]`` to ``first[i + 1] - 1``."""
+    """Words of a run of texts: text ``i`` has words ``first[i]`` to ``first[i + 1] - 1``.
+
+    ``hashes`` has a row for each size asked for, or is one row of whole words.
+    """
 
     hashes: np.ndarray
     first: np.ndarray
 
 
-def _block(data: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _block(data: np.ndarray, cuts: np.ndarray, heads: tuple[int, ...]) -> tuple[np.ndarray, np.ndarray]:
     """Hashes and start offsets of the words in ``data``; words end at ``cuts`` too."""
     solid = np.empty(len(data) + 2, dtype=bool)
     solid[0] = solid[-1] = False
@@ -59,8 +62,10 @@ def _block(data: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     starts, ends = np.flatnonzero(opens), np.flatnonzero(closes)
     total = np.zeros(len(data) + 1, dtype=np.uint64)
     np.cumsum(_LOWER[data] * _UP[: len(data)], out=total[1:])
-    raw = (total[ends + 1] - total[starts]) * _DOWN[starts]
-    return mix(raw + (ends - starts).astype(np.uint64)), starts
+    stops = ends + 1
+    if heads:
+        stops = np.minimum(stops, starts + np.array(heads)[:, None])
+    return mix((total[stops] - total[starts]) * _DOWN[starts] + (stops - starts).astype(np.uint64)), starts
 
 
 def _long_word_safe_cuts(data: np.ndarray) -> Iterator[tuple[int, int]]:
@@ -92,20 +97,23 @@ def text_runs(offsets: np.ndarray, limit: int = BLOCK_BYTES) -> Iterator[tuple[i
         at = end
 
 
-def words_of(column: pa.Array) -> Iterator[tuple[int, Words]]:
-    """Word hashes of whole texts, in runs: the index of the run's first text, and its words."""
+def words_of(column: pa.Array, heads: tuple[int, ...] = ()) -> Iterator[tuple[int, Words]]:
+    """Word hashes of whole texts, in runs: the index of the run's first text, and its words.
+
+    With ``heads``, only that many first bytes of each word are hashed, one row for each number.
+    """
     data, offsets = text_buffers(column)
     for low, high in text_runs(offsets):
         part = data[offsets[low]: offsets[high]]
         cuts = offsets[low: high + 1] - offsets[low]
         if len(part) <= BLOCK_BYTES:
-            hashes, starts = _block(part, cuts)
+            hashes, starts = _block(part, cuts, heads)
             yield low, Words(hashes, np.searchsorted(starts, cuts))
         else:
             none = np.zeros(0, dtype=np.int64)
-            hashes = np.concatenate([_block(part[a:b], none)[0]
-                                     for a, b in _long_word_safe_cuts(part)])
-            yield low, Words(hashes, np.array([0, len(hashes)]))
+            hashes = np.concatenate([_block(part[a:b], none, heads)[0]
+                                     for a, b in _long_word_safe_cuts(part)], axis=-1)
+            yield low, Words(hashes, np.array([0, hashes.shape[-1]]))
 
 
 def shingles(words: np.ndarray, size: int = 5) -> np.ndarray:
