@@ -55,6 +55,10 @@ def write_archives(pages: DataFrame, path: str, id_column: str = "page_id", url_
     rows = rows.withColumn("digest", payload_digest("payload"))
     shared = (rows.groupBy("digest").agg(F.max("rank").alias("first_id"), F.count(F.lit(1)).alias("copies"))
               .where("copies > 1").withColumnRenamed("digest", "shared_digest"))
+    # Written first, so that Spark knows its size: if it is small, no payload has to be shuffled.
+    shared_path = fresh_dir(pages.sparkSession, "warc-shared")
+    shared.write.parquet(shared_path)
+    shared = pages.sparkSession.read.parquet(shared_path)
     # Line breaks in an address would end the header line; they are written percent-encoded.
     records = rows.join(shared, F.col("digest") == F.col("shared_digest"), "left").selectExpr(
         "*", "copies > 1 AND NOT rank <=> first_id AS again",
