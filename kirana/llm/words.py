@@ -29,8 +29,10 @@ def powers(base: int, n: int) -> np.ndarray:
     return np.cumprod(out, dtype=np.uint64)
 
 
-_UP = powers(_BASE, BLOCK_BYTES)
-_DOWN = powers(pow(_BASE, -1, 1 << 64), BLOCK_BYTES)
+#: Powers for rolling hashes: the bytes ``a`` to ``b`` hash to ``(sum[b] - sum[a]) * ROLL_DOWN[a]``,
+#: where ``sum`` adds up the bytes times ``ROLL_UP``.
+ROLL_UP = powers(_BASE, BLOCK_BYTES)
+ROLL_DOWN = powers(pow(_BASE, -1, 1 << 64), BLOCK_BYTES)
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -61,11 +63,11 @@ def _block(data: np.ndarray, cuts: np.ndarray, heads: tuple[int, ...]) -> tuple[
     closes[inner[solid[inner]] - 1] = True
     starts, ends = np.flatnonzero(opens), np.flatnonzero(closes)
     total = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum(_LOWER[data] * _UP[: len(data)], out=total[1:])
+    np.cumsum(_LOWER[data] * ROLL_UP[: len(data)], out=total[1:])
     stops = ends + 1
     if heads:
         stops = np.minimum(stops, starts + np.array(heads)[:, None])
-    return mix((total[stops] - total[starts]) * _DOWN[starts] + (stops - starts).astype(np.uint64)), starts
+    return mix((total[stops] - total[starts]) * ROLL_DOWN[starts] + (stops - starts).astype(np.uint64)), starts
 
 
 def _long_word_safe_cuts(data: np.ndarray) -> Iterator[tuple[int, int]]:
