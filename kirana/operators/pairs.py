@@ -1,30 +1,21 @@
 """Top co-occurring item pairs without pairing every item of a large basket.
 
-The count of a pair is the number of baskets holding both items.  A
-basket of ``m`` distinct items has ``m(m-1)/2`` pairs, so pairing inside
-every basket is quadratic in the largest basket.  Baskets are split by
-size:
+The count of a pair is the number of baskets holding both items, and never
+more than the number of baskets that hold the rarer one.  So:
 
-* **small baskets** (at most ``heavy_size`` items) are paired with a
-  self-join on the basket key; the work is at most ``heavy_size`` times
-  the number of basket rows;
-* **large baskets** (more than ``heavy_size`` items) are at most
-  ``rows / heavy_size`` in number.  They add an exact count only to the
-  candidate pairs found in small baskets (two joins through the
-  basket-membership table, no pairing).  A pair seen only in large
-  baskets has a count of at most the number of large baskets ``H``; if
-  the ``n``-th best candidate count is above ``H``, no such pair can
-  enter the top ``n`` and the answer is exact without pairing any large
-  basket.
-* Only when it is not (fewer than ``n`` pairs occur more than ``H``
-  times) are large baskets paired, and then only among items that occur
-  in at least that many large baskets.
+1. count the baskets of each item and pair only the few most frequent ones;
+   the ``n``-th best of these exact counts is a lower bound for the result;
+2. drop every item that occurs in fewer baskets than that bound, and pair
+   what is left in all baskets alike.
 
-Ties are broken by the pair itself, ascending, so the result is unique.
+The result is exact whichever items the first step starts with.  Ties are
+broken by the pair itself, ascending, so it is also unique.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -40,16 +31,7 @@ def _pairs_within(baskets: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("together"))
 
 
-def _large_basket_counts(pairs: DataFrame, members: DataFrame) -> DataFrame:
-    """For given pairs, the number of large baskets holding both items."""
-    via_a = pairs.select("item_a", "item_b").join(
-        members.withColumnRenamed("item", "item_a"), "item_a")
-    both = via_a.join(members.withColumnRenamed("item", "item_b"), ["basket", "item_b"], "left_semi")
-    return both.groupBy("item_a", "item_b").agg(F.count(F.lit(1)).alias("in_large"))
-
-
-def top_pairs(df: DataFrame, basket_col: str, item_col: str, n: int = 1000,
-              heavy_size: int = 200) -> DataFrame:
+def top_pairs(df: DataFrame, basket_col: str, item_col: str, n: int = 1000) -> DataFrame:
     """The ``n`` item pairs found together in the most baskets.
 
     Returns ``rank, item_a, item_b, together`` with ``item_a < item_b``;
@@ -57,35 +39,15 @@ def top_pairs(df: DataFrame, basket_col: str, item_col: str, n: int = 1000,
     """
     checkpoint_root(df.sparkSession)
     baskets = (df.select(F.col(basket_col).alias("basket"), F.col(item_col).alias("item"))
-               .where(F.col("basket").isNotNull() & F.col("item").isNotNull()).distinct())
-    # Basket sizes come from a grouped count joined back by key (not a window,
-    # which would gather a giant basket into one task); the sized rows are
-    # materialized once because the large-basket count and the pairing both read them.
-    sizes = baskets.groupBy("basket").agg(F.count(F.lit(1)).alias("_m"))
-    sized = baskets.join(sizes, "basket").checkpoint(eager=True)
-    small = sized.where(F.col("_m") <= heavy_size).select("basket", "item")
-    large = sized.where(F.col("_m") > heavy_size).select("basket", "item")
+               .where(F.col("basket").isNotNull() & F.col("item").isNotNull()).distinct()
+               .checkpoint(eager=True))
+    counts = baskets.groupBy("item").agg(F.count(F.lit(1)).alias("_baskets"))
+    # Twice as many items as it takes to form n pairs; a fixed number for a given n.
+    start = counts.orderBy(F.desc("_baskets"), "item").limit(2 * math.isqrt(2 * n) + 2).select("item")
+    first = _pairs_within(baskets.join(F.broadcast(start), "item", "left_semi"))
+    bound = (first.orderBy(F.desc("together")).limit(n)
+             .agg(F.when(F.count(F.lit(1)) == n, F.min("together")).alias("bound")).first()["bound"] or 1)
+    frequent = counts.where(F.col("_baskets") >= bound).select("item")
+    pairs = _pairs_within(baskets.join(frequent, "item", "left_semi")).where(F.col("together") >= bound)
     order = [F.desc("together"), F.asc("item_a"), F.asc("item_b")]
-
-    candidates = _pairs_within(small)
-    n_large = large.select("basket").distinct().count()
-    if n_large == 0:
-        return ranked(candidates, order, n).select("rank", "item_a", "item_b", "together")
-
-    extra = _large_basket_counts(candidates, large)
-    scored = (candidates.join(extra, ["item_a", "item_b"], "left")
-              .select("item_a", "item_b",
-                      (F.col("together") + F.coalesce(F.col("in_large"), F.lit(0))).alias("together"))
-              ).checkpoint(eager=True)
-    best = [r[0] for r in scored.orderBy(F.desc("together")).limit(n).select("together").collect()]
-    cut = best[-1] if len(best) == n else 0
-    if cut > n_large:
-        return ranked(scored, order, n).select("rank", "item_a", "item_b", "together")
-
-    # Pairs seen only in large baskets may reach the cut: pair large baskets, but
-    # only among items that occur in at least `cut` of them.
-    frequent = (large.groupBy("item").agg(F.count(F.lit(1)).alias("_k"))
-                .where(F.col("_k") >= max(cut, 1)).select("item"))
-    only_large = _pairs_within(large.join(frequent, "item", "left_semi")).join(
-        scored.select("item_a", "item_b"), ["item_a", "item_b"], "left_anti")
-    return ranked(scored.unionByName(only_large), order, n).select("rank", "item_a", "item_b", "together")
+    return ranked(pairs, order, n).select("rank", "item_a", "item_b", "together")

@@ -205,17 +205,16 @@ SELECT customer_id, order_id, order_date, status, total_amount, orders FROM r WH
 
 
 
-def co_purchase_pairs(spark: SparkSession, data_dir: str, n: int = 1000,
-                      heavy_size: int = 200) -> DataFrame:
+def co_purchase_pairs(spark: SparkSession, data_dir: str, n: int = 1000) -> DataFrame:
     """The ``n`` product pairs bought together in the most orders.
 
     Each order counts a pair once however many lines or units it has;
-    unknown product ids count like any other.  Large orders are never
-    paired item by item unless needed (see ``kirana.operators.pairs``).
+    unknown product ids count like any other.  Only products frequent enough
+    to reach the top are paired (see ``kirana.operators.pairs``).
     """
     checkpoint_root(spark)
     lines = _t(spark, data_dir, "purchase_lines")
-    top = top_pairs(lines, "order_id", "product_id", n, heavy_size)
+    top = top_pairs(lines, "order_id", "product_id", n)
     return top.select("rank", F.col("item_a").alias("product_a"), F.col("item_b").alias("product_b"),
                       F.col("together").alias("pair_orders"))
 

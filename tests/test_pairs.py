@@ -38,5 +38,5 @@ def _rows(seed, giant):
 def test_top_pairs_match_brute_force(spark, seed, giant, n):
     rows = _rows(seed, giant)
     df = spark.createDataFrame(rows, "basket long, item long")
-    got = [tuple(r) for r in top_pairs(df, "basket", "item", n, heavy_size=10).collect()]
+    got = [tuple(r) for r in top_pairs(df, "basket", "item", n).collect()]
     assert sorted(got) == _brute(rows, n)
