@@ -8,11 +8,11 @@ linearly interpolated quantiles with ordinary shuffles:
 
 1. count each distinct ``(group, value)`` pair (map-side combine, so
    repeated values collapse before any shuffle);
-2. range-partition those pairs on ``(group, value)``: a large group is
-   spread over many partitions in sorted order;
-3. a running sum inside each ``(partition, group)`` block, plus one tiny
-   table of block totals (at most partitions + groups rows), gives the
-   global rank interval of every distinct value within its group;
+2. cut each group into blocks of neighbouring values at approximate
+   quantiles, which are stored first: a large group is spread over many
+   tasks;
+3. a running sum inside each block, plus one small table of block totals,
+   gives the rank interval of every distinct value within its group;
 4. the rows whose rank interval holds a wanted rank ``floor/ceil((n-1)p)``
    are kept and interpolated.
 
@@ -30,6 +30,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kirana.operators.common import null_safe_join
+from kirana.session import checkpoint_root
 
 
 def exact_quantiles_long(df: DataFrame, value: str, groups: Sequence[str] = (),
@@ -47,8 +48,17 @@ def exact_quantiles_long(df: DataFrame, value: str, groups: Sequence[str] = (),
     v = F.col(value)
     counted = (df.select(*groups, value).where(v.isNotNull())
                .groupBy(*groups, value).agg(F.count(F.lit(1)).alias("_w")))
-    ranged = (counted.repartitionByRange(partitions, *[F.col(g).asc_nulls_first() for g in groups], v)
-              .withColumn("_pid", F.spark_partition_id()))
+    # Cut points that are computed once and stored say which block a value belongs to, so every
+    # branch of the plan agrees on the blocks.  Any cut points give the exact answer.
+    checkpoint_root(spark)
+    shares = [i / partitions for i in range(1, partitions)] or [0.5]
+    cuts = (counted.groupBy(*groups).agg(F.percentile_approx(v, shares).alias("_cuts"))
+            .checkpoint(eager=True))
+    if groups:
+        cut = null_safe_join(counted, cuts, groups)
+    else:  # one row of as many values as there are blocks
+        cut = counted.withColumn("_cuts", F.array(*map(F.lit, cuts.first()["_cuts"] or [])))
+    ranged = cut.select(*groups, value, "_w", F.size(F.filter("_cuts", lambda c: c < v)).alias("_pid"))
     block_keys = ["_pid", *groups]
     running = Window.partitionBy(*block_keys).orderBy(v).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)

@@ -40,3 +40,16 @@ def test_global_median_even_and_odd(spark):
     assert exact_quantiles(df, "v", [], [0.5], ["m"]).first()["m"] == 2.5
     df = spark.createDataFrame([(1.0,), (2.0,), (10.0,)], "v double")
     assert exact_quantiles(df, "v", [], [0.5], ["m"]).first()["m"] == 2.0
+
+
+def test_no_reuse_of_shuffles_is_needed(spark):
+    rng = np.random.default_rng(6)
+    values = rng.normal(size=4000)
+    df = spark.createDataFrame([(float(v),) for v in values], "v double").repartition(7)
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        for partitions in (8, 64):
+            got = exact_quantiles(df, "v", [], [0.5], ["m"], partitions=partitions).first()["m"]
+            assert got == pytest.approx(np.median(values), rel=1e-12)
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
