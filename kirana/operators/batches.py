@@ -30,8 +30,6 @@ from pyspark.sql import functions as F
 
 from kirana.operators.changes import decrement_stock
 
-COMMITTED, REJECTED, OPEN = "C", "R", "U"
-
 
 def known_keys(rows: DataFrame, col: str, reference: DataFrame, ref_col: str) -> DataFrame:
     """The distinct non-null ``rows.col`` values that exist in ``reference.ref_col``.
@@ -87,43 +85,39 @@ def intrinsic_violations(batches: DataFrame, lines: DataFrame, purchases: DataFr
     return orders, lines_out
 
 
-def resolve_batches(orders: DataFrame, lines: DataFrame, checkpoint=lambda df: df,
-                    max_rounds: int = 10_000) -> DataFrame:
+def resolve_batches(orders: DataFrame, lines: DataFrame, checkpoint=lambda df: df) -> DataFrame:
     """Decide every batch: ``batch_id, committed``.
 
     ``orders`` and ``lines`` carry the intrinsic ``reasons`` arrays.
     ``checkpoint`` cuts the lineage after each round (pass a reliable
-    checkpoint in production).
+    checkpoint in production).  Rounds go on until no batch is undecided,
+    and each carries only undecided batches and their keys forward.
     """
-    bad = (orders.select("batch_id", F.size("reasons").alias("_k"))
-           .unionByName(lines.select("batch_id", F.size("reasons").alias("_k")))
-           .groupBy("batch_id").agg(F.max("_k").alias("_worst")))
-    status = bad.select("batch_id", F.when(F.col("_worst") > 0, F.lit(REJECTED))
-                        .otherwise(F.lit(OPEN)).alias("status"))
-    status = checkpoint(status)
+    all_batches = (orders.select("batch_id", F.size("reasons").alias("_k"))
+                   .unionByName(lines.select("batch_id", F.size("reasons").alias("_k")))
+                   .groupBy("batch_id").agg((F.max("_k") == 0).alias("_fine")))
+    all_batches = checkpoint(all_batches)
     members = (orders.select(F.lit("o").alias("kind"), F.col("order_id").alias("key"), "batch_id")
                .unionByName(lines.select(F.lit("i").alias("kind"), F.col("item_id").alias("key"),
                                          "batch_id"))
                .where(F.col("key").isNotNull()).distinct())
-    members = checkpoint(members)
-    for _ in range(max_rounds):
-        if status.where(F.col("status") == OPEN).limit(1).count() == 0:
-            break
-        ms = members.join(status, "batch_id")
-        per_key = ms.groupBy("kind", "key").agg(
-            F.min(F.when(F.col("status") == COMMITTED, F.col("batch_id"))).alias("_min_c"),
-            F.min(F.when(F.col("status") != REJECTED, F.col("batch_id"))).alias("_min_live"))
-        seen = ms.where(F.col("status") == OPEN).join(per_key, ["kind", "key"])
-        verdict = seen.groupBy("batch_id").agg(
-            F.max(F.coalesce(F.col("_min_c") < F.col("batch_id"), F.lit(False))).alias("_blocked"),
-            F.min(F.col("_min_live") == F.col("batch_id")).alias("_free"))
-        status = (status.join(verdict, "batch_id", "left")
-                  .select("batch_id", F.when(F.col("status") != OPEN, F.col("status"))
-                          .when(F.col("_blocked"), F.lit(REJECTED))
-                          .when(F.col("_free"), F.lit(COMMITTED))
-                          .otherwise(F.lit(OPEN)).alias("status")))
-        status = checkpoint(status)
-    return status.select("batch_id", (F.col("status") == COMMITTED).alias("committed"))
+    undecided = checkpoint(members.join(all_batches.where("_fine"), "batch_id", "left_semi"))
+    # A batch without keys depends on no other one.
+    committed = checkpoint(all_batches.where("_fine").select("batch_id")
+                           .join(undecided, "batch_id", "left_anti"))
+    while not undecided.isEmpty():
+        first = undecided.groupBy("kind", "key").agg(F.min("batch_id").alias("_first"))
+        free = checkpoint(undecided.join(first, ["kind", "key"]).groupBy("batch_id")
+                          .agg(F.min(F.col("_first") == F.col("batch_id")).alias("_free"))
+                          .where("_free").select("batch_id"))
+        committed = checkpoint(committed.unionByName(free))
+        taken = undecided.join(free, "batch_id", "left_semi").select("kind", "key").distinct()
+        # Whoever shares a key with a committed batch is decided too: it is rejected.
+        decided = undecided.join(taken, ["kind", "key"], "left_semi").select("batch_id").distinct()
+        undecided = checkpoint(undecided.join(decided, "batch_id", "left_anti"))
+    won = committed.withColumn("committed", F.lit(True))
+    return (all_batches.join(won, "batch_id", "left")
+            .select("batch_id", F.coalesce("committed", F.lit(False)).alias("committed")))
 
 
 def apply_order_batches(batches: DataFrame, lines: DataFrame, purchases: DataFrame,
@@ -136,8 +130,8 @@ def apply_order_batches(batches: DataFrame, lines: DataFrame, purchases: DataFra
     lines_added``; ``added_orders`` and ``added_lines`` are the rows the
     committed batches append (the next purchases and purchase_lines are
     the stored rows plus these); ``next_products`` has the lowered stock;
-    ``rejections`` lists each offending row of a rejected batch with its
-    reasons.
+    ``rejections`` holds every order row and line of the rejected batches
+    with all columns, each with its reasons (none if the row itself is fine).
     """
     orders_r, lines_r = intrinsic_violations(batches, lines, purchases, purchase_lines, shoppers,
                                              products)
@@ -181,10 +175,8 @@ def apply_order_batches(batches: DataFrame, lines: DataFrame, purchases: DataFra
                  .select("item_id", "order_id", "product_id", "quantity", "discount_pct"))
     next_products = decrement_stock(products, new_lines)
     rejected = decided.where(~F.col("committed")).select("batch_id")
-    rejections = (o_all.where(F.size("reasons") > 0).select(
-        "batch_id", F.lit("order").alias("row_kind"), "order_id",
-        F.lit(None).cast("bigint").alias("item_id"), "reasons")
-        .unionByName(l_all.where(F.size("reasons") > 0).select(
-            "batch_id", F.lit("line").alias("row_kind"), "order_id", "item_id", "reasons"))
-        .join(rejected, "batch_id", "left_semi"))
+    rejections = (o_all.drop("_first_c").withColumn("row_kind", F.lit("order"))
+                  .unionByName(l_all.drop("_first_c").withColumn("row_kind", F.lit("line")),
+                               allowMissingColumns=True)
+                  .join(rejected, "batch_id", "left_semi"))
     return outcome, new_orders, new_lines, next_products, rejections

@@ -9,7 +9,6 @@ DataFrame is the written result read back from storage.
 from __future__ import annotations
 
 import datetime as _dt
-import os
 import uuid
 
 from pyspark.errors import AnalysisException
@@ -37,32 +36,21 @@ def _write_read(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def _local_path(path: str) -> str | None:
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return None if "://" in path else path
-
-
 # ---------------------------------------------------------------- column changes
 
 def add_column(spark: SparkSession, data_dir: str, name: str = "delivered_on",
                dtype: str = "DATE") -> DataFrame:
     """Add a nullable column to the orders table; stored rows read NULL.
 
-    The table is registered over its files and widened with
-    ``ALTER TABLE ... ADD COLUMNS``, a metadata change: files written
-    before it read NULL for the new column and nothing is rewritten.  A
-    table kept as a single file (not a folder) is first copied once into
-    a table folder.  A name that already exists is rejected before
-    anything is written.
+    The stored rows are written to a table of their own, which is then
+    widened with ``ALTER TABLE ... ADD COLUMNS``: files written before the
+    change read NULL for the new column, and the source stays as it is.  A
+    name that already exists is rejected before anything is written.
     """
     purchases = _t(spark, data_dir, "purchases")
     chg.add_column(purchases.limit(0), name, dtype.lower())
-    location = table_path(data_dir, "purchases")
-    local = _local_path(location)
-    if local is None or not os.path.isdir(local):
-        location = fresh_dir(spark, "purchases_widened")
-        purchases.write.parquet(location)
+    location = fresh_dir(spark, "purchases_widened")
+    purchases.write.parquet(location)
     table = f"purchases_{uuid.uuid4().hex[:10]}"
     cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in purchases.schema.fields)
     spark.sql(f"CREATE TABLE {table} ({cols}) USING parquet LOCATION '{location}'")
@@ -501,8 +489,7 @@ def commit_order_batches(spark: SparkSession, data_dir: str, run_date: str = "20
     Returns the per-batch outcome.
     """
     run_dir = run_dir or fresh_dir(spark, "order_batches")
-    manifest = f"{run_dir}/_manifest"
-    if _exists(spark, manifest):
+    if _manifest_paths(spark, run_dir, "outcome"):
         return _committed_outcome(spark, run_dir)
 
     def cp(df: DataFrame) -> DataFrame:
@@ -530,14 +517,18 @@ def commit_order_batches(spark: SparkSession, data_dir: str, run_date: str = "20
     products.write.parquet(tables["products"][0])
     (spark.createDataFrame([(name, paths) for name, paths in tables.items()],
                            "table_name string, paths array<string>")
-     .coalesce(1).write.json(manifest))
+     .coalesce(1).write.json(f"{run_dir}/manifest-{attempt}"))
     return _committed_outcome(spark, run_dir)
 
 
 def _manifest_paths(spark: SparkSession, run_dir: str, name: str) -> list[str]:
-    row = (spark.read.json(f"{run_dir}/_manifest").where(F.col("table_name") == name)
-           .select("paths").first())
-    return list(row["paths"])
+    """Folders of a table in a committed run; none if no attempt wrote its manifest to the end."""
+    try:
+        manifests = spark.read.schema("table_name string, paths array<string>").json(f"{run_dir}/manifest-*")
+    except AnalysisException:  # no attempt came as far as a manifest
+        return []
+    row = manifests.where(F.col("table_name") == name).orderBy("paths").select("paths").first()
+    return list(row["paths"]) if row else []
 
 
 def _committed_outcome(spark: SparkSession, run_dir: str) -> DataFrame:
@@ -549,24 +540,13 @@ def read_committed_table(spark: SparkSession, run_dir: str, name: str) -> DataFr
     return spark.read.schema(SCHEMAS[name]).parquet(*_manifest_paths(spark, run_dir, name))
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    local = _local_path(path)
-    if local is not None:
-        return os.path.exists(local)
-    try:
-        spark.read.json(path).limit(1).count()
-        return True
-    except AnalysisException:
-        return False
-
-
 # ---------------------------------------------------------------- layouts and SQL
 
 def layout_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers written one partition per city, read back."""
     path = fresh_dir(spark, "shoppers_by_city")
     layouts.write_partitioned(_t(spark, data_dir, "shoppers"), path, "city")
-    return layouts.read_partitioned(spark, path, SCHEMAS["shoppers"])
+    return layouts.read_partitioned(spark, path, SCHEMAS["shoppers"], "city")
 
 
 def layout_bucketed(spark: SparkSession, data_dir: str, buckets: int | None = None,
@@ -592,8 +572,7 @@ def layout_bucketed(spark: SparkSession, data_dir: str, buckets: int | None = No
 def layout_date_sorted(spark: SparkSession, data_dir: str, files: int | None = None) -> DataFrame:
     """Orders written as date-range files sorted by order date, read back.
 
-    Without ``files`` the number of files follows the shuffle partitions,
-    merged by adaptive execution when the data is small.
+    Without ``files`` the number of date ranges follows the shuffle partitions.
     """
     path = fresh_dir(spark, "purchases_by_date")
     layouts.write_date_sorted(_t(spark, data_dir, "purchases"), path, "order_date", files,

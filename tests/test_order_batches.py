@@ -3,6 +3,7 @@
 import pandas as pd
 import pytest
 
+from kirana.operators.batches import resolve_batches
 from kirana.plans import changes
 
 
@@ -58,3 +59,20 @@ def test_committed_tables_grow_by_the_committed_rows(spark, small_dir, scratch):
     assert purchases.count() == len(before_o) + added["sum(orders_added)"]
     assert lines.count() == len(before_l) + added["sum(lines_added)"]
     assert purchases.where("order_date IS NULL").count() == before_o.order_date.isna().sum()
+
+
+def test_unfinished_manifest_does_not_count_as_committed(spark, small_dir, scratch):
+    import os
+    run = f"{scratch}/stopped"
+    os.makedirs(f"{run}/manifest-0000/_temporary")
+    got = changes.commit_order_batches(spark, small_dir, run_dir=run)
+    assert {r["batch_id"]: tuple(r)[1:] for r in got.collect()} == _replay(small_dir)
+
+
+def test_long_chain_of_batches_that_share_keys(spark):
+    n = 14
+    orders = spark.createDataFrame([(b, o, []) for b in range(n) for o in (b, b + 1)],
+                                   "batch_id long, order_id long, reasons array<string>")
+    lines = spark.createDataFrame([], "batch_id long, item_id long, reasons array<string>")
+    got = {r.batch_id: r.committed for r in resolve_batches(orders, lines, lambda df: df.checkpoint()).collect()}
+    assert got == {b: b % 2 == 0 for b in range(n)}
