@@ -60,15 +60,27 @@ def profile_columns(df: DataFrame, exclude: Sequence[str] = ()) -> DataFrame:
             .withColumn("column_count", F.lit(len(fields)).cast("int")))
 
 
+def _missing(df: DataFrame) -> DataFrame:
+    """``position, column_name, null_count, row_count`` from one plain aggregate."""
+    clean = missing_as_null(df)
+    one = clean.agg(F.count(F.lit(1)).alias("_rows"),
+                    *[F.count(qcol(c)).alias(f"_nn{i}") for i, c in enumerate(df.columns)])
+    entries = F.explode(F.array(*[
+        F.struct(F.lit(i + 1).alias("position"), F.lit(c).alias("column_name"),
+                 (F.col("_rows") - F.col(f"_nn{i}")).alias("null_count")) for i, c in enumerate(df.columns)]))
+    return one.select(F.col("_rows").alias("row_count"), entries.alias("_e")).select("_e.*", "row_count")
+
+
 def null_counts(df: DataFrame) -> DataFrame:
     """``column_name, null_count`` for every column, NaN counted as missing."""
-    return profile_columns(df).select("column_name", "null_count")
+    return _missing(df).select("column_name", "null_count")
 
 
 def null_percent(df: DataFrame) -> DataFrame:
     """``column_name, null_percent`` (0 to 100), largest share first."""
-    return (profile_columns(df).select("column_name", "null_percent", "position")
-            .orderBy(F.desc("null_percent"), "position").drop("position"))
+    return (_missing(df).select("column_name", "position", F.try_divide(
+        F.col("null_count") * 100.0, F.col("row_count")).alias("null_percent"))
+        .orderBy(F.desc("null_percent"), "position").select("column_name", "null_percent"))
 
 
 def distinct_counts(df: DataFrame, cols: Sequence[str]) -> DataFrame:

@@ -1,78 +1,24 @@
-"""Approximate answers with stated error bounds, computed in bounded memory.
-
-* distinct counts: HyperLogLog++ (``approx_count_distinct``), whose
-  registers merge partially on every executor;
-* quantiles: Greenwald-Khanna summaries (``percentile_approx``), which
-  return real values of the group with a rank error of ``1/accuracy``;
-* heavy hitters: mergeable Misra-Gries summaries.  Each partition folds
-  its Arrow batches into at most ``k`` counters, the summaries (at most
-  ``k`` rows per partition) are summed by key, and one global prune
-  restores the ``k``-counter form.  Every estimate undercounts by at most
-  ``N / (k + 1)``, so with ``k`` counters an item's count is known within
-  that bound and every item above a share ``s`` is found when
-  ``N / (k + 1) < s * N``.
-"""
+"""Heavy hitters within a stated error, in bounded memory."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from kirana.session import checkpoint_root
-
-
-def _prune(counts: pd.Series, k: int) -> pd.Series:
-    """Keep a Misra-Gries summary at ``k`` counters: subtract the (k+1)-th count."""
-    if len(counts) <= k:
-        return counts
-    cut = counts.nlargest(k + 1).iloc[-1]
-    counts = counts - cut
-    return counts[counts > 0]
-
-
-def _summaries(col: str, k: int):
-    def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = pd.Series(dtype="int64")
-        total = 0
-        for batch in batches:
-            values = batch[col].dropna()
-            total += len(values)
-            if values.empty:
-                continue
-            summary = summary.add(values.astype("int64").value_counts(), fill_value=0)
-            summary = _prune(summary.astype("int64"), k)
-        out = pd.DataFrame({"item": summary.index.astype("int64"), "count": summary.values.astype("int64"),
-                            "is_total": False})
-        tot = pd.DataFrame({"item": [0], "count": [total], "is_total": [True]})
-        yield pd.concat([out, tot], ignore_index=True)
-    return fold
-
-
-SUMMARY_SCHEMA = T.StructType([T.StructField("item", T.LongType()), T.StructField("count", T.LongType()),
-                               T.StructField("is_total", T.BooleanType())])
 
 
-def heavy_hitters(df: DataFrame, col: str, k: int = 2000) -> DataFrame:
-    """Mergeable Misra-Gries summary of an integer column.
+def heavy_hitters(df: DataFrame, col: str, share: float = 0.01, tracked: int = 10_000) -> DataFrame:
+    """Values that may make up at least ``share`` of the non-null values of a column.
 
-    Returns ``item, estimate, total`` where ``estimate`` undercounts the
-    item's rows by at most ``total / (k + 1)`` and ``total`` is the number
-    of non-null values.  Memory per task is ``O(k)`` plus one batch.
+    Returns ``item, estimate, total``, where ``total`` is the number of
+    non-null values.  Spark's frequent-items sketch holds about ``tracked``
+    values per task, and its estimates are off by at most ``3.5 / tracked`` of
+    the total.
     """
-    spark = df.sparkSession
-    checkpoint_root(spark)
-    # The summaries are small (at most k rows per partition); materialize them once.
-    parts = df.select(col).mapInPandas(_summaries(col, k), SUMMARY_SCHEMA).checkpoint(eager=True)
-    total = parts.where("is_total").agg(F.sum("count")).first()[0] or 0
-    merged = (parts.where(~F.col("is_total")).groupBy("item")
-              .agg(F.sum("count").alias("estimate")))
-    # Global prune: subtract the (k+1)-th largest merged count (at most k + 1 values read).
-    top = [r[0] for r in merged.orderBy(F.desc("estimate")).limit(k + 1).select("estimate").collect()]
-    cut = top[-1] if len(top) > k else 0
-    return (merged.select("item", (F.col("estimate") - F.lit(cut)).alias("estimate"),
-                          F.lit(total).cast("bigint").alias("total"))
-            .where(F.col("estimate") > 0))
+    most = 2 * math.ceil(1 / share)  # no more values than that can reach half the share
+    found = df.where(F.col(col).isNotNull()).agg(
+        F.expr(f"approx_top_k(`{col}`, {most}, {max(tracked, most)})").alias("_top"), F.count(F.lit(1)).alias("total"))
+    return (found.select(F.explode("_top").alias("_one"), "total")
+            .select("_one.item", F.col("_one.count").alias("estimate"), "total")
+            .where(F.col("estimate") >= F.col("total") * (share - 3.5 / tracked)))

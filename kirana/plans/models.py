@@ -82,10 +82,7 @@ def order_features(orders: DataFrame, lines: DataFrame, products: DataFrame,
         F.max("quantity").alias("max_qty"), F.avg("discount_pct").alias("avg_disc"),
         F.sum(value).alias("line_value"), F.max("price").alias("max_price"))
     cust = customers.select("customer_id", F.lit(1.0).alias("_known"))
-    per_cust = (orders.where(F.col("customer_id").isNotNull())
-                .groupBy("customer_id").agg(F.count(F.lit(1)).alias("cust_orders")))
-    o = (orders.join(per_order, "order_id", "left").join(cust, "customer_id", "left")
-         .join(per_cust, "customer_id", "left"))
+    o = orders.join(per_order, "order_id", "left").join(cust, "customer_id", "left")
     amount = F.coalesce(F.col("total_amount"), F.col("line_value"), F.lit(0.0))
     return o.select(
         "order_id", "status",
@@ -100,13 +97,12 @@ def order_features(orders: DataFrame, lines: DataFrame, products: DataFrame,
         (F.log1p(F.greatest(amount, F.lit(0.0)))
          - F.log1p(F.greatest(F.coalesce(F.col("line_value"), F.lit(0.0)), F.lit(0.0)))).alias("f_gap"),
         F.coalesce(F.col("_known"), F.lit(0.0)).alias("f_known_customer"),
-        F.log1p(F.coalesce(F.col("cust_orders"), F.lit(0))).alias("f_cust_orders"),
         F.coalesce(F.month("order_date"), F.lit(0)).cast("double").alias("f_month"),
         F.coalesce(F.year("order_date") - 2023, F.lit(-1)).cast("double").alias("f_year"))
 
 
 FEATURES = ["f_amount", "f_amount_missing", "f_lines", "f_units", "f_max_qty", "f_disc", "f_value",
-            "f_max_price", "f_gap", "f_known_customer", "f_cust_orders", "f_month", "f_year"]
+            "f_max_price", "f_gap", "f_known_customer", "f_month", "f_year"]
 
 
 def cancellation_model(spark: SparkSession, data_dir: str, seed: int = 42,

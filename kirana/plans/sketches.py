@@ -10,18 +10,20 @@ from kirana.sources.tables import read_table
 
 
 def approx_distinct_buyers_by_product(spark: SparkSession, data_dir: str,
-                                      rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct customers per product (HyperLogLog++, relative error ``rsd``).
+                                      precision: int = 13) -> DataFrame:
+    """Estimated distinct customers per product (HyperLogLog, relative error about 1%).
 
     Lines are joined to orders on ``order_id`` (a shuffle join on a key that
     is not skewed); the per-product sketches merge partially, so the best
-    seller's lines are reduced on every executor before the shuffle.
+    seller's lines are reduced on every executor before the shuffle.  A
+    sketch starts small and grows up to ``2 ** precision`` registers.
     """
     lines = read_table(spark, data_dir, "purchase_lines").where(F.col("product_id").isNotNull())
     orders = read_table(spark, data_dir, "purchases").select("order_id", "customer_id")
     joined = lines.select("order_id", "product_id").join(orders, "order_id", "inner")
     return joined.groupBy("product_id").agg(
-        F.approx_count_distinct("customer_id", rsd).cast("double").alias("approx_buyers"))
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", precision)), F.lit(0))
+        .cast("double").alias("approx_buyers"))
 
 
 APPROX_DISTINCT_BUYERS_BY_PRODUCT_SQL = """
@@ -44,19 +46,11 @@ def approx_price_quantiles_by_category(spark: SparkSession, data_dir: str,
                     F.col("_q")[2].alias("p99"))
 
 
-def approx_top_products(spark: SparkSession, data_dir: str, share: float = 0.01,
-                        counters: int = 2000) -> DataFrame:
+def approx_top_products(spark: SparkSession, data_dir: str, share: float = 0.01) -> DataFrame:
     """Products on at least ``share`` of order lines, with approximate line counts.
 
-    A Misra-Gries summary with ``counters`` counters undercounts by at
-    most ``N / (counters + 1)``; items whose estimate reaches
-    ``share * N - N / (counters + 1)`` are reported (so no product at or
-    above the share is missed), and the count reported is the middle of
-    the error interval.
+    No product at or above the share is missed (see ``kirana.operators.sketches``).
     """
     lines = read_table(spark, data_dir, "purchase_lines")
-    hh = heavy_hitters(lines, "product_id", counters)
-    slack = F.col("total") / float(counters + 1)
-    return (hh.where(F.col("estimate") >= F.col("total") * share - slack)
-            .select(F.col("item").alias("product_id"),
-                    (F.col("estimate") + slack / 2).cast("double").alias("approx_lines")))
+    return heavy_hitters(lines, "product_id", share).select(
+        F.col("item").alias("product_id"), F.col("estimate").cast("double").alias("approx_lines"))

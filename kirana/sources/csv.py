@@ -8,7 +8,8 @@
   read back the same way.
 * Reads take a declared schema; inference would cost an extra pass over
   the data and could type a column differently from file to file.
-* ``multiLine`` stays off, so large files are split across tasks.
+* A quoted value may hold line breaks.  Such a file is read by one task, so
+  the writer starts a new file after ``ROWS_PER_FILE`` rows.
 """
 
 from __future__ import annotations
@@ -18,6 +19,8 @@ from pyspark.sql import types as T
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
+ROWS_PER_FILE = 250_000
+
 CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -40,7 +43,7 @@ def csv_scan(spark: SparkSession, path: str, schema: T.StructType | None = None,
     """
     # An unquoted empty field is NULL and a quoted one ("") the empty string: no
     # text value is treated as the NULL marker, and quoted empties stay text.
-    reader = (spark.read.options(**CSV_OPTIONS).option("mode", "PERMISSIVE")
+    reader = (spark.read.options(**CSV_OPTIONS).option("mode", "PERMISSIVE").option("multiLine", "true")
               .option("nullValue", "\u0000").option("emptyValue", ""))
     if schema is not None:
         reader = reader.schema(schema)
@@ -57,4 +60,4 @@ def csv_sink(df: DataFrame, path: str, mode: str = "errorifexists",
     """
     cols = [c for c in df.columns if c not in drop]
     (df.select(*cols).write.mode(mode).options(**CSV_OPTIONS)
-     .option("quoteAll", "false").csv(path))
+     .option("quoteAll", "false").option("maxRecordsPerFile", ROWS_PER_FILE).csv(path))

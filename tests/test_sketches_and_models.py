@@ -50,14 +50,12 @@ def test_heavy_hitters_against_brute_force(spark):
     values = np.concatenate([np.full(3000, 7), rng.integers(0, 5000, 20000), np.full(800, 11)])
     rng.shuffle(values)
     df = spark.createDataFrame(pd.DataFrame({"v": values.astype("int64")})).repartition(5)
-    k = 100
-    got = heavy_hitters(df, "v", k).toPandas().set_index("item")
+    got = heavy_hitters(df, "v", 0.02, 1000).toPandas().set_index("item")
     exact = pd.Series(values).value_counts()
     n = len(values)
     assert got.total.iloc[0] == n
-    for item, row in got.iterrows():
-        assert exact[item] - n / (k + 1) <= row.estimate <= exact[item]
-    assert {7, 11} <= set(got.index)
+    assert (abs(got.estimate - exact.reindex(got.index)) <= 3.5 * n / 1000).all()
+    assert set(exact[exact >= 0.02 * n].index) == {7, 11} == set(got.index)
 
 
 def test_cancellation_model_heldout_auc(spark, mid_dir):
