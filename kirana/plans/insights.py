@@ -473,6 +473,52 @@ FROM d GROUP BY 1, 2
 """
 
 
+def price_elasticity_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How units per line react to discounts, per category and discount band.
+
+    Delivered lines with a quantity and a known product are grouped by their
+    discount (a missing one means 0).  Each band is compared with the
+    category's undiscounted lines: ``units_change_pct`` is the change of the mean
+    quantity, and ``elasticity`` that change per percent of discount, sign
+    reversed.  Without undiscounted lines to compare with both are NULL.
+    """
+    delivered = _t(spark, data_dir, "purchases").where(F.col("status") == F.lit("Delivered")).select("order_id")
+    lines = (_t(spark, data_dir, "purchase_lines").distinct().where(F.col("quantity").isNotNull())
+             .join(delivered, "order_id", "left_semi")
+             .join(_t(spark, data_dir, "products").select("product_id", "category"), "product_id"))
+    pct = F.coalesce(F.nanvl("discount_pct", F.lit(None).cast("double")), F.lit(0.0))
+    band = (F.when(pct < 0, "<0").when(pct == 0, "0").when(pct <= 10, "(0,10]").when(pct <= 25, "(10,25]")
+            .when(pct <= 50, "(25,50]").otherwise(">50"))
+    bands = lines.groupBy("category", band.alias("discount_band")).agg(
+        F.count(F.lit(1)).alias("lines"), F.avg("quantity").alias("units_per_line"), F.avg(pct).alias("mean_discount"))
+    # At most six rows per category from here on.
+    base = F.max(F.when(F.col("discount_band") == "0", F.col("units_per_line"))).over(Window.partitionBy("category"))
+    change = F.when(F.col("base_units_per_line") > 0,
+                    100 * (F.col("units_per_line") / F.col("base_units_per_line") - 1))
+    return (bands.withColumn("base_units_per_line", base).where(F.col("discount_band") != "0")
+            .withColumn("units_change_pct", change)
+            .withColumn("elasticity", -F.col("units_change_pct") / F.col("mean_discount")))
+
+
+PRICE_ELASTICITY_BY_CATEGORY_SQL = """
+WITH li AS (SELECT DISTINCT * FROM purchase_lines),
+d AS (SELECT p.category, li.quantity,
+             CASE WHEN li.discount_pct IS NULL OR isnan(li.discount_pct) THEN 0 ELSE li.discount_pct END AS pct
+      FROM li JOIN products p ON li.product_id = p.product_id
+      WHERE li.quantity IS NOT NULL AND li.order_id IN (SELECT order_id FROM purchases WHERE status = 'Delivered')),
+b AS (SELECT category, AVG(quantity) AS base FROM d WHERE pct = 0 GROUP BY category),
+g AS (SELECT category,
+             CASE WHEN pct < 0 THEN '<0' WHEN pct <= 10 THEN '(0,10]' WHEN pct <= 25 THEN '(10,25]'
+                  WHEN pct <= 50 THEN '(25,50]' ELSE '>50' END AS discount_band,
+             COUNT(*) AS lines, AVG(quantity) AS units_per_line, AVG(pct) AS mean_discount
+      FROM d WHERE pct <> 0 GROUP BY 1, 2),
+c AS (SELECT g.*, b.base AS base_units_per_line,
+             CASE WHEN b.base > 0 THEN 100 * (units_per_line / b.base - 1) END AS units_change_pct
+      FROM g LEFT JOIN b ON g.category IS NOT DISTINCT FROM b.category)
+SELECT *, -units_change_pct / mean_discount AS elasticity FROM c
+"""
+
+
 def co_purchase_lift(spark: SparkSession, data_dir: str, n: int = 1000) -> DataFrame:
     """Association measures for the ``n`` pairs bought together in the most orders.
 

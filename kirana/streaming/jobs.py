@@ -54,12 +54,14 @@ def catalog_dedupe(spark: SparkSession, listings: DataFrame, out: str, checkpoin
     """Emit each distinct listing content (all columns but ``line_no``) once.
 
     The state store is keyed by a SHA-256 digest of the content (its JSON
-    form, where NULL and NaN have fixed spellings) rather than by the
-    content itself, so state stays 32 bytes per listing however long the
+    form, where NULL and NaN have fixed spellings, timestamps are whole
+    microseconds and a negative zero is a zero) rather than by the content itself, so state stays 32 bytes per listing however long the
     titles are.  The file sink's own commit log makes the appends
     exactly-once.
     """
-    content = [c for c in listings.columns if c != "line_no"]
+    plain = {"timestamp": F.unix_micros, "double": lambda c: c + F.lit(0.0)}
+    content = [plain.get(kind, lambda c: c)(F.col(name)).alias(name)
+               for name, kind in listings.dtypes if name != "line_no"]
     digest = F.sha2(F.to_json(F.struct(*content), {"ignoreNullFields": "false"}), 256)
     firsts = listings.withColumn("_content", digest).dropDuplicates(["_content"]).drop("_content")
     run_to_completion(firsts.writeStream.format("parquet").option("path", out).outputMode("append"),

@@ -16,6 +16,13 @@ def test_csv_round_trip_is_exact(spark, odd_dir, scratch):
     assert compare(*spark_rows(back), *spark_rows(df)) == []
 
 
+def test_line_breaks_inside_values_survive(spark, scratch):
+    rows = [(1, 'two\nlines, "quoted"'), (2, "a\r\nb"), (3, ""), (4, None), (5, "back\\slash\n")]
+    df = spark.createDataFrame(rows, "id long, title string")
+    csv_sink(df, f"{scratch}/csv")
+    assert sorted(map(tuple, csv_scan(spark, f"{scratch}/csv", df.schema).collect())) == rows
+
+
 def test_loading_twice_adds_nothing(spark, odd_dir):
     first = dict(changes.load_shop_tables(spark, odd_dir, database="shop_twice").collect())
     again = dict(changes.load_tables(spark, odd_dir, "shop_twice", "unused").collect())

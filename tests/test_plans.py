@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kirana.plans import catalog, changes, insights, orders
+from kirana.sources.layouts import read_partitioned, write_bucketed, write_date_sorted, write_partitioned
 from kirana.sources.tables import SCHEMAS
 
 
@@ -50,11 +51,42 @@ def test_date_sorted_layout_files_do_not_overlap(spark, small_dir):
               .orderBy("lo").collect())
     assert len(ranges) > 1
     for a, b in zip(ranges, ranges[1:]):
-        assert a["hi"] <= b["lo"]
+        assert a["hi"] < b["lo"] or a["lo"] == a["hi"] == b["lo"] == b["hi"]
     plan = _plan(df.where(F.col("order_date") >= "2025-01-01"))
     assert "GreaterThanOrEqual(order_date" in plan
 
 
+def test_busy_date_gets_files_of_its_own(spark, scratch):
+    days = [f"2025-01-{d:02d}" for d in range(1, 21)] + ["2025-01-10"] * 300 + [None] * 3
+    df = spark.createDataFrame([(i, d) for i, d in enumerate(days)], "id long, day string").repartition(3)
+    write_date_sorted(df, f"{scratch}/days", "day", 6, "id")
+    back = spark.read.parquet(f"{scratch}/days")
+    assert sorted(map(repr, back.collect())) == sorted(map(repr, df.collect()))
+    files = [{r.day for r in rows} for rows in _rows_by_file(back)]
+    assert sum("2025-01-10" in days for days in files) > 1
+    assert all(days == {"2025-01-10"} for days in files if "2025-01-10" in days)
+
+
+def _rows_by_file(df):
+    files = {}
+    for r in df.withColumn("f", F.input_file_name()).collect():
+        files.setdefault(r.f, []).append(r)
+    return files.values()
+
+
+def test_bucket_files_do_not_multiply_with_input_tasks(spark, scratch):
+    df = spark.range(20_000).selectExpr("id", "id % 500 AS k").repartition(40)
+    write_bucketed(df, "few_bucket_files", "k", 8, f"{scratch}/buckets")
+    assert len(_rows_by_file(spark.table("few_bucket_files"))) <= 24
+
+
+def test_empty_and_missing_partition_values_stay_apart(spark, scratch):
+    df = spark.createDataFrame([(1, ""), (2, None), (3, "a/b ="), (4, "")], "id long, city string")
+    write_partitioned(df, f"{scratch}/cities", "city")
+    assert sorted(map(repr, read_partitioned(spark, f"{scratch}/cities", df.schema, "city").collect())) == sorted(
+        map(repr, df.collect()))
+
+
 @pytest.mark.parametrize("job", [orders.revenue_by_category_from_lines, insights.customer_order_gaps,
                                  orders.order_total_reconciliation, orders.median_price_by_category,
                                  insights.basket_size_distribution, insights.category_revenue_trend,

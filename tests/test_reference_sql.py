@@ -63,6 +63,8 @@ CASES = {
                                insights.CATEGORY_REVENUE_TREND_SQL),
     "city_state_conflicts": (insights.city_state_conflicts, insights.CITY_STATE_CONFLICTS_SQL),
     "late_order_arrivals": (insights.late_order_arrivals, insights.LATE_ORDER_ARRIVALS_SQL),
+    "price_elasticity_by_category": (insights.price_elasticity_by_category,
+                                     insights.PRICE_ELASTICITY_BY_CATEGORY_SQL),
     "discount_effect_by_category": (insights.discount_effect_by_category,
                                     insights.DISCOUNT_EFFECT_BY_CATEGORY_SQL),
     "lapsed_customers": (insights.lapsed_customers, insights.LAPSED_CUSTOMERS_SQL),

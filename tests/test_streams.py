@@ -93,3 +93,17 @@ def test_merge_on_read_table_upserts_compacts_and_skips_replays(spark, scratch):
     assert {r["k"]: r["v"] for r in table.current().collect()} == expected
     kinds = [kind for _, _, kind in table.log.entries()]
     assert kinds.count("base") == 2 and kinds.count("delta") == 5
+
+
+def test_catalog_dedupe_sees_microseconds_and_survives_restart(spark, scratch):
+    import datetime as dt
+
+    from kirana.sources.tables import CATALOG_LISTINGS
+    when = dt.datetime(2025, 1, 1, 12, 0, 0, 5)
+    row = lambda n, at, zero: (n, "c", "s", "t", None, None, zero, 1, "1", "1", None, at)
+    batches = [[row(1, when, 0.0), row(2, when, -0.0)], [row(3, when + dt.timedelta(microseconds=1), 0.0), row(4, when, 0.0)]]
+    live = f"{scratch}/live"
+    for rows in batches:  # the second run goes on from the first one's state
+        spark.createDataFrame(rows, CATALOG_LISTINGS).coalesce(1).write.mode("append").parquet(live)
+        result = jobs.catalog_dedupe(spark, read_stream(spark, live, CATALOG_LISTINGS, 1), f"{scratch}/out", f"{scratch}/cp")
+    assert sorted(r.scraped_at.microsecond for r in result.collect()) == [5, 6]
