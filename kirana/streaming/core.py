@@ -91,6 +91,14 @@ class _CommitLog:
             return []
         return sorted((r["version"], r["path"], r["kind"]) for r in log.collect())
 
+    def has(self, version: int, kind: str) -> bool:
+        """Whether a batch is recorded; looks at that batch's own entry only."""
+        try:
+            return not (self.spark.read.schema(_LOG_SCHEMA)
+                        .json(f"{self.path}/{kind}-{version:012d}-*").isEmpty())
+        except AnalysisException:
+            return False
+
     def record(self, version: int, target: str, kind: str) -> None:
         (self.spark.createDataFrame([(version, target, kind)], _LOG_SCHEMA).coalesce(1)
          .write.json(f"{self.path}/{kind}-{version:012d}-{uuid.uuid4().hex[:8]}"))
@@ -146,14 +154,12 @@ class MergeOnReadTable:
 
     def upsert(self, changes: DataFrame, version: int) -> None:
         """Record ``changes`` (one row per changed key) as batch ``version``."""
-        entries = self.log.entries()
-        if any(v == version and kind == "delta" for v, _, kind in entries):
+        if self.log.has(version, "delta"):
             return
         target = f"{self.path}/delta-{version:012d}-{uuid.uuid4().hex[:8]}"
         changes.select(*self.schema.fieldNames()).write.parquet(target)
         self.log.record(version, target, "delta")
-        _, deltas = self._pending(entries + [(version, target, "delta")])
-        if len(deltas) >= self.compact_every:
+        if (version + 1) % self.compact_every == 0:
             self.compact(version)
 
     def compact(self, version: int) -> None:
@@ -174,7 +180,7 @@ class EpochAppendTable:
         self.log = _CommitLog(spark, self.path)
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        if any(v == batch_id for v, _, _ in self.log.entries()):
+        if self.log.has(batch_id, "batch"):
             return
         target = f"{self.path}/batch-{batch_id:012d}-{uuid.uuid4().hex[:8]}"
         batch.write.parquet(target)

@@ -17,6 +17,9 @@ from pyspark.sql import types as T
 from kirana.sources.tables import CATALOG_LISTINGS, PURCHASE_LINES
 from kirana.streaming.core import EpochAppendTable, MergeOnReadTable, run_to_completion
 
+#: Tasks that the lines of one product are dealt out to when they are joined.
+SALTS = 16
+
 DAILY_STATUS_SCHEMA = T.StructType([
     T.StructField("order_date", T.DateType()), T.StructField("status", T.StringType()),
     T.StructField("orders", T.LongType()), T.StructField("revenue", T.DoubleType())])
@@ -106,9 +109,12 @@ def ingest_order_lines(spark: SparkSession, lines: DataFrame, purchases: DataFra
     product_keys = products.select(F.col("product_id").alias("_p")).where(F.col("_p").isNotNull()).distinct()
     reason = (F.when(F.col("order_id").isNotNull() & F.col("_o").isNull(), F.lit("unknown_order"))
               .when(F.col("product_id").isNotNull() & F.col("_p").isNull(), F.lit("unknown_product")))
+    # Streams with state don't split skewed joins, so the best seller's lines are dealt out by item.
+    product_keys = product_keys.select("_p", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("_s"))
+    salt = F.pmod(F.hash("item_id"), F.lit(SALTS))
     checked = (lines.join(order_keys, F.col("order_id") == F.col("_o"), "left")
-               .join(product_keys, F.col("product_id") == F.col("_p"), "left")
-               .withColumn("reason", reason).drop("_o", "_p")
+               .join(product_keys, (F.col("product_id") == F.col("_p")) & (salt == F.col("_s")), "left")
+               .withColumn("reason", reason).drop("_o", "_p", "_s")
                .withColumn("_accepted", F.col("reason").isNull()))
     # One stored row per item id on each side, across micro-batches and restarts.
     firsts = checked.dropDuplicates(["item_id", "_accepted"])

@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 
 from kirana.checking import compare, duckdb_result, spark_rows
 from kirana.plans import streams
-from kirana.sources.tables import PURCHASE_LINES, PURCHASES
+from kirana.sources.tables import ORDER_UPDATES, PURCHASE_LINES, PURCHASES, read_table
 from kirana.streaming import jobs
 from kirana.streaming.core import read_stream
 
@@ -107,3 +107,31 @@ def test_catalog_dedupe_sees_microseconds_and_survives_restart(spark, scratch):
         spark.createDataFrame(rows, CATALOG_LISTINGS).coalesce(1).write.mode("append").parquet(live)
         result = jobs.catalog_dedupe(spark, read_stream(spark, live, CATALOG_LISTINGS, 1), f"{scratch}/out", f"{scratch}/cp")
     assert sorted(r.scraped_at.microsecond for r in result.collect()) == [5, 6]
+
+
+def _run_in_two_parts(spark, small_dir, scratch, table, schema, job):
+    """Stop a job after half of the table's files and start it again with all of them."""
+    files = _split(f"{small_dir}/{table}.parquet", f"{scratch}/staging", 2)
+    os.makedirs(f"{scratch}/live")
+    for f in files:
+        os.link(f, f"{scratch}/live/{os.path.basename(f)}")
+        result = job(read_stream(spark, f"{scratch}/live", schema, 1), f"{scratch}/out", f"{scratch}/cp")
+    return result
+
+
+def test_order_updates_survive_restart(spark, small_dir, scratch):
+    purchases = read_table(spark, small_dir, "purchases")
+    result = _run_in_two_parts(spark, small_dir, scratch, "order_updates", ORDER_UPDATES,
+                               lambda s, out, cp: jobs.ingest_order_updates(spark, s, purchases, out, cp))
+    assert compare(*spark_rows(result), *duckdb_result(streams.INGEST_ORDER_UPDATES_STREAM_SQL, small_dir)) == []
+
+
+def test_order_lines_survive_restart(spark, small_dir, scratch):
+    purchases, products = read_table(spark, small_dir, "purchases"), read_table(spark, small_dir, "products")
+    result = _run_in_two_parts(spark, small_dir, scratch, "purchase_lines", PURCHASE_LINES,
+                               lambda s, out, cp: jobs.ingest_order_lines(spark, s, purchases, products, out, cp))
+    lines = pd.read_parquet(f"{small_dir}/purchase_lines.parquet")
+    known = pd.read_parquet(f"{small_dir}/purchases.parquet").order_id, pd.read_parquet(f"{small_dir}/products.parquet").product_id
+    good = lines[(lines.order_id.isna() | lines.order_id.isin(known[0]))
+                 & (lines.product_id.isna() | lines.product_id.isin(known[1]))]
+    assert sorted(r.item_id for r in result.collect()) == sorted(set(good.item_id))
