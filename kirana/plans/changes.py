@@ -23,7 +23,7 @@ from kirana.operators.quantiles import exact_quantiles
 from kirana.session import checkpoint_root, fresh_dir
 from kirana.sources import layouts
 from kirana.sources.sql import sql_query as _sql_query
-from kirana.sources.tables import KEYS, SCHEMAS, SHOP_TABLES, read_table, table_path
+from kirana.sources.tables import KEYS, SCHEMAS, SHOP_TABLES, committed_paths, read_table, table_path
 
 
 def _t(spark, data_dir, name):
@@ -481,15 +481,15 @@ def commit_order_batches(spark: SparkSession, data_dir: str, run_date: str = "20
     purchases and purchase_lines only grow, so their new version is the
     stored files plus a folder of the appended rows (no rewrite of the
     large tables); products, whose stock changes, is written whole.  A
-    commit manifest naming every folder is written last;
-    ``read_committed_table`` reads a version from it.  Re-running with the
+    commit manifest naming every folder is written last, and every job
+    takes ``run_dir`` as its data folder from then on.  Re-running with the
     same ``run_dir`` returns the committed outcome, or after a stop
     rebuilds everything from the untouched inputs into new folders, so no
     batch is applied twice, none is skipped and nothing is deleted.
     Returns the per-batch outcome.
     """
     run_dir = run_dir or fresh_dir(spark, "order_batches")
-    if _manifest_paths(spark, run_dir, "outcome"):
+    if committed_paths(spark, run_dir, "outcome"):
         return _committed_outcome(spark, run_dir)
 
     def cp(df: DataFrame) -> DataFrame:
@@ -502,18 +502,19 @@ def commit_order_batches(spark: SparkSession, data_dir: str, run_date: str = "20
     # Every attempt writes into new folders; the manifest, written last,
     # names the folders of the attempt that completed.
     attempt = uuid.uuid4().hex[:8]
-    tables = {
+    stored = {name: committed_paths(spark, data_dir, name) or [table_path(data_dir, name)] for name in SCHEMAS}
+    tables = stored | {
         "outcome": [f"{run_dir}/outcome-{attempt}"],
         "rejections": [f"{run_dir}/rejections-{attempt}"],
-        "purchases": [table_path(data_dir, "purchases"), f"{run_dir}/purchases-added-{attempt}"],
-        "purchase_lines": [table_path(data_dir, "purchase_lines"),
+        "purchases": [*stored["purchases"], f"{run_dir}/purchases-added-{attempt}"],
+        "purchase_lines": [*stored["purchase_lines"],
                            f"{run_dir}/purchase_lines-added-{attempt}"],
         "products": [f"{run_dir}/products-{attempt}"],
     }
     outcome.write.parquet(tables["outcome"][0])
     rejections.write.parquet(tables["rejections"][0])
-    added_orders.write.parquet(tables["purchases"][1])
-    added_lines.write.parquet(tables["purchase_lines"][1])
+    added_orders.write.parquet(tables["purchases"][-1])
+    added_lines.write.parquet(tables["purchase_lines"][-1])
     products.write.parquet(tables["products"][0])
     (spark.createDataFrame([(name, paths) for name, paths in tables.items()],
                            "table_name string, paths array<string>")
@@ -521,23 +522,8 @@ def commit_order_batches(spark: SparkSession, data_dir: str, run_date: str = "20
     return _committed_outcome(spark, run_dir)
 
 
-def _manifest_paths(spark: SparkSession, run_dir: str, name: str) -> list[str]:
-    """Folders of a table in a committed run; none if no attempt wrote its manifest to the end."""
-    try:
-        manifests = spark.read.schema("table_name string, paths array<string>").json(f"{run_dir}/manifest-*")
-    except AnalysisException:  # no attempt came as far as a manifest
-        return []
-    row = manifests.where(F.col("table_name") == name).orderBy("paths").select("paths").first()
-    return list(row["paths"]) if row else []
-
-
 def _committed_outcome(spark: SparkSession, run_dir: str) -> DataFrame:
-    return spark.read.parquet(*_manifest_paths(spark, run_dir, "outcome"))
-
-
-def read_committed_table(spark: SparkSession, run_dir: str, name: str) -> DataFrame:
-    """Read table ``name`` as left by a committed batch run in ``run_dir``."""
-    return spark.read.schema(SCHEMAS[name]).parquet(*_manifest_paths(spark, run_dir, name))
+    return spark.read.parquet(*committed_paths(spark, run_dir, "outcome"))
 
 
 # ---------------------------------------------------------------- layouts and SQL

@@ -47,7 +47,8 @@ def write_bucketed(df: DataFrame, table: str, key: str, buckets: int, path: str
     few tasks; a bucket with a very frequent key is spread over several.
     """
     bucket = F.pmod(F.hash(qcol(key)), F.lit(buckets))
-    writer = df.repartitionByRange(buckets, bucket, F.xxhash64(*map(qcol, df.columns))).write.bucketBy(buckets, key).sortBy(key).format("parquet")
+    dealt = df.repartitionByRange(buckets, bucket, F.xxhash64(*map(qcol, df.columns)))
+    writer = dealt.write.bucketBy(buckets, key).sortBy(key).format("parquet")
     if path:
         writer = writer.option("path", path)
     writer.saveAsTable(table)

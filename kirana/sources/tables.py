@@ -8,7 +8,9 @@ silently changing a query.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 L, S, D, DT, TS, I = T.LongType(), T.StringType(), T.DoubleType(), T.DateType(), T.TimestampType(), T.IntegerType()
@@ -67,9 +69,30 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def committed_paths(spark: SparkSession, run_dir: str, name: str) -> list[str]:
+    """Folders of a table as a committed change run left it; none if no attempt finished its manifest."""
+    try:
+        manifests = spark.read.schema("table_name string, paths array<string>").json(f"{run_dir}/manifest-*")
+    except AnalysisException:  # no attempt came as far as a manifest
+        return []
+    row = manifests.where(F.col("table_name") == name).orderBy("paths").select("paths").first()
+    return list(row["paths"]) if row else []
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one shop table with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    """Read one shop table with its declared schema.
+
+    ``data_dir`` is a folder of tables, or the folder of a committed change
+    run, whose tables are read as that run left them.
+    """
+    reader = spark.read.schema(SCHEMAS[name])
+    try:
+        return reader.parquet(table_path(data_dir, name))
+    except AnalysisException:
+        paths = committed_paths(spark, data_dir, name)
+        if not paths:
+            raise
+        return reader.parquet(*paths)
 
 
 def register_views(spark: SparkSession, data_dir: str, names=SHOP_TABLES) -> None:

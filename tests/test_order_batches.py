@@ -4,7 +4,8 @@ import pandas as pd
 import pytest
 
 from kirana.operators.batches import resolve_batches
-from kirana.plans import changes
+from kirana.plans import changes, orders
+from kirana.sources.tables import read_table
 
 
 def _replay(data_dir):
@@ -52,8 +53,8 @@ def test_committed_tables_grow_by_the_committed_rows(spark, small_dir, scratch):
     run = f"{scratch}/versions"
     outcome = changes.commit_order_batches(spark, small_dir, run_dir=run)
     added = outcome.agg({"orders_added": "sum", "lines_added": "sum"}).first()
-    purchases = changes.read_committed_table(spark, run, "purchases")
-    lines = changes.read_committed_table(spark, run, "purchase_lines")
+    purchases = read_table(spark, run, "purchases")
+    lines = read_table(spark, run, "purchase_lines")
     before_o = pd.read_parquet(f"{small_dir}/purchases.parquet")
     before_l = pd.read_parquet(f"{small_dir}/purchase_lines.parquet")
     assert purchases.count() == len(before_o) + added["sum(orders_added)"]
@@ -76,3 +77,13 @@ def test_long_chain_of_batches_that_share_keys(spark):
     lines = spark.createDataFrame([], "batch_id long, item_id long, reasons array<string>")
     got = {r.batch_id: r.committed for r in resolve_batches(orders, lines, lambda df: df.checkpoint()).collect()}
     assert got == {b: b % 2 == 0 for b in range(n)}
+
+
+def test_later_jobs_and_runs_see_what_was_committed(spark, small_dir, scratch):
+    first, second = f"{scratch}/first", f"{scratch}/second"
+    added = changes.commit_order_batches(spark, small_dir, run_dir=first).agg({"orders_added": "sum"}).first()[0]
+    before, after = (orders.count_orders(spark, d).first()[0] for d in (small_dir, first))
+    assert added > 0 and after == before + added
+    again = changes.commit_order_batches(spark, first, run_dir=second)
+    assert again.where("orders_added > 0").count() == 0
+    assert orders.count_orders(spark, second).first()[0] == after
