@@ -22,31 +22,49 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kirana.llm.license_texts import known_texts
+from kirana.llm.storage import in_small_batches
 
-#: Spellings that mean the same, as the first word or words and what is written for them.
+#: Spellings that mean the same.
 SPELLINGS = {
     "licence": "license", "licences": "licenses", "licenced": "licensed", "sublicence": "sublicense",
-    "acknowledgement": "acknowledgment", "noncommercial": "non commercial", "non infringement": "noninfringement",
+    "acknowledgement": "acknowledgment", "noncommercial": "non commercial", "noninfringement": "non infringement",
+    "gplv2": "gpl version 2", "gplv3": "gpl version 3", "lgplv3": "lgpl version 3", "agplv3": "agpl version 3",
     "v2": "version 2", "v3": "version 3", "organisation": "organization", "favour": "favor", "whilst": "while",
-    "copyright holder": "copyright owner", "copyright holders": "copyright owners", "and or": "or",
+    "holder": "owner", "holders": "owners",
 }
-_SPELLING = re.compile(r"\b(" + "|".join(sorted(SPELLINGS, key=len, reverse=True)) + r")\b")
-_COPYRIGHT = re.compile(r"^\W*(copyright\W*(\(c\)|©|\d{4})|\(c\)|©|all rights reserved).*$", re.IGNORECASE | re.MULTILINE)
+#: Words that do not tell licences apart.
+FILLERS = ("the", "a", "an", "of", "terms", "and", "or")
+_WRITTEN = SPELLINGS | dict.fromkeys(FILLERS, "")
+_COPYRIGHT = re.compile(r"\W*(copyright\W*(\(c\)|©|\d{4})|\(c\)|©|all rights reserved)")
 _WORD = re.compile(r"[^\W_]+")
-_FILLER = {"the", "a", "an", "terms", "of"}
 
 
-def canonical(text: str) -> str:
-    """The words of a text that tell licences apart."""
-    words = _WORD.findall(_COPYRIGHT.sub(" ", text).lower())
-    text = _SPELLING.sub(lambda m: SPELLINGS[m[1]], " ".join(words))
-    return " ".join(w for w in text.split() if w not in _FILLER)
+def canonical_lines(text: str) -> list[str]:
+    """The words of each line that tell licences apart; a copyright line has none."""
+    return ["" if _COPYRIGHT.match(line) else
+            " ".join(filter(None, [_WRITTEN.get(w, w) for w in _WORD.findall(line)]))
+            for line in text.lower().splitlines()]
 
 
-def canonical_digest(text: str) -> bytes | None:
-    """Digest of the canonical text; None if nothing is left of it."""
-    text = canonical(text)
-    return hashlib.sha256(text.encode()).digest() if text else None
+def canonical(lines: list[str]) -> str:
+    """Canonical lines as one text."""
+    return " ".join(filter(None, lines))
+
+
+def parts_of(text: str) -> tuple[str, set[str]]:
+    """The canonical text, and those of its paragraphs and lines."""
+    lines, inner = canonical_lines(text), set()
+    start = 0
+    for end, line in enumerate([*text.splitlines(), ""]):
+        if not line.strip():
+            inner.add(canonical(lines[start:end]))
+            start = end
+    return canonical(lines), inner | set(lines)
+
+
+def digest_of(canonical_text: str) -> bytes:
+    """The digest that licences are looked up by."""
+    return hashlib.sha256(canonical_text.encode()).digest()
 
 
 def find_licenses(docs: DataFrame, known: list[tuple[str, str]] | None = None, id_column: str = "doc_id",
@@ -57,26 +75,28 @@ def find_licenses(docs: DataFrame, known: list[tuple[str, str]] | None = None, i
     and texts and defaults to those of :mod:`kirana.llm.license_texts`.
     """
     spark = docs.sparkSession
-    digests = sorted({(canonical_digest(text), licence) for licence, text in known or known_texts()})
-    table = spark.createDataFrame([(bytearray(d), licence) for d, licence in digests], "digest binary, license string")
-    docs = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+    texts = sorted({(parts_of(text)[0], licence) for licence, text in known or known_texts()})
+    table = spark.createDataFrame([(bytearray(digest_of(t)), licence) for t, licence in texts],
+                                  "digest binary, license string")
+    lengths = {len(t) for t, _ in texts} - {0}  # only a text of one of these lengths can be a known one
+    docs = in_small_batches(docs).select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
 
     def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows, found, whole = [], [], []
             for row, text in enumerate(batch.column(1).to_pylist()):
-                if text:
-                    full = canonical_digest(text)
-                    inner = {canonical_digest(part) for part in {*text.splitlines(), *re.split(r"\n\s*\n", text)}}
-                    for digest in (inner | {full}) - {None}:
+                full, inner = parts_of(text or "")
+                for part in inner | {full}:
+                    if len(part) in lengths:
                         rows.append(row)
-                        found.append(digest)
-                        whole.append(digest == full)
+                        found.append(digest_of(part))
+                        whole.append(part == full)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(pa.array(rows, pa.int64())), pa.array(found, pa.binary()),
                  pa.array(whole, pa.bool_())], ["id", "digest", "whole"])
 
-    schema = T.StructType([docs.schema["id"], T.StructField("digest", T.BinaryType()), T.StructField("whole", T.BooleanType())])
+    schema = T.StructType([docs.schema["id"], T.StructField("digest", T.BinaryType()),
+                           T.StructField("whole", T.BooleanType())])
     # The table of known licences has a fixed size of some hundred rows.
     return (docs.mapInArrow(parts, schema).join(F.broadcast(table), "digest")
             .groupBy(F.col("id").alias(id_column), "license").agg(F.max("whole").alias("whole_text")))

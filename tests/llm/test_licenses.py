@@ -23,7 +23,7 @@ def test_spelling_case_and_copyright_lines_do_not_matter(spark):
 def test_licences_have_digests_of_their_own():
     owners = {}
     for licence, text in licenses.known_texts():
-        assert owners.setdefault(licenses.canonical_digest(text), licence) == licence
+        assert owners.setdefault(licenses.parts_of(text)[0], licence) == licence
 
 
 def test_every_notice_line_of_a_table_is_found(spark, data_root):
