@@ -27,12 +27,13 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from kirana.llm.storage import in_small_batches, stored
 from kirana.llm.words import ROLL_DOWN, ROLL_UP, mix, text_buffers, text_runs
-from kirana.session import fresh_dir
 
 LENGTH = 400
 GRAM = 64
@@ -53,6 +54,19 @@ def text_keys(texts: pa.Array) -> pa.Array:
     return pa.array([text_key(t.as_buffer() if t.is_valid else b"") for t in texts.cast(pa.binary())], pa.int64())
 
 
+@F.arrow_udf(T.BinaryType())
+def compressed(texts: pa.Array) -> pa.Array:
+    """The UTF-8 bytes of each text, compressed, since whole texts are shuffled twice."""
+    pack = zstandard.ZstdCompressor(level=1).compress
+    return pa.array([pack(t.as_buffer() or b"") for t in texts.cast(pa.binary())], pa.binary())
+
+
+def decompressed(texts: pa.Array) -> Iterator[bytes]:
+    """The bytes that :func:`compressed` compressed."""
+    unpack = zstandard.ZstdDecompressor().decompress
+    return (unpack(t.as_buffer()) for t in texts)
+
+
 def cover_sample(data: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, ...]:
     """Samples of the texts between ``cuts``: hash, surroundings' hash, first start, last start, place.
 
@@ -109,8 +123,8 @@ def _cut_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Blocks of suffixes around wanted samples: the hash of their common bytes, and the bytes beside them."""
     for batch in batches:
         rows = []
-        for key, text, wanted in zip(*(c.to_pylist() for c in batch.columns)):
-            text = text.encode()
+        keys, places = batch.column(0).to_pylist(), batch.column(2).to_pylist()
+        for key, text, wanted in zip(keys, decompressed(batch.column(1)), places):
             for packed in wanted:
                 first = packed >> 18
                 sample, last = first + (packed >> 9 & 511), first + (packed & 511)
@@ -125,18 +139,12 @@ def _cut_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["common", "key", "core", "before", "behind"])
 
 
-def _stored(df: DataFrame, name: str) -> DataFrame:
-    """The rows written to the shared folder and read again, so that they are computed once."""
-    path = fresh_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def repeated_spans(keyed: DataFrame) -> DataFrame:
     """``(key, low, high)`` of byte ranges that cover all repeated strings of texts ``(key, text)``."""
     samples = keyed.mapInArrow(_find_samples, _SAMPLES)
-    shared = samples.groupBy("sample").count().where("count > 1").select("sample")
-    samples = _stored(samples.join(shared, "sample", "left_semi"), "passage-samples")
+    # Stored, so that Spark can split a frequent sample's rows over tasks in the join.
+    shared = stored(samples.groupBy("sample").count().where("count > 1").select("sample"), "passage-shared")
+    samples = stored(samples.join(shared, "sample", "left_semi"), "passage-samples")
 
     ranked = samples.groupBy("sample", "surroundings").agg(
         F.count(F.lit(1)).alias("times"), F.min(F.struct("key", "place")).alias("one"))
@@ -147,7 +155,8 @@ def repeated_spans(keyed: DataFrame) -> DataFrame:
     unlike = ranked.groupBy("sample").count().where("count > 1").select("sample")
     wanted = (ranked.join(unlike, "sample", "left_semi").select("one.*")
               .groupBy("key").agg(F.collect_set("place").alias("wanted")))
-    blocks = _stored(keyed.join(wanted, "key").select("key", "text", "wanted").mapInArrow(
+    packed = keyed.select("key", compressed("text").alias("packed"))
+    blocks = stored(packed.join(wanted, "key").select("key", "packed", "wanted").mapInArrow(
         _cut_blocks, "common long, key long, core long, before binary, behind binary"), "passage-blocks")
 
     ranked = blocks.groupBy("common", "before", "behind").agg(
@@ -174,8 +183,7 @@ def _without_spans(with_text: bool):
                                T.StructField("kept", T.BinaryType())]))
     def remove(texts: pa.Array, spans: pa.Array) -> pa.Array:
         rows = []
-        for text, found in zip(texts, spans):
-            text = (text.as_py() or "").encode()
+        for text, found in zip(decompressed(texts), spans):
             parts, at, removed, runs = [], 0, 0, 0
             for span in sorted((s["low"], s["high"]) for s in found.as_py() or ()):
                 if span[0] > at or not runs:
@@ -200,11 +208,12 @@ def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_co
 
     ``kept`` holds the remaining bytes, or null if ``with_text`` is false.
     """
-    keyed = docs.select(F.col(id_column).alias("id"), F.coalesce(text_column, F.lit("")).alias("text"))
+    keyed = in_small_batches(docs).select(F.col(id_column).alias("id"), F.coalesce(text_column, F.lit("")).alias("text"))
     keyed = keyed.withColumn("key", text_keys("text"))
     spans = (repeated_spans(keyed.select("key", "text")).distinct().groupBy("key")
              .agg(F.collect_list(F.struct("low", "high")).alias("spans")))
-    return (keyed.join(spans, "key", "left").withColumn("left", _without_spans(with_text)("text", "spans"))
+    return (keyed.withColumn("packed", compressed("text")).drop("text").join(spans, "key", "left")
+            .withColumn("left", _without_spans(with_text)("packed", "spans"))
             .select(F.col("id").alias(id_column), "left.*"))
 
 
