@@ -18,13 +18,14 @@ import hashlib
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from kirana.llm.storage import in_small_batches, stored
+
 #: Fingerprints that one merged filter segment holds on average; bounds the memory of a merge.
 SEGMENT_ROWS = 500_000
 REMAINDER_BITS = 40
@@ -96,16 +97,16 @@ def repeated_fingerprints(prints: DataFrame, segments: int) -> DataFrame:
         yield pa.RecordBatch.from_arrays(
             [pa.array([r[i] for r in rows], schema.types[i]) for i in range(5)], schema=schema)
 
-    def merge(group: pd.DataFrame) -> pd.DataFrame:
+    def merge(group: pa.Table) -> pa.Table:
         parts = [unpack(*row) for row in
-                 group[["quotients", "runs", "remainders", "counts"]].itertuples(index=False)]
+                 zip(*(group[c].to_pylist() for c in ("quotients", "runs", "remainders", "counts")))]
         values, counts = merged(np.concatenate([p[0] for p in parts]),
                                 np.concatenate([p[1] for p in parts]))
-        return pd.DataFrame({"fingerprint": values[counts > 1].view(np.int64),
-                             "copies": counts[counts > 1]})
+        return pa.table({"fingerprint": values[counts > 1].view(np.int64), "copies": counts[counts > 1]})
 
-    return (prints.mapInArrow(build, _FILTER).groupBy("segment")
-            .applyInPandas(merge, "fingerprint long, copies long"))
+    # Stored, so that no text is shuffled to find its copies as long as few texts have any.
+    return stored(prints.mapInArrow(build, _FILTER).groupBy("segment")
+                  .applyInArrow(merge, "fingerprint long, copies long"), "repeated-prints")
 
 
 def _segments(docs: DataFrame) -> int:
@@ -125,7 +126,7 @@ def label_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str =
 
     Returns ``(<id_column>, keep_id, group_size, kept, text_sha256)``, one row per input row.
     """
-    keyed = docs.select(F.col(id_column).alias("_id"), F.col(text_column).alias("_text"))
+    keyed = in_small_batches(docs).select(F.col(id_column).alias("_id"), F.col(text_column).alias("_text"))
     keyed = keyed.withColumn("_sha", folded_digest("_text"))
     groups = (_candidates(keyed).groupBy(folded("_text").alias("_folded"))
               .agg(F.count(F.lit(1)).alias("_size"), F.max("_id").alias("_keep"))
@@ -145,15 +146,14 @@ def label_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str =
 
 def drop_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """The rows that stay, with the columns of ``docs``."""
+    digest = folded_digest(F.col(text_column))
+    repeated = repeated_fingerprints(in_small_batches(docs).select(fingerprint(digest)), _segments(docs))
     row = F.struct(*(F.col(f"`{c}`") for c in docs.columns))
-    keyed = docs.select(row.alias("_row"), F.col(text_column).alias("_text"),
-                        F.struct(F.col(id_column)).alias("_id"))
-    keyed = keyed.withColumn("_sha", folded_digest("_text"))
-    repeated = repeated_fingerprints(keyed.select(fingerprint(F.col("_sha"))), _segments(keyed))
-    marked = keyed.join(repeated, fingerprint(F.col("_sha")) == F.col("fingerprint"), "left")
+    marked = docs.select(row.alias("_row"), fingerprint(digest).alias("_print")).join(
+        repeated, F.col("_print") == F.col("fingerprint"), "left")
     single = marked.where(F.col("copies").isNull()).select("_row")
-    best = (marked.where(F.col("copies").isNotNull()).groupBy(folded("_text"))
-            .agg(F.max_by("_row", "_id").alias("_row")).select("_row"))
+    best = (marked.where(F.col("copies").isNotNull()).groupBy(folded(F.col("_row")[text_column]))
+            .agg(F.max_by("_row", F.struct(F.col("_row")[id_column])).alias("_row")).select("_row"))
     return single.unionByName(best).select("_row.*")
 
 

@@ -28,8 +28,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kirana.llm.components import connected_components
+from kirana.llm.storage import in_small_batches, stored
 from kirana.llm.words import mix, shingles, words_of
-from kirana.session import fresh_dir
 
 SHINGLE_WORDS = 5
 #: Linked sets share this many of every 100 shingles of their union.
@@ -117,7 +117,8 @@ def _runs(labels: np.ndarray, width: int) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(change)])
 
 
-def neighbours(labels: np.ndarray, samples: np.ndarray, known: int = 0) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[int]]:
+def neighbours(labels: np.ndarray, samples: np.ndarray,
+               known: int = 0) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[int]]:
     """Candidate pairs among sorted rows: two row numbers and their differences.
 
     The first ``known`` rows have been compared with each other before.  Also returns the rows that
@@ -191,36 +192,31 @@ def similar(left: pa.Array, right: pa.Array) -> pa.Array:
     return pa.array(out, pa.bool_())
 
 
-def _stored(df: DataFrame, name: str) -> DataFrame:
-    """The rows written to the shared folder and read again, so that they are computed once."""
-    path = fresh_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def label_near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``(<id_column>, n_shingles, component_id, kept)``, one row per input row.
 
     ``component_id`` is the smallest id reachable over links, the row's own included; the row with
     that id is the one to keep.
     """
-    docs = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+    docs = in_small_batches(docs).select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     id_type = docs.schema["id"].dataType
     schema = T.StructType([T.StructField("id", id_type), T.StructField("n_shingles", T.LongType()),
                            T.StructField("class", T.BinaryType()), T.StructField("signature", T.BinaryType())])
-    described = _stored(docs.mapInArrow(_describe, schema), "near-sets")
+    described = stored(docs.mapInArrow(_describe, schema), "near-sets")
     classes = (described.where("class IS NOT NULL AND id IS NOT NULL").groupBy("class")
                .agg(F.min("id").alias("node"), F.first("signature").alias("signature")))
 
     planted = classes.select("node", "signature").mapInArrow(_plant, T.StructType([
-        T.StructField("id", id_type), T.StructField("label", T.BinaryType()), T.StructField("sample", T.BinaryType())]))
+        T.StructField("id", id_type), T.StructField("label", T.BinaryType()),
+        T.StructField("sample", T.BinaryType())]))
     walked = planted.repartitionByRange("label", "id").sortWithinPartitions("label", "id").mapInArrow(
-        _walk, T.StructType([T.StructField("a", id_type), T.StructField("b", id_type), T.StructField("apart", T.LongType())]))
-    pairs = _stored(walked.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b", "apart")
+        _walk, T.StructType([T.StructField("a", id_type), T.StructField("b", id_type),
+                             T.StructField("apart", T.LongType())]))
+    pairs = stored(walked.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b", "apart")
                     .groupBy("a", "b").agg(F.min("apart").alias("apart")), "near-pairs")
 
-    named = _stored(pairs.select("a").union(pairs.select("b")).distinct().withColumnRenamed("a", "node"), "near-named")
-    texts = _stored(docs.join(named, F.col("id") == F.col("node"), "left_semi"), "near-texts")
+    named = stored(pairs.select("a").union(pairs.select("b")).distinct().withColumnRenamed("a", "node"), "near-named")
+    texts = stored(docs.join(named, F.col("id") == F.col("node"), "left_semi"), "near-texts")
 
     def confirmed(wanted: DataFrame) -> DataFrame:
         left = texts.selectExpr("id AS a", "text AS left_text")

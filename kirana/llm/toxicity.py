@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from kirana.llm.storage import in_small_batches
 from kirana.llm.words import words_of
 
 #: Labelled texts that the model is fitted on at most, picked by a hash of their ids.
@@ -121,7 +122,8 @@ def _examples(labelled: DataFrame, identity_terms: tuple[str, ...]) -> DataFrame
                                for t in set(term.findall(sentence))], np.int32).tobytes()
                      for text in texts.to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(features, pa.binary()),
-                                              pa.array(found, pa.binary())], ["toxic", "features", "mentions"])
+                                              pa.array(found, pa.binary())],
+                                             ["toxic", "features", "mentions"])
 
     return labelled.select("toxic", "text").mapInArrow(extract, "toxic int, features binary, mentions binary")
 
@@ -137,7 +139,7 @@ def train(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS,
               .selectExpr("doc_id AS labelled_id", "CAST(toxic AS int) AS toxic")
               .orderBy(F.xxhash64("labelled_id"), "labelled_id", "toxic").limit(fit_rows))
     # At most ``fit_rows`` ids and labels, so they can go to every task.
-    labelled = docs.select("doc_id", "text").join(F.broadcast(picked), F.col("doc_id") == F.col("labelled_id"))
+    labelled = in_small_batches(docs).select("doc_id", "text").join(F.broadcast(picked), F.col("doc_id") == F.col("labelled_id"))
     rows = _examples(labelled, identity_terms).toArrow()
     toxic = np.asarray(rows["toxic"].to_numpy(), dtype=np.int64)
     mentions = np.frombuffer(b"".join(rows["mentions"].to_pylist()), np.int32)
