@@ -24,21 +24,21 @@ from collections.abc import Iterator
 from pathlib import Path
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from kirana.llm.storage import in_small_batches
 from kirana.session import fresh_dir
 
 MODEL_FILE = "piece_bpe_32k.model"
 SPACE = "▁"
 #: Characters of a text that are encoded in one go.
 CHUNK = 32_768
-#: Words that a Python worker remembers before it starts afresh; only a matter of speed.
-REMEMBERED_WORDS = 400_000
-TEXTS_AT_ONCE = 500
+#: Words that a task remembers before it starts afresh; only a matter of speed.
+REMEMBERED_WORDS = 150_000
+TEXTS_AT_ONCE = 200
 LEAST_SCORE = -1_000_000
 _NEVER = -(1 << 61)
 
@@ -74,9 +74,13 @@ class PieceCodec:
 
     @classmethod
     def load(cls, model: bytes) -> PieceCodec:
-        """The codec of a model, kept for later tasks of the same Python worker."""
+        """The codec of a model, kept for later tasks of the same Python worker, without its words.
+
+        An executor can have many Python workers, so what each keeps between tasks has to be small.
+        """
         if model not in cls._loaded:
             cls._loaded[model] = cls(model)
+        cls._loaded[model].words.clear()
         return cls._loaded[model]
 
     def reach(self, text: str, start: int, cut: int, end: int,
@@ -186,7 +190,7 @@ def encode_texts(docs: DataFrame, model_path: str, id_column: str = "doc_id", te
                  chunk: int = CHUNK) -> DataFrame:
     """``(<id_column>, pieces)``: the piece ids of every text, at most ``chunk`` characters at once."""
     model = Path(model_path).read_bytes()
-    docs = docs.select(F.col(id_column).alias("id"), F.coalesce(text_column, F.lit("")).alias("text"))
+    docs = in_small_batches(docs).select(F.col(id_column).alias("id"), F.coalesce(text_column, F.lit("")).alias("text"))
     id_field = T.StructField(id_column, docs.schema["id"].dataType)
     longest = PieceCodec.load(model).longest
 
@@ -197,17 +201,19 @@ def encode_texts(docs: DataFrame, model_path: str, id_column: str = "doc_id", te
                 part = batch.slice(low, TEXTS_AT_ONCE)
                 texts = [text and SPACE + text.replace(" ", SPACE) for text in part.column(1).to_pylist()]
                 yield pa.RecordBatch.from_arrays([part.column(0), _lists(codec.encode(texts))], [id_column, "pieces"])
+        codec.words.clear()
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = PieceCodec.load(model)
         for batch in batches:
             found = [codec.matrix(text, min(chunk, len(text))).tobytes() for text in batch.column(2).to_pylist()]
             yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(found, pa.binary())], ["row", "part", "matrix"])
+        codec.words.clear()
 
-    def settle(chunks: pd.DataFrame) -> pd.DataFrame:
-        chunks = chunks.sort_values("part")
-        taken = crossings([np.frombuffer(m, np.int64).reshape(longest, longest) for m in chunks["matrix"]])
-        return pd.DataFrame({"row": chunks["row"], "part": chunks["part"], "enter": taken[:-1], "leave": taken[1:]})
+    def settle(chunks: pa.Table) -> pa.Table:
+        chunks = chunks.sort_by("part")
+        taken = crossings([np.frombuffer(m, np.int64).reshape(longest, longest) for m in chunks["matrix"].to_pylist()])
+        return pa.table({"row": chunks["row"], "part": chunks["part"], "enter": taken[:-1], "leave": taken[1:]})
 
     def encode_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = PieceCodec.load(model)
@@ -215,6 +221,7 @@ def encode_texts(docs: DataFrame, model_path: str, id_column: str = "doc_id", te
             texts = [text[enter: min(chunk, len(text)) + leave]
                      for text, enter, leave in zip(*(c.to_pylist() for c in batch.columns[2:]))]
             yield pa.RecordBatch.from_arrays([*batch.columns[:2], _lists(codec.encode(texts))], ["row", "part", "pieces"])
+        codec.words.clear()
 
     short = docs.where(F.length("text") < chunk).mapInArrow(
         encode, T.StructType([id_field, T.StructField("pieces", T.ArrayType(T.IntegerType()))]))
@@ -228,7 +235,7 @@ def encode_texts(docs: DataFrame, model_path: str, id_column: str = "doc_id", te
      .repartition("row", "part").write.parquet(path))
     chunks = docs.sparkSession.read.parquet(path)
     states = (chunks.select("row", "part", "text").mapInArrow(weigh, "row long, part long, matrix binary")
-              .groupBy("row").applyInPandas(settle, "row long, part long, enter long, leave long"))
+              .groupBy("row").applyInArrow(settle, "row long, part long, enter long, leave long"))
     parts = chunks.join(states, ["row", "part"]).select("row", "part", "text", "enter", "leave").mapInArrow(
         encode_chunks, "row long, part long, pieces array<int>")
     giant = (parts.groupBy("row").agg(F.array_sort(F.collect_list(F.struct("part", "pieces"))).alias("parts"))
@@ -244,7 +251,10 @@ def decoded(pieces: str, model_path: str):
     @F.arrow_udf(T.StringType())
     def decode(ids: pa.Array) -> pa.Array:
         codec = PieceCodec.load(model)
-        return pa.array([None if i is None else codec.decode(i) for i in ids.to_pylist()], pa.string())
+        values = ids.flatten().to_numpy()
+        ends = np.cumsum([0, *(len(i) if i.is_valid else 0 for i in ids)])
+        return pa.array([codec.decode(values[a:b].tolist()) if valid else None
+                         for a, b, valid in zip(ends, ends[1:], ids.is_valid().to_pylist())], pa.string())
 
     return decode(F.col(pieces))
 
