@@ -10,7 +10,9 @@ a long enough prefix are candidates.  How deep the prefix has to be adapts to th
 documents share the first values all of them are compared; where many do, a document is compared
 with those that share the longest prefixes and with the most central document of each depth.
 Candidates are confirmed on their full sets, the likeliest first; pairs that are already connected
-through confirmed links need no further look.
+through confirmed links need no further look.  The nearest neighbours of a document can all belong to
+its own group, so the orders are walked again with the groups found so far: every close pair that
+crosses two groups is confirmed, until no new link appears.
 
 Missing and empty texts have no shingles and are linked with nothing.  Rows without an id get no
 component and stay.  Rows that share an id count as one document.  An empty table gives an empty
@@ -37,7 +39,7 @@ SIMILARITY = 75
 #: Values of a signature, sorted orders, and values that neighbours share at least.  A pair that is
 #: just similar enough shares them in none of 24 orders with a chance of 2 in a million.
 VALUES, TREES, SHARED, DEPTH = 128, 24, 3, 8
-#: Rows to either side that are compared in an order, and how many of the likeliest are kept.
+#: Rows to either side that are compared in an order, and how many of the likeliest are kept at first.
 NEIGHBOURS, KEPT = 32, 3
 #: Of 128 two-bit samples a pair that is just similar enough differs in 24 on average; one that
 #: differs in more than 44 is similar enough with a chance of 5 in a million.
@@ -90,7 +92,10 @@ def _matrix(column: pa.Array, dtype: type) -> np.ndarray:
 
 
 def _plant(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row for each document and tree: its values in the tree's order, and a sample of two bits each."""
+    """One row for each document and tree: its values in the tree's order, and a sample of two bits each.
+
+    Columns after the id and the signature are passed on.
+    """
     for batch in batches:
         for low in range(0, len(batch), 2000):
             part = batch.slice(low, 2000)
@@ -101,8 +106,8 @@ def _plant(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 order = (np.arange(DEPTH) + SHARED * tree) % VALUES
                 ordered = np.ascontiguousarray(values[:, order], dtype=">u2").view(np.uint8)
                 label = np.concatenate([np.full((len(values), 1), tree, np.uint8), ordered], axis=1)
-                yield pa.RecordBatch.from_arrays([part.column(0), _binary(label), _binary(sample)],
-                                                 ["id", "label", "sample"])
+                yield pa.RecordBatch.from_arrays([part.column(0), _binary(label), _binary(sample), *part.columns[2:]],
+                                                 ["id", "label", "sample", *part.schema.names[2:]])
 
 
 def _differences(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -161,8 +166,33 @@ def neighbours(labels: np.ndarray, samples: np.ndarray,
     return np.concatenate(rows), np.concatenate(others), np.concatenate(fars), onward
 
 
+def crossings(labels: np.ndarray, samples: np.ndarray, groups: np.ndarray,
+              known: int = 0) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[int]]:
+    """Like :func:`neighbours`, but all close pairs of rows that belong to different groups.
+
+    Rows of the same group next to a row take no places: it is compared with those before them.
+    """
+    n, firsts, seconds = len(labels), [np.zeros(0, int)], [np.zeros(0, int)]
+    cell = _runs(labels, 1 + 2 * SHARED)
+    opens = np.concatenate([[True], groups[1:] != groups[:-1]])
+    before = np.maximum.accumulate(np.where(opens, np.arange(n), 0)) - 1
+    row = np.arange(known, n)
+    for step in range(NEIGHBOURS):
+        row = row[before[row] >= step]
+        row = row[cell[before[row] - step] == cell[row]]
+        other = before[row] - step
+        cross = groups[other] != groups[row]
+        firsts.append(row[cross])
+        seconds.append(other[cross])
+    a, b = np.concatenate(firsts), np.concatenate(seconds)
+    apart = _differences(samples[a], samples[b])
+    close = apart <= MOST_DIFFERENT
+    others = np.flatnonzero(groups != groups[-1])[-NEIGHBOURS:]
+    return a[close], b[close], apart[close], sorted({*others.tolist(), *range(max(0, n - NEIGHBOURS), n)})
+
+
 def _walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Candidate pairs of the sorted rows of one task."""
+    """Candidate pairs of the sorted rows of one task; with a column of groups, those that cross them."""
     held = None
     for batch in batches:
         table = pa.Table.from_batches([batch])
@@ -170,11 +200,13 @@ def _walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if held is not None:
             known = len(held)
             table = pa.concat_tables([held, table]).combine_chunks()
-        ids, label, sample = (c.combine_chunks() for c in table.columns)
+        ids, label, sample, *group = (c.combine_chunks() for c in table.columns)
         if len(table) < 2:
             held = table
             continue
-        a, b, apart, onward = neighbours(_matrix(label, np.uint8), _matrix(sample, np.uint64), known)
+        rows = _matrix(label, np.uint8), _matrix(sample, np.uint64)
+        a, b, apart, onward = (crossings(*rows, group[0].dictionary_encode().indices.to_numpy(), known) if group
+                               else neighbours(*rows, known))
         pairs = np.unique(np.stack([np.minimum(a, b), np.maximum(a, b), apart.astype(np.int64)]), axis=1)
         yield pa.RecordBatch.from_arrays([ids.take(pa.array(pairs[0])), ids.take(pa.array(pairs[1])),
                                           pa.array(pairs[2])], ["a", "b", "apart"])
@@ -206,14 +238,17 @@ def label_near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: s
     classes = (described.where("class IS NOT NULL AND id IS NOT NULL").groupBy("class")
                .agg(F.min("id").alias("node"), F.first("signature").alias("signature")))
 
-    planted = classes.select("node", "signature").mapInArrow(_plant, T.StructType([
-        T.StructField("id", id_type), T.StructField("label", T.BinaryType()),
-        T.StructField("sample", T.BinaryType())]))
-    walked = planted.repartitionByRange("label", "id").sortWithinPartitions("label", "id").mapInArrow(
-        _walk, T.StructType([T.StructField("a", id_type), T.StructField("b", id_type),
-                             T.StructField("apart", T.LongType())]))
-    pairs = stored(walked.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b", "apart")
-                    .groupBy("a", "b").agg(F.min("apart").alias("apart")), "near-pairs")
+    def candidates(signed: DataFrame) -> DataFrame:
+        planted = signed.mapInArrow(_plant, T.StructType([
+            T.StructField("id", id_type), T.StructField("label", T.BinaryType()),
+            T.StructField("sample", T.BinaryType()), *signed.schema.fields[2:]]))
+        walked = planted.repartitionByRange("label", "id").sortWithinPartitions("label", "id").mapInArrow(
+            _walk, T.StructType([T.StructField("a", id_type), T.StructField("b", id_type),
+                                 T.StructField("apart", T.LongType())]))
+        return (walked.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b", "apart")
+                .groupBy("a", "b").agg(F.min("apart").alias("apart")))
+
+    pairs = stored(candidates(classes.select("node", "signature")), "near-pairs")
 
     named = stored(pairs.select("a").union(pairs.select("b")).distinct().withColumnRenamed("a", "node"), "near-named")
     texts = stored(docs.join(named, F.col("id") == F.col("node"), "left_semi"), "near-texts")
@@ -232,6 +267,18 @@ def label_near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: s
                   .where("coalesce(root_a, a) <> coalesce(root_b, b)").select("a", "b"))
     roots = connected_components(roots.selectExpr("node AS a", "root AS b").union(confirmed(open_pairs)))
 
+    # A document without any close neighbour cannot cross groups.
+    signed = stored(classes.select("node", "signature").join(named, "node", "left_semi"), "near-signed")
+    tried = pairs.select("a", "b")
+    while True:
+        grouped = signed.join(roots, "node", "left").selectExpr("node", "signature", "coalesce(root, node) AS root")
+        crossing = stored(candidates(grouped).select("a", "b").join(tried, ["a", "b"], "left_anti"), "near-crossing")
+        links = stored(confirmed(crossing), "near-links")
+        if links.isEmpty():
+            break
+        roots = connected_components(roots.selectExpr("node AS a", "root AS b").union(links))
+        tried = tried.union(crossing)
+
     components = classes.select("class", "node").join(roots.withColumnRenamed("node", "linked"),
                                                       F.col("node") == F.col("linked"), "left") \
         .selectExpr("class", "coalesce(root, node) AS found")

@@ -64,6 +64,18 @@ def test_group_held_together_by_one_text(spark):
     assert labelled(docs) == expected(rows)
 
 
+def test_groups_of_two_sets_of_closer_copies(spark):
+    rng, rows = random.Random(8), []
+    changed = lambda words, at: [f"x{rng.randrange(10**9)}" if i in at else w for i, w in enumerate(words)]
+    for group in range(30):  # copies are nearer to those of their own version, but linked to the other's too
+        first = [f"w{rng.randrange(10**6)}" for _ in range(300)]
+        second = changed(first, range(20, 300, 60))
+        rows += [(1000 * group + i, " ".join(changed(version, [rng.randrange(300)])))
+                 for i, version in enumerate([first, second] * 8)]
+    docs = spark.createDataFrame([(*r, "", 0, b"") for r in rows], SCHEMA).repartition(6)
+    assert labelled(docs) == expected(rows)
+
+
 def test_odd_rows(spark):
     rows = [(1, None), (2, ""), (3, " \t"), (4, "One two"), (5, "one  TWO"), (6, "two one"), (7, "word " * 50_000),
             (8, "word " * 7), (9, "a b c d e"), (10, "a b c d e f"), (11, "Ä b c d e"), (12, "ä b c d e")]
