@@ -66,6 +66,10 @@ NAMES = {
                           "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives"}.items()},
 }
 
+#: Titles that stand above licence texts.
+TITLES = [*(name for names in NAMES.values() for name in names), "MIT License (MIT)", "ISC License (ISC)",
+          "BSD Zero Clause License", "Zero-Clause BSD", "zlib License", "zlib/libpng License"]
+
 #: How notices begin; the name of the licence follows.
 PHRASES = ["Licensed under", "Released under", "Distributed under", "Available under", "Published under",
            "SPDX-License-Identifier:"]

@@ -3,7 +3,9 @@
 A text is made canonical: copyright lines go, letters become lower case, equivalent spellings
 become one, and only words and digits are left.  Its digest is then joined to the digests of known
 licences.  The whole text of a document is looked up, and so is each of its paragraphs and lines, since
-notices mostly stand on a line of their own.
+notices mostly stand on a line of their own.  Licences of several lines are looked up wherever their first
+and last words stand as far apart as they should, so a title before them or other text around them does
+not matter.
 
 Missing and empty texts match nothing.  Rows that share an id are taken together, also those
 without an id.  An empty table gives an empty result, and columns other than the id and the text are
@@ -21,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kirana.llm.license_texts import known_texts
+from kirana.llm.license_texts import TITLES, known_texts
 from kirana.llm.storage import in_small_batches
 
 #: Spellings that mean the same.
@@ -62,6 +64,21 @@ def parts_of(text: str) -> tuple[str, set[str]]:
     return canonical(lines), inner | set(lines)
 
 
+#: Letters at either end of a licence that have to agree before its digest is taken.
+ENDS = 40
+
+
+def runs_of(full: str, shapes: list[tuple[str, str, int]]) -> Iterator[tuple[int, int]]:
+    """Where a canonical text may hold a licence, given the first letters, last letters and length of each."""
+    for head, tail, length in shapes:
+        at = full.find(head)
+        while at >= 0:
+            end = at + length
+            if full.endswith(tail, at, end) and full[at - 1: at] in ("", " ") and full[end: end + 1] in ("", " "):
+                yield at, end
+            at = full.find(head, at + 1)
+
+
 def digest_of(canonical_text: str) -> bytes:
     """The digest that licences are looked up by."""
     return hashlib.sha256(canonical_text.encode()).digest()
@@ -79,6 +96,9 @@ def find_licenses(docs: DataFrame, known: list[tuple[str, str]] | None = None, i
     table = spark.createDataFrame([(bytearray(digest_of(t)), licence) for t, licence in texts],
                                   "digest binary, license string")
     lengths = {len(t) for t, _ in texts} - {0}  # only a text of one of these lengths can be a known one
+    long = {parts_of(text)[0] for _, text in known or known_texts() if "\n" in text.strip()} - {""}
+    shapes = sorted({(t[:ENDS], t[-ENDS:], len(t)) for t in long})
+    titles = {"", *(parts_of(title)[0] for title in TITLES)}
     docs = in_small_batches(docs).select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
 
     def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -91,6 +111,10 @@ def find_licenses(docs: DataFrame, known: list[tuple[str, str]] | None = None, i
                         rows.append(row)
                         found.append(digest_of(part))
                         whole.append(part == full)
+                for start, end in runs_of(full, shapes):
+                    rows.append(row)
+                    found.append(digest_of(full[start:end]))
+                    whole.append(end == len(full) and full[:start].strip() in titles)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(pa.array(rows, pa.int64())), pa.array(found, pa.binary()),
                  pa.array(whole, pa.bool_())], ["id", "digest", "whole"])

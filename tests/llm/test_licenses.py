@@ -20,6 +20,18 @@ def test_spelling_case_and_copyright_lines_do_not_matter(spark):
     assert licenses.find_licenses(docs.limit(0)).collect() == []
 
 
+def test_licence_files_alone_and_inside_longer_texts(spark):
+    titles = {"MIT": "The MIT License (MIT)", "ISC": "ISC License", "0BSD": "BSD Zero Clause License", "Zlib": "zlib License"}
+    rows, want = [], set()
+    for i, (licence, title) in enumerate(titles.items()):
+        file = f"{title}\n\nCopyright (c) 2020 Somebody\n{FULL_TEXTS[licence]}"
+        rows += [(i, file), (10 + i, f"A tool.\n\nIt has parts.\n\n{file}\n\nSee also:\n\nthe manual"),
+                 (20 + i, file.replace("software", "hardware").replace("SOFTWARE", "HARDWARE"))]
+        want |= {(i, licence, True), (10 + i, licence, False)}
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {tuple(r) for r in licenses.find_licenses(docs).collect()} == want
+
+
 def test_licences_have_digests_of_their_own():
     owners = {}
     for licence, text in licenses.known_texts():
