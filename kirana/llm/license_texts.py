@@ -1,4 +1,10 @@
-"""Texts of well-known licences, and the short notices that stand for them."""
+"""Texts of well-known licences, and the short notices that stand for them.
+
+Longer licences are files of the folder ``license_files``, named by licence id.
+"""
+
+import re
+from pathlib import Path
 
 _MIT = """
 Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
@@ -39,13 +45,20 @@ required.
 3. This notice may not be removed or altered from any source distribution.
 """
 
-#: Licence id to its whole text, without title and copyright lines.
+#: The part of a longer licence between its title and the advice on how to apply it, which are often left out.
+_BODY = re.compile(r"^\W*(?:Preamble|TERMS AND CONDITIONS FOR USE|1\. Definitions|Statement of Purpose"
+                   r"|This version of the GNU Lesser|Section 1 . Definitions).*?"
+                   r"(?=^\W*END OF TERMS AND CONDITIONS|^Exhibit A - |^\W*Creative Commons is not a party|\Z)", re.S | re.M)
+
+#: Licence id to its whole text; those written here have no title and copyright lines.
 FULL_TEXTS = {
     "MIT": _MIT,
     "ISC": _ISC_GRANT.format(", provided that the above copyright notice and this permission notice appear in all copies")
     + _ISC_DISCLAIMER,
     "0BSD": _ISC_GRANT.format("") + _ISC_DISCLAIMER,
     "Zlib": _ZLIB,
+    **{file.stem: file.read_text(encoding="utf-8")
+       for file in sorted((Path(__file__).parent / "license_files").glob("*.txt"))},
 }
 
 #: Licence id to the names that notices use.
@@ -68,7 +81,8 @@ NAMES = {
 
 #: Titles that stand above licence texts.
 TITLES = [*(name for names in NAMES.values() for name in names), "MIT License (MIT)", "ISC License (ISC)",
-          "BSD Zero Clause License", "Zero-Clause BSD", "zlib License", "zlib/libpng License"]
+          "BSD Zero Clause License", "Zero-Clause BSD", "zlib License", "zlib/libpng License",
+          "BSD 3-Clause License (Revised)", "The 3-Clause BSD License", "New BSD License"]
 
 #: How notices begin; the name of the licence follows.
 PHRASES = ["Licensed under", "Released under", "Distributed under", "Available under", "Published under",
@@ -79,6 +93,8 @@ SUBJECTS = ["", "This work is", "This software is", "This project is", "This fil
 def known_texts() -> list[tuple[str, str]]:
     """``(licence id, text)`` of every whole text and every notice."""
     out = list(FULL_TEXTS.items())
+    out += [(licence, body[0]) for licence, text in FULL_TEXTS.items() if (body := _BODY.search(text))]
+    out.append(("BSD-3-Clause", re.sub(r"(?m)^\d\.", "*", FULL_TEXTS["BSD-3-Clause"])))
     for licence, names in NAMES.items():
         out += [(licence, f"{subject} {phrase} {name}") for name in [*names, licence]
                 for phrase in PHRASES for subject in SUBJECTS]

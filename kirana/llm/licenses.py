@@ -32,12 +32,13 @@ SPELLINGS = {
     "acknowledgement": "acknowledgment", "noncommercial": "non commercial", "noninfringement": "non infringement",
     "gplv2": "gpl version 2", "gplv3": "gpl version 3", "lgplv3": "lgpl version 3", "agplv3": "agpl version 3",
     "v2": "version 2", "v3": "version 3", "organisation": "organization", "favour": "favor", "whilst": "while",
-    "holder": "owner", "holders": "owners",
+    "holder": "owner", "holders": "owners", "https": "http",
 }
 #: Words that do not tell licences apart.
 FILLERS = ("the", "a", "an", "of", "terms", "and", "or")
 _WRITTEN = SPELLINGS | dict.fromkeys(FILLERS, "")
-_COPYRIGHT = re.compile(r"\W*(copyright\W*(\(c\)|©|\d{4})|\(c\)|©|all rights reserved)")
+#: List items of licences that begin with "(c)" are no copyright lines.
+_COPYRIGHT = re.compile(r"\W*(copyright\W*(\(c\)|©|\d{4})|\(c\)(?! (?:you must|under patent) )|©|all rights reserved)")
 _WORD = re.compile(r"[^\W_]+")
 
 

@@ -32,6 +32,21 @@ def test_licence_files_alone_and_inside_longer_texts(spark):
     assert {tuple(r) for r in licenses.find_licenses(docs).collect()} == want
 
 
+def test_longer_licences_in_full_and_without_their_frame(spark):
+    bodies = {"GPL-2.0": ("Preamble", "END OF TERMS"), "GPL-3.0": ("Preamble", "END OF TERMS"),
+              "Apache-2.0": ("TERMS AND", "END OF TERMS"), "MPL-2.0": ("1. Definitions", "Exhibit A - "),
+              "CC0-1.0": ("Statement of", None), "LGPL-3.0": ("This version", None), "BSD-3-Clause": ("Redist", None),
+              "CC-BY-SA-4.0": ("Section 1 ", "Creative Commons is not a party")}
+    rows, want = [], set()
+    for i, (licence, (start, end)) in enumerate(bodies.items()):
+        text = FULL_TEXTS[licence]
+        body = text[text.index(start): text.index(end) if end else None]
+        rows += [(i, text), (10 + i, f"About this tool\n\n{' '.join(body.split())}\n\nThanks")]
+        want |= {(i, licence, True), (10 + i, licence, False)}
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {tuple(r) for r in licenses.find_licenses(docs).collect()} >= want
+
+
 def test_licences_have_digests_of_their_own():
     owners = {}
     for licence, text in licenses.known_texts():
