@@ -6,7 +6,7 @@ a text and a benchmark item share a seed, their words are laid side by side, and
 contaminated if at least ``EQUAL`` of some ``WINDOW`` consecutive words agree.
 
 Words are compared in lower case and split at white space.  Items with fewer than ``WINDOW``
-words cannot be told from chance and match nothing, as do missing and empty texts.  Repeated rows
+words count only where they stand whole and unchanged.  Missing and empty texts match nothing.  Repeated rows
 give repeated results, and ids are passed through as they are.  Columns other than those named are
 never looked at.
 """
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kirana.llm.storage import in_small_batches
-from kirana.llm.words import mix, words_of
+from kirana.llm.words import mix, shingles, words_of
 
 #: Positions that count (1) and are ignored (0).  However three of 13 words are replaced, at least
 #: one of these fits between them.
@@ -50,7 +50,7 @@ class Benchmark:
 
     def __init__(self, items: list[np.ndarray]):
         self.items = items
-        parts = [(seeds(words, m), i) for i, words in enumerate(items) for m in range(len(MASKS))]
+        parts = [(seeds(words if len(words) >= WINDOW else words[:0], m), i) for i, words in enumerate(items) for m in range(len(MASKS))]
         hashes = np.concatenate([p for p, _ in parts] + [np.zeros(0, np.uint64)])
         order = np.argsort(hashes)
         self.seeds = hashes[order]
@@ -58,6 +58,28 @@ class Benchmark:
         self.place = np.concatenate([np.arange(len(p)) for p, _ in parts] + [np.zeros(0, np.int64)])[order]
         self.filter = np.zeros(1 << _FILTER_BITS, bool)
         self.filter[self.seeds >> np.uint64(64 - _FILTER_BITS)] = True
+        self.short = {}
+        for size in sorted({len(words) for words in items if 0 < len(words) < WINDOW}):
+            own = np.array([i for i, words in enumerate(items) if len(words) == size])
+            hashes = np.concatenate([shingles(items[i], size) for i in own])
+            order = np.argsort(hashes)
+            self.short[size] = hashes[order], own[order]
+
+    def whole(self, words: np.ndarray, first: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+        """Like :meth:`overlaps`, for short items: where each stands first in a text."""
+        for size, (hashes, items) in self.short.items():
+            if len(words) < size:
+                continue
+            runs = shingles(words, size)
+            low = np.searchsorted(hashes, runs)
+            at = np.flatnonzero(hashes[np.minimum(low, len(hashes) - 1)] == runs)
+            text = np.searchsorted(first, at, side="right") - 1
+            inside = at + size <= first[text + 1]
+            at, text = at[inside], text[inside]
+            _, once = np.unique(np.stack([text, low[at]], axis=1), axis=0, return_index=True)
+            for t, place in zip(text[once].tolist(), at[once].tolist()):
+                for item in items[low[place]: np.searchsorted(hashes, runs[place], side="right")].tolist():
+                    yield t, item, int(place - first[t]), size
 
     def hits(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Word, item and the item's word of every shared seed."""
@@ -88,6 +110,7 @@ class Benchmark:
                     best[t, i] = max(best.get((t, i), (0, 0)), (n, -int(low - first[t] + inside[0])))
         for (t, i), (n, start) in best.items():
             yield t, i, -start, n
+        yield from self.whole(words, first)
 
 
 def _blocks(benchmark: DataFrame) -> Iterator[tuple[list, list[np.ndarray]]]:
@@ -95,7 +118,7 @@ def _blocks(benchmark: DataFrame) -> Iterator[tuple[list, list[np.ndarray]]]:
     ids, items, size = [], [], 0
     for row in benchmark.toLocalIterator():
         for _, words in words_of(pc.utf8_lower(pa.array([row[1]], pa.string()))):
-            if len(words.hashes) >= WINDOW:
+            if len(words.hashes):
                 ids.append(row[0])
                 items.append(words.hashes)
                 size += len(words.hashes)

@@ -14,6 +14,8 @@ def expected(docs, items):
         words = (text or "").lower().split()
         for i, item, *_ in items:
             own = (item or "").lower().split()
+            if 0 < len(own) < dc.WINDOW and any(words[k:k + len(own)] == own for k in range(len(words))):
+                out.add((d, i))
             for shift in range(-len(own), len(words)):
                 same = [0 <= shift + k < len(words) and words[shift + k] == w for k, w in enumerate(own)]
                 inside = [0 <= shift + k < len(words) for k in range(len(own))]
@@ -54,6 +56,14 @@ def test_finds_exactly_what_sliding_finds(spark, monkeypatch):
     assert dc.find_contamination(frames[0], frames[1].limit(0)).collect() == []
 
 
+def test_short_items_are_found_whole_only(spark):
+    items = [(1, "What is the capital of France?", 0), (2, "what is THE capital of France?", 0), (3, "Who?", 0)]
+    docs = [(1, "Quiz: what is the capital of france? Paris. What is the capital of France?", ""),
+            (2, "What is the capital of", ""), (3, "France? who?", ""), (4, "What was the capital of France?", "")]
+    frames = spark.createDataFrame(docs, DOCS).coalesce(1), spark.createDataFrame(items, ITEMS)
+    assert sorted(map(tuple, dc.find_contamination(*frames).collect())) == [(1, 1, 1, 6), (1, 2, 1, 6), (3, 3, 1, 1)]
+
+
 def test_whole_items_in_documents_are_found(spark, small_dir):
     docs = {r.doc_id: (r.text or "").lower() for r in spark.read.parquet(f"{small_dir}/documents.parquet").collect()}
     items = {r.item_id: r.text.lower() for r in spark.read.parquet(f"{small_dir}/benchmark.parquet").collect()}
