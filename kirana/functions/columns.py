@@ -16,7 +16,7 @@ PRICE_STRIP_TOKENS = ("₹", ",", '"')
 #: A plain decimal number: optional sign, digits with at most one point,
 #: optional exponent.  Anything else (``12d``, ``0x1p3``, ``nan``,
 #: ``1.2.3``, ``Rs. 2499``, empty) is not a price.
-DECIMAL_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 #: Leading or trailing white space, Unicode aware.
 _EDGE_SPACE = r"(?U)^\s+|\s+$"
