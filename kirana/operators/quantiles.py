@@ -33,21 +33,19 @@ from kirana.operators.common import null_safe_join
 from kirana.session import checkpoint_root
 
 
-def exact_quantiles_long(df: DataFrame, value: str, groups: Sequence[str] = (),
-                         probs: Sequence[float] = (0.5,), partitions: int | None = None
-                         ) -> DataFrame:
-    """Exact quantiles of ``value`` per group, one row per (group, p).
+def running_counts(counted: DataFrame, value: str, groups: Sequence[str] = (), weight: str = "_w",
+                   partitions: int | None = None) -> DataFrame:
+    """Where each distinct value stands among the values of its group.
 
-    Returns ``groups..., p, n, quantile``; groups without a non-null value
-    are absent.  Callers turn NaN into NULL first when NaN means missing.
+    ``counted`` has one row per ``(groups..., value)`` with its number of occurrences in ``weight``, which
+    may be 0 for values that are only looked up.  Adds ``_below``, the occurrences of smaller values in
+    the group, and ``_n``, those of all.
     """
     groups = list(groups)
-    spark = df.sparkSession
+    spark = counted.sparkSession
     if partitions is None:
         partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     v = F.col(value)
-    counted = (df.select(*groups, value).where(v.isNotNull())
-               .groupBy(*groups, value).agg(F.count(F.lit(1)).alias("_w")))
     # Cut points that are computed once and stored say which block a value belongs to, so every
     # branch of the plan agrees on the blocks.  Any cut points give the exact answer.
     checkpoint_root(spark)
@@ -58,7 +56,7 @@ def exact_quantiles_long(df: DataFrame, value: str, groups: Sequence[str] = (),
         cut = null_safe_join(counted, cuts, groups)
     else:  # one row of as many values as there are blocks
         cut = counted.withColumn("_cuts", F.array(*map(F.lit, cuts.first()["_cuts"] or [])))
-    ranged = cut.select(*groups, value, "_w", F.size(F.filter("_cuts", lambda c: c < v)).alias("_pid"))
+    ranged = cut.select(*groups, value, F.col(weight).alias("_w"), F.size(F.filter("_cuts", lambda c: c < v)).alias("_pid"))
     block_keys = ["_pid", *groups]
     running = Window.partitionBy(*block_keys).orderBy(v).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
@@ -73,8 +71,24 @@ def exact_quantiles_long(df: DataFrame, value: str, groups: Sequence[str] = (),
               .drop("_block"))
 
     located = null_safe_join(ranged, blocks, block_keys)
-    first = F.col("_before") + F.col("_upto") - F.col("_w")
-    last = F.col("_before") + F.col("_upto") - 1
+    return located.select(*groups, v, F.col("_w").alias(weight),
+                          (F.col("_before") + F.col("_upto") - F.col("_w")).alias("_below"), "_n")
+
+
+def exact_quantiles_long(df: DataFrame, value: str, groups: Sequence[str] = (),
+                         probs: Sequence[float] = (0.5,), partitions: int | None = None
+                         ) -> DataFrame:
+    """Exact quantiles of ``value`` per group, one row per (group, p).
+
+    Returns ``groups..., p, n, quantile``; groups without a non-null value
+    are absent.  Callers turn NaN into NULL first when NaN means missing.
+    """
+    groups = list(groups)
+    v = F.col(value)
+    counted = (df.select(*groups, value).where(v.isNotNull())
+               .groupBy(*groups, value).agg(F.count(F.lit(1)).alias("_w")))
+    located = running_counts(counted, value, groups, partitions=partitions)
+    first, last = F.col("_below"), F.col("_below") + F.col("_w") - 1
     probs_col = F.array(*[F.lit(float(p)) for p in probs])
     pos = (F.col("_n") - 1) * F.col("p")
     lo_rank, hi_rank = F.floor(pos), F.ceil(pos)

@@ -23,7 +23,8 @@ from kirana.operators.quantiles import exact_quantiles
 from kirana.session import checkpoint_root, fresh_dir
 from kirana.sources import layouts
 from kirana.sources.sql import sql_query as _sql_query
-from kirana.sources.tables import KEYS, SCHEMAS, SHOP_TABLES, committed_paths, read_table, table_path
+from kirana.sources.tables import (KEYS, SCHEMAS, SHOP_TABLES, commit_paths, committed_paths, paths_in_force,
+                                   read_table)
 
 
 def _t(spark, data_dir, name):
@@ -502,7 +503,7 @@ def commit_order_batches(spark: SparkSession, data_dir: str, run_date: str = "20
     # Every attempt writes into new folders; the manifest, written last,
     # names the folders of the attempt that completed.
     attempt = uuid.uuid4().hex[:8]
-    stored = {name: committed_paths(spark, data_dir, name) or [table_path(data_dir, name)] for name in SCHEMAS}
+    stored = paths_in_force(spark, data_dir)
     tables = stored | {
         "outcome": [f"{run_dir}/outcome-{attempt}"],
         "rejections": [f"{run_dir}/rejections-{attempt}"],
@@ -516,9 +517,7 @@ def commit_order_batches(spark: SparkSession, data_dir: str, run_date: str = "20
     added_orders.write.parquet(tables["purchases"][-1])
     added_lines.write.parquet(tables["purchase_lines"][-1])
     products.write.parquet(tables["products"][0])
-    (spark.createDataFrame([(name, paths) for name, paths in tables.items()],
-                           "table_name string, paths array<string>")
-     .coalesce(1).write.json(f"{run_dir}/manifest-{attempt}"))
+    commit_paths(spark, run_dir, attempt, tables)
     return _committed_outcome(spark, run_dir)
 
 

@@ -79,6 +79,18 @@ def committed_paths(spark: SparkSession, run_dir: str, name: str) -> list[str]:
     return list(row["paths"]) if row else []
 
 
+def paths_in_force(spark: SparkSession, data_dir: str) -> dict[str, list[str]]:
+    """Where every shop table lies: in a folder of tables, or as a committed change run left it."""
+    return {name: committed_paths(spark, data_dir, name) or [table_path(data_dir, name)] for name in SCHEMAS}
+
+
+def commit_paths(spark: SparkSession, run_dir: str, attempt: str, tables: dict[str, list[str]]) -> None:
+    """Publish the tables of a change run, all at once.  Whoever reads ``run_dir`` sees none of them before."""
+    (spark.createDataFrame([(name, paths) for name, paths in tables.items()],
+                           "table_name string, paths array<string>")
+     .coalesce(1).write.json(f"{run_dir}/manifest-{attempt}"))
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one shop table with its declared schema.
 

@@ -7,7 +7,7 @@ repeated rows, repeated keys).
 import pytest
 
 from kirana.checking import compare, duckdb_result, spark_rows
-from kirana.plans import catalog, changes, insights, orders, streams, toolkit
+from kirana.plans import catalog, changes, customers, insights, market, orders, streams, toolkit
 
 CASES = {
     "count_orders": (orders.count_orders, orders.COUNT_ORDERS_SQL),
@@ -77,6 +77,12 @@ CASES = {
                                        insights.FIRST_ORDER_CATEGORY_RETENTION_SQL),
     "submission_outcome_summary": (changes.submission_outcome_summary,
                                    changes.SUBMISSION_OUTCOME_SUMMARY_SQL),
+    "orders_with_customer_history": (customers.orders_with_customer_history,
+                                     customers.ORDERS_WITH_CUSTOMER_HISTORY_SQL),
+    "merge_duplicate_customers": (customers.merge_duplicate_customers,
+                                  customers.MERGE_DUPLICATE_CUSTOMERS_SQL),
+    "build_products_from_catalog": (market.build_products_from_catalog, market.BUILD_PRODUCTS_FROM_CATALOG_SQL),
+    "price_position_in_market": (market.price_position_in_market, market.PRICE_POSITION_IN_MARKET_SQL),
     "clean_catalog_export": (catalog.clean_catalog_export, catalog.CLEAN_CATALOG_EXPORT_SQL),
     "rounded_means": (catalog.rounded_means, catalog.ROUNDED_MEANS_SQL),
     "filter_greater": (catalog.filter_greater, catalog.FILTER_GREATER_SQL),
