@@ -5,10 +5,10 @@ from __future__ import annotations
 import inspect
 from collections.abc import Callable
 
-from kirana.plans import (catalog, changes, customers, insights, market, models, orders, refresh, sketches, streams,
-                          toolkit)
+from kirana.plans import (catalog, changes, customers, insights, market, models, orders, outlook, refresh, sketches,
+                          streams, toolkit)
 
-_MODULES = (orders, insights, customers, catalog, market, changes, refresh, streams, sketches, models, toolkit)
+_MODULES = (orders, insights, customers, catalog, market, changes, refresh, streams, sketches, models, outlook, toolkit)
 #: Jobs whose function name differs from the job name.
 _RENAMED = {"price_tier_products": "price_tier", "strip_price_marks": "strip_currency",
             "parse_scraped_prices": "to_numeric", "add_quantity": "add_constant",
