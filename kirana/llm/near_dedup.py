@@ -9,10 +9,13 @@ sorted in many orders, one for each tree of the forest, and only neighbours in a
 a long enough prefix are candidates.  How deep the prefix has to be adapts to the region: where few
 documents share the first values all of them are compared; where many do, a document is compared
 with those that share the longest prefixes and with the most central document of each depth.
-Candidates are confirmed on their full sets, the likeliest first; pairs that are already connected
-through confirmed links need no further look.  The nearest neighbours of a document can all belong to
-its own group, so the orders are walked again with the groups found so far: every close pair that
-crosses two groups is confirmed, until no new link appears.
+
+Candidates whose signatures are alike are joined into regions.  A region only has to hold all links;
+that two documents are in one says nothing yet.  Links are then confirmed on full sets.  A region is
+dealt out in blocks, each with the region's first document, and all sets of a block are compared.  What
+is still apart from the first document after that is compared with the whole region, block by block.  So
+no link within a region is lost, a large group of copies is settled in one pass, and of all comparisons
+only one link per document and block is written.
 
 Missing and empty texts have no shingles and are linked with nothing.  Rows without an id get no
 component and stay.  Rows that share an id count as one document.  An empty table gives an empty
@@ -39,11 +42,15 @@ SIMILARITY = 75
 #: Values of a signature, sorted orders, and values that neighbours share at least.  A pair that is
 #: just similar enough shares them in none of 24 orders with a chance of 2 in a million.
 VALUES, TREES, SHARED, DEPTH = 128, 24, 3, 8
-#: Rows to either side that are compared in an order, and how many of the likeliest are kept at first.
-NEIGHBOURS, KEPT = 32, 3
+#: Rows to either side that are compared in an order.
+NEIGHBOURS = 32
 #: Of 128 two-bit samples a pair that is just similar enough differs in 24 on average; one that
 #: differs in more than 44 is similar enough with a chance of 5 in a million.
 MOST_DIFFERENT = 44
+#: Documents of a region that are compared with each other at once.
+BLOCK = 256
+#: Shingles that more documents of a block share are counted by a product of matrices.
+FREQUENT = 16
 
 _RANDOM = np.random.default_rng(20)
 _FACTOR = _RANDOM.integers(0, 1 << 31, VALUES, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -122,30 +129,34 @@ def _runs(labels: np.ndarray, width: int) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(change)])
 
 
-def neighbours(labels: np.ndarray, samples: np.ndarray,
-               known: int = 0) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[int]]:
-    """Candidate pairs among sorted rows: two row numbers and their differences.
+def joined(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For each of ``n`` rows the first row that it is connected with through the links ``(a, b)``."""
+    groups = np.arange(n)
+    while True:
+        lower = groups.copy()
+        np.minimum.at(lower, a, groups[b])
+        np.minimum.at(lower, b, groups[a])
+        np.minimum.at(lower, groups, lower.copy())
+        lower = lower[lower]
+        if (lower == groups).all():
+            return groups
+        groups = lower
+
+
+def neighbours(labels: np.ndarray, samples: np.ndarray, known: int = 0) -> tuple[np.ndarray, list[int]]:
+    """For each of the sorted rows the first one that it is connected with through similar neighbours.
 
     The first ``known`` rows have been compared with each other before.  Also returns the rows that
     the following ones have to be compared with.
     """
-    n, firsts, seconds = len(labels), [], []
+    n, rows, others, centres = len(labels), [np.zeros(0, int)], [np.zeros(0, int)], []
     cell = _runs(labels, 1 + 2 * SHARED)
     for step in range(1, min(NEIGHBOURS, n - 1) + 1):
         at = np.flatnonzero(cell[step:] == cell[:-step])
         at = at[at + step >= known]
-        firsts.append(at)
-        seconds.append(at + step)
-    a, b = np.concatenate([*firsts, np.zeros(0, int)]), np.concatenate([*seconds, np.zeros(0, int)])
-    apart = _differences(samples[a], samples[b])
-    close = apart <= MOST_DIFFERENT
-    a, b, apart = a[close], b[close], apart[close]
-    row, other, far = np.concatenate([a, b]), np.concatenate([b, a]), np.concatenate([apart, apart])
-    order = np.lexsort((far, row))
-    row, other, far = row[order], other[order], far[order]
-    rank = np.arange(len(row)) - np.searchsorted(row, row)
-    row, other, far = row[rank < KEPT], other[rank < KEPT], far[rank < KEPT]
-    rows, others, fars, centres = [row], [other], [far], []
+        at = at[_differences(samples[at], samples[at + step]) <= MOST_DIFFERENT]
+        rows.append(at)
+        others.append(at + step)
     for depth in range(SHARED, DEPTH + 1):
         runs = _runs(labels, 1 + 2 * depth)
         sizes = np.bincount(runs)
@@ -155,44 +166,16 @@ def neighbours(labels: np.ndarray, samples: np.ndarray,
             votes = np.unpackbits(samples[members].view(np.uint8), axis=1).sum(axis=0)
             middle = np.packbits(votes * 2 > len(members)).view(np.uint64)
             centre = members[np.argmin(_differences(samples[members], middle))]
-            far = _differences(samples[members], samples[centre])
-            near = (far <= MOST_DIFFERENT) & (members != centre)
-            rows.append(members[near])
-            others.append(np.full(near.sum(), centre))
-            fars.append(far[near])
+            near = members[_differences(samples[members], samples[centre]) <= MOST_DIFFERENT]
+            rows.append(near)
+            others.append(np.full(len(near), centre))
             if run == len(sizes) - 1:
                 centres.append(int(centre))
-    onward = sorted({*centres, *range(max(0, n - NEIGHBOURS), n)})
-    return np.concatenate(rows), np.concatenate(others), np.concatenate(fars), onward
-
-
-def crossings(labels: np.ndarray, samples: np.ndarray, groups: np.ndarray,
-              known: int = 0) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[int]]:
-    """Like :func:`neighbours`, but all close pairs of rows that belong to different groups.
-
-    Rows of the same group next to a row take no places: it is compared with those before them.
-    """
-    n, firsts, seconds = len(labels), [np.zeros(0, int)], [np.zeros(0, int)]
-    cell = _runs(labels, 1 + 2 * SHARED)
-    opens = np.concatenate([[True], groups[1:] != groups[:-1]])
-    before = np.maximum.accumulate(np.where(opens, np.arange(n), 0)) - 1
-    row = np.arange(known, n)
-    for step in range(NEIGHBOURS):
-        row = row[before[row] >= step]
-        row = row[cell[before[row] - step] == cell[row]]
-        other = before[row] - step
-        cross = groups[other] != groups[row]
-        firsts.append(row[cross])
-        seconds.append(other[cross])
-    a, b = np.concatenate(firsts), np.concatenate(seconds)
-    apart = _differences(samples[a], samples[b])
-    close = apart <= MOST_DIFFERENT
-    others = np.flatnonzero(groups != groups[-1])[-NEIGHBOURS:]
-    return a[close], b[close], apart[close], sorted({*others.tolist(), *range(max(0, n - NEIGHBOURS), n)})
+    return joined(n, np.concatenate(rows), np.concatenate(others)), sorted({*centres, *range(max(0, n - NEIGHBOURS), n)})
 
 
 def _walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Candidate pairs of the sorted rows of one task; with a column of groups, those that cross them."""
+    """Joins similar neighbours among the sorted rows of one task; writes one link per row at most."""
     held = None
     for batch in batches:
         table = pa.Table.from_batches([batch])
@@ -200,28 +183,50 @@ def _walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if held is not None:
             known = len(held)
             table = pa.concat_tables([held, table]).combine_chunks()
-        ids, label, sample, *group = (c.combine_chunks() for c in table.columns)
-        if len(table) < 2:
-            held = table
-            continue
-        rows = _matrix(label, np.uint8), _matrix(sample, np.uint64)
-        a, b, apart, onward = (crossings(*rows, group[0].dictionary_encode().indices.to_numpy(), known) if group
-                               else neighbours(*rows, known))
-        pairs = np.unique(np.stack([np.minimum(a, b), np.maximum(a, b), apart.astype(np.int64)]), axis=1)
-        yield pa.RecordBatch.from_arrays([ids.take(pa.array(pairs[0])), ids.take(pa.array(pairs[1])),
-                                          pa.array(pairs[2])], ["a", "b", "apart"])
-        held = table.take(pa.array(onward))
-
-
-@F.arrow_udf(T.BooleanType())
-def similar(left: pa.Array, right: pa.Array) -> pa.Array:
-    """Whether the full shingle sets of two texts are similar enough."""
-    out = []
-    for low in range(0, len(left), 128):
-        for x, y in zip(shingle_sets(left.slice(low, 128)), shingle_sets(right.slice(low, 128))):
-            both = len(np.intersect1d(x, y, assume_unique=True))
-            out.append(both > 0 and 100 * both >= SIMILARITY * (len(x) + len(y) - both))
-    return pa.array(out, pa.bool_())
+        ids, label, sample = (c.combine_chunks() for c in table.columns)
+        if len(table) > 1:
+            groups, onward = neighbours(_matrix(label, np.uint8), _matrix(sample, np.uint64), known)
+            at = np.flatnonzero(groups != np.arange(len(groups)))
+            yield pa.RecordBatch.from_arrays([ids.take(pa.array(at)), ids.take(pa.array(groups[at]))], ["a", "b"])
+            table = table.take(pa.array(onward))
+        held = table
+
+
+def shared_counts(sets: list[np.ndarray]) -> np.ndarray:
+    """How many values each two of the sets have in common."""
+    n = len(sets)
+    owners = np.repeat(np.arange(n), [len(s) for s in sets])
+    values = np.concatenate(sets)
+    order = np.argsort(values, kind="stable")
+    owners, values = owners[order], values[order]
+    starts = np.flatnonzero(np.r_[True, values[1:] != values[:-1]][: len(values)])
+    sizes = np.diff(np.r_[starts, len(values)])
+    pairs = [np.zeros(0, int)]
+    for size in np.unique(sizes[(sizes > 1) & (sizes <= FREQUENT)]):
+        holders = owners[starts[sizes == size][:, None] + np.arange(size)]
+        i, j = np.triu_indices(size, 1)
+        pairs.append((holders[:, i] * n + holders[:, j]).ravel())
+    counts = np.bincount(np.concatenate(pairs), minlength=n * n).reshape(n, n).astype(np.float32)
+    counts += counts.T
+    common = np.flatnonzero(sizes > FREQUENT)
+    for low in range(0, len(common), 4096):
+        part = common[low: low + 4096]
+        held = np.zeros((len(part), n), np.float32)
+        column = np.repeat(np.arange(len(part)), sizes[part])
+        within = np.arange(len(column)) - np.repeat(np.cumsum(sizes[part]) - sizes[part], sizes[part])
+        held[column, owners[starts[part][column] + within]] = 1
+        counts += held.T @ held
+    return counts
+
+
+def _confirm(table: pa.Table) -> pa.Table:
+    """Links each text of a block to the first one that it is connected with through similar sets."""
+    sets = list(shingle_sets(table["text"].combine_chunks()))
+    sizes, both = np.array([len(s) for s in sets]), shared_counts(sets)
+    linked = (both > 0) & (100 * both >= SIMILARITY * (sizes[:, None] + sizes - both))
+    groups = joined(len(sets), *np.nonzero(np.triu(linked, 1)))
+    at = np.flatnonzero(groups != np.arange(len(groups)))
+    return pa.table({"a": table["node"].take(pa.array(at)), "b": table["node"].take(pa.array(groups[at]))})
 
 
 def label_near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -232,52 +237,44 @@ def label_near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: s
     """
     docs = in_small_batches(docs).select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     id_type = docs.schema["id"].dataType
-    schema = T.StructType([T.StructField("id", id_type), T.StructField("n_shingles", T.LongType()),
-                           T.StructField("class", T.BinaryType()), T.StructField("signature", T.BinaryType())])
-    described = stored(docs.mapInArrow(_describe, schema), "near-sets")
+    pair = T.StructType([T.StructField("a", id_type), T.StructField("b", id_type)])
+    described = stored(docs.mapInArrow(_describe, T.StructType([
+        T.StructField("id", id_type), T.StructField("n_shingles", T.LongType()),
+        T.StructField("class", T.BinaryType()), T.StructField("signature", T.BinaryType())])), "near-sets")
     classes = (described.where("class IS NOT NULL AND id IS NOT NULL").groupBy("class")
                .agg(F.min("id").alias("node"), F.first("signature").alias("signature")))
 
-    def candidates(signed: DataFrame) -> DataFrame:
-        planted = signed.mapInArrow(_plant, T.StructType([
-            T.StructField("id", id_type), T.StructField("label", T.BinaryType()),
-            T.StructField("sample", T.BinaryType()), *signed.schema.fields[2:]]))
-        walked = planted.repartitionByRange("label", "id").sortWithinPartitions("label", "id").mapInArrow(
-            _walk, T.StructType([T.StructField("a", id_type), T.StructField("b", id_type),
-                                 T.StructField("apart", T.LongType())]))
-        return (walked.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b", "apart")
-                .groupBy("a", "b").agg(F.min("apart").alias("apart")))
-
-    pairs = stored(candidates(classes.select("node", "signature")), "near-pairs")
-
-    named = stored(pairs.select("a").union(pairs.select("b")).distinct().withColumnRenamed("a", "node"), "near-named")
-    texts = stored(docs.join(named, F.col("id") == F.col("node"), "left_semi"), "near-texts")
-
-    def confirmed(wanted: DataFrame) -> DataFrame:
-        left = texts.selectExpr("id AS a", "text AS left_text")
-        right = texts.selectExpr("id AS b", "text AS right_text")
-        return wanted.join(left, "a").join(right, "b").where(similar("left_text", "right_text")).select("a", "b")
-
-    both = pairs.union(pairs.select("b", "a", "apart"))
-    best = (both.groupBy("a").agg(F.min(F.struct("apart", "b")).alias("best"))
-            .selectExpr("least(a, best.b) AS a", "greatest(a, best.b) AS b").distinct())
-    roots = connected_components(confirmed(best))
-    left, right = roots.selectExpr("node AS a", "root AS root_a"), roots.selectExpr("node AS b", "root AS root_b")
-    open_pairs = (pairs.join(left, "a", "left").join(right, "b", "left")
-                  .where("coalesce(root_a, a) <> coalesce(root_b, b)").select("a", "b"))
-    roots = connected_components(roots.selectExpr("node AS a", "root AS b").union(confirmed(open_pairs)))
-
-    # A document without any close neighbour cannot cross groups.
-    signed = stored(classes.select("node", "signature").join(named, "node", "left_semi"), "near-signed")
-    tried = pairs.select("a", "b")
-    while True:
-        grouped = signed.join(roots, "node", "left").selectExpr("node", "signature", "coalesce(root, node) AS root")
-        crossing = stored(candidates(grouped).select("a", "b").join(tried, ["a", "b"], "left_anti"), "near-crossing")
-        links = stored(confirmed(crossing), "near-links")
-        if links.isEmpty():
-            break
-        roots = connected_components(roots.selectExpr("node AS a", "root AS b").union(links))
-        tried = tried.union(crossing)
+    planted = classes.select("node", "signature").mapInArrow(_plant, T.StructType([
+        T.StructField("id", id_type), T.StructField("label", T.BinaryType()), T.StructField("sample", T.BinaryType())]))
+    alike = stored(planted.repartitionByRange("label", "id").sortWithinPartitions("label", "id").mapInArrow(_walk, pair)
+                   .where("a <> b").distinct(), "near-pairs")
+    regions = stored(connected_components(alike).withColumnRenamed("root", "region"), "near-regions")
+    texts = stored(docs.join(regions, F.col("id") == F.col("node")).dropDuplicates(["node"]).select("node", "region", "text"),
+                   "near-texts")
+    sized = texts.join(regions.groupBy("region").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks")), "region")
+
+    # The first document of a region goes to all of its blocks and ties them together.
+    first = sized.withColumn("block", F.explode(F.expr("""
+        if(node = region, sequence(0, blocks - 1), array(int(pmod(xxhash64(node), blocks))))""")))
+    links = stored(first.groupBy("region", "block").applyInArrow(_confirm, pair), "near-links")
+    roots = stored(connected_components(links), "near-roots")
+
+    # Small regions are settled.  In others, what is apart from the first document meets all the rest.
+    open_rows = (sized.where("blocks > 1").join(roots, "node", "left")
+                 .withColumn("apart", F.expr("int(coalesce(root, node) <> region)")))
+    shares = (open_rows.groupBy("region", "apart").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("n"))
+              .groupBy("region").agg(F.sum(F.expr("n * apart")).cast("int").alias("apart_blocks"), F.sum("n").cast("int").alias("all_blocks"))
+              .where("apart_blocks > 0"))
+    meeting = (open_rows.join(shares, "region")
+               .withColumn("block", F.expr("""int(if(apart = 1, pmod(xxhash64(node), apart_blocks),
+                                                  apart_blocks + pmod(xxhash64(node), all_blocks - apart_blocks)))"""))
+               .withColumn("other", F.explode(F.expr("sequence(0, all_blocks - 1)")))
+               .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+               .where("low < apart_blocks"))
+    crossing = stored(meeting.select("region", "low", "high", "node", "text").groupBy("region", "low", "high")
+                      .applyInArrow(_confirm, pair), "near-crossing")
+    if not crossing.isEmpty():
+        roots = connected_components(roots.selectExpr("node AS a", "root AS b").union(crossing))
 
     components = classes.select("class", "node").join(roots.withColumnRenamed("node", "linked"),
                                                       F.col("node") == F.col("linked"), "left") \

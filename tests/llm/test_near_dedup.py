@@ -3,10 +3,11 @@
 import random
 import re
 
+import numpy as np
 import pytest
 
 from kirana.llm.components import connected_components
-from kirana.llm.near_dedup import label_near_copies
+from kirana.llm.near_dedup import label_near_copies, shared_counts
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, node string, kept int, label binary"
@@ -93,3 +94,26 @@ def test_whole_tables(spark, data_root, folder):
     docs = spark.read.parquet(f"{data_root}/{folder}/documents.parquet")
     rows = [(r.doc_id, r.text) for r in docs.select("doc_id", "text").collect()]
     assert labelled(docs) == expected(rows)
+
+
+def test_every_link_among_many_texts_of_one_template(spark):
+    # All texts share 70% of their shingles; every other pair of neighbours shares 77%.
+    rng, rows = random.Random(3), []
+    template = " ".join(f"t{i}" for i in range(60))
+    for pair in range(4000):
+        start = [f"p{pair}x{i}" for i in range(3)]
+        for half in range(2):
+            tail = start if pair % 2 else [f"h{half}p{pair}x{i}" for i in range(3)]
+            rows.append((2 * pair + half, f"{template} {' '.join(tail)} " + " ".join(f"u{rng.randrange(10**12)}" for _ in range(9))))
+    assert len(shingle_set(rows[0][1]) & shingle_set(rows[5][1])) / len(shingle_set(rows[0][1]) | shingle_set(rows[5][1])) == 0.7
+    docs = spark.createDataFrame([(*r, "", 0, b"") for r in rows], SCHEMA).repartition(8)
+    assert labelled(docs) == [(i, 68, i - i % 2 if i // 2 % 2 else i, not (i % 2 and i // 2 % 2)) for i in range(8000)]
+
+
+def test_shared_counts():
+    source = np.random.default_rng(6)
+    sets = [np.unique(source.integers(0, 300, source.integers(0, 200)).astype(np.uint64)) for _ in range(60)]
+    got = shared_counts(sets)
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets):
+            assert i == j or got[i, j] == len(set(a.tolist()) & set(b.tolist()))
