@@ -249,7 +249,8 @@ def label_near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: s
     alike = stored(planted.repartitionByRange("label", "id").sortWithinPartitions("label", "id").mapInArrow(_walk, pair)
                    .where("a <> b").distinct(), "near-pairs")
     regions = stored(connected_components(alike).withColumnRenamed("root", "region"), "near-regions")
-    texts = stored(docs.join(regions, F.col("id") == F.col("node")).dropDuplicates(["node"]).select("node", "region", "text"),
+    # Most texts are in no region.  Which ones are grows with the input, so it is never sent to all tasks.
+    texts = stored(docs.join(regions.hint("merge"), F.col("id") == F.col("node")).dropDuplicates(["node"]).select("node", "region", "text"),
                    "near-texts")
     sized = texts.join(regions.groupBy("region").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks")), "region")
 
