@@ -44,9 +44,10 @@ _NEVER = -(1 << 61)
 
 
 class PieceCodec:
-    """Encodes and decodes texts with the pieces of one SentencePiece model."""
+    """Encodes and decodes texts with the pieces of one SentencePiece model.
 
-    _loaded: dict[bytes, PieceCodec] = {}
+    Every task makes its own.  Python workers outlive their tasks, and an executor can have many of them.
+    """
 
     def __init__(self, model: bytes):
         from sentencepiece import sentencepiece_model_pb2
@@ -72,17 +73,6 @@ class PieceCodec:
         self.words: dict[str, tuple[int, bytes]] = {}
         self.split = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+").findall
 
-    @classmethod
-    def load(cls, model: bytes) -> PieceCodec:
-        """The codec of a model, kept for later tasks of the same Python worker, without its words.
-
-        An executor can have many Python workers, so what each keeps between tasks has to be small.
-        """
-        if model not in cls._loaded:
-            cls._loaded[model] = cls(model)
-        cls._loaded[model].words.clear()
-        return cls._loaded[model]
-
     def reach(self, text: str, start: int, cut: int, end: int,
               known: tuple[list[int], list[int]] | None = None) -> tuple[list[int], list[int]]:
         """Best score from ``start`` to each place up to ``end``, and where its last piece begins.
@@ -157,7 +147,12 @@ class PieceCodec:
 
     def decode(self, ids: list[int]) -> str:
         """The text that a list of piece ids stands for."""
-        return b"".join(map(self.bytes_of.__getitem__, ids)).decode(errors="replace")[1:]
+        return joined_pieces(self.bytes_of, ids)
+
+
+def joined_pieces(bytes_of: dict[int, bytes], ids: list[int]) -> str:
+    """The text of a list of piece ids, without the blank that every encoded text begins with."""
+    return b"".join(map(bytes_of.__getitem__, ids)).decode(errors="replace")[1:]
 
 
 def combine(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -192,23 +187,21 @@ def encode_texts(docs: DataFrame, model_path: str, id_column: str = "doc_id", te
     model = Path(model_path).read_bytes()
     docs = in_small_batches(docs).select(F.col(id_column).alias("id"), F.coalesce(text_column, F.lit("")).alias("text"))
     id_field = T.StructField(id_column, docs.schema["id"].dataType)
-    longest = PieceCodec.load(model).longest
+    longest = PieceCodec(model).longest
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = PieceCodec.load(model)
+        codec = PieceCodec(model)
         for batch in batches:
             for low in range(0, len(batch), TEXTS_AT_ONCE):
                 part = batch.slice(low, TEXTS_AT_ONCE)
                 texts = [text and SPACE + text.replace(" ", SPACE) for text in part.column(1).to_pylist()]
                 yield pa.RecordBatch.from_arrays([part.column(0), _lists(codec.encode(texts))], [id_column, "pieces"])
-        codec.words.clear()
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = PieceCodec.load(model)
+        codec = PieceCodec(model)
         for batch in batches:
             found = [codec.matrix(text, min(chunk, len(text))).tobytes() for text in batch.column(2).to_pylist()]
             yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(found, pa.binary())], ["row", "part", "matrix"])
-        codec.words.clear()
 
     def settle(chunks: pa.Table) -> pa.Table:
         chunks = chunks.sort_by("part")
@@ -216,12 +209,11 @@ def encode_texts(docs: DataFrame, model_path: str, id_column: str = "doc_id", te
         return pa.table({"row": chunks["row"], "part": chunks["part"], "enter": taken[:-1], "leave": taken[1:]})
 
     def encode_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = PieceCodec.load(model)
+        codec = PieceCodec(model)
         for batch in batches:
             texts = [text[enter: min(chunk, len(text)) + leave]
                      for text, enter, leave in zip(*(c.to_pylist() for c in batch.columns[2:]))]
             yield pa.RecordBatch.from_arrays([*batch.columns[:2], _lists(codec.encode(texts))], ["row", "part", "pieces"])
-        codec.words.clear()
 
     short = docs.where(F.length("text") < chunk).mapInArrow(
         encode, T.StructType([id_field, T.StructField("pieces", T.ArrayType(T.IntegerType()))]))
@@ -246,14 +238,13 @@ def encode_texts(docs: DataFrame, model_path: str, id_column: str = "doc_id", te
 
 def decoded(pieces: str, model_path: str):
     """Column with the text that a column of piece ids stands for."""
-    model = Path(model_path).read_bytes()
+    bytes_of = PieceCodec(Path(model_path).read_bytes()).bytes_of
 
     @F.arrow_udf(T.StringType())
     def decode(ids: pa.Array) -> pa.Array:
-        codec = PieceCodec.load(model)
         values = ids.flatten().to_numpy()
         ends = np.cumsum([0, *(len(i) if i.is_valid else 0 for i in ids)])
-        return pa.array([codec.decode(values[a:b].tolist()) if valid else None
+        return pa.array([joined_pieces(bytes_of, values[a:b].tolist()) if valid else None
                          for a, b, valid in zip(ends, ends[1:], ids.is_valid().to_pylist())], pa.string())
 
     return decode(F.col(pieces))

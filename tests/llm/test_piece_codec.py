@@ -18,7 +18,7 @@ PATH = os.path.join(os.environ["TOKENIZER_DIR"], pc.MODEL_FILE)
 @pytest.fixture(scope="module")
 def codec():
     with open(PATH, "rb") as f:
-        return pc.PieceCodec.load(f.read())
+        return pc.PieceCodec(f.read())
 
 
 @pytest.fixture(scope="module")
