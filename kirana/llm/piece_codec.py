@@ -37,8 +37,8 @@ SPACE = "▁"
 #: Characters of a text that are encoded in one go.
 CHUNK = 32_768
 #: Words that a task remembers before it starts afresh; only a matter of speed.
-REMEMBERED_WORDS = 150_000
-TEXTS_AT_ONCE = 200
+REMEMBERED_WORDS = 50_000
+TEXTS_AT_ONCE = 100
 LEAST_SCORE = -1_000_000
 _NEVER = -(1 << 61)
 
