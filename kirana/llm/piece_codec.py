@@ -38,7 +38,8 @@ SPACE = "▁"
 CHUNK = 32_768
 #: Words that a task remembers before it starts afresh; only a matter of speed.
 REMEMBERED_WORDS = 50_000
-TEXTS_AT_ONCE = 100
+#: Texts, and chunks of giant ones, whose words a task holds at once.
+TEXTS_AT_ONCE, CHUNKS_AT_ONCE = 100, 8
 LEAST_SCORE = -1_000_000
 _NEVER = -(1 << 61)
 
@@ -200,7 +201,7 @@ def encode_texts(docs: DataFrame, model_path: str, id_column: str = "doc_id", te
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = PieceCodec(model)
         for batch in batches:
-            found = [codec.matrix(text, min(chunk, len(text))).tobytes() for text in batch.column(2).to_pylist()]
+            found = [codec.matrix(text, min(chunk, len(text))).tobytes() for text in map(pa.Scalar.as_py, batch.column(2))]
             yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(found, pa.binary())], ["row", "part", "matrix"])
 
     def settle(chunks: pa.Table) -> pa.Table:
@@ -211,9 +212,11 @@ def encode_texts(docs: DataFrame, model_path: str, id_column: str = "doc_id", te
     def encode_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = PieceCodec(model)
         for batch in batches:
-            texts = [text[enter: min(chunk, len(text)) + leave]
-                     for text, enter, leave in zip(*(c.to_pylist() for c in batch.columns[2:]))]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:2], _lists(codec.encode(texts))], ["row", "part", "pieces"])
+            for low in range(0, len(batch), CHUNKS_AT_ONCE):
+                part = batch.slice(low, CHUNKS_AT_ONCE)
+                texts = [text[enter: min(chunk, len(text)) + leave]
+                         for text, enter, leave in zip(*(c.to_pylist() for c in part.columns[2:]))]
+                yield pa.RecordBatch.from_arrays([*part.columns[:2], _lists(codec.encode(texts))], ["row", "part", "pieces"])
 
     short = docs.where(F.length("text") < chunk).mapInArrow(
         encode, T.StructType([id_field, T.StructField("pieces", T.ArrayType(T.IntegerType()))]))
