@@ -201,7 +201,7 @@ def encode_texts(docs: DataFrame, model_path: str, id_column: str = "doc_id", te
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = PieceCodec(model)
         for batch in batches:
-            found = [codec.matrix(text, min(chunk, len(text))).tobytes() for text in map(pa.Scalar.as_py, batch.column(2))]
+            found = [codec.matrix(text, min(chunk, len(text))).tobytes() for text in (value.as_py() for value in batch.column(2))]
             yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(found, pa.binary())], ["row", "part", "matrix"])
 
     def settle(chunks: pa.Table) -> pa.Table:
