@@ -40,14 +40,48 @@ CHUNK = 32_768
 REMEMBERED_WORDS = 50_000
 #: Texts, and chunks of giant ones, whose words a task holds at once.
 TEXTS_AT_ONCE, CHUNKS_AT_ONCE = 100, 8
+#: Characters of words that are learnt many at once; longer ones are learnt one by one.
+USUAL_WORD = 48
+#: Up to so many words are quicker learnt one by one.
+FEW_WORDS = 40
 LEAST_SCORE = -1_000_000
 _NEVER = -(1 << 61)
 
 
+class PieceTree:
+    """The pieces as a prefix tree in arrays, which looks up many places of a text at once."""
+
+    def __init__(self, weights: dict[str, int], ids: dict[str, int]):
+        nodes = {"": 0}
+        for piece in weights:
+            for end in range(1, len(piece) + 1):
+                nodes.setdefault(piece[:end], len(nodes))
+        edges = sorted((nodes[start[:-1]] << 21 | ord(start[-1]), node) for start, node in nodes.items() if start)
+        self.edges, self.targets = (np.array(column, np.int64) for column in zip(*edges))
+        #: Of each node; the last entry stands for texts that no piece begins with.
+        self.weights = np.array([*(weights.get(start, _NEVER) for start in nodes), _NEVER])
+        self.ids = np.array([*(ids.get(start, -1) for start in nodes), -1], np.int32)
+
+    def pieces_at(self, codes: np.ndarray, ends: np.ndarray, longest: int) -> np.ndarray:
+        """Row n - 1 holds the node of the n characters from each place on, which do not go past ``ends``."""
+        found = np.full((longest, len(codes)), len(self.ids) - 1, np.int32)
+        at, nodes = np.arange(len(codes)), np.zeros(len(codes), np.int64)
+        for n in range(longest):
+            keys = nodes << 21 | codes[at + n]
+            edge = np.minimum(np.searchsorted(self.edges, keys), len(self.edges) - 1)
+            there = self.edges[edge] == keys
+            at, nodes = at[there], self.targets[edge[there]]
+            found[n, at] = nodes
+            more = at + n + 1 < ends[at]
+            at, nodes = at[more], nodes[more]
+        return found
+
+
 class PieceCodec:
     """Encodes and decodes texts with the pieces of one SentencePiece model.
 
-    Every task makes its own.  Python workers outlive their tasks, and an executor can have many of them.
+    It is made once and sent to the tasks, each of which learns words in a copy of its own.  Python workers
+    outlive their tasks, and an executor can have many of them, so nothing is kept after a task.
     """
 
     def __init__(self, model: bytes):
@@ -67,11 +101,16 @@ class PieceCodec:
         self.unknown = min(self.weights.values()) - (10 << 32)
         self.ids = {p.piece: i for i, p in usable}
         self.byte_ids = {int(p.piece[1:-1], 16): i for i, p in enumerate(proto.pieces) if p.type == p.BYTE}
+        for byte in range(128):  # a character of one byte has that byte's piece for its own
+            if chr(byte) not in self.weights:
+                self.weights[chr(byte)], self.ids[chr(byte)] = self.unknown, self.byte_ids[byte]
         self.longest = max(map(len, self.ids))
+        self.tree = PieceTree(self.weights, self.ids)
         self.tails = {p[i:] for p in self.ids for i in range(len(p))}
         self.bytes_of = {i: p.replace(SPACE, " ").encode() for p, i in self.ids.items()}
         self.bytes_of |= {i: bytes([b]) for b, i in self.byte_ids.items()}
-        self.words: dict[str, tuple[int, bytes]] = {}
+        self.words: dict[str, bytes] = {}
+        self.scores: dict[str, int] = {}
         self.split = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+").findall
 
     def reach(self, text: str, start: int, cut: int, end: int,
@@ -98,18 +137,58 @@ class PieceCodec:
 
     def learn(self, words: set[str]) -> None:
         """Find the best pieces of each word: its score, and the ids as packed integers."""
-        scores, begins, previous = [0], [0], ""
-        for word in sorted(words):  # each goes on from the beginning that it shares with the last one
-            shared = len(os.path.commonprefix((word, previous)))
-            previous = word
-            del scores[shared + 1:], begins[shared + 1:]
-            self.reach(word, 0, len(word), len(word), (scores, begins))
+        if len(words) > FEW_WORDS:
+            self._learn_together(sorted((word for word in words if len(word) <= USUAL_WORD), key=len, reverse=True))
+            words = words - self.words.keys()
+        for word in words:
+            scores, begins = self.reach(word, 0, len(word), len(word))
             stop, ids = len(word), []
             while stop:
                 piece = word[begins[stop]:stop]
                 ids += [self.ids[piece]] if piece in self.ids else [self.byte_ids[b] for b in reversed(piece.encode())]
                 stop = begins[stop]
-            self.words[word] = scores[-1], np.array(ids[::-1], np.int32).tobytes()
+            self.scores[word], self.words[word] = scores[-1], np.array(ids[::-1], np.int32).tobytes()
+
+    def _learn_together(self, words: list[str]) -> None:
+        """Learn many words, given longest first, at once; those with unknown characters are left out."""
+        if not words:
+            return
+        codes = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32).astype(np.int64)
+        sizes = np.fromiter(map(len, words), np.int64, len(words))
+        starts = np.cumsum(sizes) - sizes
+        pieces = self.tree.pieces_at(codes, np.repeat(starts + sizes, sizes), self.longest)
+        # best[n]: scores of the first n characters of every word that has as many; last[n]: size of the last piece.
+        best, last = [np.zeros(len(words), np.int64)], [np.zeros(len(words), np.int8)]
+        for stop in range(1, int(sizes[0]) + 1):
+            begins = starts[: np.searchsorted(-sizes, -stop, "right")] + stop
+            score, size = np.full(len(begins), _NEVER), np.zeros(len(begins), np.int8)
+            for n in range(1, min(stop, self.longest) + 1):
+                way = best[stop - n][: len(begins)] + self.tree.weights.take(pieces[n - 1].take(begins - n))
+                better = way > score
+                np.copyto(score, way, where=better)
+                np.copyto(size, n, where=better)
+            best.append(score)
+            last.append(size)
+        known = np.logical_and.reduceat(self.tree.ids[pieces[0]] >= 0, starts)
+        # Go back through all words together; each piece's id is put at the place of its last character.
+        ids = np.full(len(codes), -1, np.int32)
+        last = np.concatenate(last)
+        rows = np.cumsum([0, *(len(score) for score in best)])
+        at, stops = np.flatnonzero(known), sizes[known]
+        while len(at):
+            size = last[rows[stops] + at].astype(np.int64)
+            ends = starts[at] + stops
+            ids[ends - 1] = self.tree.ids[pieces[size - 1, ends - size]]
+            stops = stops - size
+            at, stops = at[stops > 0], stops[stops > 0]
+        packed = ids[ids >= 0].tobytes()
+        ends = np.cumsum(np.add.reduceat(ids >= 0, starts, dtype=np.int64)) * 4
+        scores = np.concatenate(best)[rows[sizes] + np.arange(len(words))]
+        begin = 0
+        for word, fine, score, end in zip(words, known.tolist(), scores.tolist(), ends.tolist()):
+            if fine:
+                self.scores[word], self.words[word] = score, packed[begin:end]
+            begin = end
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The piece ids of each text, packed as 32-bit integers; blanks are given as "▁"."""
@@ -117,14 +196,15 @@ class PieceCodec:
         here = set().union(*split)
         if len(self.words) > REMEMBERED_WORDS:
             self.words = {word: self.words[word] for word in here if word in self.words}
-        self.learn({word for word in here if word not in self.words})
-        return [b"".join([self.words[word][1] for word in words]) for words in split]
+            self.scores = {word: self.scores[word] for word in self.words}
+        self.learn(here - self.words.keys())
+        return [b"".join(map(self.words.__getitem__, words)) for words in split]
 
     def score(self, text: str) -> int:
         """The score of a text's best pieces."""
         words = self.split(text)
-        self.learn({word for word in words if word not in self.words})
-        return sum(self.words[word][0] for word in words)
+        self.learn(set(words) - self.words.keys())
+        return sum(map(self.scores.__getitem__, words))
 
     def matrix(self, text: str, cut: int) -> np.ndarray:
         """Best scores of a chunk that ends at ``cut`` and is followed by the next one's first characters.
@@ -185,13 +265,12 @@ def _lists(packed: list[bytes]) -> pa.Array:
 def encode_texts(docs: DataFrame, model_path: str, id_column: str = "doc_id", text_column: str = "text",
                  chunk: int = CHUNK) -> DataFrame:
     """``(<id_column>, pieces)``: the piece ids of every text, at most ``chunk`` characters at once."""
-    model = Path(model_path).read_bytes()
     docs = in_small_batches(docs).select(F.col(id_column).alias("id"), F.coalesce(text_column, F.lit("")).alias("text"))
     id_field = T.StructField(id_column, docs.schema["id"].dataType)
-    longest = PieceCodec(model).longest
+    codec = PieceCodec(Path(model_path).read_bytes())
+    longest = codec.longest
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = PieceCodec(model)
         for batch in batches:
             for low in range(0, len(batch), TEXTS_AT_ONCE):
                 part = batch.slice(low, TEXTS_AT_ONCE)
@@ -199,7 +278,6 @@ def encode_texts(docs: DataFrame, model_path: str, id_column: str = "doc_id", te
                 yield pa.RecordBatch.from_arrays([part.column(0), _lists(codec.encode(texts))], [id_column, "pieces"])
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = PieceCodec(model)
         for batch in batches:
             found = [codec.matrix(text, min(chunk, len(text))).tobytes() for text in (value.as_py() for value in batch.column(2))]
             yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(found, pa.binary())], ["row", "part", "matrix"])
@@ -210,7 +288,6 @@ def encode_texts(docs: DataFrame, model_path: str, id_column: str = "doc_id", te
         return pa.table({"row": chunks["row"], "part": chunks["part"], "enter": taken[:-1], "leave": taken[1:]})
 
     def encode_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = PieceCodec(model)
         for batch in batches:
             for low in range(0, len(batch), CHUNKS_AT_ONCE):
                 part = batch.slice(low, CHUNKS_AT_ONCE)
@@ -225,8 +302,11 @@ def encode_texts(docs: DataFrame, model_path: str, id_column: str = "doc_id", te
     (docs.where(F.length("text") >= chunk)
      .select(F.monotonically_increasing_id().alias("row"), "id",
              F.concat(F.lit(SPACE), F.translate("text", " ", SPACE)).alias("text"))
-     .selectExpr("row", "id", "text", f"explode(sequence(0L, (length(text) - 1) DIV {chunk})) AS part")
-     .selectExpr("row", "id", "part", f"substring(text, CAST(part * {chunk} + 1 AS int), {chunk + longest - 1}) AS text")
+     # All chunks are cut in one pass over the text; each gets the first characters of the next one as well.
+     .withColumn("parts", F.regexp_extract_all("text", F.lit(f"(?s).{{1,{chunk}}}"), F.lit(0)))
+     .selectExpr("row", "id", f"""posexplode(transform(parts, (part, i) ->
+         concat(part, left(coalesce(get(parts, i + 1), ''), {longest - 1})))) AS (part, text)""")
+     .withColumn("part", F.col("part").cast("long"))
      .repartition("row", "part").write.parquet(path))
     chunks = docs.sparkSession.read.parquet(path)
     states = (chunks.select("row", "part", "text").mapInArrow(weigh, "row long, part long, matrix binary")
