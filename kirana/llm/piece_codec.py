@@ -58,6 +58,11 @@ class PieceTree:
                 nodes.setdefault(piece[:end], len(nodes))
         edges = sorted((nodes[start[:-1]] << 21 | ord(start[-1]), node) for start, node in nodes.items() if start)
         self.edges, self.targets = (np.array(column, np.int64) for column in zip(*edges))
+        #: Node of each single character.
+        self.first = np.full(max(map(ord, filter(lambda start: len(start) == 1, nodes))) + 2, len(nodes), np.int32)
+        for start, node in nodes.items():
+            if len(start) == 1:
+                self.first[ord(start)] = node
         #: Of each node; the last entry stands for texts that no piece begins with.
         self.weights = np.array([*(weights.get(start, _NEVER) for start in nodes), _NEVER])
         self.ids = np.array([*(ids.get(start, -1) for start in nodes), -1], np.int32)
@@ -65,8 +70,10 @@ class PieceTree:
     def pieces_at(self, codes: np.ndarray, ends: np.ndarray, longest: int) -> np.ndarray:
         """Row n - 1 holds the node of the n characters from each place on, which do not go past ``ends``."""
         found = np.full((longest, len(codes)), len(self.ids) - 1, np.int32)
-        at, nodes = np.arange(len(codes)), np.zeros(len(codes), np.int64)
-        for n in range(longest):
+        found[0] = self.first.take(codes, mode="clip")
+        at = np.flatnonzero((found[0] < len(self.ids) - 1) & (np.arange(1, len(codes) + 1) < ends))
+        nodes = found[0, at].astype(np.int64)
+        for n in range(1, longest):
             keys = nodes << 21 | codes[at + n]
             edge = np.minimum(np.searchsorted(self.edges, keys), len(self.edges) - 1)
             there = self.edges[edge] == keys
@@ -110,7 +117,6 @@ class PieceCodec:
         self.bytes_of = {i: p.replace(SPACE, " ").encode() for p, i in self.ids.items()}
         self.bytes_of |= {i: bytes([b]) for b, i in self.byte_ids.items()}
         self.words: dict[str, bytes] = {}
-        self.scores: dict[str, int] = {}
         self.split = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+").findall
 
     def reach(self, text: str, start: int, cut: int, end: int,
@@ -136,7 +142,7 @@ class PieceCodec:
         return scores, begins
 
     def learn(self, words: set[str]) -> None:
-        """Find the best pieces of each word: its score, and the ids as packed integers."""
+        """Find the best pieces of each word, as packed ids."""
         if len(words) > FEW_WORDS:
             self._learn_together(sorted((word for word in words if len(word) <= USUAL_WORD), key=len, reverse=True))
             words = words - self.words.keys()
@@ -147,7 +153,7 @@ class PieceCodec:
                 piece = word[begins[stop]:stop]
                 ids += [self.ids[piece]] if piece in self.ids else [self.byte_ids[b] for b in reversed(piece.encode())]
                 stop = begins[stop]
-            self.scores[word], self.words[word] = scores[-1], np.array(ids[::-1], np.int32).tobytes()
+            self.words[word] = np.array(ids[::-1], np.int32).tobytes()
 
     def _learn_together(self, words: list[str]) -> None:
         """Learn many words, given longest first, at once; those with unknown characters are left out."""
@@ -173,7 +179,7 @@ class PieceCodec:
         # Go back through all words together; each piece's id is put at the place of its last character.
         ids = np.full(len(codes), -1, np.int32)
         last = np.concatenate(last)
-        rows = np.cumsum([0, *(len(score) for score in best)])
+        rows = np.cumsum([0, *map(len, best)])
         at, stops = np.flatnonzero(known), sizes[known]
         while len(at):
             size = last[rows[stops] + at].astype(np.int64)
@@ -183,12 +189,9 @@ class PieceCodec:
             at, stops = at[stops > 0], stops[stops > 0]
         packed = ids[ids >= 0].tobytes()
         ends = np.cumsum(np.add.reduceat(ids >= 0, starts, dtype=np.int64)) * 4
-        scores = np.concatenate(best)[rows[sizes] + np.arange(len(words))]
-        begin = 0
-        for word, fine, score, end in zip(words, known.tolist(), scores.tolist(), ends.tolist()):
+        for word, fine, begin, end in zip(words, known.tolist(), [0, *ends.tolist()], ends.tolist()):
             if fine:
-                self.scores[word], self.words[word] = score, packed[begin:end]
-            begin = end
+                self.words[word] = packed[begin:end]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The piece ids of each text, packed as 32-bit integers; blanks are given as "▁"."""
@@ -196,15 +199,12 @@ class PieceCodec:
         here = set().union(*split)
         if len(self.words) > REMEMBERED_WORDS:
             self.words = {word: self.words[word] for word in here if word in self.words}
-            self.scores = {word: self.scores[word] for word in self.words}
         self.learn(here - self.words.keys())
         return [b"".join(map(self.words.__getitem__, words)) for words in split]
 
     def score(self, text: str) -> int:
         """The score of a text's best pieces."""
-        words = self.split(text)
-        self.learn(set(words) - self.words.keys())
-        return sum(map(self.scores.__getitem__, words))
+        return sum(self.reach(word, 0, len(word), len(word))[0][-1] for word in self.split(text))
 
     def matrix(self, text: str, cut: int) -> np.ndarray:
         """Best scores of a chunk that ends at ``cut`` and is followed by the next one's first characters.
@@ -228,12 +228,19 @@ class PieceCodec:
 
     def decode(self, ids: list[int]) -> str:
         """The text that a list of piece ids stands for."""
-        return joined_pieces(self.bytes_of, ids)
+        return joined_pieces(self.piece_bytes(), np.array(ids, np.int32), np.array([0, len(ids)]))[0]
 
+    def piece_bytes(self) -> pa.Array:
+        """What each piece id stands for."""
+        return pa.array([self.bytes_of.get(i, b"") for i in range(max(self.bytes_of) + 1)], pa.large_binary())
 
-def joined_pieces(bytes_of: dict[int, bytes], ids: list[int]) -> str:
-    """The text of a list of piece ids, without the blank that every encoded text begins with."""
-    return b"".join(map(bytes_of.__getitem__, ids)).decode(errors="replace")[1:]
+
+def joined_pieces(piece_bytes: pa.Array, ids: np.ndarray, bounds: np.ndarray) -> list[str]:
+    """The texts of lists of piece ids that follow each other, without the blank that every encoded text begins with."""
+    pieces = piece_bytes.take(pa.array(ids))
+    places = np.frombuffer(pieces.buffers()[1], np.int64)[bounds] if len(ids) else np.zeros(len(bounds), np.int64)
+    joined = memoryview(pieces.buffers()[2] or b"")
+    return [str(joined[begin:end], errors="replace")[1:] for begin, end in zip(places.tolist(), places[1:].tolist())]
 
 
 def combine(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -321,14 +328,13 @@ def encode_texts(docs: DataFrame, model_path: str, id_column: str = "doc_id", te
 
 def decoded(pieces: str, model_path: str):
     """Column with the text that a column of piece ids stands for."""
-    bytes_of = PieceCodec(Path(model_path).read_bytes()).bytes_of
+    piece_bytes = PieceCodec(Path(model_path).read_bytes()).piece_bytes()
 
     @F.arrow_udf(T.StringType())
     def decode(ids: pa.Array) -> pa.Array:
-        values = ids.flatten().to_numpy()
-        ends = np.cumsum([0, *(len(i) if i.is_valid else 0 for i in ids)])
-        return pa.array([joined_pieces(bytes_of, values[a:b].tolist()) if valid else None
-                         for a, b, valid in zip(ends, ends[1:], ids.is_valid().to_pylist())], pa.string())
+        bounds = np.cumsum([0, *(len(i) if i.is_valid else 0 for i in ids)])
+        texts = joined_pieces(piece_bytes, ids.flatten().to_numpy(), bounds)
+        return pa.array(texts, pa.string(), mask=ids.is_null().to_numpy(zero_copy_only=False))
 
     return decode(F.col(pieces))
 
