@@ -2,17 +2,8 @@
 
 * ``read_stream`` reads a Parquet table folder (or file) as a stream with
   the table's declared schema.
-* ``MergeOnReadTable`` is a keyed Parquet table kept current by upserts
-  from ``foreachBatch``: each micro-batch appends only its changed rows
-  to a new folder and records it in a small commit log; readers take the
-  newest row per key, and the table periodically writes a compacted
-  base.  A replayed batch that is already recorded is skipped, so a
-  batch is applied exactly once, and readers only see committed data.
-* ``EpochAppendTable`` appends each micro-batch into a new folder listed
-  in the same kind of commit log, which makes ``foreachBatch`` appends
-  exactly-once too.
-* Nothing is ever overwritten or deleted: an attempt that dies before
-  its log entry leaves an unlisted folder that readers ignore.
+* ``KeyedTable`` is a Parquet table with one current row per key, fed by
+  the micro-batches of a stream.
 * ``run_to_completion`` drives a query over everything currently
   available (``availableNow``) and waits for it, so restarts resume from
   the checkpoint's saved offsets.
@@ -21,7 +12,6 @@
 from __future__ import annotations
 
 import os
-import uuid
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
@@ -68,126 +58,32 @@ def run_to_completion(writer: DataStreamWriter, checkpoint: str, timeout_s: int
         raise RuntimeError(str(query.exception()))
 
 
-_LOG_SCHEMA = "version LONG, path STRING, kind STRING"
+class KeyedTable:
+    """A Parquet table with one current row per key, fed by ``foreachBatch``.
 
-
-class _CommitLog:
-    """Which folder holds each committed batch: one small JSON entry per batch id.
-
-    Every attempt at a batch writes into a new folder; the entry naming it
-    is written last and never replaced, so a crashed attempt leaves an
-    unlisted folder behind (ignored by readers) and nothing is deleted.
-    """
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark, self.path = spark, f"{path.rstrip('/')}/_log"
-
-    def entries(self) -> list[tuple[int, str, str]]:
-        """All entries, oldest first (the log holds one small row per batch)."""
-        try:
-            log = (self.spark.read.schema(_LOG_SCHEMA).option("recursiveFileLookup", "true")
-                   .json(self.path))
-        except AnalysisException:
-            return []
-        return sorted((r["version"], r["path"], r["kind"]) for r in log.collect())
-
-    def has(self, version: int, kind: str) -> bool:
-        """Whether a batch is recorded; looks at that batch's own entry only."""
-        try:
-            return not (self.spark.read.schema(_LOG_SCHEMA)
-                        .json(f"{self.path}/{kind}-{version:012d}-*").isEmpty())
-        except AnalysisException:
-            return False
-
-    def record(self, version: int, target: str, kind: str) -> None:
-        (self.spark.createDataFrame([(version, target, kind)], _LOG_SCHEMA).coalesce(1)
-         .write.json(f"{self.path}/{kind}-{version:012d}-{uuid.uuid4().hex[:8]}"))
-
-
-class MergeOnReadTable:
-    """A keyed Parquet table kept current from ``foreachBatch`` in O(batch) per batch.
-
-    Each micro-batch appends its changed rows (at most one per key, as
-    update-mode output is) into a new folder tagged with the batch id.
-    Reading takes, per key, the row of the newest batch -- a grouped
-    ``max_by``, combined partially on every executor.  Every
-    ``compact_every`` batches the current rows are written once as a new
-    base, so reads only merge the base and the batches after it.  A batch
-    already recorded is skipped when replayed, so each is applied once.
+    Each micro-batch appends its rows, marked with its batch id, and a
+    reader takes every key's row of the latest batch (``max_by``, combined
+    partially on the executors).  A batch that is replayed after a crash
+    has the same id and appends the same rows again, so it changes nothing.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, keys: Sequence[str],
-                 compact_every: int = 16):
-        self.spark, self.path, self.schema, self.keys = spark, path.rstrip("/"), schema, list(keys)
-        self.compact_every = compact_every
-        self.log = _CommitLog(spark, self.path)
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, keys: Sequence[str]):
+        self.spark, self.path, self.schema, self.keys = spark, path, schema, list(keys)
 
-    def _pending(self, entries):
-        bases = [e for e in entries if e[2] == "base"]
-        base = bases[-1] if bases else None
-        since = base[0] if base else -1
-        deltas = [e for e in entries if e[2] == "delta" and e[0] > since]
-        return base, deltas
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        """Add the changed rows of a micro-batch, one per key."""
+        (rows.select(*self.schema.fieldNames(), F.lit(batch_id).cast("long").alias("_batch"))
+         .write.mode("append").parquet(self.path))
 
     def current(self) -> DataFrame:
-        """The table as of the newest recorded batch."""
-        base, deltas = self._pending(self.log.entries())
-        parts = []
-        if base:
-            parts.append(self.spark.read.schema(self.schema).parquet(base[1])
-                         .withColumn("_version", F.lit(base[0]).cast("long")))
-        for version, path, _ in deltas:
-            parts.append(self.spark.read.schema(self.schema).parquet(path)
-                         .withColumn("_version", F.lit(version).cast("long")))
-        if not parts:
+        """The newest row of every key; empty before the first batch."""
+        stored = T.StructType([*self.schema.fields, T.StructField("_batch", T.LongType())])
+        try:
+            rows = self.spark.read.schema(stored).parquet(self.path)
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return self.spark.createDataFrame([], self.schema)
-        rows = parts[0]
-        for p in parts[1:]:
-            rows = rows.unionByName(p)
-        if not deltas:
-            return rows.drop("_version")
-        values = [c for c in self.schema.fieldNames() if c not in self.keys]
-        newest = rows.groupBy(*self.keys).agg(
-            F.max_by(F.struct(*values), F.col("_version")).alias("_row"))
-        return newest.select(*self.keys, *[F.col(f"_row.{c}").alias(c) for c in values]
-                             ).select(*self.schema.fieldNames())
-
-    def upsert(self, changes: DataFrame, version: int) -> None:
-        """Record ``changes`` (one row per changed key) as batch ``version``."""
-        if self.log.has(version, "delta"):
-            return
-        target = f"{self.path}/delta-{version:012d}-{uuid.uuid4().hex[:8]}"
-        changes.select(*self.schema.fieldNames()).write.parquet(target)
-        self.log.record(version, target, "delta")
-        if (version + 1) % self.compact_every == 0:
-            self.compact(version)
-
-    def compact(self, version: int) -> None:
-        """Write the current rows once as a new base as of batch ``version``."""
-        target = f"{self.path}/base-{version:012d}-{uuid.uuid4().hex[:8]}"
-        self.current().write.parquet(target)
-        self.log.record(version, target, "base")
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        self.upsert(batch, batch_id)
-
-
-class EpochAppendTable:
-    """Append-only Parquet table: one new folder per micro-batch, listed in a commit log."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark, self.path = spark, path.rstrip("/")
-        self.log = _CommitLog(spark, self.path)
-
-    def write(self, batch: DataFrame, batch_id: int) -> None:
-        if self.log.has(batch_id, "batch"):
-            return
-        target = f"{self.path}/batch-{batch_id:012d}-{uuid.uuid4().hex[:8]}"
-        batch.write.parquet(target)
-        self.log.record(batch_id, target, "batch")
-
-    def read(self, schema: T.StructType) -> DataFrame:
-        paths = [path for _, path, _ in self.log.entries()]
-        if not paths:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*paths).select(*schema.fieldNames())
+        names = self.schema.fieldNames()
+        newest = F.max_by(F.struct(*names), "_batch").alias("_row")
+        return rows.groupBy(*[F.col(k).alias(f"_key_{k}") for k in self.keys]).agg(newest).select("_row.*")

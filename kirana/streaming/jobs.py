@@ -2,7 +2,7 @@
 
 Each job reads a table as a stream with its declared schema, keeps its
 state in Spark's state store (RocksDB when configured), checkpoints its
-progress under ``checkpoint`` and writes through an exactly-once sink, so
+progress under ``checkpoint`` and writes so that a replayed batch changes nothing, so
 a stopped job restarted on the same folders resumes from its saved
 offsets without losing or double counting rows.  Every function returns
 the job's result table once the stream has caught up.
@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kirana.sources.tables import CATALOG_LISTINGS, PURCHASE_LINES
-from kirana.streaming.core import EpochAppendTable, MergeOnReadTable, run_to_completion
+from kirana.sources.tables import CATALOG_LISTINGS, ORDER_UPDATES, PURCHASE_LINES
+from kirana.streaming.core import KeyedTable, run_to_completion
 
 #: Tasks that the lines of one product are dealt out to when they are joined.
 SALTS = 16
@@ -28,6 +28,8 @@ PRODUCT_UNITS_SCHEMA = T.StructType([
     T.StructField("product_id", T.LongType()), T.StructField("lines", T.LongType()),
     T.StructField("units", T.LongType())])
 
+QUARANTINED_LINES_SCHEMA = T.StructType([*PURCHASE_LINES.fields, T.StructField("reason", T.StringType())])
+
 ORDER_STATE_SCHEMA = T.StructType([
     T.StructField("order_id", T.LongType()), T.StructField("status", T.StringType()),
     T.StructField("total_amount", T.DoubleType()), T.StructField("last_updated_at", T.TimestampType())])
@@ -43,10 +45,10 @@ def daily_status_counts(spark: SparkSession, orders: DataFrame, out: str, checkp
     agg = orders.groupBy("order_date", "status").agg(
         F.count(F.lit(1)).alias("orders"),
         F.sum(F.col("total_amount").cast("decimal(18,2)")).alias("_rev"))
-    table = MergeOnReadTable(spark, out, DAILY_STATUS_SCHEMA, ["order_date", "status"])
+    table = KeyedTable(spark, out, DAILY_STATUS_SCHEMA, ["order_date", "status"])
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(batch.select("order_date", "status", "orders",
+        table.append(batch.select("order_date", "status", "orders",
                                   F.col("_rev").cast("double").alias("revenue")), batch_id)
 
     run_to_completion(agg.writeStream.outputMode("update").foreachBatch(publish), checkpoint)
@@ -81,10 +83,10 @@ def product_units(spark: SparkSession, lines: DataFrame, out: str, checkpoint: s
     distinct_lines = lines.dropDuplicates()
     agg = (distinct_lines.where(F.col("product_id").isNotNull()).groupBy("product_id")
            .agg(F.count(F.lit(1)).alias("lines"), F.sum("quantity").alias("_units")))
-    table = MergeOnReadTable(spark, out, PRODUCT_UNITS_SCHEMA, ["product_id"])
+    table = KeyedTable(spark, out, PRODUCT_UNITS_SCHEMA, ["product_id"])
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(batch.select("product_id", "lines",
+        table.append(batch.select("product_id", "lines",
                                   F.coalesce(F.col("_units"), F.lit(0)).cast("bigint").alias("units")),
                      batch_id)
 
@@ -103,8 +105,8 @@ def ingest_order_lines(spark: SparkSession, lines: DataFrame, purchases: DataFra
     quarantined lines, so each accepted item is stored once across
     restarts.  A NULL discount is stored as the column default, 0.
     """
-    accepted_t = EpochAppendTable(spark, f"{out}/lines")
-    quarantine_t = EpochAppendTable(spark, f"{out}/quarantine")
+    accepted_t = KeyedTable(spark, f"{out}/lines", PURCHASE_LINES, ["item_id"])
+    quarantine_t = KeyedTable(spark, f"{out}/quarantine", QUARANTINED_LINES_SCHEMA, ["item_id"])
     order_keys = purchases.select(F.col("order_id").alias("_o")).where(F.col("_o").isNotNull()).distinct()
     product_keys = products.select(F.col("product_id").alias("_p")).where(F.col("_p").isNotNull()).distinct()
     reason = (F.when(F.col("order_id").isNotNull() & F.col("_o").isNull(), F.lit("unknown_order"))
@@ -124,12 +126,12 @@ def ingest_order_lines(spark: SparkSession, lines: DataFrame, purchases: DataFra
         accepted = batch.where(F.col("_accepted")).select(
             "item_id", "order_id", "product_id", "quantity",
             F.coalesce(F.col("discount_pct"), F.lit(0.0)).alias("discount_pct"))
-        accepted_t.write(accepted, batch_id)
-        quarantine_t.write(batch.where(~F.col("_accepted")).drop("_accepted"), batch_id)
+        accepted_t.append(accepted, batch_id)
+        quarantine_t.append(batch.where(~F.col("_accepted")), batch_id)
         batch.unpersist()
 
     run_to_completion(firsts.writeStream.foreachBatch(publish), checkpoint)
-    return accepted_t.read(PURCHASE_LINES)
+    return accepted_t.current()
 
 
 def ingest_order_updates(spark: SparkSession, updates: DataFrame, purchases: DataFrame, out: str,
@@ -143,7 +145,7 @@ def ingest_order_updates(spark: SparkSession, updates: DataFrame, purchases: Dat
     because the choice is by timestamp, not arrival.
     """
     keys = purchases.select(F.col("order_id").alias("_o")).where(F.col("_o").isNotNull()).distinct()
-    quarantine = EpochAppendTable(spark, f"{out}/quarantine")
+    quarantine = KeyedTable(spark, f"{out}/quarantine", ORDER_UPDATES, ["update_id"])
     rank = F.struct("updated_at", "update_id")
     checked = updates.join(keys, F.col("order_id") == F.col("_o"), "left")
     known = checked.where(F.col("_o").isNotNull()).drop("_o")
@@ -151,9 +153,9 @@ def ingest_order_updates(spark: SparkSession, updates: DataFrame, purchases: Dat
         F.max_by("status", F.when(F.col("status").isNotNull(), rank)).alias("status"),
         F.max_by("total_amount", F.when(F.col("total_amount").isNotNull(), rank)).alias("total_amount"),
         F.max("updated_at").alias("last_updated_at"))
-    table = MergeOnReadTable(spark, f"{out}/state", ORDER_STATE_SCHEMA, ["order_id"])
-    run_to_completion(state.writeStream.outputMode("update").foreachBatch(table), f"{checkpoint}/state")
+    table = KeyedTable(spark, f"{out}/state", ORDER_STATE_SCHEMA, ["order_id"])
+    run_to_completion(state.writeStream.outputMode("update").foreachBatch(table.append), f"{checkpoint}/state")
     unknown = checked.where(F.col("_o").isNull()).drop("_o")
-    run_to_completion(unknown.writeStream.foreachBatch(quarantine.write), f"{checkpoint}/quarantine")
+    run_to_completion(unknown.writeStream.foreachBatch(quarantine.append), f"{checkpoint}/quarantine")
     return table.current()
 

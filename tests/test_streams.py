@@ -75,24 +75,22 @@ def test_ingest_lines_keeps_one_row_per_accepted_item(spark, odd_dir):
     assert got.discount_pct.notna().all()
 
 
-def test_merge_on_read_table_upserts_compacts_and_skips_replays(spark, scratch):
+def test_keyed_table_keeps_the_newest_row_and_replays_change_nothing(spark, scratch):
     from pyspark.sql import types as T
 
-    from kirana.streaming.core import MergeOnReadTable
+    from kirana.streaming.core import KeyedTable
 
     schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("v", T.LongType())])
-    table = MergeOnReadTable(spark, f"{scratch}/state", schema, ["k"], compact_every=2)
-    batches = [[("a", 1), ("b", 1)], [("a", 2), (None, 5)], [("c", 3)], [("b", 4), (None, 6)], [("a", 9)]]
+    table = KeyedTable(spark, f"{scratch}/state", schema, ["k"])
+    assert table.current().collect() == []
+    batches = [[("a", 1), ("b", 1)], [("a", 2), (None, 5)], [("c", 3)], [("b", None), (None, 6)], [("a", 9)]]
     expected = {}
-    for version, rows in enumerate(batches):
-        table.upsert(spark.createDataFrame(rows, schema), version)
+    for batch_id, rows in enumerate(batches):
+        for _ in range(2):  # the second time as after a crash before the offsets were saved
+            table.append(spark.createDataFrame(rows, schema), batch_id)
         expected.update(dict(rows))
-        assert {r["k"]: r["v"] for r in table.current().collect()} == expected
-    # Replaying a recorded batch (as after a crash before the offset commit) changes nothing.
-    table.upsert(spark.createDataFrame([("a", 100)], schema), 3)
-    assert {r["k"]: r["v"] for r in table.current().collect()} == expected
-    kinds = [kind for _, _, kind in table.log.entries()]
-    assert kinds.count("base") == 2 and kinds.count("delta") == 5
+        got = table.current().collect()
+        assert len(got) == len(expected) and {r["k"]: r["v"] for r in got} == expected
 
 
 def test_catalog_dedupe_sees_microseconds_and_survives_restart(spark, scratch):
