@@ -69,9 +69,14 @@ def round_half_even(c, digits: int = 2) -> Column:
     return F.rint(_col(c) * scale) / scale
 
 
+def trimmed(c) -> Column:
+    """Text without surrounding white space of any kind."""
+    return F.regexp_replace(_col(c), _EDGE_SPACE, "")
+
+
 def normalized_key(c) -> Column:
     """Matching key for free text: surrounding white space removed, lower case."""
-    return F.lower(F.regexp_replace(_col(c), _EDGE_SPACE, ""))
+    return F.lower(trimmed(c))
 
 
 def line_value(quantity="quantity", price="price", discount="discount_pct") -> Column:

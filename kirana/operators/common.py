@@ -144,3 +144,27 @@ def running_max_before(df: DataFrame, order: Sequence[Column], value: str,
              .select("_pid", F.max("_pmax").over(earlier).alias("_carry")))
     out = local.join(F.broadcast(carry), "_pid")
     return out.select(*[qcol(c) for c in cols], F.greatest("_local", "_carry").alias(name))
+
+
+def running_sum_before(df: DataFrame, keys: Sequence[str], order: Sequence[Column], value: str,
+                       name: str = "sum_before") -> DataFrame:
+    """Attach the sum of ``value`` over the rows that come before each row in its key; 0 for the first.
+
+    ``order`` must be total within a key.  Like :func:`running_max_before` this sorts rows into ranges,
+    so a key with very many rows is spread over partitions.  The sums of a key's earlier partitions, one
+    row per key and partition, are carried in by a join.
+    """
+    from kirana.session import checkpoint_root
+
+    checkpoint_root(df.sparkSession)
+    placed = df.orderBy(*map(qcol, keys), *order).withColumn("_pid", F.spark_partition_id()).checkpoint(eager=True)
+    part = ["_pid", *keys]
+    earlier_rows = Window.partitionBy(*map(qcol, part)).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    earlier_parts = Window.partitionBy(*map(qcol, keys)).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    carry = (placed.groupBy(*map(qcol, part)).agg(F.sum(qcol(value)).alias("_part"))
+             .withColumn("_carry", F.sum("_part").over(earlier_parts)).drop("_part"))
+    local = placed.withColumn("_local", F.sum(qcol(value)).over(earlier_rows))
+    zero = F.lit(0)
+    return null_safe_join(local, carry, part).select(
+        *[qcol(c) for c in df.columns],
+        (F.coalesce("_local", zero) + F.coalesce("_carry", zero)).alias(name))

@@ -59,7 +59,7 @@ def run_to_completion(writer: DataStreamWriter, checkpoint: str, timeout_s: int
 
 
 class KeyedTable:
-    """A Parquet table with one current row per key, fed by ``foreachBatch``.
+    """A Parquet table with one current row per key, fed in batches, as by ``foreachBatch``.
 
     Each micro-batch appends its rows, marked with its batch id, and a
     reader takes every key's row of the latest batch (``max_by``, combined
@@ -75,15 +75,25 @@ class KeyedTable:
         (rows.select(*self.schema.fieldNames(), F.lit(batch_id).cast("long").alias("_batch"))
          .write.mode("append").parquet(self.path))
 
-    def current(self) -> DataFrame:
-        """The newest row of every key; empty before the first batch."""
+    def _stored(self) -> DataFrame | None:
+        """Every row of every batch; nothing before the first batch."""
         stored = T.StructType([*self.schema.fields, T.StructField("_batch", T.LongType())])
         try:
-            rows = self.spark.read.schema(stored).parquet(self.path)
+            return self.spark.read.schema(stored).parquet(self.path)
         except AnalysisException as error:
             if error.getCondition() != "PATH_NOT_FOUND":
                 raise
+            return None
+
+    def latest_batch(self) -> int | None:
+        """The id of the latest batch with rows, if any."""
+        rows = self._stored()
+        return None if rows is None else rows.agg(F.max("_batch")).first()[0]
+
+    def current(self) -> DataFrame:
+        """The newest row of every key; empty before the first batch."""
+        rows = self._stored()
+        if rows is None:
             return self.spark.createDataFrame([], self.schema)
-        names = self.schema.fieldNames()
-        newest = F.max_by(F.struct(*names), "_batch").alias("_row")
+        newest = F.max_by(F.struct(*self.schema.fieldNames()), "_batch").alias("_row")
         return rows.groupBy(*[F.col(k).alias(f"_key_{k}") for k in self.keys]).agg(newest).select("_row.*")

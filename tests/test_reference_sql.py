@@ -7,7 +7,8 @@ repeated rows, repeated keys).
 import pytest
 
 from kirana.checking import compare, duckdb_result, spark_rows
-from kirana.plans import catalog, changes, customers, insights, market, orders, streams, toolkit
+from kirana.plans import (catalog, changes, customers, insights, market, orders, privacy, repair, restatement, stock, streams,
+                          toolkit)
 
 CASES = {
     "count_orders": (orders.count_orders, orders.COUNT_ORDERS_SQL),
@@ -83,6 +84,11 @@ CASES = {
                                   customers.MERGE_DUPLICATE_CUSTOMERS_SQL),
     "build_products_from_catalog": (market.build_products_from_catalog, market.BUILD_PRODUCTS_FROM_CATALOG_SQL),
     "price_position_in_market": (market.price_position_in_market, market.PRICE_POSITION_IN_MARKET_SQL),
+    "allocate_stock_to_orders": (stock.allocate_stock_to_orders, stock.ALLOCATE_STOCK_TO_ORDERS_SQL),
+    "month_end_order_status": (restatement.month_end_order_status, restatement.MONTH_END_ORDER_STATUS_SQL),
+    "restate_daily_sales": (restatement.restate_daily_sales, restatement.RESTATE_DAILY_SALES_SQL),
+    "repair_shop_orders": (repair.repair_shop_orders, repair.REPAIR_SHOP_ORDERS_SQL),
+    "erase_inactive_customers": (privacy.erase_inactive_customers, privacy.ERASE_INACTIVE_CUSTOMERS_SQL),
     "clean_catalog_export": (catalog.clean_catalog_export, catalog.CLEAN_CATALOG_EXPORT_SQL),
     "rounded_means": (catalog.rounded_means, catalog.ROUNDED_MEANS_SQL),
     "filter_greater": (catalog.filter_greater, catalog.FILTER_GREATER_SQL),
