@@ -1,7 +1,7 @@
 """Toxicity scores from a classifier that is regularised by counterfactuals.
 
-A logistic model looks at how the words of a text begin, so that inflected forms share what is
-learned.  Besides the usual loss it pays for every labelled sentence whose score changes when an
+A logistic model looks at the words of a text and at how they begin, so that inflected forms share
+what is learned.  In scripts without blanks it looks at short runs of characters, wherever they stand.  Besides the usual loss it pays for every labelled sentence whose score changes when an
 identity term in it is swapped for another one or left out.  What the model learns about a group's
 name is thus pulled to nothing, and neutral mentions of groups are not mistaken for toxic ones.
 
@@ -23,13 +23,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kirana.llm.storage import in_small_batches
-from kirana.llm.words import words_of
+from kirana.llm.words import BLOCK_BYTES, words_of
 
 #: Labelled texts that the model is fitted on at most, picked by a hash of their ids.
 FIT_ROWS = 10_000
 FEATURE_BITS = 20
-#: Bytes at the start of a word that make its features.
-HEADS = (4, 5, 6, 8)
+#: Bytes at the start of a word that make its features; the last one takes in the whole word.
+HEADS = (4, 5, 6, 8, BLOCK_BYTES)
 IDENTITY_TERMS = ("women", "men", "girls", "boys", "muslims", "christians", "jews", "hindus", "buddhists",
                   "atheists", "africans", "asians", "europeans", "arabs", "latinos", "immigrants", "refugees",
                   "gays", "lesbians", "transgender", "disabled", "elderly", "blacks", "whites")

@@ -19,6 +19,10 @@ _LOWER = np.arange(256, dtype=np.uint64)
 _LOWER[65:91] += 32
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
+#: First bytes of the characters of scripts that put no blanks between words, such as Chinese, Japanese and Thai
+#: (and of some that do).  Punctuation and symbols, which begin with 0xE2, are none.
+_UNSPACED = np.arange(256) >= 0xE0
+_UNSPACED[0xE2] = False
 _BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
 
 
@@ -62,6 +66,9 @@ def _block(data: np.ndarray, cuts: np.ndarray, heads: tuple[int, ...]) -> tuple[
     opens[inner[solid[inner + 1]]] = True
     closes[inner[solid[inner]] - 1] = True
     starts, ends = np.flatnonzero(opens), np.flatnonzero(closes)
+    if heads:
+        begins = np.flatnonzero(opens | _UNSPACED[data])
+        starts, ends = begins, ends[np.searchsorted(ends, begins)]
     total = np.zeros(len(data) + 1, dtype=np.uint64)
     np.cumsum(_LOWER[data] * ROLL_UP[: len(data)], out=total[1:])
     stops = ends + 1
@@ -102,7 +109,8 @@ def text_runs(offsets: np.ndarray, limit: int = BLOCK_BYTES) -> Iterator[tuple[i
 def words_of(column: pa.Array, heads: tuple[int, ...] = ()) -> Iterator[tuple[int, Words]]:
     """Word hashes of whole texts, in runs: the index of the run's first text, and its words.
 
-    With ``heads``, only that many first bytes of each word are hashed, one row for each number.
+    With ``heads``, only that many first bytes of each word are hashed, one row for each number.  In
+    scripts without blanks every character then starts a word, so the heads are runs of characters.
     """
     data, offsets = text_buffers(column)
     for low, high in text_runs(offsets):

@@ -46,3 +46,14 @@ def test_odd_rows_and_missing_labels(spark):
         model = tx.train(docs, used)
         scores = [r[0] for r in docs.select(tx.toxicity_score(model)).collect()]
         assert len(scores) == 4 and max(scores) < 0.5
+
+
+def test_whole_words_and_scripts_without_blanks_count():
+    # Made up for the test: only a late part of a long word, or of a sentence without blanks, tells the labels apart.
+    def sentences(word, tail):
+        return [f"weather{word} number{i}" for i in range(30)] + [f"今天天气很好{chr(0x4E00 + i)}我们{tail}" for i in range(30)]
+
+    bad, good = sentences("poison", "讨厌你们"), sentences("report", "喜欢你们")
+    model = tx.fit(features(bad + good), np.repeat([1, 0], 60), np.zeros(len(tx.IDENTITY_TERMS)))
+    scores = model.scores(pa.array(["a weatherpoison", "a weatherreport", "明天下雨讨厌你们", "明天下雨喜欢你们"]))
+    assert scores[0] > 0.5 > scores[1] and scores[2] > 0.5 > scores[3]
