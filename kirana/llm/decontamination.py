@@ -45,15 +45,26 @@ def seeds(words: np.ndarray, mask: int) -> np.ndarray:
     return mix(out)
 
 
+def _before(own: np.ndarray, starts: np.ndarray, nothing: int) -> np.ndarray:
+    """The seed one place earlier; ``nothing`` where a text starts."""
+    out = np.concatenate([own[:1], own[:-1]])
+    out[starts[starts < len(own)]] = nothing
+    return out
+
+
 class Benchmark:
     """Seeds and words of a block of benchmark items."""
 
     def __init__(self, items: list[np.ndarray]):
         self.items = items
         parts = [(seeds(words if len(words) >= WINDOW else words[:0], m), i) for i, words in enumerate(items) for m in range(len(MASKS))]
-        hashes = np.concatenate([p for p, _ in parts] + [np.zeros(0, np.uint64)])
-        order = np.argsort(hashes)
-        self.seeds = hashes[order]
+        none = np.zeros(0, np.uint64)
+        hashes = np.concatenate([p for p, _ in parts] + [none])
+        before = np.concatenate([_before(p, np.zeros(1, int), 0) for p, _ in parts] + [none])
+        self.seeds, number = np.unique(hashes, return_inverse=True)
+        keys = self._keys(number, before)
+        order = np.argsort(keys)
+        self.keys, self.first = keys[order], np.searchsorted(number[order], np.arange(len(self.seeds) + 1))
         self.item = np.repeat([i for _, i in parts], [len(p) for p, _ in parts]).astype(np.int64)[order]
         self.place = np.concatenate([np.arange(len(p)) for p, _ in parts] + [np.zeros(0, np.int64)])[order]
         self.filter = np.zeros(1 << _FILTER_BITS, bool)
@@ -81,21 +92,38 @@ class Benchmark:
                 for item in items[low[place]: np.searchsorted(hashes, runs[place], side="right")].tolist():
                     yield t, item, int(place - first[t]), size
 
-    def hits(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Word, item and the item's word of every shared seed."""
+    @staticmethod
+    def _keys(number: np.ndarray, before: np.ndarray) -> np.ndarray:
+        """Sort key of a seed: its number, then the seed before it."""
+        return number.astype(np.uint64) << np.uint64(36) | before >> np.uint64(28)
+
+    def hits(self, words: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Word, item and the item's word where a run of shared seeds begins.
+
+        Where the seeds before are equal as well, the run began earlier, with the same shift between text
+        and item.  Leaving these out keeps a word that is repeated in both from meeting itself every time.
+        """
         found = []
         for mask in range(len(MASKS)):
             own = seeds(words, mask)
             at = np.flatnonzero(self.filter[own >> np.uint64(64 - _FILTER_BITS)])
-            low = np.searchsorted(self.seeds, own[at], side="left")
-            times = np.searchsorted(self.seeds, own[at], side="right") - low
-            entry = np.repeat(low - np.cumsum(times) + times, times) + np.arange(times.sum())
-            found.append((np.repeat(at, times), self.item[entry], self.place[entry]))
+            number = np.searchsorted(self.seeds, own[at])
+            known = number < len(self.seeds)
+            known[known] = self.seeds[number[known]] == own[at[known]]
+            at, number = at[known], number[known]
+            keys = self._keys(number, _before(own, first, 1 << 63)[at])
+            # Entries of the same seed, but for the part of them that has the same seed before it.
+            spans = ((self.first[number], np.searchsorted(self.keys, keys, side="left")),
+                     (np.searchsorted(self.keys, keys, side="right"), self.first[number + 1]))
+            for low, high in spans:
+                times = high - low
+                entry = np.repeat(low - np.cumsum(times) + times, times) + np.arange(times.sum())
+                found.append((np.repeat(at, times), self.item[entry], self.place[entry]))
         return tuple(np.concatenate(c) for c in zip(*found))
 
     def overlaps(self, words: np.ndarray, first: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
         """``(text, item, first equal word, equal words)`` of contaminated texts, the best of each pair."""
-        at, item, place = self.hits(words)
+        at, item, place = self.hits(words, first)
         text = np.searchsorted(first, at, side="right") - 1
         # Seeds with the same shift between text and item belong to one alignment.
         best: dict[tuple[int, int], tuple[int, int]] = {}

@@ -3,6 +3,8 @@
 import random
 from itertools import combinations
 
+import numpy as np
+
 from kirana.llm import decontamination as dc
 
 DOCS, ITEMS = "doc_id long, text string, item_id string", "item_id long, text string, doc_id int"
@@ -69,3 +71,11 @@ def test_whole_items_in_documents_are_found(spark, small_dir):
     items = {r.item_id: r.text.lower() for r in spark.read.parquet(f"{small_dir}/benchmark.parquet").collect()}
     got = {(r.doc_id, r.item_id) for r in dc.find_benchmark_passages(spark, small_dir).collect()}
     assert got >= {(d, i) for d, text in docs.items() for i, item in items.items() if item in text}
+
+
+def test_a_repeated_word_meets_itself_once_per_shift():
+    same = np.full(8_000, 7, np.uint64)
+    known = dc.Benchmark([same[:1_000]])
+    at, _, _ = known.hits(same, np.array([0, len(same)]))
+    assert len(at) <= len(dc.MASKS) * (len(same) + 1_000)
+    assert [(text, item, n) for text, item, _, n in known.overlaps(same, np.array([0, len(same)]))] == [(0, 0, 1_000)]
