@@ -80,17 +80,33 @@ def _fields(header: bytes) -> dict[bytes, bytes]:
     return {name.strip().lower(): value.strip() for name, value in _FIELD.findall(header)}
 
 
-def _described(header: dict[bytes, bytes], block: bytes) -> dict:
-    """What a record says of its page; length and digest come from a response's own payload."""
-    http, _, payload = block.partition(b"\r\n\r\n")
-    kind = header.get(b"warc-type", b"").decode()
-    name = lambda field: header.get(field, b"").decode().removeprefix("<urn:page:").removesuffix(">") or None
-    again = kind == "revisit"
-    return {"record_type": kind, "record_id": name(b"warc-record-id"), "refers_to": name(b"warc-refers-to"),
-            "url": header.get(b"warc-target-uri", b"").decode(),
-            "payload_bytes": int(_fields(http).get(b"content-length", b"0")) if again else len(payload),
-            "payload_digest": (header.get(b"warc-payload-digest", b"").decode().removeprefix("sha1:") if again
-                               else _base32_sha1(payload))}
+class _Content:
+    """The content of a record, taken in piece by piece; of the payload only length and digest are kept."""
+
+    def __init__(self, header: dict[bytes, bytes]):
+        self.header, self.left = header, int(header[b"content-length"])
+        self.http, self.in_payload, self.payload_bytes, self.digest = b"", False, 0, hashlib.sha1()
+
+    def take(self, piece: bytes) -> None:
+        """The next part of the file; what lies behind the record's end is ignored."""
+        piece = piece[: self.left]
+        self.left -= len(piece)
+        if not self.in_payload:
+            self.http, blank, piece = (self.http + piece).partition(b"\r\n\r\n")
+            self.in_payload = bool(blank)
+        self.payload_bytes += len(piece)
+        self.digest.update(piece)
+
+    def described(self) -> dict:
+        """What the record says of its page; length and digest come from a response's own payload."""
+        kind = self.header.get(b"warc-type", b"").decode()
+        name = lambda field: self.header.get(field, b"").decode().removeprefix("<urn:page:").removesuffix(">") or None
+        again = kind == "revisit"
+        return {"record_type": kind, "record_id": name(b"warc-record-id"), "refers_to": name(b"warc-refers-to"),
+                "url": self.header.get(b"warc-target-uri", b"").decode(),
+                "payload_bytes": int(_fields(self.http).get(b"content-length", b"0")) if again else self.payload_bytes,
+                "payload_digest": (self.header.get(b"warc-payload-digest", b"").decode().removeprefix("sha1:") if again
+                                   else base64.b32encode(self.digest.digest()).decode())}
 
 
 class _Block:
@@ -101,26 +117,25 @@ class _Block:
 
     def add(self, text: bytes) -> None:
         """Take the text after a magic string, up to the next one."""
-        for waiting in self.open:  # the magic string was part of these records' payloads, or they are false
-            waiting[2].append(MAGIC + text)
-            waiting[3] -= len(MAGIC) + len(text)
-            if waiting[3] <= 0:
-                row, header, parts, _ = waiting
-                row |= _described(header, b"".join(parts)[: int(header[b"content-length"])]) | {"whole": True}
-        self.open = [w for w in self.open if w[3] > 0]
+        piece = MAGIC + text if self.open else b""
+        for row, content in self.open:  # the magic string was part of these records' payloads, or they are false
+            content.take(piece)
+            if not content.left:
+                row |= content.described() | {"whole": True}
+        self.open = [(row, content) for row, content in self.open if content.left]
         at, self.size = self.size, self.size + len(text) + len(MAGIC)
         head, blank, rest = text.partition(b"\r\n\r\n")
         header = _fields(head)
         if (at == 0 and self.key["block"] == 0) or not blank or not header.get(b"content-length", b"").isdigit():
             return
-        length = int(header[b"content-length"])
-        following = at + len(head) + 4 + length + 4 + len(MAGIC)
-        row = self.key | {"at": at, "next": following, "whole": False}
+        content = _Content(header)
+        row = self.key | {"at": at, "next": at + len(head) + 4 + content.left + 4 + len(MAGIC), "whole": False}
         self.found.append(row)
-        if len(rest) >= length:
-            row |= _described(header, rest[:length]) | {"whole": True}
+        content.take(rest)
+        if content.left:
+            self.open.append((row, content))
         else:
-            self.open.append([row, header, [rest], length - len(rest)])
+            row |= content.described() | {"whole": True}
 
     def rows(self) -> list[dict]:
         """One row for the block itself, and its candidates with the offset where their chain leaves it."""
@@ -199,10 +214,10 @@ def _described_across_blocks(spark: SparkSession, path: str, bases: DataFrame, c
 
     def describe(group: pd.DataFrame) -> pd.DataFrame:
         head, _, rest = MAGIC.join(group.sort_values("start")["text"]).partition(b"\r\n\r\n")
-        header = _fields(head)
+        content = _Content(_fields(head))
+        content.take(rest)
         first = group.iloc[0]
-        return pd.DataFrame([{"file": first["file"], "at": first["at"], "next": first["next"]}
-                             | _described(header, rest[: int(header[b"content-length"])])])
+        return pd.DataFrame([{"file": first["file"], "at": first["at"], "next": first["next"]} | content.described()])
 
     texts = (_texts(spark, path).mapInArrow(place, "file string, block long, text binary, start long")
              .join(bases, ["file", "block"]).selectExpr("file", "text", "start + base AS start"))

@@ -2,6 +2,7 @@
 
 import base64
 import hashlib
+import tracemalloc
 from collections import defaultdict
 
 import pytest
@@ -61,3 +62,15 @@ def test_empty_table_and_missing_ids(spark, scratch):
     got = warc.read_archives(spark, f"{scratch}/ids").collect()
     assert sorted((r.record_id or "", r.record_type, r.refers_to) for r in got) == [
         ("", "revisit", "1"), ("1", "response", None)]
+
+
+def test_false_records_keep_no_copies_of_what_follows_them():
+    # Made up for the test: each of many false heads claims all that follows.
+    false = b"Content-Length: 99999999\r\n\r\nHTTP/1.1 200 OK\r\n\r\n" + b"x" * 10_000
+    block = warc._Block("file", 1)
+    tracemalloc.start()
+    for _ in range(1_000):
+        block.add(false)
+    used, _ = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert len(block.open) == 1_000 and used < 5_000_000
