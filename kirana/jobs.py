@@ -5,11 +5,11 @@ from __future__ import annotations
 import inspect
 from collections.abc import Callable
 
-from kirana.plans import (catalog, changes, customers, insights, market, models, orders, outlook, privacy, refresh,
-                          repair, restatement, sketches, stock, streams, toolkit)
+from kirana.plans import (catalog, categories, changes, customers, insights, market, models, orders, outlook, privacy,
+                          refresh, repair, restatement, sketches, stock, streams, toolkit)
 
-_MODULES = (orders, insights, customers, catalog, market, changes, refresh, repair, restatement, stock, privacy, streams,
-            sketches, models, outlook, toolkit)
+_MODULES = (orders, insights, customers, catalog, categories, market, changes, refresh, repair, restatement, stock, privacy,
+            streams, sketches, models, outlook, toolkit)
 #: Jobs whose function name differs from the job name.
 _RENAMED = {"price_tier_products": "price_tier", "strip_price_marks": "strip_currency",
             "parse_scraped_prices": "to_numeric", "add_quantity": "add_constant",
