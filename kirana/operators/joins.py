@@ -20,6 +20,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kirana.operators.common import task_count
+
 
 def join_inner(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Orders with their customer's name: ``order_id, order_date, customer_name, total_amount``."""
@@ -103,3 +105,20 @@ def join_full_outer(customers: DataFrame, orders: DataFrame) -> DataFrame:
         F.lit(None).cast("string").alias("customer_name"), "order_id",
         F.col("customer_id").alias("order_customer_id"), "order_date", "total_amount")
     return matched.unionByName(lonely_customers).unionByName(lonely_orders).select(*cols)
+
+
+def distinct_lines(lines: DataFrame, tasks: int | None = None) -> DataFrame:
+    """Order lines without exact copies, dealt out by order to as many tasks as they need.
+
+    Hardly any line is a copy, so combining them before a shuffle would hold nearly all lines of a task in
+    memory for nothing.  Dealt out by order, copies meet, and so do the lines of an order for whatever is
+    counted per order next.
+    """
+    return lines.repartition(tasks or task_count(lines), "order_id").distinct()
+
+
+def distinct_lines_of_orders(lines: DataFrame, orders: DataFrame, how: str = "inner") -> DataFrame:
+    """:func:`distinct_lines` joined with their orders, dealt out alike; ``how`` is ``inner`` or ``left_semi``."""
+    tasks = task_count(lines)
+    known = distinct_lines(lines.where(F.col("order_id").isNotNull()), tasks)
+    return known.join(orders.repartition(tasks, "order_id"), "order_id", how)

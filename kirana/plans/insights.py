@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from kirana.functions import exact_money_sum, line_value, normalized_key
 from kirana.operators.common import first_per_key, running_max_before
+from kirana.operators.joins import distinct_lines_of_orders
 from kirana.operators.pairs import top_pairs
 from kirana.operators.quantiles import exact_quantiles
 from kirana.session import checkpoint_root
@@ -36,9 +37,8 @@ def top_products_per_category(spark: SparkSession, data_dir: str, n: int = 3) ->
     seller's lines collapse on each executor); the per-category window
     then sees one row per product and Spark trims it with a group limit.
     """
-    lines = _t(spark, data_dir, "purchase_lines").distinct()
     delivered = _t(spark, data_dir, "purchases").where(F.col("status") == F.lit("Delivered"))
-    units = (lines.join(delivered.select("order_id"), "order_id", "left_semi")
+    units = (distinct_lines_of_orders(_t(spark, data_dir, "purchase_lines"), delivered.select("order_id"), "left_semi")
              .groupBy("product_id").agg(F.sum("quantity").alias("units")))
     p = _t(spark, data_dir, "products").select("product_id", "product_name", "category")
     per = units.join(p, "product_id", "inner")
@@ -240,8 +240,8 @@ def basket_size_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     is combined on every executor; the second step groups a handful of
     basket sizes.
     """
-    lines = (_t(spark, data_dir, "purchase_lines").distinct()
-             .join(_t(spark, data_dir, "purchases").select("order_id"), "order_id", "left_semi"))
+    lines = distinct_lines_of_orders(_t(spark, data_dir, "purchase_lines"),
+                                     _t(spark, data_dir, "purchases").select("order_id"), "left_semi")
     p = _t(spark, data_dir, "products").select("product_id", "price")
     per_order = lines.join(p, "product_id", "inner").groupBy("order_id").agg(
         F.count_distinct("product_id").alias("basket_size"),
@@ -442,9 +442,8 @@ def discount_effect_by_category(spark: SparkSession, data_dir: str) -> DataFrame
     Revenue is at list price after the discount; the discount given is the
     list value minus that.  One partial aggregate per (category, band).
     """
-    lines = (_t(spark, data_dir, "purchase_lines").distinct()
-             .join(_t(spark, data_dir, "purchases").where(F.col("status") == F.lit("Delivered"))
-                   .select("order_id"), "order_id", "left_semi"))
+    delivered = _t(spark, data_dir, "purchases").where(F.col("status") == F.lit("Delivered"))
+    lines = distinct_lines_of_orders(_t(spark, data_dir, "purchase_lines"), delivered.select("order_id"), "left_semi")
     p = _t(spark, data_dir, "products").select("product_id", "category", "price")
     pct = F.coalesce(F.col("discount_pct"), F.lit(0.0))
     band = (F.when(pct < 0, F.lit("<0")).when(pct == 0, F.lit("0"))
@@ -483,8 +482,8 @@ def price_elasticity_by_category(spark: SparkSession, data_dir: str) -> DataFram
     reversed.  Without undiscounted lines to compare with both are NULL.
     """
     delivered = _t(spark, data_dir, "purchases").where(F.col("status") == F.lit("Delivered")).select("order_id")
-    lines = (_t(spark, data_dir, "purchase_lines").distinct().where(F.col("quantity").isNotNull())
-             .join(delivered, "order_id", "left_semi")
+    lines = (distinct_lines_of_orders(_t(spark, data_dir, "purchase_lines"), delivered, "left_semi")
+             .where(F.col("quantity").isNotNull())
              .join(_t(spark, data_dir, "products").select("product_id", "category"), "product_id"))
     pct = F.coalesce(F.nanvl("discount_pct", F.lit(None).cast("double")), F.lit(0.0))
     band = (F.when(pct < 0, "<0").when(pct == 0, "0").when(pct <= 10, "(0,10]").when(pct <= 25, "(10,25]")
@@ -617,7 +616,7 @@ def stock_cover_days(spark: SparkSession, data_dir: str, days: int = 90) -> Data
     o = purchases.select("order_id", "status", "order_date")
     recent = delivered & (F.col("order_date") > F.date_sub(F.lit(as_of), days)) \
         & (F.col("order_date") <= F.lit(as_of))
-    units = (_t(spark, data_dir, "purchase_lines").distinct().join(o, "order_id", "inner")
+    units = (distinct_lines_of_orders(_t(spark, data_dir, "purchase_lines"), o)
              .groupBy("product_id").agg(
                  F.sum(F.when(F.col("status") == F.lit("Pending"), F.col("quantity")))
                  .alias("_pending"),
@@ -712,7 +711,7 @@ def category_share_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
          .select("order_id", "customer_id"))
     c = _t(spark, data_dir, "shoppers").select("customer_id", "state")
     p = _t(spark, data_dir, "products").select("product_id", "category", "price")
-    lines = (_t(spark, data_dir, "purchase_lines").distinct().join(o, "order_id", "inner")
+    lines = (distinct_lines_of_orders(_t(spark, data_dir, "purchase_lines"), o)
              .join(c, "customer_id", "inner").join(p, "product_id", "inner"))
     per = lines.groupBy("state", "category").agg(
         F.sum(line_value()).alias("revenue"), F.sum("quantity").alias("units"))

@@ -16,6 +16,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from kirana.operators.joins import distinct_lines
 from kirana.session import checkpoint_root
 from kirana.sources.tables import read_table
 
@@ -75,7 +76,7 @@ def order_features(orders: DataFrame, lines: DataFrame, products: DataFrame,
                    customers: DataFrame) -> DataFrame:
     """One feature row per order from its amount, date, customer and lines (never its status)."""
     p = products.select("product_id", "price")
-    li = lines.distinct().join(p, "product_id", "left")
+    li = distinct_lines(lines).join(p, "product_id", "left")
     value = F.col("quantity") * F.col("price") * (1 - F.coalesce(F.col("discount_pct"), F.lit(0.0)) / 100)
     per_order = li.groupBy("order_id").agg(
         F.count(F.lit(1)).alias("n_lines"), F.coalesce(F.sum("quantity"), F.lit(0)).alias("units"),

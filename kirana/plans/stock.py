@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kirana.operators.common import running_sum_before
+from kirana.operators.joins import distinct_lines_of_orders
 from kirana.session import fresh_dir
 from kirana.sources.tables import read_table
 
@@ -38,8 +39,8 @@ def allocate_stock_to_orders(spark: SparkSession, data_dir: str, out_dir: str |
     out_dir = out_dir or fresh_dir(spark, "stock_allocation")
     products = read_table(spark, data_dir, "products")
     pending = read_table(spark, data_dir, "purchases").where("status = 'Pending'").select("order_id")
-    wanted = (read_table(spark, data_dir, "purchase_lines").where("quantity > 0").distinct()
-              .join(pending, "order_id", "left_semi").join(products, "product_id", "left_semi")
+    wanted = (distinct_lines_of_orders(read_table(spark, data_dir, "purchase_lines"), pending, "left_semi")
+              .where("quantity > 0").join(products, "product_id", "left_semi")
               .groupBy("order_id", "product_id").agg(F.sum("quantity").alias("wanted")))
     allocations = allocate(wanted, products)
     allocations.write.parquet(f"{out_dir}/allocations")

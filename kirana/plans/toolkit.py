@@ -15,6 +15,7 @@ from kirana.plans import catalog
 from kirana.operators import cleaning, profiling
 from kirana.operators import filters as flt
 from kirana.operators import quality as q
+from kirana.operators.joins import distinct_lines_of_orders
 from kirana.session import fresh_dir
 from kirana.sources.csv import csv_scan, csv_sink
 from kirana.sources.tables import CATALOG_LISTINGS, SHOP_TABLES, read_table
@@ -293,7 +294,7 @@ WHERE rn = 1 AND product_id NOT IN (SELECT product_id FROM products WHERE produc
 def decrement_stock(spark: SparkSession, data_dir: str) -> DataFrame:
     """Product stock after the units on pending orders are taken out (NULL stock stays NULL)."""
     pending = _t(spark, data_dir, "purchases").where(F.col("status") == "Pending").select("order_id")
-    lines = _t(spark, data_dir, "purchase_lines").distinct().join(pending, "order_id", "left_semi")
+    lines = distinct_lines_of_orders(_t(spark, data_dir, "purchase_lines"), pending, "left_semi")
     return chg.decrement_stock(_t(spark, data_dir, "products"), lines)
 
 
