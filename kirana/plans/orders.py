@@ -348,7 +348,7 @@ def _delivered(spark, data_dir) -> DataFrame:
 
 def _distinct_lines(spark, data_dir) -> DataFrame:
     """Order lines with exact redeliveries removed (identical in every column)."""
-    return _t(spark, data_dir, "purchase_lines").distinct()
+    return joins.distinct_lines(_t(spark, data_dir, "purchase_lines"))
 
 
 def revenue_by_category_from_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -359,8 +359,8 @@ def revenue_by_category_from_lines(spark: SparkSession, data_dir: str) -> DataFr
     category; the count of distinct orders is Spark's two-level distinct
     aggregate, partial on every executor.
     """
-    lines = _distinct_lines(spark, data_dir).join(_delivered(spark, data_dir).select("order_id"),
-                                                  "order_id", "left_semi")
+    lines = joins.distinct_lines_of_orders(_t(spark, data_dir, "purchase_lines"),
+                                           _delivered(spark, data_dir).select("order_id"), "left_semi")
     p = _t(spark, data_dir, "products").select("product_id", "category", "price")
     priced = lines.join(p, "product_id", "inner")
     return priced.groupBy("category").agg(
@@ -468,7 +468,7 @@ FROM r WHERE stored_total IS NULL OR abs(stored_total - derived_total) > 0.01
 def low_stock_report(spark: SparkSession, data_dir: str, threshold: int = 10) -> DataFrame:
     """Products whose stock after pending orders would fall below ``threshold``."""
     pending = _t(spark, data_dir, "purchases").where(F.col("status") == F.lit("Pending"))
-    units = (_distinct_lines(spark, data_dir).join(pending.select("order_id"), "order_id", "left_semi")
+    units = (joins.distinct_lines_of_orders(_t(spark, data_dir, "purchase_lines"), pending.select("order_id"), "left_semi")
              .groupBy("product_id").agg(F.sum("quantity").alias("pending_units")))
     p = _t(spark, data_dir, "products").where(F.col("stock_qty").isNotNull())
     out = (p.join(units, "product_id", "left")

@@ -5,7 +5,7 @@ import pytest
 from kirana.checking import compare, duckdb_result, spark_rows
 from kirana.operators import common
 from kirana.operators.joins import distinct_lines_of_orders
-from kirana.plans import insights
+from kirana.plans import insights, orders
 from kirana.sources.tables import PURCHASE_LINES
 
 
@@ -24,7 +24,8 @@ def test_a_task_gets_no_more_lines_when_there_are_more(spark, monkeypatch):
 
 
 @pytest.mark.parametrize("job, sql", [
-    (insights.basket_size_distribution, insights.BASKET_SIZE_DISTRIBUTION_SQL)])
+    (insights.basket_size_distribution, insights.BASKET_SIZE_DISTRIBUTION_SQL),
+    (orders.revenue_by_category_from_lines, orders.REVENUE_BY_CATEGORY_FROM_LINES_SQL)])
 def test_reports_are_the_same_over_many_tasks(spark, small_dir, monkeypatch, job, sql):
     monkeypatch.setattr(common, "ROWS_PER_TASK", 200)
     assert compare(*spark_rows(job(spark, small_dir)), *duckdb_result(sql, small_dir)) == []
