@@ -330,8 +330,7 @@ def category_revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
          .where((F.col("status") == F.lit("Delivered")) & F.col("order_date").isNotNull())
          .select("order_id", F.trunc("order_date", "month").alias("month")))
     p = _t(spark, data_dir, "products").select("product_id", "category", "price")
-    lines = (_t(spark, data_dir, "purchase_lines").distinct()
-             .join(o, "order_id", "inner").join(p, "product_id", "inner"))
+    lines = distinct_lines_of_orders(_t(spark, data_dir, "purchase_lines"), o).join(p, "product_id", "inner")
     monthly = lines.groupBy("category", "month").agg(
         F.count_distinct("order_id").alias("orders"), F.sum("quantity").alias("units"),
         F.sum(line_value()).alias("revenue"))
