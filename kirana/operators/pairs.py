@@ -19,12 +19,24 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kirana.operators.common import ranked
+from kirana.operators.common import ranked, task_count
 from kirana.session import checkpoint_root
 
 
-def _pairs_within(baskets: DataFrame) -> DataFrame:
+#: Up to so many frequent items are sent to all tasks.  More than that only remain if hardly any pair is frequent.
+FEW_ITEMS = 1_000_000
+
+
+def distinct_items(df: DataFrame, basket_col: str, item_col: str) -> DataFrame:
+    """``(basket, item)``: every item of a basket once, dealt out by basket to as many tasks as the rows need."""
+    return (df.select(F.col(basket_col).alias("basket"), F.col(item_col).alias("item"))
+            .where(F.col("basket").isNotNull() & F.col("item").isNotNull())
+            .repartition(task_count(df), "basket").distinct())
+
+
+def _pairs_within(baskets: DataFrame, tasks: int) -> DataFrame:
     """``item_a < item_b`` pairs inside each basket, counted over baskets."""
+    baskets = baskets.repartition(tasks, "basket")
     x, y = baskets.alias("x"), baskets.alias("y")
     pairs = x.join(y, (F.col("x.basket") == F.col("y.basket")) & (F.col("x.item") < F.col("y.item")))
     return pairs.groupBy(F.col("x.item").alias("item_a"), F.col("y.item").alias("item_b")).agg(
@@ -38,16 +50,17 @@ def top_pairs(df: DataFrame, basket_col: str, item_col: str, n: int = 1000) -> D
     NULL baskets and items are ignored and repeated rows count once.
     """
     checkpoint_root(df.sparkSession)
-    baskets = (df.select(F.col(basket_col).alias("basket"), F.col(item_col).alias("item"))
-               .where(F.col("basket").isNotNull() & F.col("item").isNotNull()).distinct()
-               .checkpoint(eager=True))
-    counts = baskets.groupBy("item").agg(F.count(F.lit(1)).alias("_baskets"))
+    baskets = distinct_items(df, basket_col, item_col).checkpoint(eager=True)
+    tasks = task_count(baskets)
+    counts = baskets.groupBy("item").agg(F.count(F.lit(1)).alias("_baskets")).checkpoint(eager=True)
     # Twice as many items as it takes to form n pairs; a fixed number for a given n.
     start = counts.orderBy(F.desc("_baskets"), "item").limit(2 * math.isqrt(2 * n) + 2).select("item")
-    first = _pairs_within(baskets.join(F.broadcast(start), "item", "left_semi"))
+    first = _pairs_within(baskets.join(F.broadcast(start), "item", "left_semi"), tasks)
     bound = (first.orderBy(F.desc("together")).limit(n)
              .agg(F.when(F.count(F.lit(1)) == n, F.min("together")).alias("bound")).first()["bound"] or 1)
     frequent = counts.where(F.col("_baskets") >= bound).select("item")
-    pairs = _pairs_within(baskets.join(frequent, "item", "left_semi")).where(F.col("together") >= bound)
+    if frequent.count() <= FEW_ITEMS:  # a join by item would sort all baskets of the best seller in one task
+        frequent = F.broadcast(frequent)
+    pairs = _pairs_within(baskets.join(frequent, "item", "left_semi"), tasks).where(F.col("together") >= bound)
     order = [F.desc("together"), F.asc("item_a"), F.asc("item_b")]
     return ranked(pairs, order, n).select("rank", "item_a", "item_b", "together")
