@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from kirana.functions import exact_money_sum, line_value, normalized_key
 from kirana.operators.common import first_per_key, running_max_before
 from kirana.operators.joins import distinct_lines_of_orders
-from kirana.operators.pairs import top_pairs
+from kirana.operators.pairs import distinct_items, top_pairs
 from kirana.operators.quantiles import exact_quantiles
 from kirana.session import checkpoint_root
 from kirana.sources.tables import read_table
@@ -530,13 +530,11 @@ def co_purchase_lift(spark: SparkSession, data_dir: str, n: int = 1000) -> DataF
     Spark driver.
     """
     top = co_purchase_pairs(spark, data_dir, n)
-    baskets = (_t(spark, data_dir, "purchase_lines")
-               .where(F.col("order_id").isNotNull() & F.col("product_id").isNotNull())
-               .select("order_id", "product_id").distinct())
-    per_product = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("_orders"))
-    total = baskets.select(F.count_distinct("order_id")).first()[0] or 0
-    a = per_product.select(F.col("product_id").alias("product_a"), F.col("_orders").alias("orders_a"))
-    b = per_product.select(F.col("product_id").alias("product_b"), F.col("_orders").alias("orders_b"))
+    baskets = distinct_items(_t(spark, data_dir, "purchase_lines"), "order_id", "product_id").checkpoint()
+    per_product = baskets.groupBy("item").agg(F.count(F.lit(1)).alias("_orders"))
+    total = baskets.select(F.count_distinct("basket")).first()[0] or 0
+    a = per_product.select(F.col("item").alias("product_a"), F.col("_orders").alias("orders_a"))
+    b = per_product.select(F.col("item").alias("product_b"), F.col("_orders").alias("orders_b"))
     both = F.col("pair_orders")
     return (top.join(a, "product_a").join(b, "product_b")
             .select("rank", "product_a", "product_b", "pair_orders", "orders_a", "orders_b",
