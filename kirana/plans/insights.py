@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kirana.functions import exact_money_sum, line_value, normalized_key
-from kirana.operators.common import first_per_key, running_max_before
+from kirana.operators.common import first_per_key, running_max_before, task_count
 from kirana.operators.joins import distinct_lines_of_orders
 from kirana.operators.pairs import distinct_items, top_pairs
 from kirana.operators.quantiles import exact_quantiles
@@ -269,7 +269,8 @@ def repeat_interval_by_category(spark: SparkSession, data_dir: str) -> DataFrame
     customers, priced to a product with a category.  Each customer's
     purchase days in a category are made distinct first, so the gap window
     per (category, customer) holds at most one row per calendar day however
-    many orders the customer places.  The gaps are checkpointed once to the
+    many orders the customer places.  Rows are dealt out to as many tasks as
+    the lines need, by day before days are made distinct.  The gaps are checkpointed once to the
     shared folder, since both the counts and the quantile operator read
     them.  The median over all gaps of a category
     goes through the range-partitioned exact quantile operator, so a
@@ -280,9 +281,13 @@ def repeat_interval_by_category(spark: SparkSession, data_dir: str) -> DataFrame
          .select("order_id", "customer_id", "order_date"))
     p = (_t(spark, data_dir, "products").where(F.col("category").isNotNull())
          .select("product_id", "category"))
-    days = (_t(spark, data_dir, "purchase_lines").select("order_id", "product_id")
-            .join(o, "order_id", "inner").join(p, "product_id", "inner")
-            .select("category", "customer_id", "order_date").distinct())
+    lines = _t(spark, data_dir, "purchase_lines").select("order_id", "product_id")
+    tasks = task_count(lines)
+    days = (lines.where(F.col("order_id").isNotNull()).repartition(tasks, "order_id")
+            .join(o.repartition(tasks, "order_id"), "order_id", "inner").join(p, "product_id", "inner")
+            .select("category", "customer_id", "order_date")
+            .repartition(tasks, "category", "customer_id", "order_date").distinct()
+            .repartition(tasks, "category", "customer_id"))
     w = Window.partitionBy("category", "customer_id").orderBy("order_date")
     checkpoint_root(spark)
     gaps = (days.select("category", "customer_id",

@@ -29,6 +29,7 @@ def test_a_task_gets_no_more_lines_when_there_are_more(spark, monkeypatch):
 @pytest.mark.parametrize("job, sql", [
     (insights.basket_size_distribution, insights.BASKET_SIZE_DISTRIBUTION_SQL),
     (insights.category_revenue_trend, insights.CATEGORY_REVENUE_TREND_SQL),
+    (insights.repeat_interval_by_category, insights.REPEAT_INTERVAL_BY_CATEGORY_SQL),
     (insights.co_purchase_pairs, insights.CO_PURCHASE_PAIRS_SQL),
     (orders.revenue_by_category_from_lines, orders.REVENUE_BY_CATEGORY_FROM_LINES_SQL)])
 def test_reports_are_the_same_over_many_tasks(spark, small_dir, monkeypatch, job, sql):
