@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
+from kirana.operators.common import task_count
 from kirana.sources.tables import SCHEMAS, table_path
 
 
@@ -62,8 +63,8 @@ class KeyedTable:
     """A Parquet table with one current row per key, fed in batches, as by ``foreachBatch``.
 
     Each micro-batch appends its rows, marked with its batch id, and a
-    reader takes every key's row of the latest batch (``max_by``, combined
-    partially on the executors).  A batch that is replayed after a crash
+    reader takes every key's row of the latest batch (``max_by``), dealt out
+    by key to as many tasks as there are rows for.  A batch that is replayed after a crash
     has the same id and appends the same rows again, so it changes nothing.
     """
 
@@ -90,10 +91,18 @@ class KeyedTable:
         rows = self._stored()
         return None if rows is None else rows.agg(F.max("_batch")).first()[0]
 
+    def keys_before(self, batch_id: int) -> DataFrame:
+        """The keys that batches before this one stored; none before the first."""
+        rows = self._stored()
+        if rows is None:
+            return self.spark.createDataFrame([], self.schema).select(*self.keys)
+        return rows.where(F.col("_batch") < batch_id).select(*self.keys)
+
     def current(self) -> DataFrame:
         """The newest row of every key; empty before the first batch."""
         rows = self._stored()
         if rows is None:
             return self.spark.createDataFrame([], self.schema)
         newest = F.max_by(F.struct(*self.schema.fieldNames()), "_batch").alias("_row")
+        rows = rows.repartition(task_count(rows), *self.keys)  # one row per key and batch: nothing to combine before
         return rows.groupBy(*[F.col(k).alias(f"_key_{k}") for k in self.keys]).agg(newest).select("_row.*")

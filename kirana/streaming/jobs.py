@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from kirana.operators.common import task_count
 from kirana.sources.tables import CATALOG_LISTINGS, ORDER_UPDATES, PURCHASE_LINES
 from kirana.streaming.core import KeyedTable, run_to_completion
 
@@ -98,39 +99,46 @@ def ingest_order_lines(spark: SparkSession, lines: DataFrame, purchases: DataFra
                        products: DataFrame, out: str, checkpoint: str) -> DataFrame:
     """Append accepted order lines to a table, quarantining lines with unknown parents.
 
-    Each line is checked against the static key sets (a stream-static
-    join): a non-null order or product id that is not known sends it to
-    quarantine with its reason.  Redeliveries are then dropped by
-    ``item_id`` in the state store, separately for accepted and
-    quarantined lines, so each accepted item is stored once across
-    restarts.  A NULL discount is stored as the column default, 0.
+    In each micro-batch a non-null order or product id that is not known
+    sends a line to quarantine with its reason.  Redeliveries are dropped by
+    ``item_id``, separately for accepted and quarantined lines: one row of an
+    item in the batch, and none if earlier batches stored one.  The tables
+    themselves remember what was stored, so no state is held in memory, and
+    each accepted item is stored once across restarts.  Rows are dealt out to
+    as many tasks as a batch needs.  A NULL discount is stored as the column
+    default, 0.
     """
     accepted_t = KeyedTable(spark, f"{out}/lines", PURCHASE_LINES, ["item_id"])
     quarantine_t = KeyedTable(spark, f"{out}/quarantine", QUARANTINED_LINES_SCHEMA, ["item_id"])
-    order_keys = purchases.select(F.col("order_id").alias("_o")).where(F.col("_o").isNotNull()).distinct()
+    order_keys = purchases.select(F.col("order_id").alias("_o")).where(F.col("_o").isNotNull())
     product_keys = products.select(F.col("product_id").alias("_p")).where(F.col("_p").isNotNull()).distinct()
     reason = (F.when(F.col("order_id").isNotNull() & F.col("_o").isNull(), F.lit("unknown_order"))
               .when(F.col("product_id").isNotNull() & F.col("_p").isNull(), F.lit("unknown_product")))
-    # Streams with state don't split skewed joins, so the best seller's lines are dealt out by item.
+    # Streams don't split skewed joins, so the best seller's lines are dealt out by item.
     product_keys = product_keys.select("_p", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("_s"))
     salt = F.pmod(F.hash("item_id"), F.lit(SALTS))
-    checked = (lines.join(order_keys, F.col("order_id") == F.col("_o"), "left")
-               .join(product_keys, (F.col("product_id") == F.col("_p")) & (salt == F.col("_s")), "left")
-               .withColumn("reason", reason).drop("_o", "_p", "_s")
-               .withColumn("_accepted", F.col("reason").isNull()))
-    # One stored row per item id on each side, across micro-batches and restarts.
-    firsts = checked.dropDuplicates(["item_id", "_accepted"])
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        accepted = batch.where(F.col("_accepted")).select(
+        tasks = task_count(batch)
+        orders = order_keys.repartition(tasks, "_o").distinct()
+        checked = (batch.repartition(tasks, "order_id").join(orders, F.col("order_id") == F.col("_o"), "left")
+                   .withColumn("_salt", salt).repartition(tasks, "product_id", "_salt")
+                   .join(product_keys.repartition(tasks, "_p", "_s"),
+                         (F.col("product_id") == F.col("_p")) & (F.col("_salt") == F.col("_s")), "left")
+                   .select(*PURCHASE_LINES.fieldNames(), reason.alias("reason"))
+                   .withColumn("_accepted", F.col("reason").isNull()))
+        stored = (accepted_t.keys_before(batch_id).withColumn("_accepted", F.lit(True))
+                  .union(quarantine_t.keys_before(batch_id).withColumn("_accepted", F.lit(False))))
+        firsts = (checked.repartition(tasks, "item_id").dropDuplicates(["item_id", "_accepted"])
+                  .join(stored.repartition(tasks, "item_id"), ["item_id", "_accepted"], "left_anti").persist())
+        accepted = firsts.where(F.col("_accepted")).select(
             "item_id", "order_id", "product_id", "quantity",
             F.coalesce(F.col("discount_pct"), F.lit(0.0)).alias("discount_pct"))
         accepted_t.append(accepted, batch_id)
-        quarantine_t.append(batch.where(~F.col("_accepted")), batch_id)
-        batch.unpersist()
+        quarantine_t.append(firsts.where(~F.col("_accepted")), batch_id)
+        firsts.unpersist()
 
-    run_to_completion(firsts.writeStream.foreachBatch(publish), checkpoint)
+    run_to_completion(lines.writeStream.foreachBatch(publish), checkpoint)
     return accepted_t.current()
 
 

@@ -133,3 +133,15 @@ def test_order_lines_survive_restart(spark, small_dir, scratch):
     good = lines[(lines.order_id.isna() | lines.order_id.isin(known[0]))
                  & (lines.product_id.isna() | lines.product_id.isin(known[1]))]
     assert sorted(r.item_id for r in result.collect()) == sorted(set(good.item_id))
+
+
+def test_ingest_remembers_stored_lines_without_state(spark, scratch):
+    live, out, cp = f"{scratch}/live", f"{scratch}/out", f"{scratch}/cp"
+    orders, products = spark.createDataFrame([(1,)], "order_id long"), spark.createDataFrame([(1,)], "product_id long")
+    batches = [[(1, 1, 1, 5, None), (1, 1, 1, 5, None), (2, 9, 1, 1, 1.0)], [(1, 1, 1, 7, None), (2, 9, 1, 1, 1.0), (3, None, None, 1, 2.0)]]
+    for rows in batches:
+        spark.createDataFrame(rows, PURCHASE_LINES).coalesce(1).write.mode("append").parquet(live)
+        got = jobs.ingest_order_lines(spark, read_stream(spark, live, PURCHASE_LINES, 1), orders, products, out, cp)
+    assert sorted(map(tuple, got.collect()), key=str) == [(1, 1, 1, 5, 0.0), (3, None, None, 1, 2.0)]
+    assert spark.read.parquet(f"{out}/lines").count() == 2 and spark.read.parquet(f"{out}/quarantine").count() == 1
+    assert not os.path.exists(f"{cp}/state")
