@@ -14,15 +14,13 @@ result, and columns other than the id and the text are never looked at.
 
 from __future__ import annotations
 
-import hashlib
+import string
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from kirana.llm.storage import in_small_batches, stored
 
@@ -32,17 +30,17 @@ REMAINDER_BITS = 40
 _FILTER = "segment long, quotients binary, runs binary, remainders binary, counts binary"
 
 
-@F.arrow_udf(T.StringType())
-def folded(text: pa.Array) -> pa.Array:
+def folded(text: str | Column) -> Column:
     """The text with A-Z in lower case; null becomes empty."""
-    return pc.ascii_lower(text.fill_null(""))
+    return F.translate(F.coalesce(text, F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
 
 
-@F.arrow_udf(T.BinaryType())
-def folded_digest(text: pa.Array) -> pa.Array:
-    """SHA-256 of the folded text in UTF-8."""
-    return pa.array([hashlib.sha256((b.as_buffer() or b"") if b.is_valid else b"").digest()
-                     for b in pc.ascii_lower(text).cast(pa.binary())], pa.binary())
+def folded_digest(text: str | Column) -> Column:
+    """SHA-256 of the folded text in UTF-8.
+
+    Like :func:`folded` it takes no Python worker, of which a task would keep one for every place that uses it.
+    """
+    return F.unhex(F.sha2(folded(text), 256))
 
 
 def fingerprint(digest: Column) -> Column:

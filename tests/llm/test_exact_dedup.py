@@ -55,6 +55,13 @@ def test_rows_that_stay_keep_all_columns(spark):
     assert sorted(repr(r.doc_id) for r in got.collect()) == kept
 
 
+def test_texts_are_folded_without_python_workers(spark, capsys):
+    docs = spark.createDataFrame(ROWS, SCHEMA)
+    ed.drop_copies(docs).explain()
+    ed.label_copies(docs).explain()
+    assert "ArrowEvalPython" not in capsys.readouterr().out
+
+
 def test_filters_merge_without_loss():
     rng = np.random.default_rng(5)
     parts = [rng.choice(rng.integers(0, 2**64, 400, dtype=np.uint64), 900) for _ in range(4)]
