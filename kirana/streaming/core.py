@@ -66,10 +66,15 @@ class KeyedTable:
     reader takes every key's row of the latest batch (``max_by``), dealt out
     by key to as many tasks as there are rows for.  A batch that is replayed after a crash
     has the same id and appends the same rows again, so it changes nothing.
+
+    With ``write_once`` the writer leaves out every key that is already stored, also by a
+    batch that is being replayed.  All stored rows are then current and are read as they are.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, keys: Sequence[str]):
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, keys: Sequence[str],
+                 write_once: bool = False):
         self.spark, self.path, self.schema, self.keys = spark, path, schema, list(keys)
+        self.write_once = write_once
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Add the changed rows of a micro-batch, one per key."""
@@ -103,6 +108,8 @@ class KeyedTable:
         rows = self._stored()
         if rows is None:
             return self.spark.createDataFrame([], self.schema)
+        if self.write_once:
+            return rows.select(*self.schema.fieldNames())
         newest = F.max_by(F.struct(*self.schema.fieldNames()), "_batch").alias("_row")
         rows = rows.repartition(task_count(rows), *self.keys)  # one row per key and batch: nothing to combine before
         return rows.groupBy(*[F.col(k).alias(f"_key_{k}") for k in self.keys]).agg(newest).select("_row.*")

@@ -102,14 +102,14 @@ def ingest_order_lines(spark: SparkSession, lines: DataFrame, purchases: DataFra
     In each micro-batch a non-null order or product id that is not known
     sends a line to quarantine with its reason.  Redeliveries are dropped by
     ``item_id``, separately for accepted and quarantined lines: one row of an
-    item in the batch, and none if earlier batches stored one.  The tables
-    themselves remember what was stored, so no state is held in memory, and
-    each accepted item is stored once across restarts.  Rows are dealt out to
-    as many tasks as a batch needs.  A NULL discount is stored as the column
-    default, 0.
+    item in the batch, and none if one is stored already, be it by an earlier
+    batch or by this one before a crash.  The tables themselves remember what
+    was stored, so no state is held in memory, and each accepted item is
+    stored once across restarts.  Rows are dealt out to as many tasks as a
+    batch needs.  A NULL discount is stored as the column default, 0.
     """
-    accepted_t = KeyedTable(spark, f"{out}/lines", PURCHASE_LINES, ["item_id"])
-    quarantine_t = KeyedTable(spark, f"{out}/quarantine", QUARANTINED_LINES_SCHEMA, ["item_id"])
+    accepted_t = KeyedTable(spark, f"{out}/lines", PURCHASE_LINES, ["item_id"], write_once=True)
+    quarantine_t = KeyedTable(spark, f"{out}/quarantine", QUARANTINED_LINES_SCHEMA, ["item_id"], write_once=True)
     order_keys = purchases.select(F.col("order_id").alias("_o")).where(F.col("_o").isNotNull())
     product_keys = products.select(F.col("product_id").alias("_p")).where(F.col("_p").isNotNull()).distinct()
     reason = (F.when(F.col("order_id").isNotNull() & F.col("_o").isNull(), F.lit("unknown_order"))
@@ -127,10 +127,15 @@ def ingest_order_lines(spark: SparkSession, lines: DataFrame, purchases: DataFra
                          (F.col("product_id") == F.col("_p")) & (F.col("_salt") == F.col("_s")), "left")
                    .select(*PURCHASE_LINES.fieldNames(), reason.alias("reason"))
                    .withColumn("_accepted", F.col("reason").isNull()))
-        stored = (accepted_t.keys_before(batch_id).withColumn("_accepted", F.lit(True))
-                  .union(quarantine_t.keys_before(batch_id).withColumn("_accepted", F.lit(False))))
-        firsts = (checked.repartition(tasks, "item_id").dropDuplicates(["item_id", "_accepted"])
-                  .join(stored.repartition(tasks, "item_id"), ["item_id", "_accepted"], "left_anti").persist())
+        stored = (accepted_t.keys_before(batch_id + 1).withColumn("_accepted", F.lit(True))
+                  .union(quarantine_t.keys_before(batch_id + 1).withColumn("_accepted", F.lit(False))))
+        # Grouping, unlike a join, also finds that a line without an item_id is stored.
+        firsts = (checked.withColumn("_stored", F.lit(False))
+                  .unionByName(stored.withColumn("_stored", F.lit(True)), allowMissingColumns=True)
+                  .repartition(tasks, "item_id").groupBy("item_id", "_accepted")
+                  .agg(*[F.first(c).alias(c) for c in QUARANTINED_LINES_SCHEMA.fieldNames() if c != "item_id"],
+                       F.max("_stored").alias("_stored"))
+                  .where(~F.col("_stored")).persist())
         accepted = firsts.where(F.col("_accepted")).select(
             "item_id", "order_id", "product_id", "quantity",
             F.coalesce(F.col("discount_pct"), F.lit(0.0)).alias("discount_pct"))

@@ -145,3 +145,22 @@ def test_ingest_remembers_stored_lines_without_state(spark, scratch):
     assert sorted(map(tuple, got.collect()), key=str) == [(1, 1, 1, 5, 0.0), (3, None, None, 1, 2.0)]
     assert spark.read.parquet(f"{out}/lines").count() == 2 and spark.read.parquet(f"{out}/quarantine").count() == 1
     assert not os.path.exists(f"{cp}/state")
+
+
+def test_a_replayed_batch_of_order_lines_stores_nothing_twice(spark, scratch):
+    live, out, cp = f"{scratch}/live", f"{scratch}/out", f"{scratch}/cp"
+    orders, products = spark.createDataFrame([(1,)], "order_id long"), spark.createDataFrame([(1,)], "product_id long")
+    batches = [[(1, 1, 1, 5, None), (None, 1, 1, 2, 0.0), (2, 9, 1, 1, 1.0), (None, 9, 1, 1, 0.0)],
+               [(1, 9, 1, 5, None), (None, 1, 1, 3, 0.0), (3, 1, None, 1, 2.0), (4, 1, 8, 1, 2.0), (None, 9, 1, 1, 0.0)]]
+    run = lambda: jobs.ingest_order_lines(spark, read_stream(spark, live, PURCHASE_LINES, 1), orders, products, out, cp)
+    for rows in batches:
+        spark.createDataFrame(rows, PURCHASE_LINES).coalesce(1).write.mode("append").parquet(live)
+        run()
+    for name in ("1", ".1.crc"):  # as if the run had crashed before it noted that the second batch was done
+        os.remove(f"{cp}/commits/{name}")
+    got = run()
+    assert sorted(map(tuple, got.collect()), key=str) == [(1, 1, 1, 5, 0.0), (3, 1, None, 1, 2.0), (None, 1, 1, 2, 0.0)]
+    quarantined = spark.read.parquet(f"{out}/quarantine").select("item_id", "reason").collect()
+    assert sorted(map(tuple, quarantined), key=str) == [
+        (1, "unknown_order"), (2, "unknown_order"), (4, "unknown_product"), (None, "unknown_order")]
+    assert "Exchange" not in got._jdf.queryExecution().executedPlan().toString()  # the stored lines are read as they are
