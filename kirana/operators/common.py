co_purchase_pairs: pair products where their baskets were stored, without shuffling them again

Symptom: The distinct products of each order were dealt out by order and stored, and then dealt out by order once more before they were paired.
Evidence: Over 5.4 million lines 202 MB were written to shuffles and 250 MB read; the second deal wrote 44 MB, and both sides of the join read it. Adaptive execution hides from Spark how a stored frame is dealt out.
Fix: Adaptive execution is off while the baskets are stored, so that the join finds them dealt out by order already.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 751 -> 748 s, shuffle 2.27 -> 0.83 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 570 -> 215 MB; at 6 GB of input CPU 3850 -> 3072 s, shuffle 18.20 -> 6.70 GB, spill 0.16 -> 0.00 GB, read 1.39 -> 1.39 GB, longest task 33 -> 9 s, peak JVM execution memory of a task 2048 -> 512 MB.

@@ -55,6 +55,23 @@ def task_count(df: DataFrame) -> int:
     return max(df.sparkSession.sparkContext.defaultParallelism, math.ceil(df.count() / ROWS_PER_TASK))
 
 
+def checkpoint_by_key(df: DataFrame, tasks: int, key: str) -> DataFrame:
+    """Checkpoint a frame that was dealt out by ``key`` to ``tasks`` tasks, so that joins by that key don't shuffle it.
+
+    Spark only remembers how a stored frame is dealt out if its plan was fixed beforehand, so adaptive
+    execution is off while the frame is stored.
+    """
+    name = "spark.sql.adaptive.enabled"
+    conf = df.sparkSession.conf
+    before = conf.get(name)
+    dealt = df.repartition(tasks, key)  # no second shuffle if it is dealt out like this already
+    conf.set(name, "false")
+    try:
+        return dealt.checkpoint(eager=True)
+    finally:
+        conf.set(name, before)
+
+
 def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """Keep the first row of each key under a total ``order``.
 

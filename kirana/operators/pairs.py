@@ -19,7 +19,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kirana.operators.common import ranked, task_count
+from kirana.operators.common import checkpoint_by_key, ranked, task_count
 from kirana.session import checkpoint_root
 
 
@@ -27,11 +27,11 @@ from kirana.session import checkpoint_root
 FEW_ITEMS = 1_000_000
 
 
-def distinct_items(df: DataFrame, basket_col: str, item_col: str) -> DataFrame:
+def distinct_items(df: DataFrame, basket_col: str, item_col: str, tasks: int | None = None) -> DataFrame:
     """``(basket, item)``: every item of a basket once, dealt out by basket to as many tasks as the rows need."""
     return (df.select(F.col(basket_col).alias("basket"), F.col(item_col).alias("item"))
             .where(F.col("basket").isNotNull() & F.col("item").isNotNull())
-            .repartition(task_count(df), "basket").distinct())
+            .repartition(tasks or task_count(df), "basket").distinct())
 
 
 def _pairs_within(baskets: DataFrame, tasks: int) -> DataFrame:
@@ -50,8 +50,8 @@ def top_pairs(df: DataFrame, basket_col: str, item_col: str, n: int = 1000) -> D
     NULL baskets and items are ignored and repeated rows count once.
     """
     checkpoint_root(df.sparkSession)
-    baskets = distinct_items(df, basket_col, item_col).checkpoint(eager=True)
-    tasks = task_count(baskets)
+    tasks = task_count(df)
+    baskets = checkpoint_by_key(distinct_items(df, basket_col, item_col, tasks), tasks, "basket")
     counts = baskets.groupBy("item").agg(F.count(F.lit(1)).alias("_baskets")).checkpoint(eager=True)
     # Twice as many items as it takes to form n pairs; a fixed number for a given n.
     start = counts.orderBy(F.desc("_baskets"), "item").limit(2 * math.isqrt(2 * n) + 2).select("item")

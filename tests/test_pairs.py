@@ -6,7 +6,8 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from kirana.operators.pairs import top_pairs
+from kirana.operators.common import checkpoint_by_key
+from kirana.operators.pairs import distinct_items, top_pairs
 
 
 def _brute(rows, n):
@@ -40,3 +41,14 @@ def test_top_pairs_match_brute_force(spark, seed, giant, n):
     df = spark.createDataFrame(rows, "basket long, item long")
     got = [tuple(r) for r in top_pairs(df, "basket", "item", n).collect()]
     assert sorted(got) == _brute(rows, n)
+
+
+def test_stored_baskets_are_joined_without_another_shuffle(spark):
+    rows = spark.createDataFrame(_rows(1, 2), "order_id long, product_id long")
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    baskets = checkpoint_by_key(distinct_items(rows, "order_id", "product_id", 5), 5, "basket")
+    assert spark.conf.get("spark.sql.adaptive.enabled") == adaptive
+    sizes = baskets.groupBy("basket").count()
+    assert "Exchange" not in sizes._jdf.queryExecution().executedPlan().toString()
+    assert {r["basket"]: r["count"] for r in sizes.collect()} == {
+        b: len({i for x, i in _rows(1, 2) if x == b and i is not None}) for b, _ in _rows(1, 2) if b is not None}
