co_purchase_pairs: leave out more rare products before pairing

Symptom: Nearly every pair of products was counted across the cluster, though only a thousand are wanted.
Evidence: Over 5.4 million lines 9.2 million pair counts (98 MB) were shuffled. Only products in fewer orders than a lower bound are left out, and the bound came from the best sellers' pairs, which are seldom the top pairs.
Fix: The best pairs of a tenth of the orders are now counted in all orders too, which gives an exact and much higher bound. The result does not depend on which pairs it comes from.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 751 -> 748 s, shuffle 2.27 -> 0.83 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 570 -> 215 MB; at 6 GB of input CPU 3850 -> 3072 s, shuffle 18.20 -> 6.70 GB, spill 0.16 -> 0.00 GB, read 1.39 -> 1.39 GB, longest task 33 -> 9 s, peak JVM execution memory of a task 2048 -> 512 MB.

@@ -5,10 +5,13 @@ more than the number of baskets that hold the rarer one.  So:
 
 1. count the baskets of each item and pair only the few most frequent ones;
    the ``n``-th best of these exact counts is a lower bound for the result;
-2. drop every item that occurs in fewer baskets than that bound, and pair
+2. look for pairs that are found together more often in a tenth of the
+   baskets, and count the best of them in all baskets; the ``n``-th best of
+   these exact counts is a lower bound too, and mostly a far higher one;
+3. drop every item that occurs in fewer baskets than that bound, and pair
    what is left in all baskets alike.
 
-The result is exact whichever items the first step starts with.  Ties are
+The result is exact whichever pairs the bound comes from.  Ties are
 broken by the pair itself, ascending, so it is also unique.
 """
 
@@ -43,6 +46,20 @@ def _pairs_within(baskets: DataFrame, tasks: int) -> DataFrame:
         F.count(F.lit(1)).alias("together"))
 
 
+def _nth_best(pairs: DataFrame, n: int) -> int:
+    """How often the ``n``-th best of these pairs is found together; 1 if there are fewer pairs."""
+    return (pairs.orderBy(F.desc("together")).limit(n)
+            .agg(F.when(F.count(F.lit(1)) == n, F.min("together")).alias("bound")).first()["bound"] or 1)
+
+
+def _frequent_only(baskets: DataFrame, counts: DataFrame, bound: int) -> DataFrame:
+    """The baskets without items that occur in fewer than ``bound`` of them."""
+    frequent = counts.where(F.col("_baskets") >= bound).select("item")
+    if frequent.count() <= FEW_ITEMS:  # a join by item would sort all baskets of the best seller in one task
+        frequent = F.broadcast(frequent)
+    return baskets.join(frequent, "item", "left_semi")
+
+
 def top_pairs(df: DataFrame, basket_col: str, item_col: str, n: int = 1000) -> DataFrame:
     """The ``n`` item pairs found together in the most baskets.
 
@@ -55,12 +72,17 @@ def top_pairs(df: DataFrame, basket_col: str, item_col: str, n: int = 1000) -> D
     counts = baskets.groupBy("item").agg(F.count(F.lit(1)).alias("_baskets")).checkpoint(eager=True)
     # Twice as many items as it takes to form n pairs; a fixed number for a given n.
     start = counts.orderBy(F.desc("_baskets"), "item").limit(2 * math.isqrt(2 * n) + 2).select("item")
-    first = _pairs_within(baskets.join(F.broadcast(start), "item", "left_semi"), tasks)
-    bound = (first.orderBy(F.desc("together")).limit(n)
-             .agg(F.when(F.count(F.lit(1)) == n, F.min("together")).alias("bound")).first()["bound"] or 1)
-    frequent = counts.where(F.col("_baskets") >= bound).select("item")
-    if frequent.count() <= FEW_ITEMS:  # a join by item would sort all baskets of the best seller in one task
-        frequent = F.broadcast(frequent)
-    pairs = _pairs_within(baskets.join(frequent, "item", "left_semi"), tasks).where(F.col("together") >= bound)
+    bound = _nth_best(_pairs_within(baskets.join(F.broadcast(start), "item", "left_semi"), tasks), n)
+
+    # Twice as many pairs as needed, since some are found together often in this tenth only.
+    some = baskets.where(F.pmod(F.xxhash64("basket"), F.lit(10)) == 0)
+    likely = (_pairs_within(_frequent_only(some, counts, bound), tasks)
+              .orderBy(F.desc("together")).limit(2 * n).select("item_a", "item_b").checkpoint(eager=True))
+    items = likely.select(F.explode(F.array("item_a", "item_b")).alias("item")).distinct()
+    counted = (_pairs_within(baskets.join(F.broadcast(items), "item", "left_semi"), tasks)
+               .join(F.broadcast(likely), ["item_a", "item_b"], "left_semi"))
+    bound = max(bound, _nth_best(counted, n))
+
+    pairs = _pairs_within(_frequent_only(baskets, counts, bound), tasks).where(F.col("together") >= bound)
     order = [F.desc("together"), F.asc("item_a"), F.asc("item_b")]
     return ranked(pairs, order, n).select("rank", "item_a", "item_b", "together")

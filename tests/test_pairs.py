@@ -1,5 +1,6 @@
 """Top item pairs against brute force, with baskets large enough to take every path."""
 
+import re
 from collections import Counter
 from itertools import combinations
 
@@ -52,3 +53,12 @@ def test_stored_baskets_are_joined_without_another_shuffle(spark):
     assert "Exchange" not in sizes._jdf.queryExecution().executedPlan().toString()
     assert {r["basket"]: r["count"] for r in sizes.collect()} == {
         b: len({i for x, i in _rows(1, 2) if x == b and i is not None}) for b, _ in _rows(1, 2) if b is not None}
+
+
+def test_items_rarer_than_the_top_pairs_are_left_out(spark):
+    rows = [(1000 * item + b, item) for item in range(8) for b in range(300)]  # best sellers, each bought alone
+    rows += [(100_000 * a + b, item) for a in (10, 20, 30, 40) for b in range(200) for item in (a, a + 1)]
+    rows += [(10_000_000 + b, 100 + b + i) for b in range(500) for i in range(3)]  # hardly ever bought
+    top = top_pairs(spark.createDataFrame(rows, "order_id long, product_id long"), "order_id", "product_id", 3)
+    assert re.findall(r"together#\d+L >= (\d+)", top._jdf.queryExecution().executedPlan().toString()) == ["200"]
+    assert sorted(map(tuple, top.collect())) == [(1, 10, 11, 200), (2, 20, 21, 200), (3, 30, 31, 200)]
