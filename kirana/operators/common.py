repair_shop_orders: write kept rows once, and join the totals to their orders once

Symptom: Checked orders and lines were written, read again to split off what is set aside, and all kept lines were written and read once more. Orders and totals were joined for the repaired orders and again for the result.
Evidence: Over 5.4 million lines and 1.7 million orders the job read 33.6 million rows, 10.6 million of them to read the checked lines twice.
Fix: Checked rows are written apart by reason in one pass, so the kept ones are a table already. The repaired orders are stored with their number of lines, which is the result.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 852 -> 775 s, shuffle 4.37 -> 3.66 GB, spill 0.00 -> 0.00 GB, read 3.07 -> 1.85 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 3998 -> 3665 s, shuffle 39.72 -> 35.34 GB, spill 1.71 -> 1.63 GB, read 18.83 -> 11.07 GB, longest task 36 -> 35 s, peak JVM execution memory of a task 1679 -> 1582 MB; with hot keys, at 1 GB of input CPU 772 -> 1012 s, shuffle 4.20 -> 3.51 GB, spill 0.13 -> 0.13 GB, read 2.95 -> 1.79 GB, longest task 13 -> 20 s, peak JVM execution memory of a task 859 -> 859 MB.

@@ -61,15 +61,11 @@ def checkpoint_by_key(df: DataFrame, tasks: int, key: str) -> DataFrame:
     Spark only remembers how a stored frame is dealt out if its plan was fixed beforehand, so adaptive
     execution is off while the frame is stored.
     """
-    name = "spark.sql.adaptive.enabled"
-    conf = df.sparkSession.conf
-    before = conf.get(name)
+    from kirana.session import setting
+
     dealt = df.repartition(tasks, key)  # no second shuffle if it is dealt out like this already
-    conf.set(name, "false")
-    try:
+    with setting(df.sparkSession, "spark.sql.adaptive.enabled", "false"):
         return dealt.checkpoint(eager=True)
-    finally:
-        conf.set(name, before)
 
 
 def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:

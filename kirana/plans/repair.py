@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from kirana.functions.columns import line_value, nan_to_null, trimmed
 from kirana.operators.common import qcol
-from kirana.session import fresh_dir
+from kirana.session import fresh_dir, setting
 from kirana.sources.tables import SCHEMAS, commit_paths, paths_in_force, read_table
 
 
@@ -68,26 +68,41 @@ def repair_shop_orders(spark: SparkSession, data_dir: str, version_dir: str | No
             tables[name] = [path]
         return spark.read.schema(rows.schema).parquet(path)
 
+    def set_aside(name: str, rows: DataFrame) -> tuple[str, DataFrame]:
+        """Write rows with a ``reason`` to ``<name>_set_aside``; return the folder of the others, and the others."""
+        path = f"{version_dir}/checked_{name}-{attempt}"
+        kept, others = f"{path}/reason=none", rows.drop("reason")
+        others.limit(0).write.parquet(kept)  # so that it can be read if every row is set aside
+        reasons = rows.na.fill({"reason": "none"})
+        # With a file open for each of the few reasons, no task has to sort its rows by reason.
+        with setting(spark, "spark.sql.maxConcurrentOutputFileWriters", "3"):
+            reasons.write.mode("append").partitionBy("reason").parquet(path)
+        write(f"{name}_set_aside", spark.read.schema(reasons.schema).parquet(path).where("reason <> 'none'"))
+        return kept, spark.read.schema(others.schema).parquet(kept)
+
     products = write("products", uniform_spelling(read_table(spark, data_dir, "products"), "category"))
 
-    orders = write("checked_orders", _known(uniform_spelling(read_table(spark, data_dir, "purchases"), "status"),
-                                            "customer_id", read_table(spark, data_dir, "shoppers"), "_customer"))
-    write("orders_set_aside", orders.where("NOT _customer").drop("_customer").withColumn("reason", F.lit("unknown_customer")))
-    orders = orders.where("_customer").drop("_customer")
+    orders = _known(uniform_spelling(read_table(spark, data_dir, "purchases"), "status"),
+                    "customer_id", read_table(spark, data_dir, "shoppers"), "_customer")
+    _, orders = set_aside("orders", orders.withColumn(
+        "reason", F.when(~F.col("_customer"), F.lit("unknown_customer"))).drop("_customer"))
 
     lines = one_row_per_line(read_table(spark, data_dir, "purchase_lines"))
-    lines = write("checked_lines", _known(_known(lines, "order_id", orders, "_order"), "product_id", products, "_product"))
-    write("lines_set_aside", lines.where("NOT (_order AND _product)").withColumn(
-        "reason", F.when(F.col("_order"), F.lit("unknown_product")).otherwise(F.lit("unknown_order"))).drop("_order", "_product"))
-    lines = write("purchase_lines", lines.where("_order AND _product").drop("_order", "_product"))
+    lines = _known(_known(lines, "order_id", orders, "_order"), "product_id", products, "_product")
+    path, lines = set_aside("lines", lines.withColumn(
+        "reason", F.when(~F.col("_order"), F.lit("unknown_order"))
+        .when(~F.col("_product"), F.lit("unknown_product"))).drop("_order", "_product"))
+    tables["purchase_lines"] = [path]
 
     priced = lines.join(products.select("product_id", nan_to_null("price").alias("price")), "product_id", "left")
-    totals = write("order_totals", priced.where("order_id IS NOT NULL").groupBy("order_id").agg(
-        F.count(F.lit(1)).alias("lines"), F.sum(line_value().cast("decimal(24,6)")).cast("double").alias("derived")))
-    repaired = write("purchases", orders.join(totals, "order_id", "left").select(
-        "order_id", "customer_id", "order_date", "status", F.coalesce("derived", "total_amount").alias("total_amount")))
+    totals = priced.where("order_id IS NOT NULL").groupBy("order_id").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum(line_value().cast("decimal(24,6)")).cast("double").alias("derived"))
+    repaired = write("repaired_orders", orders.join(totals, "order_id", "left").select(
+        "order_id", "customer_id", "order_date", "status", F.coalesce("derived", "total_amount").alias("total_amount"),
+        F.coalesce("lines", F.lit(0)).alias("lines")))
+    write("purchases", repaired.drop("lines"))
     commit_paths(spark, version_dir, attempt, tables)
-    return repaired.join(totals.select("order_id", "lines"), "order_id", "left").na.fill(0, ["lines"])
+    return repaired
 
 
 REPAIR_SHOP_ORDERS_SQL = r"""

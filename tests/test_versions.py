@@ -1,13 +1,14 @@
 """Laws of the jobs that write corrected, reduced or masked versions of the shop tables."""
 
 import datetime as dt
+import glob
 
 import pandas as pd
 import pytest
 
 from kirana.functions.columns import normalized_key
 from kirana.plans import privacy, repair, restatement, stock
-from kirana.sources.tables import PRODUCTS, SHOP_TABLES, read_table
+from kirana.sources.tables import PRODUCTS, SCHEMAS, SHOP_TABLES, read_table
 
 
 def _rows(df):
@@ -22,6 +23,28 @@ def test_repairing_repaired_tables_changes_nothing(spark, odd_dir, scratch):
         assert _rows(once) == _rows(twice)
 
 
+@pytest.mark.parametrize("customer,product,aside", [(1, 1, 0), (1, 8, 2), (9, 1, 3)])
+def test_rows_are_set_aside_in_one_pass(spark, scratch, customer, product, aside):
+    shop, version = f"{scratch}/shop", f"{scratch}/version"
+    day = dt.date(2025, 1, 1)
+    tables = {"shoppers": [(1, "A", None, None, day, None)], "products": [(1, "Pen", "Toys", 2.0, 5)],
+              "purchases": [(1, customer, day, "Pending", 1.0), (2, customer, day, None, 7.0)],
+              "purchase_lines": [(1, 1, product, 3, None), (1, 1, product, 3, None), (2, 1, product, 1, 50.0), (3, 2, None, 1, 0.0)]}
+    for name, rows in tables.items():
+        spark.createDataFrame(rows, SCHEMAS[name]).write.parquet(f"{shop}/{name}.parquet")
+    got = repair.repair_shop_orders(spark, shop, version)
+    expected = {0: [(1, 7.0, 2), (2, 7.0, 1)], 2: [(1, 1.0, 0), (2, 7.0, 1)], 3: []}[aside]
+    assert sorted(map(tuple, got.select("order_id", "total_amount", "lines").collect())) == expected
+    assert "Join" not in got._jdf.queryExecution().executedPlan().toString()
+    lines = read_table(spark, version, "purchase_lines")
+    assert lines.count() == 3 - aside and lines.columns == SCHEMAS["purchase_lines"].fieldNames()
+    reasons = {r.reason for r in spark.read.parquet(f"{version}/lines_set_aside-*").collect()}
+    assert reasons == {0: set(), 2: {"unknown_product"}, 3: {"unknown_order"}}[aside]
+    assert spark.read.parquet(f"{version}/orders_set_aside-*").count() == (2 if aside == 3 else 0)
+    stored = [pd.read_parquet(f) for f in glob.glob(f"{version}/*lines*/**/*.parquet", recursive=True)]
+    assert sum(map(len, stored)) == 3 + aside  # what is kept is written once
+
+
 def test_spellings_follow_the_most_frequent_one(spark):
     rows = [(1, "Toys"), (2, " toys\n"), (3, "Toys "), (4, None), (5, " "), (6, "b"), (7, "B")]
     got = repair.uniform_spelling(spark.createDataFrame(rows, "id int, kind string"), "kind").collect()
